@@ -7,19 +7,32 @@ from inspect import getmembers, isfunction
 
 from pyspark.sql import DataFrame
 
-from claimloom.plans import adjudication, analytics, indicators, intake, previews, reports, search, workflow
+from claimloom.plans import (
+    adjudication,
+    analytics,
+    indicators,
+    intake,
+    models,
+    previews,
+    reports,
+    search,
+    workflow,
+)
 from claimloom.streaming import checkins, claims, requests
 
 Job = Callable[..., DataFrame]
 
+_BATCH_MODULES = (intake, adjudication, previews, workflow, search, reports, indicators, analytics, models)
+_STREAMING_MODULES = (requests, checkins, claims)
+
 JOBS: dict[str, Job] = {
     name: job
-    for module in (intake, adjudication, previews, workflow, search, reports, indicators, analytics, requests, checkins, claims)
+    for module in (*_BATCH_MODULES, *_STREAMING_MODULES)
     for name, job in getmembers(module, isfunction)
     if job.__module__ == module.__name__ and not name.startswith("_")
 }
 
-_INCLUDE = re.compile(r"^-- include (\w+)\n", re.MULTILINE)
+_INCLUDE = re.compile(r"^-- include (\w+)\n(?=(SELECT)?)", re.MULTILINE)
 
 
 def sql_definition(job: Job) -> str | None:
@@ -29,9 +42,10 @@ def sql_definition(job: Job) -> str | None:
     ``-- include <name>`` in one stands for the common table expressions in ``plans/sql/parts/<name>.sql``.
     """
     definition = resources.files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
-    if not definition.is_file():
-        return None
-    parts = resources.files("claimloom.plans") / "sql" / "parts"
-    text = _INCLUDE.sub(lambda line: (parts / f"{line[1]}.sql").read_text("utf-8"), definition.read_text("utf-8"))
-    # Every part ends in a comma, which the last one before the main query must not keep.
-    return text.replace("),\nSELECT", ")\nSELECT")
+    return _INCLUDE.sub(_included_part, definition.read_text("utf-8")) if definition.is_file() else None
+
+
+def _included_part(line: re.Match) -> str:
+    name, main_query_follows = line.groups()
+    part = (resources.files("claimloom.plans") / "sql" / "parts" / f"{name}.sql").read_text("utf-8")
+    return part if main_query_follows else f"{part.rstrip()},\n"

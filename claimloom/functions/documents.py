@@ -14,8 +14,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.functions.sql import holds
-
 
 @dataclass(frozen=True)
 class Value:
@@ -83,7 +81,8 @@ def with_document(
     else:
         parsed = F.from_xml(text, _raw_type({**layout, "_corrupt": XML_TEXT}), _XML_OPTIONS)
         raw = "_parsed"
-        whole = rf"{text} RLIKE r'(?s)^\s*(<[?!][^>]*>\s*)*<{xml_root}[\s>].*</{xml_root}\s*>\s*\z'"
+        outside = r"\s*(<[?!][^>]*>\s*)*"
+        whole = rf"{text} RLIKE r'(?s)^{outside}<{xml_root}[\s>](?>.*?</{xml_root}\s*>){outside}\z'"
     readable = f"_parsed._corrupt IS NULL AND {whole} AND {raw} IS NOT NULL AND {_fits(raw, layout)}"
     # Exploding a list of one keeps later filters from being pushed down, where each would parse again.
     document = f"explode(array(IF({readable}, {_typed(raw, layout)}, NULL))) AS {name}"
@@ -124,7 +123,8 @@ def _typed(raw: str, layout: Layout, depth: int = 0) -> str:
         return f"struct({', '.join(fields)})"
     if isinstance(layout, list):
         entry = f"entry{depth}"
-        return f"coalesce(transform(array_compact({raw}), {entry} -> {_typed(entry, layout[0], depth + 1)}), array())"
+        present = f"filter({raw}, {entry} -> NOT {_absent(entry, layout[0])})"
+        return f"coalesce(transform({present}, {entry} -> {_typed(entry, layout[0], depth + 1)}), array())"
     return layout.convert.replace("$raw", raw)
 
 
@@ -133,12 +133,21 @@ def _fits(raw: str, layout: Layout, depth: int = 0) -> str:
         return " AND ".join(_fits(f"{raw}.{name}", field, depth) for name, field in layout.items())
     if isinstance(layout, list):
         entry = f"entry{depth}"
-        misfit = f"{entry} IS NOT NULL AND NOT ({_fits(entry, layout[0], depth + 1)})"
-        return f"NOT {holds(f'exists({raw}, {entry} -> {misfit})')}"
+        fits = f"{_absent(entry, layout[0])} OR ({_fits(entry, layout[0], depth + 1)})"
+        return f"forall({raw}, {entry} -> {fits}) IS NOT FALSE"
     converts = f"{layout.convert} IS NOT NULL"
     return (converts if layout.required else f"({layout.absent} OR {converts})").replace("$raw", raw)
 
 
+def _absent(entry: str, layout: Layout) -> str:
+    """Whether a list entry is to be skipped: a JSON null, or an XML element with nothing in it."""
+    if isinstance(layout, Value):
+        return f"({layout.absent})".replace("$raw", entry)
+    if all(isinstance(field, Value) and field.absent == _EMPTY_ELEMENT for field in layout.values()):
+        return f"(coalesce({', '.join(f'{entry}.{name}' for name in layout)}) IS NULL)"
+    return f"({entry} IS NULL)"
+
+
 def _fragment_type(fragment: object) -> str:
     if isinstance(fragment, dict):
         fields = (f"`{key.replace('`', '``')}`: {_fragment_type(value)}" for key, value in fragment.items())

@@ -39,8 +39,8 @@ def percent(part: str, whole: str) -> str:
 
 
 def to_hundredths(amount: str) -> str:
-    """An amount or quantity as a whole number of hundredths."""
-    return f"CAST({cents(amount)} * 100 AS BIGINT)"
+    """An amount or quantity with two decimals as a whole number of hundredths."""
+    return f"CAST({amount} * 100 AS BIGINT)"
 
 
 def from_hundredths(hundredths: str) -> str:

@@ -98,14 +98,3 @@ def classify_claims(claims: DataFrame, lines: DataFrame, tables: Tables) -> Data
         .join(ranks, "claim_id", "left")
         .selectExpr("claim_id", "target_date", "inpatient", f"{derived_category('best_rank')} AS category")
     )
-
-
-def per_line(alternatives: DataFrame, billed: DataFrame, **aggregates: str) -> DataFrame:
-    """Collapse the rows that a left join made of each billed line back into that line plus aggregates."""
-    keys = ["claim_id", "kind", "line_id"]
-    others = ", ".join(name for name in billed.columns if name not in keys)
-    return (
-        alternatives.groupBy(*keys)
-        .agg(*named(_line=f"any_value(struct({others}))", **aggregates))
-        .selectExpr(*keys, "_line.*", *aggregates)
-    )

@@ -1,4 +1,8 @@
-"""Which policies and benefits stand behind a claim and its lines."""
+"""Which policies and benefits stand behind a claim and its lines.
+
+A *place* is a current membership in a policy that is in force. A *candidate* is a place under which a line
+could be paid: it is in the insuree's family, holds the line's day, and its product has a benefit for it.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,183 +14,164 @@ from claimloom.operators.adjudication.context import visits_of
 from claimloom.operators.core.grouping import attach, first_per
 from claimloom.sources.tables import Tables
 
-COVER_PERIOD = ["cover_start", "cover_end"]
-
-# A place in a policy is in force while the policy is active (2) or has run out (8), between these days.
-_IN_FORCE = "policy_status IN (2, 8) AND policy_start <= policy_expiry AND member_start <= member_expiry"
+# A membership is in force if its policy is active (2) or has run out (8), on the days that both periods hold.
+_IN_FORCE = "(policy_status IN (2, 8) AND policy_start <= policy_expiry AND member_start <= member_expiry)"
 _FIRST_DAY = "greatest(policy_start, member_start)"
 _LAST_DAY = "least(policy_expiry, member_expiry)"
 
+# The days on which a membership version was in force as the records stood on that day.
+_RECORDED = f"""IF({_IN_FORCE}, struct(greatest({_FIRST_DAY}, {FIRST_VALID_DAY}) AS first_day,
+    least({_LAST_DAY}, {LAST_VALID_DAY}) AS last_day), NULL)"""
+_COVERS = "target_date BETWEEN recorded.first_day AND recorded.last_day"
+
+_PLACE = f"""IF({CURRENT} AND {_IN_FORCE}, struct(
+    product_id, family_id, {_FIRST_DAY} AS first_day, member_start AS cover_start, {_LAST_DAY} AS cover_end,
+    policy_stage <=> 'N' OR member_start > policy_start AS newly_covered), NULL)"""
+
 # Items are judged on the first day of a stay, everything else on the last.
 _BENEFIT_DAY = "IF(kind = 'item', date_from, target_date)"
 
 
-def cover_spans(members: DataFrame) -> DataFrame:
-    """Per membership version, the days from ``first_day`` to ``last_day`` on which it is valid and in force."""
-    return (
-        members.where(_IN_FORCE)
-        .selectExpr(
-            "insuree_id",
-            "membership_id",
-            "policy_id",
-            "product_id",
-            f"greatest({_FIRST_DAY}, {FIRST_VALID_DAY}) AS first_day",
-            f"least({_LAST_DAY}, {LAST_VALID_DAY}) AS last_day",
-            "member_start AS cover_start",
-            f"{_LAST_DAY} AS cover_end",
-        )
-        .where("first_day <= last_day")
-    )
+def benefit_of(product_id: str) -> str:
+    """A product's benefit for the billable of a line ``with_benefits``; null if it has none."""
+    return f"get(benefits, INT(array_position(benefit_products, {product_id})) - 1)"
 
 
-def join_spans(rows: DataFrame, spans: DataFrame, day: str, how: str = "inner", also: str = "true") -> DataFrame:
-    """Pair rows with their insuree's spans whose ``first_day`` and ``last_day`` hold the day."""
-    holds_day = f"insuree_id = _insuree_id AND {day} BETWEEN first_day AND last_day AND {also}"
-    renamed = spans.withColumnRenamed("insuree_id", "_insuree_id")
-    return rows.join(renamed, F.expr(holds_day), how).drop("_insuree_id", "first_day", "last_day")
+def by_age(benefit: str, term: str, day: str) -> str:
+    """A benefit's term for the patient's age on the day. ``term`` has ``{age}`` in place of adult or child."""
+    return f"IF({is_adult(day)}, {benefit}.{term.format(age='adult')}, {benefit}.{term.format(age='child')})"
 
 
-def in_cover_periods(rows: DataFrame, members: DataFrame, how: str = "inner") -> DataFrame:
-    """Pair rows with each distinct cover period of their insuree that holds their target date."""
-    periods = (
-        members.where(f"{CURRENT} AND {_IN_FORCE}")
-        .selectExpr("insuree_id", "member_start AS cover_start", f"{_LAST_DAY} AS cover_end")
-        .distinct()
-        .selectExpr("*", "cover_start AS first_day", "cover_end AS last_day")
-    )
-    return join_spans(rows, periods, "target_date", how)
+_PLACE_BENEFIT = benefit_of("place.product_id")
+_WAITING_MONTHS = by_age(_PLACE_BENEFIT, "waiting_{age}", _BENEFIT_DAY)
+_WAITS_UNTIL = f"add_months(place.cover_start, {_WAITING_MONTHS})"
+_PLACE_APPLIES = f"place.family_id = family_id AND {_BENEFIT_DAY} BETWEEN place.first_day AND place.cover_end"
+_PLACE_PAYS = "array_contains(benefit_products, place.product_id)"
+_CANDIDATE = f"""struct(place.cover_start, place.cover_end, {_WAITING_MONTHS} AS waiting_months,
+    {holds(f"place.newly_covered AND {_BENEFIT_DAY} < {_WAITS_UNTIL}")} AS waiting,
+    {by_age(_PLACE_BENEFIT, "max_qty_{age}", _BENEFIT_DAY)} AS max_qty, {_PLACE_BENEFIT}.max_nos AS max_nos)"""
 
+# The list of a line's candidates, given its patient, its visit's cover and its billable's benefits.
+CANDIDATES = f"transform(filter(places, place -> {_PLACE_APPLIES} AND {_PLACE_PAYS}), place -> {_CANDIDATE})"
 
-def covering_policies(claims: DataFrame, members: DataFrame) -> DataFrame:
-    """One row per claim and policy that covered it on its target date, as the records stood on that day."""
-    spans = first_per(cover_spans(members), ["insuree_id", "policy_id", "first_day", "last_day"], "membership_id")
-    covers = join_spans(visits_of(claims), spans, "target_date").select(
-        "claim_id", "policy_id", "membership_id", "product_id", *COVER_PERIOD
-    )
-    return first_per(covers, ["claim_id", "policy_id"], "membership_id").drop("membership_id")
 
+def with_cover(visits: DataFrame, members: DataFrame) -> DataFrame:
+    """Add what the insuree's memberships mean for the visit.
 
-def with_claim_errors(visits: DataFrame, members: DataFrame) -> DataFrame:
-    """Add to visits with patients the list of ``claim_errors`` and the ``line_reason`` that these give.
-
-    A visit is insured if a policy covers its target date, or a current membership holds the whole stay.
+    ``offers`` are the products and policies that covered the target date as recorded on that day, and
+    ``places`` those that reach into the stay. A visit is ``insured`` if it has an offer or a current
+    membership holds the whole stay. Visits with equal dates and memberships with equal terms are merged
+    before they meet, so the join is bounded by the calendar however busy an insuree is.
     """
-    spans = cover_spans(members).selectExpr("insuree_id", "false AS whole_stay", "first_day", "last_day")
-    stays = members.where(CURRENT).selectExpr("insuree_id", "true", "member_start", "member_expiry")
-    # Keeping the longest span of each first day bounds an insuree's list by the calendar.
-    by_insuree = (
-        spans.union(stays)
-        .groupBy("insuree_id", "whole_stay", "first_day")
-        .agg(*named(last_day="max(last_day)"))
-        .groupBy("insuree_id")
-        .agg(*named(spans="collect_list(struct(whole_stay, first_day, last_day))"))
-    )
-    insured = holds(
-        "exists(spans, s -> s.first_day <= IF(s.whole_stay, date_from, target_date) AND s.last_day >= target_date)"
-    )
-    errors = f"""IF(date_claimed < date_from, array({Reason.DATES}), array_compact(array(
-        IF(insuree_closed, {Reason.INSUREE}, NULL), IF({insured}, NULL, {Reason.NO_COVER}))))"""
-    line_reason = first_match({Reason.DATES: "date_claimed < date_from", Reason.INSUREE: "size(claim_errors) > 0"})
-    return (
-        attach(visits, by_insuree, ["insuree_id"])
-        .selectExpr(*visits.columns, f"{errors} AS claim_errors")
-        .withColumns(columns(line_reason=line_reason))
+    stay = ["insuree_id", "date_from", "target_date"]
+    terms = members.groupBy(
+        *("insuree_id", "product_id", "member_start", "member_expiry"),
+        *named(current=CURRENT, recorded=_RECORDED, place=_PLACE),
+    ).agg(*named(policy_id="min(policy_id)"))
+    overlaps = "member_start <= greatest(date_from, target_date) AND member_expiry >= least(date_from, target_date)"
+    holds_stay = "current AND member_start <= date_from AND member_expiry >= target_date"
+    cover = (
+        _join_insuree(visits.select(*stay).distinct(), terms, overlaps)
+        .groupBy(*stay)
+        .agg(
+            *named(
+                insured=f"bool_or({_COVERS} OR ({holds_stay}))",
+                offers=f"collect_set(IF({_COVERS}, struct(product_id, policy_id), NULL))",
+                places="collect_set(place)",
+            )
+        )
     )
+    return attach(visits, cover, stay)
 
 
-def benefits(products: DataFrame) -> DataFrame:
-    """Each product's ``benefit`` per kind and billable code, with its caps on the number of claims."""
-    count_caps = [f"max_no_{category.lower()}" for category in COUNTED_CATEGORIES]
-    entries = (
-        products.selectExpr("product_id", *count_caps, "posexplode(benefits) AS (position, benefit)")
-        .where("benefit.validity_to IS NULL")
-        .selectExpr("*", "benefit.kind", "benefit.code AS billable_code")
-    )
-    return first_per(entries, ["product_id", "kind", "billable_code"], "position").drop("position")
+def with_claim_errors(visits: DataFrame) -> DataFrame:
+    """Add to visits with patient and cover the list of ``claim_errors``, and the ``line_reason`` they give."""
+    filed_early = "date_claimed < date_from"
+    errors = f"""IF({filed_early}, array({Reason.DATES}), array_compact(array(
+        IF(insuree_closed, {Reason.INSUREE}, NULL), IF(insured, NULL, {Reason.NO_COVER}))))"""
+    reason = first_match({Reason.DATES: filed_early, Reason.INSUREE: "insuree_closed OR insured IS NOT TRUE"})
+    return visits.selectExpr("*", f"{errors} AS claim_errors", f"{reason} AS line_reason")
 
 
-def with_benefit(rows: DataFrame, products: DataFrame) -> DataFrame:
-    """Add the ``benefit`` of each row's product for its billable; null if the product has none."""
-    return rows.join(benefits(products), ["product_id", "kind", "billable_code"], "left")
+def covering_policies(claims: DataFrame, members: DataFrame) -> DataFrame:
+    """One row per claim and policy that covered it on its target date, as the records stood on that day."""
+    cover = ("policy_id", "membership_id", "product_id", "cover_start", "cover_end")
+    spans = members.withColumns(columns(recorded=_RECORDED, cover_start="member_start", cover_end=_LAST_DAY))
+    distinct = first_per(
+        spans.select("insuree_id", "recorded", *cover), ["insuree_id", "policy_id", "recorded"], "membership_id"
+    )
+    covers = _join_insuree(visits_of(claims), distinct, _COVERS).select("claim_id", *cover)
+    return first_per(covers, ["claim_id", "policy_id"], "membership_id").drop("membership_id")
 
 
-def with_candidates(billed: DataFrame, tables: Tables) -> DataFrame:
-    """Pair billed lines that have patients with the memberships under which they could be paid.
+def in_cover_periods(visits: DataFrame, members: DataFrame) -> DataFrame:
+    """Pair visits with each distinct ``cover_start`` and ``cover_end`` that holds their target date."""
+    periods = _places(members).selectExpr("insuree_id", "place.cover_start", "place.cover_end").distinct()
+    return _join_insuree(visits, periods, "target_date BETWEEN cover_start AND cover_end")
 
-    ``candidate`` is false on a line's other rows; every line keeps at least one. Memberships with equal
-    terms are merged first, with their number in ``places``, so copies do not multiply the lines.
-    """
-    places = _places(tables)
-    terms = [name for name in places.columns if name not in ("membership_id", "candidate_policy_id")]
-    merged = places.groupBy(*terms).agg(*named(places="count(*)", candidate_policy_id="min(candidate_policy_id)"))
-    return _with_terms(billed, merged, tables)
+
+def with_benefits(billed: DataFrame, tables: Tables) -> DataFrame:
+    """Add what every product offers for the line's billable, to be read with ``benefit_of``."""
+    max_nos = ", ".join(f"max_no_{category.lower()} AS {category}" for category in COUNTED_CATEGORIES)
+    benefit = "struct(position, product_id, product_current, max_nos, entry.* EXCEPT (kind, code, validity_to))"
+    offered = (
+        tables.lookup("products")
+        .selectExpr(
+            *("product_id", f"{CURRENT} AS product_current", f"struct({max_nos}) AS max_nos"),
+            "posexplode(benefits) AS (position, entry)",
+        )
+        .where("entry.validity_to IS NULL")
+        .selectExpr("entry.kind", "entry.code AS billable_code", f"{benefit} AS benefit")
+        .groupBy("kind", "billable_code")
+        .agg(*named(benefits="sort_array(collect_list(benefit))"))
+        .selectExpr("*", "benefits.product_id AS benefit_products")
+    )
+    return billed.join(offered, ["kind", "billable_code"], "left")
 
 
 def each_candidate(billed: DataFrame, tables: Tables) -> DataFrame:
-    """Like ``with_candidates``, but one row per line and ``membership_id``, and none without a candidate."""
-    return _with_terms(billed, _places(tables), tables).where("candidate")
+    """One row per billed line with a patient and ``membership_id`` that is a ``candidate`` for it."""
+    places = _places(tables["policy_members"]).select("insuree_id", "membership_id", "place")
+    return _candidates_among(billed, places, tables)
 
 
 def check_benefits(billed: DataFrame, tables: Tables) -> DataFrame:
     """Per line: its number of candidates, the policy that paid soonest, and any waiting period."""
-    pays_from = "add_months(policy_start, coalesce(waiting_months, 0))"
-    found = (
-        with_candidates(billed, tables)
+    places = (
+        _places(tables["policy_members"])
+        .groupBy("insuree_id", "place", "policy_start")
+        .agg(*named(copies="count(*)", first_policy_id="min(policy_id)"))
+    )
+    soonest = "struct(add_months(policy_start, coalesce(candidate.waiting_months, 0)), first_policy_id)"
+    waits_until = "add_months(candidate.cover_start, candidate.waiting_months)"
+    reason = first_match(
+        {Reason.NO_PRODUCT: "candidates = 0", Reason.WAITING_PERIOD: "waiting_until IS NOT NULL"}, Reason.NONE
+    )
+    return (
+        _candidates_among(billed, places, tables, keep_all=True)
         .groupBy("kind", "line_id")
         .agg(
             *named(
-                candidates="CAST(coalesce(sum(places) FILTER (WHERE candidate), 0) AS INT)",
-                soonest=f"min(struct({pays_from}, candidate_policy_id)) FILTER (WHERE candidate)",
-                waiting_until="max(add_months(cover_start, waiting_months)) FILTER (WHERE waiting)",
+                candidates="CAST(sum(IF(candidate IS NULL, 0, copies)) AS INT)",
+                first_policy_id=f"min(IF(candidate IS NULL, NULL, {soonest})).first_policy_id",
+                waiting_until=f"max(IF(candidate.waiting, {waits_until}, NULL))",
             )
         )
-    )
-    reason = first_match(
-        {Reason.NO_PRODUCT: "candidates = 0", Reason.WAITING_PERIOD: "waiting_until IS NOT NULL"}, Reason.NONE
-    )
-    return found.selectExpr(
-        "kind",
-        "line_id",
-        "candidates",
-        "soonest.candidate_policy_id AS first_policy_id",
-        f"{reason} AS reason",
-        "waiting_until",
+        .selectExpr("kind", "line_id", "candidates", "first_policy_id", f"{reason} AS reason", "waiting_until")
     )
 
 
-def _places(tables: Tables) -> DataFrame:
-    return (
-        tables.current("policy_members")
-        .where(_IN_FORCE)
-        .selectExpr(
-            "membership_id",
-            "insuree_id",
-            "family_id AS policy_family_id",
-            "policy_id AS candidate_policy_id",
-            "product_id AS candidate_product_id",
-            "policy_start",
-            f"{_FIRST_DAY} AS first_day",
-            f"{_LAST_DAY} AS last_day",
-            "member_start AS cover_start",
-            f"{_LAST_DAY} AS cover_end",
-            "policy_stage <=> 'N' OR member_start > policy_start AS newly_covered",
-        )
-    )
+def _places(members: DataFrame) -> DataFrame:
+    return members.where(f"{CURRENT} AND {_IN_FORCE}").selectExpr("*", f"{_PLACE} AS place")
 
 
-def _with_terms(billed: DataFrame, places: DataFrame, tables: Tables) -> DataFrame:
-    adult = is_adult(_BENEFIT_DAY)
-    months = f"IF({adult}, benefit.waiting_adult, benefit.waiting_child)"
-    offered = benefits(tables.lookup("products")).withColumnRenamed("product_id", "candidate_product_id")
-    return (
-        join_spans(billed, places, _BENEFIT_DAY, "left", also="family_id = policy_family_id")
-        .join(offered, ["candidate_product_id", "kind", "billable_code"], "left")
-        .withColumns(
-            columns(
-                candidate="benefit.kind IS NOT NULL",
-                waiting_months=months,
-                waiting=holds(f"newly_covered AND {_BENEFIT_DAY} < add_months(cover_start, {months})"),
-                max_qty=f"IF({adult}, benefit.max_qty_adult, benefit.max_qty_child)",
-            )
-        )
+def _candidates_among(billed: DataFrame, places: DataFrame, tables: Tables, keep_all: bool = False) -> DataFrame:
+    paired = with_benefits(_join_insuree(billed, places, _PLACE_APPLIES, "left" if keep_all else "inner"), tables)
+    return paired.where(f"{keep_all} OR {_PLACE_PAYS}").selectExpr(
+        "*", f"IF({_PLACE_PAYS}, {_CANDIDATE}, NULL) AS candidate"
     )
+
+
+def _join_insuree(rows: DataFrame, memberships: DataFrame, condition: str, how: str = "inner") -> DataFrame:
+    renamed = memberships.withColumnRenamed("insuree_id", "member_id")
+    return rows.join(renamed, F.expr(f"insuree_id = member_id AND {condition}"), how)

@@ -18,9 +18,10 @@ from claimloom.operators.adjudication.context import (
     with_facility,
     with_patient,
 )
-from claimloom.operators.adjudication.coverage import with_claim_errors
+from claimloom.operators.adjudication.coverage import with_benefits, with_claim_errors, with_cover
+from claimloom.operators.adjudication.drawdown import rooms_in_order
 from claimloom.operators.adjudication.ledger import postings_of
-from claimloom.operators.adjudication.limits import PAYABLE, with_product_version
+from claimloom.operators.adjudication.limits import GROUP_FACTS, PAYABLE
 from claimloom.operators.adjudication.pricing import (
     ASSIGNMENT_COLUMNS,
     UNIT_PRICE,
@@ -29,8 +30,8 @@ from claimloom.operators.adjudication.pricing import (
     with_list_price,
 )
 from claimloom.operators.adjudication.utilisation import History
-from claimloom.operators.adjudication.validation import VERDICT_COLUMNS, validate_lines, with_broken_rule
-from claimloom.operators.adjudication.valuation import CHARGE_COLUMNS, value_in_order, with_charges
+from claimloom.operators.adjudication.validation import RULE_INPUTS, VERDICT_COLUMNS, validate_lines, with_rule_inputs
+from claimloom.operators.adjudication.valuation import CHARGE_COLUMNS, value_lines, with_charges, with_product_terms
 from claimloom.rules import Rules
 from claimloom.sources.scratch import stage
 from claimloom.sources.tables import Tables
@@ -43,15 +44,13 @@ BY_TARGET_DATE = f"struct({TARGET_DATE} AS day, claim_id)"
 _PASSING = f"({PASSED} AND {NO_REASON})"
 _STORED = "struct(status, review_status, feedback_status) AS stored"
 _NO_ERRORS = "CAST(array() AS ARRAY<INT>)"
-_RULE_COLUMNS = (
-    *("claim_id", "kind", "line_id", "billable_id", "billable_code", "frequency", "broken_rule", *VERDICT_COLUMNS),
-    *("insuree_id", "family_id", "dob", "date_from", "target_date", "turn", "category"),
-)
-_PRICE_COLUMNS = (
-    *("price_asked", "price_adjusted", "price_approved", "list_price", *ASSIGNMENT_COLUMNS),
-    *("visit_type", "inpatient", "facility_level"),
+
+# What a line carries through validation, and what it needs besides if it is to be valued afterwards.
+_LINE = ("claim_id", "kind", "line_id", *VERDICT_COLUMNS, "turn", "category")
+_PRICED_LINE = (
+    *(*_LINE, *GROUP_FACTS, *ASSIGNMENT_COLUMNS),
+    *("price_asked", "price_adjusted", "price_approved", "unit_price", "category_cap", "exempt"),
 )
-_PACKAGE_COLUMNS = ("package_type", "catalogue_price", "contents", "components")
 
 
 @dataclass(frozen=True)
@@ -61,10 +60,16 @@ class Batch:
     Attributes:
         claims: The claims, each with its ``turn``, the value by which they are taken in order.
         lines: A line table that holds their lines.
+        stored: All stored claims, with ``in_batch`` true for those that are among ``claims``.
     """
 
     claims: DataFrame
     lines: DataFrame
+    stored: DataFrame
+
+    def history(self, tables: Tables, judged: str = "true") -> History:
+        """What the batch is weighed against. Its claims that are being ``judged`` do not count."""
+        return History(self.stored.where(f"(in_batch AND {judged}) IS NOT TRUE"), tables)
 
 
 @dataclass(frozen=True)
@@ -94,19 +99,25 @@ class Decisions:
 
 def select_batch(tables: Tables, selection: Selection) -> Batch:
     """The selected current claims, to be taken by target date and then id."""
-    claims = tables.current("claims")
+    stored = tables["claims"]
     if isinstance(selection, DataFrame):
-        claims = claims.join(selection, "claim_id", "left_semi")
-    else:
-        claims = claims.where(selection)
-    return Batch(claims.withColumn("turn", F.expr(BY_TARGET_DATE)), tables["claim_lines"])
+        stored = stored.join(selection.selectExpr("claim_id", "true AS listed").distinct(), "claim_id", "left")
+        selection = "listed"
+    selected = F.expr(CURRENT) & (F.expr(selection) if isinstance(selection, str) else selection)
+    return Batch(
+        claims=stored.where(selected).selectExpr("*", f"{BY_TARGET_DATE} AS turn"),
+        lines=tables["claim_lines"],
+        stored=stored.withColumn("in_batch", selected),
+    )
 
 
 def validate_batch(batch: Batch, tables: Tables, rules: Rules, in_order: bool) -> Decisions:
     """Run the rejection rules only. A claim that is left without a passing line is rejected."""
-    visits = _checked_for_errors(batch.claims, tables, rules)
-    billed = _billed(visits, batch.lines, tables).selectExpr(*_RULE_COLUMNS, "line_reason")
-    validated = validate_lines(billed, stored_history(batch.claims, tables), tables, rules, in_order)
+    history = batch.history(tables)
+    visits = _covered_visits(batch.claims, history, tables, rules)
+    billed = with_rule_inputs(_billed(visits, batch.lines, tables))
+    judged = billed.selectExpr(*_LINE, "insuree_id", "target_date", *RULE_INPUTS)
+    validated = validate_lines(judged, history.of_insurees(visits), rules, in_order)
     lines = stage(validated.selectExpr("claim_id", "kind", "line_id", *VERDICT_COLUMNS))
     passing = lines.where(_PASSING).groupBy("claim_id").agg(*named(lines_passed="count(*)"))
     rejected = first_match({Reason.INVALID_BILLABLE: f"{rules.validate} AND lines_passed IS NULL"})
@@ -122,69 +133,68 @@ def adjudicate(batch: Batch, tables: Tables, rules: Rules) -> Decisions:
     Claims that are already checked keep their verdicts and products and are only priced and valued.
     """
     visits, assigned = _screen(batch, tables, rules)
-    priced = with_charges(
-        assigned.withColumns(columns(unit_price=VERIFIED_PRICE if rules.verify_packages else UNIT_PRICE)), tables
-    ).withColumns(
-        columns(price_adjusted="IF(payable AND price_approved IS NULL, unit_price, price_adjusted)")
+    adjusted = "IF(payable AND price_approved IS NULL, unit_price, price_adjusted)"
+    decided = ["claim_id", "kind", "line_id", *VERDICT_COLUMNS, *ASSIGNMENT_COLUMNS, "price_adjusted"]
+    flags = ["payable", "unassigned"]
+    charges = stage(
+        with_charges(assigned)
+        .withColumns(columns(price_adjusted=adjusted, charged="IF(payable, charged, 0)"))
+        .selectExpr(*dict.fromkeys([*decided, *flags, *CHARGE_COLUMNS]), f"{APPROVED_VALUE} AS approved_value")
     )
-    decided = [*VERDICT_COLUMNS, *ASSIGNMENT_COLUMNS, "price_adjusted", "payable", "unassigned"]
-    lines = stage(
-        priced.selectExpr(*dict.fromkeys([*CHARGE_COLUMNS, *decided]), f"{APPROVED_VALUE} AS approved_value")
-    )
-
-    ledger = tables.current("claim_ledger")
-    released = ledger.join(batch.claims.select("claim_id", "turn"), "claim_id")
-    valued = stage(value_in_order(lines.where("payable").selectExpr(*CHARGE_COLUMNS), ledger, released, tables))
-    values = valued.selectExpr(
-        "kind", "line_id", *(f"{cents(name)} AS {name}" for name in ("deducted", "over_ceiling", "paid"))
-    )
-    postings = postings_of(valued)
+    turns = batch.claims.select("claim_id", "turn")
+    rooms = rooms_in_order(charges.where("payable"), tables.current("claim_ledger"), turns, tables)
+    posted = ["insuree_id", "hospital_visit", "category", "category_cap", "exempt", "within_category"]
+    values = ["deducted", "over_ceiling", "paid"]
+    valued = stage(value_lines(charges, rooms).selectExpr(*decided, *flags, "approved_value", *posted, *values))
+    postings = postings_of(valued.where("payable"))
     return Decisions(
-        _decide_claims(visits, lines, postings),
-        lines.selectExpr("claim_id", "kind", "line_id", *decided).join(values, ["kind", "line_id"], "left"),
+        _decide_claims(visits, valued, postings),
+        valued.selectExpr(*decided, *(f"IF(payable, {cents(name)}, NULL) AS {name}" for name in values)),
         postings,
     )
 
 
-def payable_charges(batch: Batch, tables: Tables) -> DataFrame:
-    """The ``CHARGE_COLUMNS`` of the lines that are payable as they are stored."""
-    lines = with_product_version(_billed(_visits(batch.claims, tables), batch.lines, tables), tables)
-    charges = with_charges(lines.where(PAYABLE).withColumns(columns(unit_price=UNIT_PRICE)), tables)
-    return charges.selectExpr(*CHARGE_COLUMNS)
-
-
-def stored_history(batch_claims: DataFrame, tables: Tables) -> History:
-    """The stored history without the claims of a batch, which must not count against themselves."""
-    also_stored = batch_claims.where(f"status > {Status.ENTERED}").select("claim_id")
-    return History(tables["claims"].join(also_stored, "claim_id", "left_anti"), tables["claim_lines"], tables)
+def payable_charges(batch: Batch, tables: Tables, rules: Rules) -> DataFrame:
+    """The ``CHARGE_COLUMNS`` and the ``gross`` value of the lines that are payable as they are stored."""
+    return with_charges(_as_stored(batch.claims, batch.lines, tables, rules).where("payable")).selectExpr(
+        *CHARGE_COLUMNS, "gross"
+    )
 
 
 def _screen(batch: Batch, tables: Tables, rules: Rules) -> tuple[DataFrame, DataFrame]:
-    """The batch's claims with their errors, and its lines with verdict, product and product version."""
-    kept = [*_RULE_COLUMNS, *_PRICE_COLUMNS, *(_PACKAGE_COLUMNS if rules.verify_packages else ())]
+    """The batch's claims with their errors, and its lines with verdict, product and price."""
     is_checked = f"status = {Status.CHECKED}"
     any_checked, any_unchecked = batch.claims.selectExpr(f"any({is_checked})", f"any(NOT {is_checked})").first()
-    parts = []
+    claims, lines = [], []
     if any_unchecked:
-        unchecked = batch.claims.where(f"NOT {is_checked}")
-        visits = _checked_for_errors(unchecked, tables, rules)
-        billed = _billed(visits, batch.lines, tables).selectExpr(*kept, "line_reason")
-        lines = _validate_and_assign(billed, stored_history(unchecked, tables), tables, rules).drop("line_reason")
-        parts.append((visits.select("claim_id", "stored", "claim_errors"), lines))
+        history = batch.history(tables, judged=f"NOT {is_checked}")
+        visits = _covered_visits(batch.claims.where(f"NOT {is_checked}"), history, tables, rules)
+        claims.append(visits.select("claim_id", "stored", "claim_errors"))
+        lines.append(_validated_and_assigned(visits, batch.lines, history.of_insurees(visits), tables, rules))
     if any_checked or not any_unchecked:
         checked = batch.claims.where(is_checked)
-        billed = _billed(_visits(checked, tables), batch.lines, tables).selectExpr(*kept)
-        lines = with_product_version(billed, tables).withColumns(columns(unassigned="false", payable=PAYABLE))
-        parts.append((checked.selectExpr("claim_id", _STORED, f"{_NO_ERRORS} AS claim_errors"), lines))
-    claims, lines = (reduce(DataFrame.unionByName, side) for side in zip(*parts))
-    return claims, lines
+        claims.append(checked.selectExpr("claim_id", _STORED, f"{_NO_ERRORS} AS claim_errors"))
+        lines.append(_as_stored(checked, batch.lines, tables, rules))
+    return reduce(DataFrame.unionByName, claims), reduce(DataFrame.unionByName, lines)
+
+
+def _as_stored(claims: DataFrame, lines: DataFrame, tables: Tables, rules: Rules) -> DataFrame:
+    billed = _billed(with_patient(visits_of(claims, "turn"), tables["insurees"]), lines, tables)
+    return _priced(billed, tables, rules).selectExpr(*_PRICED_LINE, "false AS unassigned", f"{PAYABLE} AS payable")
 
 
-def _validate_and_assign(billed: DataFrame, history: History, tables: Tables, rules: Rules) -> DataFrame:
+def _validated_and_assigned(
+    visits: DataFrame, lines: DataFrame, history: History, tables: Tables, rules: Rules
+) -> DataFrame:
     """Validate lines and give the passing ones a product. One that finds none stops its whole claim."""
-    offered = with_product_version(assign_products(billed, tables), tables)
+    offered = _priced(assign_products(with_rule_inputs(_billed(visits, lines, tables))), tables, rules)
     validated = validate_lines(
-        offered, history, tables, rules, True, assignable="policy_id IS NOT NULL", payable="version_id IS NOT NULL"
+        offered.selectExpr(*_PRICED_LINE, *RULE_INPUTS),
+        history,
+        rules,
+        in_order=True,
+        assignable="policy_id IS NOT NULL",
+        payable="version_id IS NOT NULL",
     )
     unassigned = f"({_PASSING} AND policy_id IS NULL)"
     return validated.withColumns(
@@ -220,17 +230,19 @@ def _decide_claims(claims: DataFrame, lines: DataFrame, postings: DataFrame) ->
     )
 
 
-def _visits(claims: DataFrame, tables: Tables) -> DataFrame:
-    return with_patient(visits_of(claims, "turn", _STORED), tables["insurees"])
-
-
-def _checked_for_errors(claims: DataFrame, tables: Tables, rules: Rules) -> DataFrame:
-    visits = _visits(claims, tables)
+def _covered_visits(claims: DataFrame, history: History, tables: Tables, rules: Rules) -> DataFrame:
+    covered = with_cover(visits_of(claims, "turn", _STORED), tables["policy_members"])
+    visits = with_claim_errors(with_patient(history.with_claim_counts(covered), tables["insurees"]))
     if not rules.validate:
-        return visits.withColumns(columns(claim_errors=_NO_ERRORS, line_reason="INT(NULL)"))
-    return stage(with_claim_errors(visits, tables["policy_members"]))
+        visits = visits.withColumns(columns(claim_errors=_NO_ERRORS, line_reason="INT(NULL)"))
+    return stage(visits)
 
 
 def _billed(visits: DataFrame, lines: DataFrame, tables: Tables) -> DataFrame:
     billed = with_facility(with_category(billed_lines(visits, lines.where(CURRENT), tables)), tables)
-    return with_broken_rule(with_list_price(billed, tables))
+    return with_benefits(with_list_price(billed, tables), tables)
+
+
+def _priced(assigned: DataFrame, tables: Tables, rules: Rules) -> DataFrame:
+    unit_price = VERIFIED_PRICE if rules.verify_packages else UNIT_PRICE
+    return with_product_terms(assigned.selectExpr("*", f"{unit_price} AS unit_price"), tables)

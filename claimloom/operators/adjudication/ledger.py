@@ -10,8 +10,7 @@ from claimloom.functions.money import cents, total
 from claimloom.functions.sql import columns, first_match, literal, named, one_of
 from claimloom.functions.terms import LIVE, PASSED
 from claimloom.operators.adjudication.context import visits_of, with_facility
-from claimloom.operators.adjudication.limits import GROUP_KEY, product_terms, with_product_version
-from claimloom.operators.adjudication.valuation import CATEGORY_CAP
+from claimloom.operators.adjudication.limits import CATEGORY_CAP, GROUP_KEY, with_product_version
 from claimloom.operators.core.identifiers import highest, with_new_ids
 from claimloom.sources.schemas import as_table
 from claimloom.sources.tables import Tables
@@ -102,11 +101,7 @@ def find_corrections(claims: DataFrame, lines: DataFrame, ledger: DataFrame) ->
 def corrected_ledger(ledger: DataFrame, corrections: DataFrame, tables: Tables, at: datetime) -> DataFrame:
     """The ledger with wrong rows closed and one new row for each posting that is due in their place."""
     due = with_facility(corrections.where("correction <> 'remove'"), tables)
-    postings = (
-        with_product_version(due, tables)
-        .join(product_terms(tables), "version_id", "left")
-        .withColumns(
-            columns(deducted="due_deducted", paid="due_paid", under_cap=cents(f"IF({CATEGORY_CAP} > 0, due_paid, 0)"))
-        )
+    postings = with_product_version(due, tables).withColumns(
+        columns(deducted="due_deducted", paid="due_paid", under_cap=cents(f"IF({CATEGORY_CAP} > 0, due_paid, 0)"))
     )
     return post_ledger(ledger, corrections.select("claim_id", "policy_id"), postings, at)

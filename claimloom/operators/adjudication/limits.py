@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame
 
+from claimloom.codes import CAPPED_CATEGORIES
 from claimloom.functions.dates import CURRENT
 from claimloom.functions.money import cents, list_total
-from claimloom.functions.sql import columns, holds, named, switch
+from claimloom.functions.sql import holds, named, switch
 from claimloom.functions.terms import NO_REASON, PASSED
 from claimloom.operators.core.grouping import attach
 from claimloom.operators.core.temporal import CLOSED_FIRST, as_of_join, with_trailing_total
@@ -13,27 +14,31 @@ from claimloom.sources.tables import Tables
 
 # The lines of a claim that share one policy and product are valued together and posted as one ledger row.
 GROUP_KEY = ["claim_id", "policy_id", "product_id"]
+GROUP_FACTS = ["insuree_id", "target_date", "version_id", "hospital_visit"]
 
 # Each limit, with the prefix of its amounts in a product and of its use in the ledger.
 LIMITS = {"deductible": ("ded", "ded"), "ceiling": ("max", "rem")}
+LEDGER_AMOUNTS = [f"{prefix}_{limit_set}" for _, prefix in LIMITS.values() for limit_set in LIMIT_SETS]
 
 PAYABLE = f"({PASSED} AND {NO_REASON} AND policy_id IS NOT NULL AND version_id IS NOT NULL)"
+CATEGORY_CAP = switch("category", {name: f"category_caps[{place}]" for place, name in enumerate(CAPPED_CATEGORIES)})
 
 _SET_APPLIES = {"g": "true", "ip": "hospital_visit", "op": "NOT hospital_visit"}
 
 
 def with_product_version(lines: DataFrame, tables: Tables) -> DataFrame:
-    """Add the ``version_id`` of the product on the target date, and whether it sees a ``hospital_visit``."""
+    """Add the product's ``version_id`` on the target date, its ``category_caps``, and ``hospital_visit``."""
     versions = tables.lookup("products").selectExpr(
         "product_id AS version_id",
         "explode(array_distinct(array(product_id, legacy_id))) AS product_id",
         "ceiling_interpretation",
+        f"array({', '.join(f'max_amount_{name.lower()}' for name in CAPPED_CATEGORIES)}) AS category_caps",
         "validity_from",
         "validity_to",
     )
     hospital_visit = switch("ceiling_interpretation", {"stay": "inpatient", "facility": "facility_level = 'H'"})
     return as_of_join(lines, versions, ["product_id"], "target_date", f"{CLOSED_FIRST}, version_id").selectExpr(
-        *lines.columns, "version_id", f"{holds(hospital_visit)} AS hospital_visit"
+        "* EXCEPT (ceiling_interpretation)", f"{holds(hospital_visit)} AS hospital_visit"
     )
 
 
@@ -46,24 +51,39 @@ def product_terms(tables: Tables) -> DataFrame:
     )
 
 
-def resolve_limits(groups: DataFrame, ledger: DataFrame, tables: Tables) -> DataFrame:
-    """Add ``members`` and, for each of the ``LIMITS``, its amount, its ``_scope`` and what others ``_used``.
+def with_limits(groups: DataFrame, tables: Tables) -> DataFrame:
+    """Add ``members`` and each of the ``LIMITS`` with its ``_scope``; null where the product sets none.
 
-    ``groups`` has one row per ``GROUP_KEY``, with the visit's insuree, target date and product version.
+    ``groups`` has one row per ``GROUP_KEY``, with the ``GROUP_FACTS``.
     """
-    chosen = (
+    amounts = {"deductible": "_deductible.amount", "ceiling": f"coalesce({_family_ceiling()}, _ceiling.amount)"}
+    return (
         _with_members(groups, tables.current("policy_members"))
-        .transform(_with_ledger_totals, ledger.where(CURRENT))
         .join(product_terms(tables), "version_id")
-        .withColumns(columns(**{f"_{limit}": _first_limit(prefix) for limit, (prefix, _) in LIMITS.items()}))
+        .selectExpr("*", *(f"{_first_limit(prefix)} AS _{limit}" for limit, (prefix, _) in LIMITS.items()))
+        .selectExpr(
+            *groups.columns,
+            "members",
+            *(f"{cents(amounts[limit])} AS {limit}" for limit in LIMITS),
+            *(f"concat(_{limit}.limit_set, '_', _{limit}.scope) AS {limit}_scope" for limit in LIMITS),
+        )
     )
-    amounts = {"deductible": "_deductible.amount", "ceiling": f"coalesce({_family_ceiling()}, _ceiling.amount)"}
-    resolved = {}
-    for limit, (_, prefix) in LIMITS.items():
-        resolved[limit] = cents(amounts[limit])
-        resolved[f"{limit}_scope"] = f"concat(_{limit}.limit_set, '_', _{limit}.scope)"
-        resolved[f"{limit}_used"] = cents(_prior_use(f"_{limit}", prefix))
-    return chosen.select(*groups.columns, "members", *named(**resolved))
+
+
+def with_prior_use(limited: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Add how much of each limit other claims have ``_used``: the ledger's totals less the claim's own rows."""
+    totals = f"struct({', '.join(f'sum({name}) AS {name}' for name in LEDGER_AMOUNTS)})"
+    own_rows = f"collect_list(struct(insuree_id, {', '.join(LEDGER_AMOUNTS)}))"
+    summaries = {
+        ("policy_id",): named(policy_total=totals),
+        ("policy_id", "insuree_id"): named(insuree_total=totals),
+        ("policy_id", "claim_id"): named(own_rows=own_rows),
+    }
+    joined = limited
+    for keys, summary in summaries.items():
+        joined = attach(joined, ledger.where(CURRENT).groupBy(*keys).agg(*summary), keys)
+    used = (f"{cents(_prior_use(limit, prefix))} AS {limit}_used" for limit, (_, prefix) in LIMITS.items())
+    return joined.selectExpr(*limited.columns, *used)
 
 
 def _first_limit(prefix: str) -> str:
@@ -96,32 +116,13 @@ def _with_members(groups: DataFrame, members: DataFrame) -> DataFrame:
     return with_trailing_total(groups, joins_and_exits, "policy_id", "target_date", "members")
 
 
-def _with_ledger_totals(groups: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Add the ledger's totals for the policy and for the insuree, and the claim's own rows to take off."""
-    amounts = [f"{prefix}_{limit_set}" for _, prefix in LIMITS.values() for limit_set in LIMIT_SETS]
-    totals = f"struct({', '.join(f'sum({name}) AS {name}' for name in amounts)})"
-    summaries = {
-        ("policy_id",): named(policy_total=totals),
-        ("policy_id", "insuree_id"): named(insuree_total=totals),
-        ("policy_id", "claim_id"): named(own_rows=f"collect_list(struct(insuree_id, {', '.join(amounts)}))"),
-    }
-    for keys, summary in summaries.items():
-        groups = attach(groups, ledger.groupBy(*keys).agg(*summary), keys)
-    return groups
-
-
 def _prior_use(limit: str, prefix: str) -> str:
-    def amount(row: str) -> str:
-        return switch(f"{limit}.limit_set", {name: f"coalesce({row}.{prefix}_{name}, 0)" for name in LIMIT_SETS})
-
-    def own(rows: str) -> str:
-        return list_total(rows, f"r -> {amount('r')}")
-
-    return switch(
-        f"{limit}.scope",
-        {
-            "treatment": "0",
-            "insuree": f"{amount('insuree_total')} - {own('filter(own_rows, r -> r.insuree_id = insuree_id)')}",
-            "policy": f"{amount('policy_total')} - {own('own_rows')}",
-        },
-    )
+    rows_in_scope = {"insuree": "filter(own_rows, r -> r.insuree_id = insuree_id)", "policy": "own_rows"}
+    by_scope = {}
+    for limit_set in LIMIT_SETS:
+        column = f"{prefix}_{limit_set}"
+        by_scope[f"{limit_set}_treatment"] = "0"
+        for scope, own_rows in rows_in_scope.items():
+            own = list_total(own_rows, f"r -> r.{column}")
+            by_scope[f"{limit_set}_{scope}"] = f"coalesce({scope}_total.{column}, 0) - {own}"
+    return switch(f"{limit}_scope", by_scope)

@@ -1,13 +1,14 @@
 """What a line costs, and which product pays for it."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from claimloom.codes import Reason
-from claimloom.functions.dates import CURRENT, is_adult
-from claimloom.functions.sql import columns, holds, named, switch
+from claimloom.functions.sql import columns, named, switch
 from claimloom.functions.terms import BILLED_PRICE
-from claimloom.operators.adjudication.context import BILLABLE_KEY, per_line
-from claimloom.operators.adjudication.coverage import cover_spans, join_spans, with_benefit
+from claimloom.operators.adjudication.context import BILLABLE_KEY
+from claimloom.operators.adjudication.coverage import benefit_of, by_age
 from claimloom.operators.core.temporal import CLOSED_FIRST, as_of_join
 from claimloom.sources.tables import Tables
 
@@ -70,7 +71,7 @@ def with_list_price(billed: DataFrame, tables: Tables) -> DataFrame:
         f"{CLOSED_FIRST}, list_position",
     )
     return priced.selectExpr(
-        *billed.columns,
+        "* EXCEPT (pricelist, list_position, price_override)",
         "list_position IS NOT NULL AS listed",
         "coalesce(nullif(price_override, 0), catalogue_price, 0) AS list_price",
     )
@@ -85,49 +86,39 @@ def verify_packages(billed: DataFrame) -> DataFrame:
     )
 
 
-def assign_products(billed: DataFrame, tables: Tables) -> DataFrame:
-    """Set the ``ASSIGNMENT_COLUMNS`` of billed lines with patients to the offer that pays most; else null.
+def assign_products(billed: DataFrame) -> DataFrame:
+    """Set the ``ASSIGNMENT_COLUMNS`` of lines with patient, cover and benefits to the offer that pays most.
 
     The best co-insurance offer (C) competes with the best fixed amount per unit (F), and wins a tie.
+    The columns are null for a line without either.
     """
-    billed = billed.drop(*ASSIGNMENT_COLUMNS)
-    policies = (
-        cover_spans(tables["policy_members"])
-        .groupBy("insuree_id", "product_id", "first_day", "last_day")
-        .agg(*named(policy_id="min(policy_id)"))
-    )
+    benefit = benefit_of("offer.product_id")
+    limitation = _by_visit_type(lambda visit: f"{benefit}.limitation_{visit}")
+    limit = _by_visit_type(lambda visit: by_age(benefit, f"limit_{{age}}_{visit}", "target_date"))
+    ranked = f"""sort_array(transform(filter(offers, offer -> {benefit}.product_current), offer -> struct(
+        -coalesce({limit}, 0) AS negated_limit, offer.product_id, offer.policy_id,
+        {benefit}.price_origin AS price_origin, {limitation} AS limitation)))"""
+    fixed_wins = f"""fixed.negated_limit = 0 OR -fixed.negated_limit > {BILLED_PRICE}
+        OR -fixed.negated_limit * 100 > {BILLED_PRICE} * -shared.negated_limit"""
+
+    def best(terms: str) -> str:
+        return f"get(ranked, INT(array_position(ranked.limitation, '{terms}')) - 1)"
 
-    def by_visit(term: str) -> str:
-        return switch("visit_type", {"E": f"benefit.{term}_e", "R": f"benefit.{term}_r"}, f"benefit.{term}_o")
-
-    limit = f"IF({is_adult('target_date')}, {by_visit('limit_adult')}, {by_visit('limit_child')})"
-    offers = with_benefit(
-        join_spans(billed, policies, "target_date", "left"), tables.lookup("products").where(CURRENT)
-    ).withColumns(
-        columns(
-            price_origin="benefit.price_origin",
-            limitation=by_visit("limitation"),
-            limitation_value=f"coalesce({limit}, 0)",
-        )
-    )
-    best = f"min_by(struct({', '.join(ASSIGNMENT_COLUMNS)}), struct(-limitation_value, product_id, policy_id))"
-    fixed_wins = holds(
-        f"""fixed.limitation_value = 0 OR fixed.limitation_value > {BILLED_PRICE}
-        OR fixed.limitation_value * 100 > {BILLED_PRICE} * shared.limitation_value"""
-    )
     return (
-        per_line(
-            offers,
-            billed,
-            shared=f"{best} FILTER (WHERE limitation = 'C')",
-            fixed=f"{best} FILTER (WHERE limitation = 'F')",
-        )
-        .withColumns(columns(offer=f"IF({fixed_wins}, fixed, coalesce(shared, fixed))"))
-        .selectExpr(*billed.columns, "offer.*")
+        billed.drop(*ASSIGNMENT_COLUMNS)
+        .selectExpr("*", f"{ranked} AS ranked")
+        .selectExpr("* EXCEPT (ranked)", f"{best('C')} AS shared", f"{best('F')} AS fixed")
+        .selectExpr("* EXCEPT (shared, fixed)", f"IF({fixed_wins}, fixed, coalesce(shared, fixed)) AS winner")
+        .selectExpr("* EXCEPT (winner)", "winner.* EXCEPT (negated_limit)", "-winner.negated_limit AS limitation_value")
     )
 
 
-def assignments(billed: DataFrame, tables: Tables) -> DataFrame:
+def assignments(billed: DataFrame) -> DataFrame:
     """Per line, the result of ``assign_products`` with the reason for which it would be rejected."""
     reason = f"IF(policy_id IS NULL, {Reason.NO_PRODUCT}, {Reason.NONE}) AS reason"
-    return assign_products(billed, tables).selectExpr("kind", "line_id", *ASSIGNMENT_COLUMNS, reason)
+    return assign_products(billed).selectExpr("kind", "line_id", *ASSIGNMENT_COLUMNS, reason)
+
+
+def _by_visit_type(term: Callable[[str], str]) -> str:
+    """A benefit's term for an emergency, a referral or any other visit."""
+    return switch("visit_type", {"E": term("e"), "R": term("r")}, term("o"))

@@ -1,4 +1,4 @@
-"""Judging a batch claim by claim, so that two of its claims cannot spend the same allowance.
+"""Validating a batch claim by claim, so that two of its claims cannot spend the same allowance.
 
 Joins have already weighed every line against stored history. What is left is to subtract what the
 earlier claims of the batch were granted, which is the only work that runs in Python.
@@ -11,46 +11,32 @@ from pyspark.sql import DataFrame
 from claimloom.functions.money import from_hundredths, to_hundredths
 from claimloom.functions.sql import columns, named
 from claimloom.functions.terms import QUANTITY
-from claimloom.operators.adjudication.coverage import in_cover_periods
-from claimloom.operators.adjudication.limits import GROUP_KEY
-from claimloom.operators.adjudication.utilisation import PERIOD_NAME
 from claimloom.operators.core.folding import Balances, fold_in_order
-from claimloom.operators.core.grouping import attach
-from claimloom.sources.schemas import LIMIT_SETS
 
 _UNIX_EPOCH_ORDINAL = date(1970, 1, 1).toordinal()
 
 
-def utilisation_in_order(lines: DataFrame, members: DataFrame, strict_counts: bool) -> DataFrame:
+def utilisation_in_order(lines: DataFrame, strict_counts: bool) -> DataFrame:
     """Tighten ``repeated``, ``quantity_room`` and ``count_room`` by the insuree's earlier accepted claims.
 
-    Besides their utilisation, ``lines`` have their claim's ``turn`` and three flags: ``sound`` (no rule
-    ahead of the benefit checks rejects it), ``assignable`` (a product offers to pay it) and ``payable``.
-    A claim is accepted if it has a passing line that is payable and none that is not assignable.
+    Besides their utilisation, ``lines`` have their claim's ``turn``, the cover ``periods`` that it falls in,
+    and three flags: ``sound`` (no rule ahead of the benefit checks rejects it), ``assignable`` (a product
+    offers to pay it) and ``payable``. A claim is accepted if it has a passing line that is payable and none
+    that is not assignable.
     """
     line = f"""struct(
         kind, line_id, billable_id, greatest(frequency, 0) AS frequency, {to_hundredths(QUANTITY)} AS quantity,
         sound, waiting, repeated, assignable, payable, count_limits,
         transform(quantity_limits, l -> struct(l.period, {to_hundredths("l.room")} AS room)) AS quantity_limits)"""
-    visit = ["insuree_id", "target_date"]
-    periods = (
-        in_cover_periods(lines.select(*visit).distinct(), members)
-        .groupBy(*visit)
-        .agg(*named(periods=f"collect_list({PERIOD_NAME})"))
-    )
-    claims = (
+    steps = (
         lines.where("sound OR frequency > 0")
-        .groupBy(*visit, "turn", "category")
+        .groupBy("insuree_id", "turn", "target_date", "category", "periods")
         .agg(*named(lines=f"collect_list({line})"))
-    )
-    steps = attach(claims, periods, visit).selectExpr(
-        "insuree_id",
-        "turn",
-        "category",
-        "lines",
-        "coalesce(periods, array()) AS periods",
-        f"unix_date(target_date) + {_UNIX_EPOCH_ORDINAL} AS day",
-        f"{strict_counts} AS strict_counts",
+        .selectExpr(
+            "* EXCEPT (target_date)",
+            f"unix_date(target_date) + {_UNIX_EPOCH_ORDINAL} AS day",
+            f"{strict_counts} AS strict_counts",
+        )
     )
     schema = "kind STRING, line_id BIGINT, now STRUCT<repeated: BOOLEAN, quantity_room: BIGINT, count_room: BIGINT>"
     tightened = columns(
@@ -58,7 +44,7 @@ def utilisation_in_order(lines: DataFrame, members: DataFrame, strict_counts: bo
         quantity_room=f"coalesce({from_hundredths('now.quantity_room')}, quantity_room)",
         count_room="coalesce(now.count_room, count_room)",
     )
-    findings = fold_in_order(steps, "insuree_id", _admit_claim, schema)
+    findings = fold_in_order(steps, "insuree_id", _admit_claim, schema, sized_by=lines)
     return lines.join(findings, ["kind", "line_id"], "left").withColumns(tightened).drop("now")
 
 
@@ -86,8 +72,8 @@ def _admit_claim(claim: dict, used: Balances) -> list[dict]:
     return findings
 
 
-def _least_room(used: Balances, subject: str, limits: list[dict]) -> int | None:
-    return min((limit["room"] - used[f"{subject} {limit['period']}"] for limit in limits), default=None)
+def _least_room(used: Balances, subject: str, limits: list[dict] | None) -> int | None:
+    return min(limit["room"] - used[f"{subject} {limit['period']}"] for limit in limits) if limits else None
 
 
 def _used_recently(used: Balances, billable: str, day: int, frequency: int) -> bool:
@@ -110,53 +96,3 @@ def _record_claim(used: Balances, claim: dict, passing: list[dict]) -> None:
             first, last = f"{line['billable']} first {window}", f"{line['billable']} last {window}"
             used.replace(first, min(used[first] or day, day))
             used.replace(last, max(used[last], day))
-
-
-def room_in_order(draws: DataFrame, released: DataFrame) -> DataFrame:
-    """The ``room`` that each claim finds under a shared limit once the policy's earlier claims have drawn.
-
-    Args:
-        draws: Per claim, policy and product: ``turn``, ``insuree_id``, ``hospital_visit``, the limit's
-            ``scope``, the ``room`` that the stored ledger leaves (null without a limit), and what the
-            claim would take without one, ``wanted``.
-        released: The batch's stored ledger rows, which fall away at their claim's ``turn``, with their
-            amounts in the columns ``g``, ``ip`` and ``op``.
-
-    Returns:
-        The keys and ``room`` of the draws for which the batch changes it.
-    """
-    draw = f"""struct(claim_id, policy_id, product_id, insuree_id, IF(hospital_visit, 'ip', 'op') AS care,
-        IF(endswith(scope, 'insuree'), concat(scope, ' ', insuree_id), scope) AS account,
-        {to_hundredths("room")} AS room, {to_hundredths("wanted")} AS wanted) AS draw"""
-    amounts = ", ".join(f"{to_hundredths(f'coalesce({name}, 0)')} AS {name}" for name in LIMIT_SETS)
-    shared = draws.where("room IS NOT NULL AND NOT endswith(scope, 'treatment')").select("policy_id").distinct()
-    events = draws.selectExpr("policy_id", "turn", draw).unionByName(
-        released.selectExpr("policy_id", "turn", f"struct(insuree_id, {amounts}) AS posting"),
-        allowMissingColumns=True,
-    )
-    steps = (
-        attach(events, shared, ["policy_id"], "left_semi")
-        .groupBy("policy_id", "turn")
-        .agg(*named(draws="collect_list(draw)", released="collect_list(posting)"))
-    )
-    schema = "claim_id BIGINT, policy_id BIGINT, product_id BIGINT, room BIGINT"
-    return fold_in_order(steps, "policy_id", _draw_down, schema).selectExpr(
-        *GROUP_KEY, f"{from_hundredths('room')} AS room"
-    )
-
-
-def _draw_down(claim: dict, used: Balances) -> list[dict]:
-    def post(limit_set: str, insuree_id: int | None, amount: int) -> None:
-        used.add(f"{limit_set}_policy", amount)
-        used.add(f"{limit_set}_insuree {insuree_id}", amount)
-
-    # A claim never counts against itself, so all its draws look before any of them takes.
-    rooms = [None if draw["room"] is None else draw["room"] - used[draw["account"]] for draw in claim["draws"]]
-    for draw, room in zip(claim["draws"], rooms):
-        taken = draw["wanted"] if room is None else min(draw["wanted"], max(room, 0))
-        post("g", draw["insuree_id"], taken)
-        post(draw["care"], draw["insuree_id"], taken)
-    for posting in claim["released"]:
-        for limit_set in LIMIT_SETS:
-            post(limit_set, posting["insuree_id"], -posting[limit_set])
-    return [draw | {"room": room} for draw, room in zip(claim["draws"], rooms) if room != draw["room"]]

@@ -1,154 +1,156 @@
 """Rules that weigh a line against the care that the insuree has already had.
 
-History is summed per insuree and cover period, or per frequency window, before it meets the lines.
-Each line then needs one lookup, however many claims its insuree has.
+History is summed per day or cover period before it meets the lines, so a line needs one lookup, and what
+it finds is bounded by the calendar however many claims its insuree has.
 """
 
 from pyspark.sql import DataFrame
 
 from claimloom.codes import COUNTED_CATEGORIES, Reason, Status
 from claimloom.functions.dates import CURRENT
-from claimloom.functions.money import cents
-from claimloom.functions.sql import columns, holds, named, switch
+from claimloom.functions.money import cents, from_hundredths, to_hundredths
+from claimloom.functions.sql import holds, named, switch
 from claimloom.functions.terms import LIVE, PASSED, QUANTITY
-from claimloom.operators.adjudication.context import BILLABLE_KEY, billables, billed_lines, per_line, visits_of
-from claimloom.operators.adjudication.coverage import (
-    COVER_PERIOD,
-    each_candidate,
-    in_cover_periods,
-    with_candidates,
-)
+from claimloom.operators.adjudication.context import BILLABLE_KEY, billables, visits_of
+from claimloom.operators.adjudication.coverage import each_candidate, in_cover_periods
 from claimloom.operators.core.grouping import attach
 from claimloom.sources.tables import Tables
 
 CATEGORY_REASON = switch("category", COUNTED_CATEGORIES)
-PERIOD_NAME = "concat(cover_start, '/', cover_end)"
 
 _USE_KEY = ["insuree_id", *BILLABLE_KEY]
-_MAX_NO = switch("category", {category: f"max_no_{category.lower()}" for category in COUNTED_CATEGORIES})
 
-# What a candidate still allows. A count cap of 0 admits the first claim, just as a cap of 1 does.
-_QUANTITY_ROOM = "IF(max_qty >= 0, CAST(max_qty - used_quantity AS DECIMAL(28,2)), NULL)"
-_COUNT_ROOM = "IF(kind = 'service' AND max_no >= 0, greatest(max_no, 1) - used_claims, NULL)"
+
+def period_name(cover: str) -> str:
+    """A name for the cover period of a place or a candidate."""
+    return f"concat(unix_date({cover}.cover_start), '/', unix_date({cover}.cover_end))"
+
+
+# What a ``candidate`` has used and still allows. A count cap of 0 admits the first claim, as a cap of 1 does.
+_PERIOD = period_name("candidate")
+_USED_QUANTITY = from_hundredths(
+    """coalesce(aggregate(uses, 0L, (so_far, use) ->
+        so_far + IF(use.day BETWEEN candidate.cover_start AND candidate.cover_end, use.hundredths, 0)), 0)"""
+)
+_USED_CLAIMS = f"coalesce(try_element_at(claim_counts, concat(category, ' ', {_PERIOD})), 0)"
+_MAX_NO = switch("category", {category: f"candidate.max_nos.{category}" for category in COUNTED_CATEGORIES})
+_QUANTITY_ROOM = f"(candidate.max_qty - {_USED_QUANTITY})"
+_COUNT_ROOM = f"(greatest({_MAX_NO}, 1) - {_USED_CLAIMS})"
+
+
+def _limits(applies: str, room: str) -> str:
+    limited = f"filter(candidates, candidate -> {applies})"
+    return f"transform({limited}, candidate -> struct({_PERIOD} AS period, {room} AS room))"
+
+
+# Per cover period, how many more claims a line's ``candidates`` allow, given its visit's ``claim_counts``.
+COUNT_LIMITS = _limits(f"kind = 'service' AND {_MAX_NO} >= 0", _COUNT_ROOM)
 
 
 class History:
     """The claims, with their lines, that count as care received: those that are past entry."""
 
-    def __init__(self, claims: DataFrame, lines: DataFrame, tables: Tables):
+    def __init__(self, claims: DataFrame, tables: Tables):
         self._claims = claims.where(f"status > {Status.ENTERED}")
-        self._lines = lines.where(LIVE)
         self._tables = tables
 
-    def spaced_uses(self) -> DataFrame:
-        """The passed billed lines that fall under a frequency rule. Closed claims count too."""
-        return billed_lines(visits_of(self._claims), self._lines.where(PASSED), self._tables).where("frequency > 0")
+    def of_insurees(self, visits: DataFrame) -> "History":
+        """Only the history of the visits' insurees, which for a small batch is a small part of it."""
+        insurees = visits.select("insuree_id").distinct()
+        return History(attach(self._claims, insurees, ["insuree_id"], "left_semi"), self._tables)
 
-    def with_repeats(self, billed: DataFrame) -> DataFrame:
-        """Add ``repeated``: the insuree had the billable on the target date or up to its frequency before.
+    def daily_uses(self) -> DataFrame:
+        """Per insuree, day and billable that has a frequency or a quantity limit: what was received.
 
-        Time is cut into windows one day longer than the frequency. Only the first use in the line's own
-        window and the last use in the window before can be near enough.
+        ``hundredths`` is the live quantity on current claims, and ``passed_on`` the last claim, closed
+        or not, on which a line passed.
         """
-        window = "IF(frequency > 0, floor(unix_date(target_date) / (frequency + 1L)), NULL)"
-        nearest = (
-            self.spaced_uses()
-            .selectExpr(*_USE_KEY, "target_date", f"{window} AS own_window", "explode(array(0, 1)) AS ahead")
-            .groupBy(*_USE_KEY, *named(use_window="own_window + ahead"))
-            .agg(
-                *named(
-                    first_use="min(target_date) FILTER (WHERE ahead = 0)",
-                    previous_use="max(target_date) FILTER (WHERE ahead = 1)",
-                )
-            )
-        )
-        repeated = holds("first_use <= target_date OR datediff(target_date, previous_use) <= frequency")
-        return attach(
-            billed.withColumns(columns(use_window=window)), nearest, [*_USE_KEY, "use_window"]
-        ).selectExpr(*billed.columns, f"{repeated} AS repeated")
-
-    def with_used_quantity(self, candidates: DataFrame) -> DataFrame:
-        """Add ``used_quantity``: how much of the billable the insuree had in the candidate's cover period."""
-        limited_codes = (
+        limited = (
             self._tables.lookup("products")
             .selectExpr("inline(benefits)")
             .where("max_qty_adult >= 0 OR max_qty_child >= 0")
             .selectExpr("kind", "code AS billable_code")
         )
-        limited = billables(self._tables["medical_codes"]).join(limited_codes, limited_codes.columns, "left_semi")
-        uses = self._lines.join(limited, BILLABLE_KEY, "left_semi").join(
-            visits_of(self._claims.where(CURRENT)), "claim_id"
+        catalogue = billables(self._tables["medical_codes"]).select(*BILLABLE_KEY, "billable_code", "frequency")
+        ruled = catalogue.where("frequency > 0").unionByName(catalogue.join(limited, limited.columns, "left_semi"))
+        return (
+            self._tables["claim_lines"]
+            .where(LIVE)
+            .join(ruled, BILLABLE_KEY, "left_semi")
+            .join(visits_of(self._claims, f"{CURRENT} AS current"), "claim_id")
+            .groupBy(*_USE_KEY, "target_date")
+            .agg(
+                *named(
+                    hundredths=f"sum(IF(current, {to_hundredths(QUANTITY)}, 0))",
+                    passed_on=f"max(IF({PASSED}, claim_id, NULL))",
+                )
+            )
         )
-        return self._with_period_total(candidates, uses, _USE_KEY, "used_quantity", f"sum({QUANTITY})")
 
-    def with_used_claims(self, candidates: DataFrame) -> DataFrame:
-        """Add ``used_claims`` of the claim's category in the candidate's cover period, and their ``max_no``."""
-        visits = visits_of(self._claims.where(CURRENT), "coalesce(category, 'V') AS category")
-        capped = candidates.withColumns(columns(max_no=_MAX_NO))
-        return self._with_period_total(capped, visits, ["insuree_id", "category"], "used_claims", "count(*)")
-
-    def _with_period_total(
-        self, candidates: DataFrame, uses: DataFrame, keys: list[str], name: str, aggregate: str
-    ) -> DataFrame:
-        keys = [*keys, *COVER_PERIOD]
-        totals = in_cover_periods(uses, self._tables["policy_members"]).groupBy(*keys).agg(*named(**{name: aggregate}))
-        return attach(candidates, totals, keys).withColumns(columns(**{name: f"coalesce({name}, 0)"}))
+    def with_uses(self, billed: DataFrame) -> DataFrame:
+        """Add the ``uses``, day by day, that the insuree has made of the line's billable."""
+        use = "struct(target_date AS day, hundredths, passed_on IS NOT NULL AS passed)"
+        return attach(billed, self.daily_uses().groupBy(*_USE_KEY).agg(*named(uses=f"collect_list({use})")), _USE_KEY)
+
+    def with_claim_counts(self, visits: DataFrame) -> DataFrame:
+        """Add the insuree's ``claim_counts`` by category and cover period."""
+        earlier = visits_of(self._claims.where(CURRENT), "coalesce(category, 'V') AS category")
+        name = f"concat(category, ' ', {period_name('struct(cover_start, cover_end)')})"
+        counts = (
+            in_cover_periods(earlier, self._tables["policy_members"])
+            .groupBy("insuree_id", "category", "cover_start", "cover_end")
+            .count()
+            .groupBy("insuree_id")
+            .agg(*named(claim_counts=f"map_from_entries(collect_list(struct({name}, count)))"))
+        )
+        return attach(visits, counts, ["insuree_id"])
 
 
-def with_utilisation(billed: DataFrame, history: History, tables: Tables) -> DataFrame:
-    """Add to billed lines with patient and category what their candidates and history say about them.
+def with_utilisation(billed: DataFrame, history: History) -> DataFrame:
+    """Replace the ``candidates`` of lines that have ``count_limits`` with what they and history say.
 
-    ``quantity_room`` and ``count_room`` are the least that any candidate still allows, null without
-    a limit. ``quantity_limits`` and ``count_limits`` list the same per cover period.
+    A line is ``repeated`` if the billable was received on its day or up to its frequency before.
+    ``quantity_room`` and ``count_room`` are the least that any candidate allows, null without a limit.
     """
-    candidates = history.with_used_claims(history.with_used_quantity(with_candidates(billed, tables)))
-
-    def per_period(room: str) -> str:
-        return f"collect_set(struct({PERIOD_NAME} AS period, {room} AS room)) FILTER (WHERE {room} IS NOT NULL)"
-
-    return history.with_repeats(
-        per_line(
-            candidates,
-            billed,
-            has_candidate="bool_or(candidate)",
-            waiting="bool_or(waiting)",
-            quantity_room=f"min({_QUANTITY_ROOM})",
-            count_room=f"min({_COUNT_ROOM})",
-            quantity_limits=per_period(_QUANTITY_ROOM),
-            count_limits=per_period(_COUNT_ROOM),
+    repeated = "exists(uses, use -> use.passed AND datediff(target_date, use.day) BETWEEN 0 AND frequency)"
+    return (
+        history.with_uses(billed)
+        .selectExpr(
+            "* EXCEPT (uses, candidates)",
+            f"{holds(f'frequency > 0 AND {repeated}')} AS repeated",
+            f"{holds('array_size(candidates) > 0')} AS has_candidate",
+            f"{holds('array_contains(candidates.waiting, true)')} AS waiting",
+            f"{_limits('candidate.max_qty >= 0', _QUANTITY_ROOM)} AS quantity_limits",
+        )
+        .selectExpr(
+            "*", "array_min(quantity_limits.room) AS quantity_room", "array_min(count_limits.room) AS count_room"
         )
     )
 
 
 def cap_quantities(billed: DataFrame, history: History, tables: Tables) -> DataFrame:
     """Per line and candidate with a quantity limit: what was used, and how much of the line still fits."""
-    limited = history.with_used_quantity(each_candidate(billed, tables).where("max_qty >= 0"))
-    fits = f"{QUANTITY} <= {_QUANTITY_ROOM}"
-    return limited.select(
-        "kind",
-        "line_id",
-        "membership_id",
-        "max_qty",
-        *named(
-            used=cents("used_quantity"),
-            allowed=cents(f"IF({fits}, {QUANTITY}, greatest({_QUANTITY_ROOM}, 0))"),
-            reason=f"IF({fits} OR {_QUANTITY_ROOM} > 0, {Reason.NONE}, {Reason.QUANTITY})",
-        ),
+    return (
+        history.with_uses(each_candidate(billed, tables).where("candidate.max_qty >= 0"))
+        .selectExpr(
+            *("kind", "line_id", "membership_id", "candidate.max_qty"),
+            *(f"{cents(_USED_QUANTITY)} AS used", f"{QUANTITY} AS quantity"),
+        )
+        .selectExpr(
+            "* EXCEPT (quantity)",
+            f"{cents('IF(used + quantity <= max_qty, quantity, greatest(max_qty - used, 0))')} AS allowed",
+            f"IF(used + quantity <= max_qty OR used < max_qty, {Reason.NONE}, {Reason.QUANTITY}) AS reason",
+        )
     )
 
 
 def cap_category_counts(billed: DataFrame, history: History, tables: Tables) -> DataFrame:
     """Per claim and candidate that caps its category: the claims counted so far, and the verdict."""
-    capped = history.with_used_claims(each_candidate(billed.where("kind = 'service'"), tables))
+    capped = each_candidate(billed.where("kind = 'service'"), tables).where(f"{_MAX_NO} >= 0")
+    reason = f"IF({_COUNT_ROOM} > 0, {Reason.NONE}, {CATEGORY_REASON})"
     return (
-        capped.where("max_no >= 0")
-        .select(
-            "claim_id",
-            "membership_id",
-            "category",
-            "max_no",
-            *named(used="used_claims", reason=f"IF({_COUNT_ROOM} > 0, {Reason.NONE}, {CATEGORY_REASON})"),
-        )
+        history.with_claim_counts(capped)
+        .select("claim_id", "membership_id", "category", *named(max_no=_MAX_NO, used=_USED_CLAIMS, reason=reason))
         .distinct()
     )
 
@@ -163,15 +165,14 @@ def check_frequency_in_order(billed: DataFrame, history: History) -> DataFrame:
     day_key = [*_USE_KEY, "target_date"]
     days = (
         billed.selectExpr(*day_key, "frequency", "claim_id AS new_id")
-        .unionByName(
-            history.spaced_uses().selectExpr(*day_key, "frequency", "claim_id AS stored_id"),
-            allowMissingColumns=True,
+        .unionByName(history.daily_uses().where("passed_on IS NOT NULL"), allowMissingColumns=True)
+        .groupBy(*day_key)
+        .agg(*named(frequency="max(frequency)", new_id="min(new_id)", stored_id="max(passed_on)"))
+        .groupBy(*_USE_KEY)
+        .agg(
+            *named(frequency="max(frequency)", days="sort_array(collect_list(struct(target_date, new_id, stored_id)))")
         )
-        .groupBy(*day_key, "frequency")
-        .agg(*named(new_id="min(new_id)", stored_id="max(stored_id)"))
-        .groupBy(*_USE_KEY, "frequency")
-        .agg(*named(days="sort_array(collect_list(struct(target_date, new_id, stored_id)))", new="count(new_id)"))
-        .where("new > 0")
+        .where("frequency IS NOT NULL")
     )
     latest_uses = """aggregate(days, CAST(array() AS ARRAY<STRUCT<day: DATE, claim_id: BIGINT>>),
         (uses, d) -> array_append(uses, IF(

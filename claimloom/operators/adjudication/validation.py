@@ -4,13 +4,19 @@ from pyspark.sql import DataFrame
 
 from claimloom.codes import COUNTED_CATEGORIES, LineStatus, PatientBit, Reason
 from claimloom.functions.dates import is_adult
-from claimloom.functions.sql import columns, first_match, holds, one_of, switch
+from claimloom.functions.sql import columns, first_match, holds, named, one_of, switch
 from claimloom.functions.terms import QUANTITY
+from claimloom.operators.adjudication.coverage import CANDIDATES
 from claimloom.operators.adjudication.sequence import utilisation_in_order
-from claimloom.operators.adjudication.utilisation import CATEGORY_REASON, History, with_utilisation
+from claimloom.operators.adjudication.utilisation import (
+    CATEGORY_REASON,
+    COUNT_LIMITS,
+    History,
+    period_name,
+    with_utilisation,
+)
 from claimloom.rules import Rules
 from claimloom.sources.scratch import stage
-from claimloom.sources.tables import Tables
 
 # The columns of a line that validation may change.
 VERDICT_COLUMNS = ("status", "rejection_reason", "qty_provided", "qty_approved")
@@ -28,6 +34,11 @@ _LINE_RULES = {
     Reason.PATIENT_CATEGORY: f"patient_mask <> 0 AND (~patient_mask & {_PATIENT_BITS}) <> 0",
 }
 
+BROKEN_RULE = first_match(_LINE_RULES)
+
+# What the cascade needs to know of a line beyond its own columns, as ``with_rule_inputs`` adds it.
+RULE_INPUTS = ("line_reason", "broken_rule", "billable_id", "frequency", "candidates", "count_limits", "periods")
+
 _EARLIER_REASON = "coalesce(line_reason, nullif(rejection_reason, 0))"
 _SOUND = f"coalesce({_EARLIER_REASON}, broken_rule) IS NULL AND has_candidate"
 _CASCADE = f"""CASE
@@ -50,15 +61,18 @@ def line_violations(billed: DataFrame) -> DataFrame:
     )
 
 
-def with_broken_rule(billed: DataFrame) -> DataFrame:
-    """Add ``broken_rule``: the reason of the first of the ``line_violations``, or null."""
-    return billed.withColumns(columns(broken_rule=first_match(_LINE_RULES)))
+def with_rule_inputs(billed: DataFrame) -> DataFrame:
+    """Add the ``RULE_INPUTS`` to priced lines with benefits, whose visits have errors and claim counts."""
+    holding = "filter(places, place -> target_date BETWEEN place.cover_start AND place.cover_end)"
+    periods = f"coalesce(array_distinct(transform({holding}, place -> {period_name('place')})), array())"
+    return billed.select("*", *named(broken_rule=BROKEN_RULE, candidates=CANDIDATES, periods=periods)).selectExpr(
+        "*", f"{COUNT_LIMITS} AS count_limits"
+    )
 
 
 def validate_lines(
     billed: DataFrame,
     history: History,
-    tables: Tables,
     rules: Rules,
     in_order: bool,
     assignable: str = "true",
@@ -67,22 +81,19 @@ def validate_lines(
     """The billed lines with their ``VERDICT_COLUMNS`` set: one reason each, and quantities cut to fit.
 
     Args:
-        billed: All current lines of the batch, with patient, ``line_reason``, category and ``broken_rule``.
+        billed: All current lines of the batch, with their ``RULE_INPUTS``.
         history: What the lines are weighed against. It must not hold the batch itself.
-        tables: The source of memberships, products and billables.
         rules: The scheme's settings.
         in_order: Whether a claim that is accepted becomes history for those with a later ``turn``.
         assignable: In order, a passing line for which this is false keeps its claim from being accepted.
         payable: In order, a claim is only accepted if this is true for one of its passing lines.
     """
     if not rules.validate:
-        return billed
-    found = with_utilisation(billed, history, tables)
+        return billed.drop(*RULE_INPUTS)
+    found = with_utilisation(billed, history)
     if in_order:
         flags = columns(sound=_SOUND, assignable=assignable, payable=payable)
-        found = utilisation_in_order(
-            stage(found.withColumns(flags)), tables["policy_members"], rules.strict_category_counts
-        )
+        found = utilisation_in_order(stage(found.withColumns(flags)), rules.strict_category_counts)
     found = found.withColumns(columns(rejection_reason=_CASCADE))
     if rules.strict_category_counts:
         over_count = f"IF({one_of('rejection_reason', COUNTED_CATEGORIES.values())}, rejection_reason, NULL)"
@@ -96,4 +107,4 @@ def validate_lines(
         qty_provided=f"IF({cut} AND qty_approved IS NULL, {room}, qty_provided)",
         qty_approved=f"IF({cut} AND qty_approved IS NOT NULL, {room}, qty_approved)",
     )
-    return found.withColumns(verdict).selectExpr(*billed.columns)
+    return found.withColumns(verdict).selectExpr(*(name for name in billed.columns if name not in RULE_INPUTS))

@@ -6,111 +6,89 @@ Amounts stay exact throughout; callers round them.
 
 from pyspark.sql import DataFrame
 
-from claimloom.codes import CAPPED_CATEGORIES
-from claimloom.functions.dates import is_adult
 from claimloom.functions.money import exact
-from claimloom.functions.sql import columns, holds, named, switch
-from claimloom.functions.terms import LINE_ORDER, PAID_QUANTITY
-from claimloom.operators.adjudication.coverage import with_benefit
-from claimloom.operators.adjudication.limits import GROUP_KEY, LIMITS, product_terms, resolve_limits
-from claimloom.operators.adjudication.sequence import room_in_order
-from claimloom.sources.schemas import LIMIT_SETS
-from claimloom.sources.scratch import stage
+from claimloom.functions.sql import holds
+from claimloom.functions.terms import KIND_RANK, PAID_QUANTITY
+from claimloom.operators.adjudication.coverage import benefit_of, by_age
+from claimloom.operators.adjudication.limits import (
+    CATEGORY_CAP,
+    GROUP_FACTS,
+    GROUP_KEY,
+    LIMITS,
+    with_limits,
+    with_prior_use,
+    with_product_version,
+)
 from claimloom.sources.tables import Tables
 
-_GROUP_COLUMNS = [*GROUP_KEY, "insuree_id", "target_date", "turn", "version_id", "hospital_visit"]
 CHARGE_COLUMNS = [
-    *_GROUP_COLUMNS,
-    *("kind", "line_id", "category", "category_cap", "exempt", "gross", "charged", "covered_percent"),
+    *("kind", "line_id", *GROUP_KEY, *GROUP_FACTS, "turn", "category"),
+    *("category_cap", "exempt", "kind_rank", "charged", "covered_percent"),
 ]
 
-CATEGORY_CAP = switch("category", {name: f"max_amount_{name.lower()}" for name in CAPPED_CATEGORIES})
-
 _UNDER_CEILING = "IF(exempt, 0, within_category)"
 
 
-def with_charges(lines: DataFrame, tables: Tables) -> DataFrame:
-    """Add what can be said of a line on its own, given its ``unit_price``, category and product version.
+def with_product_terms(billed: DataFrame, tables: Tables) -> DataFrame:
+    """Add to lines with category and benefits their product version, ``category_cap`` and ``exempt``.
 
-    ``gross`` is its value in whole units, ``charged`` what remains under a fixed amount per unit, and
-    ``exempt`` whether it is paid outside the ceiling.
+    An exempt line is paid outside the ceiling.
     """
-    exclusion = f"IF({is_adult('target_date')}, benefit.exclusion_adult, benefit.exclusion_child)"
-    gross = exact(f"greatest(floor({PAID_QUANTITY} * unit_price), 0)")
-    fixed_limit = exact(f"greatest({PAID_QUANTITY} * limitation_value, 0)")
-    charges = named(
-        gross=gross,
-        charged=f"IF(limitation = 'F' AND limitation_value > 0, least({gross}, {fixed_limit}), {gross})",
-        covered_percent="IF(limitation = 'C' AND limitation_value > 0, limitation_value, 100)",
-        category_cap=CATEGORY_CAP,
-        exempt=holds(f"{exclusion} IN ('B', IF(hospital_visit, 'H', 'N'))"),
+    exclusion = by_age(benefit_of("product_id"), "exclusion_{age}", "target_date")
+    exempt = holds("exclusion IN ('B', IF(hospital_visit, 'H', 'N'))")
+    excluded = billed.selectExpr("* EXCEPT (benefits, benefit_products)", f"{exclusion} AS exclusion")
+    return with_product_version(excluded, tables).selectExpr(
+        "* EXCEPT (exclusion, category_caps)", f"{CATEGORY_CAP} AS category_cap", f"{exempt} AS exempt"
     )
-    return (
-        with_benefit(lines, tables.lookup("products"))
-        .join(product_terms(tables), "version_id", "left")
-        .select(*lines.columns, *charges)
-    )
-
 
-def value_against_ledger(charges: DataFrame, ledger: DataFrame, tables: Tables) -> DataFrame:
-    """Value payable lines with the ``CHARGE_COLUMNS``, each claim as if it were the only one in the batch."""
-    limits = _with_stored_room(charges, ledger, tables).select(*GROUP_KEY, "deductible_room", "ceiling_room")
-    return apply_ceiling(apply_category_cap(apply_cost_sharing(charges.join(limits, GROUP_KEY))))
 
+def with_charges(lines: DataFrame) -> DataFrame:
+    """Add to lines with a ``unit_price`` their ``gross`` value in whole units, and what is ``charged`` of it."""
+    gross = exact(f"greatest(floor({PAID_QUANTITY} * unit_price), 0)")
+    fixed_limit = exact(f"greatest({PAID_QUANTITY} * limitation_value, 0)")
+    return lines.selectExpr("*", f"{gross} AS gross").selectExpr(
+        "*",
+        f"IF(limitation = 'F' AND limitation_value > 0, least(gross, {fixed_limit}), gross) AS charged",
+        "IF(limitation = 'C' AND limitation_value > 0, limitation_value, 100) AS covered_percent",
+        f"{KIND_RANK} AS kind_rank",
+    )
 
-def value_in_order(charges: DataFrame, ledger: DataFrame, released: DataFrame, tables: Tables) -> DataFrame:
-    """Value payable lines claim by claim, each claim replacing its ledger rows before the next is valued.
 
-    ``released`` are the current ledger rows of all claims in the batch, with their claim's ``turn``.
-    What is deducted never depends on a ceiling, so all deductibles are settled first and then all ceilings.
-    """
-    limits = stage(_with_stored_room(charges, ledger, tables))
+def stored_rooms(charges: DataFrame, ledger: DataFrame, tables: Tables) -> DataFrame:
+    """Per group of payable lines and limit, the ``_room`` that the stored ledger leaves; null without a limit."""
+    groups = charges.selectExpr(*GROUP_KEY, *GROUP_FACTS).distinct()
+    rooms = (f"IF({limit} > 0, {limit} - {limit}_used, NULL) AS {limit}_room" for limit in LIMITS)
+    return with_prior_use(with_limits(groups, tables), ledger).selectExpr(*GROUP_KEY, *rooms)
 
-    def with_room(lines: DataFrame, limit: str, wanted: str) -> DataFrame:
-        draws = limits.withColumnsRenamed({f"{limit}_scope": "scope", f"{limit}_room": "room"})
-        wants = lines.groupBy(*GROUP_KEY).agg(*named(wanted=f"sum({wanted})"))
-        postings = released.withColumnsRenamed({f"{LIMITS[limit][1]}_{name}": name for name in LIMIT_SETS})
-        changed = room_in_order(draws.join(wants, GROUP_KEY, "left"), postings).withColumnRenamed("room", "left_over")
-        rooms = draws.join(changed, GROUP_KEY, "left").selectExpr(
-            *GROUP_KEY, f"coalesce(left_over, room) AS {limit}_room"
-        )
-        return lines.join(rooms, GROUP_KEY)
 
-    capped = stage(apply_category_cap(apply_cost_sharing(with_room(charges, "deductible", "charged"))))
-    return apply_ceiling(with_room(capped, "ceiling", _UNDER_CEILING))
+def value_lines(charges: DataFrame, rooms: DataFrame) -> DataFrame:
+    """Take lines with the ``CHARGE_COLUMNS`` through all steps, given the rooms of their groups."""
+    return apply_ceiling(apply_category_cap(apply_cost_sharing(charges.join(rooms, GROUP_KEY, "left"))))
 
 
 def apply_cost_sharing(charges: DataFrame) -> DataFrame:
     """Add what is ``deducted`` from the ``deductible_room``, and what is ``covered`` after co-insurance."""
+    deducted = f"IF(deductible_room > 0, {_take('charged', 'deductible_room')}, 0)"
     covered = "CAST(CAST(charged - deducted AS DECIMAL(24,4)) * covered_percent AS DECIMAL(30,6)) * 0.01"
-    return charges.withColumns(columns(deducted=_take("charged", "coalesce(deductible_room, 0)"))).withColumns(
-        columns(covered=exact(covered))
-    )
+    return charges.selectExpr("*", f"{deducted} AS deducted").selectExpr("*", f"{exact(covered)} AS covered")
 
 
 def apply_category_cap(lines: DataFrame) -> DataFrame:
     """Add the part of the covered amount that is ``within_category``, and the rest, ``over_category``."""
-    within = f"IF(category_cap > 0, {_take('covered', 'category_cap')}, covered)"
-    return lines.withColumns(columns(within_category=within)).withColumns(
-        columns(over_category="covered - within_category")
+    capped = lines.selectExpr(
+        "*", f"IF(category_cap > 0, {_take('covered', 'category_cap')}, covered) AS within_category"
     )
+    return capped.selectExpr("*", "covered - within_category AS over_category")
 
 
 def apply_ceiling(lines: DataFrame) -> DataFrame:
     """Add what is ``paid`` within the ``ceiling_room``, and the rest, ``over_ceiling``."""
     paid = f"IF(exempt OR ceiling_room IS NULL, within_category, {_take(_UNDER_CEILING, 'ceiling_room')})"
-    return lines.withColumns(columns(paid=paid)).withColumns(columns(over_ceiling="within_category - paid"))
+    return lines.selectExpr("*", f"{paid} AS paid").selectExpr("*", "within_category - paid AS over_ceiling")
 
 
 def _take(amount: str, room: str) -> str:
     """As much of a line's amount as fits into the room that the earlier lines of its group have left."""
-    earlier = f"""coalesce(sum({amount}) OVER (PARTITION BY {", ".join(GROUP_KEY)} ORDER BY {LINE_ORDER}
+    earlier = f"""coalesce(sum({amount}) OVER (PARTITION BY {", ".join(GROUP_KEY)} ORDER BY kind_rank, kind, line_id
         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)"""
     return exact(f"least({amount}, greatest({exact(room)} - {exact(earlier)}, 0))")
-
-
-def _with_stored_room(charges: DataFrame, ledger: DataFrame, tables: Tables) -> DataFrame:
-    """Per group and limit, the ``_room`` that the stored ledger leaves; null where no limit applies."""
-    rooms = {f"{limit}_room": f"IF({limit} > 0, {limit} - {limit}_used, NULL)" for limit in LIMITS}
-    groups = charges.selectExpr(*_GROUP_COLUMNS).distinct()
-    return resolve_limits(groups, ledger, tables).withColumns(columns(**rooms))

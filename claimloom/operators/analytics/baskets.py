@@ -41,27 +41,25 @@ def frequent_bundles(baskets: DataFrame, min_support: Fraction, min_claims: int,
     weighted = stage(baskets.groupBy("basket").agg(*named(weight="count(*)")))
     basket_count = weighted.selectExpr("coalesce(sum(weight), 0)").first()[0]
     needed = max(min_claims, ceil(basket_count * min_support))
-    grown = "IF(bundle = '', billable, concat(bundle, ',', billable)) AS bundle"
-
-    prefixes = weighted.selectExpr("'' AS bundle", "basket AS rest", "weight")
-    found = []
-    for size in range(1, max_size + 1):
-        frequent = stage(
-            prefixes.selectExpr("bundle", "weight", "explode(rest) AS billable")
-            .groupBy("bundle", "billable")
-            .agg(*named(claim_count="sum(weight)"))
-            .where(f"claim_count >= {needed}")
-        )
-        found.append(frequent.selectExpr(grown, f"{size} AS bundle_size", "claim_count"))
-        followers = frequent.groupBy("bundle").agg(*named(followers="collect_list(billable)"))
-        prefixes = (
-            attach(prefixes.where("size(rest) > 1"), followers, ["bundle"], "inner")
-            .selectExpr("bundle", "weight", "explode(array(array_intersect(rest, followers))) AS rest")
+
+    def frequent(rests: DataFrame, *prefix: str) -> DataFrame:
+        held = rests.selectExpr(*prefix, "weight", "explode(rest) AS billable")
+        return held.groupBy(*prefix, "billable").agg(*named(claim_count="sum(weight)")).where(f"claim_count >= {needed}")
+
+    rests = weighted.selectExpr("STRING(NULL) AS bundle", "basket AS rest", "weight")
+    rests = rests.withColumn("followers", stage(frequent(rests)).selectExpr("collect_list(billable)").scalar())
+    grown, found = "concat_ws(',', bundle, billable) AS bundle", []
+    for size in range(2, max_size + 1):
+        rests = (
+            rests.selectExpr("bundle", "weight", "explode(array(array_intersect(rest, followers))) AS rest")
             .selectExpr("*", "posexplode(rest) AS (place, billable)")
             .selectExpr(grown, "slice(rest, place + 2, size(rest)) AS rest", "weight")
         )
-    bundles = reduce(DataFrame.unionByName, found).where("bundle_size > 1")
-    return bundles.withColumns(columns(support=f"claim_count / {max(basket_count, 1)}"))
+        level = stage(frequent(rests, "bundle"))
+        found.append(level.selectExpr(grown, f"{size} AS bundle_size", "claim_count"))
+        followers = level.groupBy("bundle").agg(*named(followers="collect_list(billable)"))
+        rests = attach(rests.where("size(rest) > 1"), followers, ["bundle"], "inner")
+    return reduce(DataFrame.unionByName, found).selectExpr("*", f"claim_count / {max(basket_count, 1)} AS support")
 
 
 def find_twins(baskets: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ are folded again. When none is wrong, the result is that of one walk from start
 out early in a large group and then stay so, which usually settles it in two or three passes.
 """
 
+import json
 import sys
 from collections.abc import Callable, Iterator
 from itertools import chain, groupby, islice
@@ -59,7 +60,9 @@ class Balances:
 Step = Callable[[dict, Balances], list[dict]]
 
 
-def fold_in_order(rows: DataFrame, key: str, step: Step, schema: str) -> DataFrame:
+def fold_in_order(
+    rows: DataFrame, key: str, step: Step, schema: str, sized_by: DataFrame | None = None
+) -> DataFrame:
     """Call ``step`` on each key's rows by their ``turn`` column and return the rows that it gives.
 
     Args:
@@ -67,9 +70,10 @@ def fold_in_order(rows: DataFrame, key: str, step: Step, schema: str) -> DataFra
         key: The id column whose rows share one ``Balances``.
         step: Decides one row. It must depend on nothing but the row and the balances.
         schema: The DDL of the rows that ``step`` returns.
+        sized_by: Rows that are cheaper to count than ``rows`` and have at least as many of each key.
     """
-    rows = rows.withColumnRenamed(key, "_key")
-    large = large_groups(rows, ["_key"])
+    large = large_groups(rows if sized_by is None else sized_by, [key]).toDF("_key")
+    rows = rows.selectExpr("*", f"{key} AS _key")
     if large.isEmpty():
         return _decisions(_fold_blocks(rows, step, schema))
     rows, large = stage(rows), stage(large)
@@ -125,7 +129,7 @@ def _fold_blocks(rows: DataFrame, step: Step, schema: str) -> DataFrame:
     arrow_type = to_arrow_schema(result_type)
 
     def fold_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = _walk(chain.from_iterable(batch.to_pylist() for batch in batches), step)
+        results = _walk((json.loads(row) for batch in batches for row in batch[0].to_pylist()), step)
         while chunk := list(islice(results, _ARROW_BATCH_ROWS)):
             yield pa.RecordBatch.from_pylist(chunk, schema=arrow_type)
 
@@ -133,14 +137,16 @@ def _fold_blocks(rows: DataFrame, step: Step, schema: str) -> DataFrame:
     for module in (__name__, step.__module__):
         cloudpickle.register_pickle_by_value(sys.modules[module])
     block = [name for name in ("_key", "_block") if name in rows.columns]
-    in_order = rows.repartition(*block).sortWithinPartitions(*block, "turn").drop("turn")
-    return in_order.mapInArrow(fold_partition, result_type)
+    in_order = rows.repartition(*block).sortWithinPartitions(*block, "turn")
+    # Python builds nested rows many times faster from JSON than from Arrow's structs and lists.
+    as_json = in_order.selectExpr("to_json(struct(* EXCEPT (turn)), map('ignoreNullFields', 'false'))")
+    return as_json.mapInArrow(fold_partition, result_type)
 
 
 def _walk(rows: Iterator[dict], step: Step) -> Iterator[dict]:
     for (key, block), block_rows in groupby(rows, lambda row: (row["_key"], row.get("_block"))):
         first = next(block_rows)
-        balances = Balances(dict(first.get("_opening") or ()))
+        balances = Balances(first.get("_opening") or {})
         place = {"_key": key, "_block": block}
         for row in chain([first], block_rows):
             for decision in step(row, balances):

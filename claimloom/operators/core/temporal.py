@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from claimloom.functions.dates import CLOSED, CURRENT, FIRST_VALID_DAY, LAST_VALID_DAY
 from claimloom.functions.sql import literal, named
@@ -43,8 +42,8 @@ def as_of_join(
     chosen = f"get(filter(_versions, v -> {day} BETWEEN v.first_day AND v.last_day), 0).value"
     return (
         attach(facts, by_key, keys)
-        .selectExpr(*facts.columns, f"{chosen} AS _version")
-        .selectExpr(*facts.columns, "_version.*")
+        .selectExpr("* EXCEPT (_versions)", f"{chosen} AS _version")
+        .selectExpr("* EXCEPT (_version)", "_version.*")
     )
 
 

@@ -5,9 +5,10 @@ change (see ``patches``). If it has a ``request_id``, a row may change many time
 Without one, no row changes twice.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from claimloom.functions.sql import columns, named
 from claimloom.functions.terms import REQUEST_ORDER, REQUEST_TURN
@@ -20,6 +21,7 @@ from claimloom.sources.tables import Tables
 LINE_KEY = ("kind", "line_id")
 
 _PATCH = "set_"
+_MAX_BROADCAST_IDS = 2_000_000
 
 
 def patches(when: str = "true", **values: str) -> list[Column]:
@@ -63,16 +65,29 @@ def before_changes(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) ->
     )
 
 
-def overwrite(rows: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All rows, with the columns of ``updates`` replacing theirs in place: no new version is made."""
+def merge(rows: DataFrame, changes: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The whole table, with ``change`` applied to the part that may belong to a claim in ``changes``.
+
+    A run changes a small part of a table, and joining would shuffle all of it. So the changed claim ids are
+    broadcast and the other rows go straight from reader to writer. If there are too many to broadcast,
+    ranges of ids stand in for them; ``change`` must therefore leave rows that it does not mean as they are.
+    """
+    count, low, high = changes.selectExpr("count(*)", "min(claim_id)", "max(claim_id)").first()
+    width = 1 if count <= _MAX_BROADCAST_IDS else (high - low) // _MAX_BROADCAST_IDS + 1
+    ranges = F.broadcast(changes.selectExpr(f"claim_id DIV {width} AS id_range").distinct())
+    in_range = F.expr(f"claim_id DIV {width} = id_range")
+    return rows.join(ranges, in_range, "left_anti").unionByName(change(rows.join(ranges, in_range, "left_semi")))
+
+
+def overwrite(rows: DataFrame, updates: DataFrame, keys: Sequence[str] = ("claim_id",)) -> DataFrame:
+    """The table with the other columns of ``updates`` replacing its own in place: no new version is made."""
     names = [name for name in updates.columns if name not in keys]
-    merged = rows.join(updates.selectExpr(*keys, f"struct({', '.join(names)}) AS _update"), list(keys), "left")
-    return merged.selectExpr(
-        *(
-            f"IF(_update IS NULL, {name}, CAST(_update.{name} AS {kind})) AS {name}" if name in names else name
-            for name, kind in rows.dtypes
-        )
-    )
+    packed = updates.selectExpr(*keys, f"struct({', '.join(names)}) AS _update")
+    values = [
+        f"IF(_update IS NULL, {name}, CAST(_update.{name} AS {kind})) AS {name}" if name in names else name
+        for name, kind in rows.dtypes
+    ]
+    return merge(rows, updates, lambda touched: touched.join(packed, list(keys), "left").selectExpr(*values))
 
 
 def with_archive_ids(changes: DataFrame, tables: Tables) -> DataFrame:
@@ -108,18 +123,24 @@ def archived_lines(replaced: DataFrame, lines: DataFrame) -> DataFrame:
 
 def revise_claims(tables: Tables, changes: DataFrame) -> DataFrame:
     """The claim table after the changes, with one archived version for each."""
-    claims = tables["claims"]
-    replaced = before_changes(claims, changes, ["claim_id"])
-    if "archive_id" not in changes.columns:
-        replaced = with_archive_ids(replaced, tables)
-    revised = as_table(apply_changes(claims, changes, ["claim_id"]), "claims")
-    return revised.unionByName(archived_claims(replaced))
+
+    def revise(claims: DataFrame) -> DataFrame:
+        replaced = before_changes(claims, changes, ["claim_id"])
+        if "archive_id" not in changes.columns:
+            replaced = with_archive_ids(replaced, tables)
+        return as_table(apply_changes(claims, changes, ["claim_id"]), "claims").union(archived_claims(replaced))
+
+    return merge(tables["claims"], changes, revise)
 
 
 def revise_lines(lines: DataFrame, changes: DataFrame) -> DataFrame:
     """The line table after the changes, each of which carries the ``archive_id`` of its claim."""
-    revised = as_table(apply_changes(lines, changes, LINE_KEY), "claim_lines")
-    return revised.unionByName(archived_lines(before_changes(lines, changes, LINE_KEY), lines))
+
+    def revise(touched: DataFrame) -> DataFrame:
+        archived = archived_lines(before_changes(touched, changes, LINE_KEY), lines)
+        return as_table(apply_changes(touched, changes, LINE_KEY), "claim_lines").union(archived)
+
+    return merge(lines, changes, revise)
 
 
 def _stamped(changes: DataFrame, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:

@@ -12,7 +12,7 @@ from claimloom.operators.core.identifiers import highest_id, with_new_ids
 from claimloom.operators.intake.forms import (
     UNKNOWN_CODE,
     UNREADABLE,
-    current_billables,
+    current_codes,
     lacks_explanation,
     too_many_diagnoses,
 )
@@ -128,10 +128,11 @@ def as_new_lines(entries: DataFrame) -> DataFrame:
 
 def components_of(lines: DataFrame, tables: Tables) -> DataFrame:
     """One row per component of a package line, with the billable that its code resolves to."""
-    parts = lines.selectExpr("claim_id", "kind AS line_kind", "line_id", "posexplode(components) AS (position, c)")
+    codes = current_codes(tables).where("NOT directory").selectExpr("kind", "code", "code_id AS billable_id")
     return (
-        parts.selectExpr("claim_id", "line_kind", "line_id", "position + 1 AS component_no", "c.*")
-        .join(current_billables(tables).select("kind", "code", "billable_id"), ["kind", "code"], "left")
+        lines.selectExpr("claim_id", "kind AS line_kind", "line_id", "posexplode(components) AS (place, part)")
+        .selectExpr("claim_id", "line_kind", "line_id", "place + 1 AS component_no", "part.*")
+        .join(codes, ["kind", "code"], "left")
     )
 
 

@@ -6,11 +6,9 @@ A *form* is a request whose ``body`` has the layout ``payloads.CLAIM_FORM``.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.functions.dates import CURRENT
 from claimloom.functions.money import total
 from claimloom.functions.sql import columns, named
 from claimloom.functions.terms import ASKED_VALUE, claimed_value
-from claimloom.operators.adjudication.context import billables
 from claimloom.operators.core.grouping import attach, first_per
 from claimloom.rules import Rules
 from claimloom.sources.payloads import XML_LINE_TAGS
@@ -22,6 +20,16 @@ EXTRA_DIAGNOSES = tuple(f"diagnosis_{number}_id" for number in range(1, 5))
 UNREADABLE = "body IS NULL"
 UNKNOWN_CODE = "insuree_id IS NULL OR facility_id IS NULL OR diagnosis_id IS NULL OR size(unknown_kinds) > 0"
 
+_CODE_KEY = ["directory", "kind", "code"]
+
+# The ids in a form's heading, each with the kind and the place of the code that stands for it.
+_HEADING_CODES = {
+    "facility_id": ("facility", "body.facility_code"),
+    "admin_id": ("admin", "body.admin_code"),
+    "diagnosis_id": ("diagnosis", "body.diagnosis_code"),
+    **{name: ("diagnosis", f"get(body.extra_diagnoses, {i})") for i, name in enumerate(EXTRA_DIAGNOSES)},
+}
+
 _NO_COMPONENTS = """CAST(array() AS ARRAY<STRUCT<kind: STRING, code: STRING,
     qty_provided: DECIMAL(18,2), qty_asked: DECIMAL(18,2), price_asked: DECIMAL(18,2)>>)"""
 _STORED_COMPONENTS = f"""CAST(IF(size(components) = 0, NULL, transform(components, c -> struct(
@@ -66,52 +74,64 @@ def resolve_forms(forms: DataFrame, tables: Tables) -> DataFrame:
     The form's lines move to ``lines``, with their ``billable_id``. They also give ``claimed``,
     the ``unknown_kinds`` that have an unresolved line, and whether a line is ``over_maximum``.
     """
-    diagnoses = tables.lookup("medical_codes").where("kind = 'diagnosis'")
-    admins = tables.lookup("staff").where("staff_role = 'admin'")
-    lookups = {
-        "facility_id": ("body.facility_code", _current_ids(tables.lookup("facilities"), "code", "facility_id")),
-        "admin_id": ("body.admin_code", _current_ids(admins, "code", "staff_id")),
-        "diagnosis_id": ("body.diagnosis_code", diagnosis_ids := _current_ids(diagnoses, "code", "code_id")),
-        **{name: (f"get(body.extra_diagnoses, {i})", diagnosis_ids) for i, name in enumerate(EXTRA_DIAGNOSES)},
-        "insuree_id": ("body.insuree_number", _current_ids(tables["insurees"], "insuree_number", "insuree_id")),
-    }
-    forms = _resolve_lines(forms, tables)
-    for name, (code, ids) in lookups.items():
-        forms = attach(forms.withColumns(columns(lookup=code)), ids, ["lookup"]).withColumnRenamed("id", name)
-    return forms.drop("lookup")
-
-
-def current_billables(tables: Tables) -> DataFrame:
-    """The billable that each ``kind`` and ``code`` resolves to."""
-    catalogue = billables(tables.lookup("medical_codes").where(CURRENT)).selectExpr(
-        "kind", "billable_code AS code", "billable_id", "catalogue_price", "manual_price", "maximum_qty"
+    insurees = (
+        tables.current("insurees")
+        .where("insuree_number IS NOT NULL")
+        .groupBy("insuree_number")
+        .agg(*named(insuree_id="min(insuree_id)"))
     )
-    return first_per(catalogue, ["kind", "code"], "billable_id")
+    numbered = _resolve_codes(forms, tables).selectExpr("*", "body.insuree_number")
+    return attach(numbered, insurees, ["insuree_number"]).drop("insuree_number")
 
 
-def _current_ids(rows: DataFrame, code: str, row_id: str) -> DataFrame:
-    current = rows.where(f"{CURRENT} AND {code} IS NOT NULL")
-    return current.groupBy(*named(lookup=code)).agg(*named(id=f"min({row_id})"))
+def current_codes(tables: Tables) -> DataFrame:
+    """The ``code_id`` that each ``code`` of a ``kind`` resolves to, with a billable's terms.
 
+    The kinds are those of the medical codes, and for the ``directory`` ``facility`` and ``admin``.
+    """
+    medical = tables.current("medical_codes").selectExpr(
+        "false AS directory", "kind", "code", "code_id", "price AS catalogue_price", "manual_price", "maximum_qty"
+    )
+    facilities = tables.current("facilities").selectExpr("'facility' AS kind", "code", "facility_id AS code_id")
+    admins = tables.current("staff").where("staff_role = 'admin'").select("staff_role", "code", "staff_id")
+    directory = facilities.union(admins).selectExpr("*", "true AS directory")
+    return first_per(medical.unionByName(directory, allowMissingColumns=True), _CODE_KEY, "code_id")
 
-def _resolve_lines(forms: DataFrame, tables: Tables) -> DataFrame:
-    # The rest of the form rides on its first line only, so a long payload is not copied to every line.
+
+def _resolve_codes(forms: DataFrame, tables: Tables) -> DataFrame:
+    """Spread every form into one row per code, in its heading or its lines, so that one join resolves all."""
+    heading_codes = ", ".join(
+        f"struct({kind != 'diagnosis'} AS directory, '{kind}' AS kind, {code} AS code, NULL AS line)"
+        for kind, code in _HEADING_CODES.values()
+    )
+    codes = f"""concat(array({heading_codes}),
+        coalesce(transform(body.lines, l -> struct(false AS directory, l.kind, l.code, l AS line)), array()))"""
+    # The rest of the form rides on its first row only, so a long payload is not copied to every code.
     rest = F.struct(
         *(name for name in forms.columns if name not in ("request_id", "body")),
         F.col("body").dropFields("lines").alias("body"),
     )
-    line = f"""struct(position, kind, billable_id, line_no, qty_provided, price_asked, explanation,
-        {_STORED_COMPONENTS} AS components)"""
+    line = f"""struct(place - {len(_HEADING_CODES)} AS position, kind, code_id AS billable_id,
+        line_no, qty_provided, price_asked, explanation, {_STORED_COMPONENTS} AS components)"""
     summary = {
-        "lines": f"sort_array(collect_list(IF(position IS NULL, NULL, {line})))",
-        "claimed": total(claimed_value(ASKED_VALUE)),
-        "unknown_kinds": "collect_set(IF(billable_id IS NULL, kind, NULL))",
+        **{name: f"max(code_id) FILTER (WHERE place = {place})" for place, name in enumerate(_HEADING_CODES)},
+        "lines": "sort_array(collect_list(stored_line))",
+        "claimed": total("claimed_value"),
+        "unknown_kinds": "collect_set(IF(code_id IS NULL, stored_line.kind, NULL))",
         "over_maximum": "count_if(maximum_qty <> 0 AND qty_provided > maximum_qty DIV 1) > 0",
     }
     return (
-        forms.select("request_id", rest.alias("form"), F.posexplode_outer("body.lines").alias("position", "line"))
-        .selectExpr("request_id", "IF(position > 0, NULL, form) AS form", "position", "line.*")
-        .join(current_billables(tables), ["kind", "code"], "left")
+        forms.select("request_id", rest.alias("form"), F.expr(f"posexplode({codes}) AS (place, coded)"))
+        .selectExpr(
+            *("request_id", "IF(place = 0, form, NULL) AS form", "place"),
+            *("coded.* EXCEPT (line)", "coded.line.* EXCEPT (kind, code)"),
+        )
+        .join(current_codes(tables), _CODE_KEY, "left")
+        .selectExpr(
+            "*",
+            f"IF(place < {len(_HEADING_CODES)}, NULL, {line}) AS stored_line",
+            f"{claimed_value(ASKED_VALUE)} AS claimed_value",
+        )
         .groupBy("request_id")
         .agg(*named(form="any_value(form, true)", **summary))
         .selectExpr("request_id", "form.*", *summary)

@@ -82,8 +82,8 @@ def validate_claims(
         rejected = decided.claims.where(f"NOT {recording.ACCEPTED}").selectExpr(
             "claim_id", f"{Status.REJECTED} AS status", "rejection_reason"
         )
-        job.replace("claim_lines", overwrite(tables["claim_lines"], decided.lines.drop("claim_id"), LINE_KEY))
-        job.replace("claims", overwrite(tables["claims"], rejected, ["claim_id"]))
+        job.replace("claim_lines", overwrite(tables["claim_lines"], decided.lines, ["claim_id", *LINE_KEY]))
+        job.replace("claims", overwrite(tables["claims"], rejected))
         job.replace("errors", decided.errors())
     return decided.lines.selectExpr("kind", "line_id", "claim_id", "coalesce(rejection_reason, 0) AS reason")
 
@@ -187,7 +187,8 @@ def enter_and_submit_claims(
 
         moments = judged.select("claim_id", "requested_at")
         turns = judged.selectExpr("claim_id", f"{REQUEST_TURN} AS turn")
-        decided = adjudicate(Batch(claims.join(turns, "claim_id"), lines), tables, rules)
+        stored = tables["claims"].selectExpr("*", "false AS in_batch")
+        decided = adjudicate(Batch(claims.join(turns, "claim_id"), lines, stored), tables, rules)
         decided = replace(decided, claims=stage(decided.claims.join(moments, "claim_id")))
         changes = recording.submission(decided.claims)
         line_changes = recording.line_changes(decided.lines, moments)
@@ -217,10 +218,11 @@ def settle_batch(
     claims, lines = select_batch(tables, batch).claims, tables["claim_lines"]
     with JobOutput(tables, output, "settle_batch") as job:
         settled = stage(settle_lines(claims, lines, ratio))
-        job.replace("claim_lines", overwrite(lines, settled.select(*LINE_KEY, "remunerated"), LINE_KEY))
+        line_key = ["claim_id", *LINE_KEY]
+        job.replace("claim_lines", overwrite(lines, settled.select(*line_key, "remunerated"), line_key))
         job.replace("settlement", settle_claims(claims, settled, ratio, extra))
         totals = job.read("settlement").drop("line_count", "lines_remunerated")
-        job.replace("claims", overwrite(tables["claims"], totals, ["claim_id"]))
+        job.replace("claims", overwrite(tables["claims"], totals))
     return job.read("settlement")
 
 

@@ -39,4 +39,4 @@ priced AS (
             catalogue_price, 0)::DECIMAL(18, 2) AS list_price,
         coalesce(price_approved, IF(price_origin = 'claim', price_asked, list_price)) AS unit_price
     FROM billed
-),
+)

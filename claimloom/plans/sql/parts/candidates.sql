@@ -32,4 +32,4 @@ candidate AS (
          WHERE h.insuree_id = c.insuree_id AND coalesce(h.category, 'V') = c.category
             AND h.status > 2 AND h.target_date BETWEEN c.cover_start AND c.cover_end) AS used_claims
     FROM candidate_terms c
-),
+)

@@ -10,4 +10,4 @@ eligibility AS (
             OR (m.validity_to IS NULL AND m.member_start <= v.date_from AND m.member_expiry >= v.target_date)
         )) AS uninsured
     FROM current_visit v WHERE v.status = 2
-),
+)

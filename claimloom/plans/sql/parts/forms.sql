@@ -44,4 +44,4 @@ form AS (
                 AND code = (body ->> 'diagnosis_code')) AS unresolved
     FROM request r LEFT JOIN form_lines l USING (request_id)
     WHERE request_type IN ('enter', 'create', 'update')
-),
+)

@@ -60,4 +60,4 @@ contracted_facilities AS (
     FROM (SELECT facility_id, unnest(contracts) AS agreed FROM facilities WHERE validity_to IS NULL)
     JOIN locations l ON l.code = agreed.location_code
     WHERE agreed.end_date >= '2025-09-01' GROUP BY l.code
-),
+)

@@ -62,4 +62,4 @@ limits AS (
     FROM line_group
     LEFT JOIN (FROM applied_limit WHERE side = 'ded') d USING (claim_id, policy_id, product_id)
     LEFT JOIN (FROM applied_limit WHERE side = 'max') c USING (claim_id, policy_id, product_id)
-),
+)

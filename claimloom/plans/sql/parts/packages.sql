@@ -6,8 +6,9 @@ packaged AS (
             - coalesce(len([c FOR c IN contents IF c.kind = 'item']), 0))::INT AS item_difference,
         (coalesce(len([c FOR c IN components IF c.kind = 'service']), 0)
             - coalesce(len([c FOR c IN contents IF c.kind = 'service']), 0))::INT AS service_difference,
-        (SELECT count(*) FROM unnest(components) a(held), unnest(contents) b(part)
-         WHERE held.kind IN ('item', 'service') AND held.kind = part.kind AND held.code = part.code
-            AND held.qty_displayed IS DISTINCT FROM part.quantity)::INT AS wrong_quantities
+        coalesce(list_sum([
+            len([part FOR part IN contents IF part.kind = held.kind AND part.code = held.code
+                AND part.quantity IS DISTINCT FROM held.qty_displayed])
+            FOR held IN components IF held.kind IN ('item', 'service')]), 0)::INT AS wrong_quantities
     FROM priced
-),
+)

@@ -12,4 +12,4 @@ replay AS (
     JOIN step s ON s.claim_id = r.claim_id AND s.step_no = r.step_no + 1
     JOIN flag f ON f.claim_id = s.claim_id
     LEFT JOIN legal_move m ON m.from_status = r.to_status AND m.to_status = s.asked
-),
+)

@@ -12,4 +12,4 @@ naming AS (
     JOIN request r USING (request_id)
     LEFT JOIN known k USING (claim_uuid)
     WHERE n.claim_uuid IS NOT NULL
-),
+)

@@ -8,4 +8,4 @@ stated AS (
     LEFT JOIN insurees i ON i.insuree_id = c.insuree_id
     WHERE c.validity_to IS NULL AND a.validity_to IS NULL
         AND (c.date_from BETWEEN '2023-07-01' AND '2025-06-30' OR c.date_to BETWEEN '2023-07-01' AND '2025-06-30')
-),
+)

@@ -12,4 +12,4 @@ current_visit AS (SELECT * FROM visit WHERE validity_to IS NULL),
 placed_visit AS (
     SELECT v.*, f.location_id, f.facility_level
     FROM current_visit v JOIN facilities f ON f.facility_id = v.facility_id AND f.validity_to IS NULL
-),
+)

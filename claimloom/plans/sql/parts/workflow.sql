@@ -12,4 +12,4 @@ suspicion AS (
         coalesce(claimed > 10000, false) AS over_amount
     FROM claims c WHERE validity_to IS NULL
 ),
-flag AS (SELECT *, IF(checkin_count >= 3 OR over_amount, 22, 4) AS next_status FROM suspicion),
+flag AS (SELECT *, IF(checkin_count >= 3 OR over_amount, 22, 4) AS next_status FROM suspicion)

@@ -9,6 +9,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split the partition of a hot insuree, policy or facility even if that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A job has a few hundred distinct stages, whose compiled code should not evict each other.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # The plan is described anew after every stage, which in the default format takes longer than planning it.
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
