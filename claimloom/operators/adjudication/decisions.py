@@ -25,8 +25,8 @@ from claimloom.operators.adjudication.limits import GROUP_FACTS, PAYABLE
 from claimloom.operators.adjudication.pricing import (
     ASSIGNMENT_COLUMNS,
     UNIT_PRICE,
-    VERIFIED_PRICE,
     assign_products,
+    verified_price,
     with_list_price,
 )
 from claimloom.operators.adjudication.utilisation import History
@@ -244,5 +244,6 @@ def _billed(visits: DataFrame, lines: DataFrame, tables: Tables) -> DataFrame:
 
 
 def _priced(assigned: DataFrame, tables: Tables, rules: Rules) -> DataFrame:
-    unit_price = VERIFIED_PRICE if rules.verify_packages else UNIT_PRICE
+    # The asked price is tested, since the adjusted one is already capped when a submitted claim is processed.
+    unit_price = verified_price("price_asked") if rules.verify_packages else UNIT_PRICE
     return with_product_terms(assigned.selectExpr("*", f"{unit_price} AS unit_price"), tables)

@@ -40,15 +40,20 @@ _PACKAGE_FINDINGS = {
 
 UNIT_PRICE = "coalesce(price_approved, IF(price_origin = 'claim', price_asked, list_price))"
 
-# A flat-fee package priced by the claim costs at most its catalogue price. An itemised package priced
-# from the list costs nothing unless it held what it should.
-VERIFIED_PRICE = f"""CASE
-    WHEN kind <> 'service' OR price_approved IS NOT NULL THEN {UNIT_PRICE}
-    WHEN price_origin = 'claim' THEN IF(
-        package_type = 'F' AND nullif(catalogue_price, 0) < coalesce(nullif(price_adjusted, 0), price_asked),
-        catalogue_price, price_asked)
-    WHEN package_type = 'P' AND ({" OR ".join(f"{finding} <> 0" for finding in _PACKAGE_FINDINGS.values())}) THEN 0
-    ELSE list_price END"""
+
+def verified_price(tested: str) -> str:
+    """The unit price once packages are verified.
+
+    A flat-fee package priced by the claim costs its catalogue price if that is below the ``tested`` price.
+    An itemised package priced from the list costs nothing unless it held what it should.
+    """
+    departs = " OR ".join(f"{finding} <> 0" for finding in _PACKAGE_FINDINGS.values())
+    return f"""CASE
+        WHEN kind <> 'service' OR price_approved IS NOT NULL THEN {UNIT_PRICE}
+        WHEN price_origin = 'claim'
+            THEN IF(package_type = 'F' AND nullif(catalogue_price, 0) < {tested}, catalogue_price, price_asked)
+        WHEN package_type = 'P' AND ({departs}) THEN 0
+        ELSE list_price END"""
 
 
 def with_list_price(billed: DataFrame, tables: Tables) -> DataFrame:

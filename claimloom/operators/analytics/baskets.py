@@ -44,7 +44,8 @@ def frequent_bundles(baskets: DataFrame, min_support: Fraction, min_claims: int,
 
     def frequent(rests: DataFrame, *prefix: str) -> DataFrame:
         held = rests.selectExpr(*prefix, "weight", "explode(rest) AS billable")
-        return held.groupBy(*prefix, "billable").agg(*named(claim_count="sum(weight)")).where(f"claim_count >= {needed}")
+        counted = held.groupBy(*prefix, "billable").agg(*named(claim_count="sum(weight)"))
+        return counted.where(f"claim_count >= {needed}")
 
     rests = weighted.selectExpr("STRING(NULL) AS bundle", "basket AS rest", "weight")
     rests = rests.withColumn("followers", stage(frequent(rests)).selectExpr("collect_list(billable)").scalar())

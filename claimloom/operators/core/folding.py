@@ -18,11 +18,10 @@ from itertools import chain, groupby, islice
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from claimloom.functions.sql import named
+from claimloom.functions.sql import columns, named
 from claimloom.operators.core.grouping import attach, large_groups, max_group_rows
 from claimloom.operators.core.ordering import number_within
 from claimloom.sources.scratch import stage
@@ -96,8 +95,8 @@ def _fold_until_settled(rows: DataFrame, step: Step, schema: str) -> DataFrame:
     )
     folded = stage(_fold_blocks(blocks, step, schema))
     while not (corrections := stage(_corrected_openings(folded))).isEmpty():
-        stale = blocks.join(corrections, block).withColumn("_opening", F.expr("IF(_opens, _opening, NULL)"))
-        settled = folded.join(corrections, block, "left_anti")
+        stale = attach(blocks, corrections, block, "inner").withColumns(columns(_opening="IF(_opens, _opening, NULL)"))
+        settled = attach(folded, corrections.select(*block), block, "left_anti")
         folded = stage(settled.unionByName(_fold_blocks(stale, step, schema)))
     return folded
 

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 
 from claimloom.codes import Status
 from claimloom.functions.dates import CURRENT
+from claimloom.functions.money import list_total
 from claimloom.functions.sql import columns, first_match, named, one_of
 from claimloom.functions.terms import REQUEST_ORDER
-from claimloom.operators.core.grouping import attach, first_per
+from claimloom.operators.core.grouping import attach
 from claimloom.operators.core.ordering import last_of, with_earlier
 from claimloom.operators.core.versions import LINE_KEY, patches, revise_lines, with_archive_ids
 from claimloom.operators.intake.admission import FORM_FIELDS, as_new_lines, with_line_ids
@@ -28,6 +29,10 @@ from claimloom.sources.tables import Tables
 _EDITABLE = (Status.ENTERED, Status.CHECKED, Status.RETURNED_FROM_FACILITY, Status.RETURNED_FROM_BRANCH)
 _EDIT = ("claim_id", *REQUEST_ORDER, "archive_id")
 
+# Of a form's entries with one line number, the last stands.
+_STANDING_ENTRIES = """filter(lines, l ->
+    exists(lines, later -> later.line_no = l.line_no AND later.position > l.position) IS NOT TRUE)"""
+
 
 def judge_edits(forms: DataFrame, lines: DataFrame, rules: Rules) -> DataFrame:
     """Add the ``outcome`` to resolved forms that each name one claim and carry its ``status``."""
@@ -89,7 +94,7 @@ def claim_changes(edits: DataFrame) -> DataFrame:
             **{name: f"body.{name}" for name in FORM_FIELDS if name != "visit_type"},
             adjustment="STRING(NULL)",
             json_ext="STRING(NULL)",
-            claimed="try_cast(claimed AS DECIMAL(18,2))",
+            claimed=f"try_cast({list_total(_STANDING_ENTRIES, 'l -> l.claimed_value')} AS DECIMAL(18,2))",
         ),
         *patches("admin_id IS NOT NULL", admin_id="admin_id"),
         *patches("body.visit_type IS NOT NULL", visit_type="body.visit_type"),
@@ -100,15 +105,11 @@ def edited_lines(edits: DataFrame, tables: Tables) -> DataFrame:
     """The line table after the edits, with the lines as they stood before each edit archived under it."""
     lines = tables["claim_lines"]
     stored = lines.join(edits.select("claim_id"), "claim_id", "left_semi")
-    entries = edits.selectExpr(*_EDIT, "inline(lines)").withColumns(
-        columns(unnumbered="IF(line_no IS NULL, position, NULL)")
-    )
-    # Of entries with one number the last counts. A line cannot change its kind, because each kind has
-    # ids of its own: such an entry becomes a new line and the stored one closes.
-    targets = first_per(entries, [*_EDIT, "line_no", "unnumbered"], "-position").join(
-        stored.selectExpr("claim_id", "line_no", "kind", "line_id AS stored_id"),
-        ["claim_id", "line_no", "kind"],
-        "left",
+    # A line cannot change its kind, because each kind has ids of its own: such an entry becomes a new line
+    # and the stored one closes.
+    target = ["claim_id", "line_no", "kind"]
+    targets = edits.selectExpr(*_EDIT, f"inline({_STANDING_ENTRIES})").join(
+        stored.selectExpr(*target, "line_id AS stored_id"), target, "left"
     )
     written = stage(
         with_line_ids(targets, tables, "request_id").withColumns(columns(line_id="coalesce(stored_id, line_id)"))

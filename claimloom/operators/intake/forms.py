@@ -112,11 +112,12 @@ def _resolve_codes(forms: DataFrame, tables: Tables) -> DataFrame:
         F.col("body").dropFields("lines").alias("body"),
     )
     line = f"""struct(place - {len(_HEADING_CODES)} AS position, kind, code_id AS billable_id,
-        line_no, qty_provided, price_asked, explanation, {_STORED_COMPONENTS} AS components)"""
+        line_no, qty_provided, price_asked, explanation, {_STORED_COMPONENTS} AS components,
+        {claimed_value(ASKED_VALUE)} AS claimed_value)"""
     summary = {
         **{name: f"max(code_id) FILTER (WHERE place = {place})" for place, name in enumerate(_HEADING_CODES)},
         "lines": "sort_array(collect_list(stored_line))",
-        "claimed": total("claimed_value"),
+        "claimed": total("stored_line.claimed_value"),
         "unknown_kinds": "collect_set(IF(code_id IS NULL, stored_line.kind, NULL))",
         "over_maximum": "count_if(maximum_qty <> 0 AND qty_provided > maximum_qty DIV 1) > 0",
     }
@@ -127,11 +128,7 @@ def _resolve_codes(forms: DataFrame, tables: Tables) -> DataFrame:
             *("coded.* EXCEPT (line)", "coded.line.* EXCEPT (kind, code)"),
         )
         .join(current_codes(tables), _CODE_KEY, "left")
-        .selectExpr(
-            "*",
-            f"IF(place < {len(_HEADING_CODES)}, NULL, {line}) AS stored_line",
-            f"{claimed_value(ASKED_VALUE)} AS claimed_value",
-        )
+        .selectExpr("*", f"IF(place < {len(_HEADING_CODES)}, NULL, {line}) AS stored_line")
         .groupBy("request_id")
         .agg(*named(form="any_value(form, true)", **summary))
         .selectExpr("request_id", "form.*", *summary)

@@ -28,7 +28,8 @@ def texts(spark, values):
 
 
 def read(spark, values, layout, root=None) -> dict:
-    return {row["text"]: row["body"] for row in rows_of(with_document(texts(spark, values), "text", layout, "body", root))}
+    parsed = with_document(texts(spark, values), "text", layout, "body", root).collect()
+    return {row.text: row.asDict(recursive=True)["body"] for row in parsed}
 
 
 def test_readable_json(spark):

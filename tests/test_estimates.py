@@ -27,7 +27,8 @@ def database(run, scrambled):
 def test_distinct_patients_are_close(run, scrambled, database):
     exact = """SELECT location_id, count(*) AS claims, count(DISTINCT insuree_id) AS patients
         FROM claims c JOIN facilities f USING (facility_id)
-        WHERE c.validity_to IS NULL AND f.validity_to IS NULL AND location_id IS NOT NULL GROUP BY ROLLUP (location_id)"""
+        WHERE c.validity_to IS NULL AND f.validity_to IS NULL AND location_id IS NOT NULL
+        GROUP BY ROLLUP (location_id)"""
     rows = run("approx_distinct_patients", scrambled).rows
     estimated = by_key([row for row in rows if row["grain"] in ("location", "all")], "location_id")
     for group in query(database, exact):
@@ -38,8 +39,8 @@ def test_distinct_patients_are_close(run, scrambled, database):
 
 
 def test_quantiles_are_prices_near_their_rank(run, scrambled, database):
-    exact = f"SELECT kind, billable_id, list(price_asked ORDER BY price_asked) FROM {_CURRENT_LINES} AND price_asked > 0"
-    groups = values(database, f"{exact} GROUP BY ALL")
+    exact = f"SELECT kind, billable_id, list(price_asked ORDER BY price_asked) FROM {_CURRENT_LINES}"
+    groups = values(database, f"{exact} AND price_asked > 0 GROUP BY ALL")
     estimated = by_key(run("approx_price_quantiles", scrambled).rows, "kind", "billable_id")
     assert len(estimated) == len(groups)
     for kind, billable_id, prices in groups:
@@ -94,7 +95,8 @@ def test_referral_scores_are_the_fixed_point(run, scrambled, database):
     ranked = by_key(run("referral_rank", scrambled).rows, "facility_id")
     nodes = [node for (node,) in values(database, "SELECT facility_id FROM facilities WHERE validity_to IS NULL")]
     weights = np.zeros((len(nodes), len(nodes)))
-    for path in values(database, "SELECT refer_from_id, facility_id, refer_to_id FROM claims WHERE validity_to IS NULL"):
+    paths = values(database, "SELECT refer_from_id, facility_id, refer_to_id FROM claims WHERE validity_to IS NULL")
+    for path in paths:
         for source, target in (path[:2], path[1:]):
             if source != target and source in ranked and target in ranked:
                 weights[nodes.index(source), nodes.index(target)] += 1

@@ -2,7 +2,7 @@
 
 import base64
 import hashlib
-from datetime import date, datetime
+from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -47,7 +47,10 @@ def add_edits_and_reviews(scheme: Scheme, w: SimpleNamespace) -> None:
     scheme.line(w.reviewed, w.service, qty_provided=1, components=parts)
     for code, asked, submit in (("A", "3", False), ("B", "4", True)):
         part = {"kind": "item", "code": code, "qty_asked": asked, "price_asked": "5"}
-        verdicts = [{"line_no": 1, "status": 1, "qty_approved": asked}, {"line_no": 2, "status": 1, "components": [part]}]
+        verdicts = [
+            {"line_no": 1, "status": 1, "qty_approved": asked},
+            {"line_no": 2, "status": 1, "components": [part]},
+        ]
         scheme.request("review", w.reviewed, payload={"lines": verdicts, "submit_review": submit})
     for line in w.reviewed["lines"]:
         line.update(policy_id=w.patient["policy_id"], product_id=w.product["product_id"])
@@ -55,12 +58,13 @@ def add_edits_and_reviews(scheme: Scheme, w: SimpleNamespace) -> None:
 
 def add_moves_and_attachments(scheme: Scheme, w: SimpleNamespace) -> None:
     w.moved = {claimed: scheme.claim(scheme.insuree(), status=19, claimed=claimed) for claimed in (10000, 10001)}
-    scheme.request("change_status", *w.moved.values(), payload={"status": 4})
-    scheme.request("change_status", *w.moved.values(), payload={"status": 1, "rejection_code": 3, "rejection_note": "x"})
+    for move in ({"status": 4}, {"status": 1, "rejection_code": 3, "rejection_note": "x"}):
+        scheme.request("change_status", *w.moved.values(), payload=move)
     w.returned = scheme.claim(w.patient, status=19, return_log=[{"return_type": 18}], prompt={"officer_code": "EO"})
     scheme.request("return", w.returned, payload={"status": 17, "predefined_reason": 2})
     scheme.request("resubmit", w.returned, payload={"status": 20, "predefined_reason": 2})
-    w.answers = [scheme.request("feedback", w.returned, payload=p) for p in ({"care_rendered": True}, {"assessment": 4})]
+    w.first_answer = scheme.request("feedback", w.returned, payload={"care_rendered": True})
+    scheme.request("feedback", w.returned, payload={"assessment": 4})
 
     w.attached = scheme.claim(w.patient, attachments=[{"attachment_no": 3, "title": "old", "filename": "a.pdf"}])
     document = base64.b64encode(_SCAN).decode()
@@ -135,7 +139,8 @@ def test_each_edit_archives_the_claim_as_the_edit_before_left_it(w, run):
     assert [(line["line_no"], line["qty_provided"]) for line in current] == [(2, 9), (3, 1)]
     assert [part["qty_displayed"] for part in current[1]["components"]] == [90]
     assert (stored["guarantee"], edited["claimed"], final["claimed"]) == ("G", 70, 100)
-    assert (final["code"], final["date_to"], final["guarantee"], final["json_ext"]) == (stored["code"], None, None, None)
+    assert final["code"] == stored["code"]
+    assert final["date_to"] is final["guarantee"] is final["json_ext"] is None
 
 
 def test_reviews_build_on_each_other(w, run):
@@ -174,7 +179,7 @@ def test_returns_extend_the_log(w, run):
 def test_feedback_is_replaced_whole_and_the_first_answer_closes_the_prompt(w, run):
     _, first, last = versions_of(w.returned, run("deliver_feedback", w.source).output)
     assert (first["feedback"]["care_rendered"], last["feedback"]["care_rendered"]) == (True, None)
-    assert last["prompt"]["validity_to"] == w.answers[0]["requested_at"]
+    assert last["prompt"]["validity_to"] == w.first_answer["requested_at"]
 
 
 def test_files_are_laid_out_by_date_and_claim(w, run):
@@ -199,7 +204,7 @@ def test_an_exported_claim_imports_as_it_was(w, run, tmp_path):
     xml = by_key(run("export_claim_xml", w.source).rows, "claim_id")[w.exported["claim_id"]]["xml"]
     assert "<StartDate>10/07/2025</StartDate>" in xml and "I&lt;&amp;&gt;" in xml and "ServicePrice" not in xml
 
-    request = {"request_id": 1, "request_type": "xml", "requested_at": LONG_AGO, "received_at": LONG_AGO, "payload": xml}
+    request = {"request_id": 1, "request_type": "xml", "requested_at": LONG_AGO, "payload": xml}
     elsewhere = read_tables(w.source) | {"claims": [], "claim_lines": [], "claim_requests": [request]}
     imported = run("import_claim_xml", write_tables(tmp_path, elsewhere))
     assert [row["xml"] for row in run("export_claim_xml", imported.output).rows] == [xml]

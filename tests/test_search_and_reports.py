@@ -79,8 +79,8 @@ def test_a_batch_can_be_a_table_of_ids(spark, sample, run):
 
 
 def test_the_plain_audit_only_multiplies(run, sample, database):
-    plain = "SELECT claim_id, sum(qty_provided * price_asked)::DECIMAL(38, 2) FROM claim_lines WHERE validity_to IS NULL"
-    expected = dict(values(database, f"{plain} GROUP BY 1"))
+    plain = "SELECT claim_id, sum(qty_provided * price_asked)::DECIMAL(38, 2) FROM claim_lines"
+    expected = dict(values(database, f"{plain} WHERE validity_to IS NULL GROUP BY 1"))
     audited = run("audit_claimed_amounts", sample, plain=True).rows
     assert audited and all(row["recomputed"] == expected.get(row["claim_id"], 0) for row in audited)
 

@@ -109,7 +109,8 @@ def money_cases(scheme: Scheme) -> dict[str, dict]:
     ]
     package = scheme.billable(package_type="P", contents=[{"kind": "item", "code": item["code"], "quantity": 2}])
     capped = scheme.insuree(scheme.product([item, service], max_g_insuree=1000))
-    scheme.add("claim_ledger", "ledger_id", claim_id=0, rem_g=200, **{k: capped[k] for k in ("policy_id", "insuree_id")})
+    account = {name: capped[name] for name in ("policy_id", "insuree_id")}
+    scheme.add("claim_ledger", "ledger_id", claim_id=0, rem_g=200, **account)
     growing = scheme.product([item], max_g_policy=1000, threshold=2, extra_member_g=200, absolute_cap_g=1500)
     head = scheme.insuree(growing)
     for _ in range(4):

@@ -68,7 +68,8 @@ def test_every_change_leaves_an_archived_version(name, run, scrambled):
     assert not values(database, f"{changed} EXCEPT SELECT legacy_id, {content} FROM new_claim_lines")
 
     last_ends = "SELECT legacy_id, max(validity_to) FROM new_claims GROUP BY 1"
-    assert not values(database, f"{last_ends} EXCEPT SELECT claim_id, validity_from FROM claims WHERE validity_to IS NULL")
+    current_starts = "SELECT claim_id, validity_from FROM claims WHERE validity_to IS NULL"
+    assert not values(database, f"{last_ends} EXCEPT {current_starts}")
 
 
 @pytest.mark.parametrize("name", ["apply_claim_edits", "apply_reviews", "change_claim_status", "return_claims"])
@@ -109,7 +110,8 @@ def test_validation_rejects_exactly_the_claims_without_a_passing_line(run, scram
     entered = "SELECT claim_id FROM old_claims WHERE status = 2 AND validity_to IS NULL"
     passing = {row["claim_id"] for row in result.rows if row["reason"] == 0}
     for claim in query(database, f"FROM claims WHERE claim_id IN ({entered})"):
-        assert claim["status"] == 2 if claim["claim_id"] in passing else claim["status"] == claim["rejection_reason"] == 1
+        assert claim["status"] == (2 if claim["claim_id"] in passing else 1)
+        assert claim["claim_id"] in passing or claim["rejection_reason"] == 1
     line_errors = query(database, "SELECT kind, line_id, claim_id, reason FROM errors WHERE line_id IS NOT NULL")
     assert_same_rows(line_errors, [row for row in result.rows if row["reason"]])
 
