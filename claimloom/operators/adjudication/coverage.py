@@ -1,7 +1,7 @@
 """Which policies and benefits stand behind a claim and its lines.
 
-A *place* is a current membership in a policy that is in force. A *candidate* is a place under which a line
-could be paid: it is in the insuree's family, holds the line's day, and its product has a benefit for it.
+A *place* is a current insuree's current membership in a policy of their family that is in force. A *candidate*
+is a place under which a line could be paid: it holds the line's day, and its product has a benefit for it.
 """
 
 from pyspark.sql import DataFrame
@@ -25,7 +25,7 @@ _RECORDED = f"""IF({_IN_FORCE}, struct(greatest({_FIRST_DAY}, {FIRST_VALID_DAY})
 _COVERS = "target_date BETWEEN recorded.first_day AND recorded.last_day"
 
 _PLACE = f"""IF({CURRENT} AND {_IN_FORCE}, struct(
-    product_id, family_id, {_FIRST_DAY} AS first_day, member_start AS cover_start, {_LAST_DAY} AS cover_end,
+    product_id, {_FIRST_DAY} AS first_day, member_start AS cover_start, {_LAST_DAY} AS cover_end,
     policy_stage <=> 'N' OR member_start > policy_start AS newly_covered), NULL)"""
 
 # Items are judged on the first day of a stay, everything else on the last.
@@ -45,7 +45,7 @@ def by_age(benefit: str, term: str, day: str) -> str:
 _PLACE_BENEFIT = benefit_of("place.product_id")
 _WAITING_MONTHS = by_age(_PLACE_BENEFIT, "waiting_{age}", _BENEFIT_DAY)
 _WAITS_UNTIL = f"add_months(place.cover_start, {_WAITING_MONTHS})"
-_PLACE_APPLIES = f"place.family_id = family_id AND {_BENEFIT_DAY} BETWEEN place.first_day AND place.cover_end"
+_PLACE_APPLIES = f"{_BENEFIT_DAY} BETWEEN place.first_day AND place.cover_end"
 _PLACE_PAYS = "array_contains(benefit_products, place.product_id)"
 _CANDIDATE = f"""struct(place.cover_start, place.cover_end, {_WAITING_MONTHS} AS waiting_months,
     {holds(f"place.newly_covered AND {_BENEFIT_DAY} < {_WAITS_UNTIL}")} AS waiting,
@@ -56,30 +56,35 @@ CANDIDATES = f"transform(filter(places, place -> {_PLACE_APPLIES} AND {_PLACE_PA
 
 
 def with_cover(visits: DataFrame, members: DataFrame) -> DataFrame:
-    """Add what the insuree's memberships mean for the visit.
+    """Add to visits with patients what the insuree's memberships mean for them.
 
-    ``offers`` are the products and policies that covered the target date as recorded on that day, and
-    ``places`` those that reach into the stay. A visit is ``insured`` if it has an offer or a current
+    ``offers`` has the first policy of each product that covered the target date as recorded on that day, and
+    ``places`` are those that reach into the stay. A visit is ``insured`` if it has an offer or a current
     membership holds the whole stay. Visits with equal dates and memberships with equal terms are merged
     before they meet, so the join is bounded by the calendar however busy an insuree is.
     """
-    stay = ["insuree_id", "date_from", "target_date"]
+    stay = ["insuree_id", "family_id", "date_from", "target_date"]
     terms = members.groupBy(
-        *("insuree_id", "product_id", "member_start", "member_expiry"),
-        *named(current=CURRENT, recorded=_RECORDED, place=_PLACE),
+        "insuree_id", "product_id", "member_start", "member_expiry",
+        *named(policy_family_id="family_id", current=CURRENT, recorded=_RECORDED, place=_PLACE),
     ).agg(*named(policy_id="min(policy_id)"))
     overlaps = "member_start <= greatest(date_from, target_date) AND member_expiry >= least(date_from, target_date)"
-    holds_stay = "current AND member_start <= date_from AND member_expiry >= target_date"
+    per_product = named(
+        first_policy_id=f"min(IF({_COVERS}, policy_id, NULL))",
+        holds_stay="bool_or(current AND member_start <= date_from AND member_expiry >= target_date)",
+        places="collect_set(IF(policy_family_id = family_id, place, NULL))",
+    )
+    per_stay = named(
+        insured="bool_or(first_policy_id IS NOT NULL OR holds_stay)",
+        offers="collect_list(IF(first_policy_id IS NULL, NULL, struct(product_id, first_policy_id AS policy_id)))",
+        places="flatten(collect_list(places))",
+    )
     cover = (
         _join_insuree(visits.select(*stay).distinct(), terms, overlaps)
+        .groupBy(*stay, "product_id")
+        .agg(*per_product)
         .groupBy(*stay)
-        .agg(
-            *named(
-                insured=f"bool_or({_COVERS} OR ({holds_stay}))",
-                offers=f"collect_set(IF({_COVERS}, struct(product_id, policy_id), NULL))",
-                places="collect_set(place)",
-            )
-        )
+        .agg(*per_stay)
     )
     return attach(visits, cover, stay)
 
@@ -104,10 +109,10 @@ def covering_policies(claims: DataFrame, members: DataFrame) -> DataFrame:
     return first_per(covers, ["claim_id", "policy_id"], "membership_id").drop("membership_id")
 
 
-def in_cover_periods(visits: DataFrame, members: DataFrame) -> DataFrame:
+def in_cover_periods(visits: DataFrame, tables: Tables, how: str = "inner") -> DataFrame:
     """Pair visits with each distinct ``cover_start`` and ``cover_end`` that holds their target date."""
-    periods = _places(members).selectExpr("insuree_id", "place.cover_start", "place.cover_end").distinct()
-    return _join_insuree(visits, periods, "target_date BETWEEN cover_start AND cover_end")
+    periods = _places(tables).selectExpr("insuree_id", "place.cover_start", "place.cover_end").distinct()
+    return _join_insuree(visits, periods, "target_date BETWEEN cover_start AND cover_end", how)
 
 
 def with_benefits(billed: DataFrame, tables: Tables) -> DataFrame:
@@ -117,7 +122,7 @@ def with_benefits(billed: DataFrame, tables: Tables) -> DataFrame:
     offered = (
         tables.lookup("products")
         .selectExpr(
-            *("product_id", f"{CURRENT} AS product_current", f"struct({max_nos}) AS max_nos"),
+            "product_id", f"{CURRENT} AS product_current", f"struct({max_nos}) AS max_nos",
             "posexplode(benefits) AS (position, entry)",
         )
         .where("entry.validity_to IS NULL")
@@ -131,14 +136,14 @@ def with_benefits(billed: DataFrame, tables: Tables) -> DataFrame:
 
 def each_candidate(billed: DataFrame, tables: Tables) -> DataFrame:
     """One row per billed line with a patient and ``membership_id`` that is a ``candidate`` for it."""
-    places = _places(tables["policy_members"]).select("insuree_id", "membership_id", "place")
+    places = _places(tables).select("insuree_id", "membership_id", "place")
     return _candidates_among(billed, places, tables)
 
 
 def check_benefits(billed: DataFrame, tables: Tables) -> DataFrame:
     """Per line: its number of candidates, the policy that paid soonest, and any waiting period."""
     places = (
-        _places(tables["policy_members"])
+        _places(tables)
         .groupBy("insuree_id", "place", "policy_start")
         .agg(*named(copies="count(*)", first_policy_id="min(policy_id)"))
     )
@@ -161,8 +166,13 @@ def check_benefits(billed: DataFrame, tables: Tables) -> DataFrame:
     )
 
 
-def _places(members: DataFrame) -> DataFrame:
-    return members.where(f"{CURRENT} AND {_IN_FORCE}").selectExpr("*", f"{_PLACE} AS place")
+def _places(tables: Tables) -> DataFrame:
+    return (
+        tables.current("policy_members")
+        .where(_IN_FORCE)
+        .join(tables.current("insurees"), ["insuree_id", "family_id"], "left_semi")
+        .selectExpr("*", f"{_PLACE} AS place")
+    )
 
 
 def _candidates_among(billed: DataFrame, places: DataFrame, tables: Tables, keep_all: bool = False) -> DataFrame:

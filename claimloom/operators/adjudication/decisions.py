@@ -32,12 +32,13 @@ from claimloom.operators.adjudication.pricing import (
 from claimloom.operators.adjudication.utilisation import History
 from claimloom.operators.adjudication.validation import RULE_INPUTS, VERDICT_COLUMNS, validate_lines, with_rule_inputs
 from claimloom.operators.adjudication.valuation import CHARGE_COLUMNS, value_lines, with_charges, with_product_terms
+from claimloom.operators.reporting.search import ClaimFilter, filter_claims
 from claimloom.rules import Rules
 from claimloom.sources.scratch import stage
 from claimloom.sources.tables import Tables
 
-# A table of ``claim_id``, or a condition on the columns of claims.
-Selection = DataFrame | Column | str
+# A condition on the columns of claims, a search filter, or a table of ``claim_id``.
+Selection = str | Column | ClaimFilter | DataFrame
 
 BY_TARGET_DATE = f"struct({TARGET_DATE} AS day, claim_id)"
 
@@ -48,8 +49,8 @@ _NO_ERRORS = "CAST(array() AS ARRAY<INT>)"
 # What a line carries through validation, and what it needs besides if it is to be valued afterwards.
 _LINE = ("claim_id", "kind", "line_id", *VERDICT_COLUMNS, "turn", "category")
 _PRICED_LINE = (
-    *(*_LINE, *GROUP_FACTS, *ASSIGNMENT_COLUMNS),
-    *("price_asked", "price_adjusted", "price_approved", "unit_price", "category_cap", "exempt"),
+    *_LINE, *GROUP_FACTS, *ASSIGNMENT_COLUMNS,
+    "price_asked", "price_adjusted", "price_approved", "unit_price", "category_cap", "exempt",
 )
 
 
@@ -100,6 +101,8 @@ class Decisions:
 def select_batch(tables: Tables, selection: Selection) -> Batch:
     """The selected current claims, to be taken by target date and then id."""
     stored = tables["claims"]
+    if isinstance(selection, ClaimFilter):
+        selection = filter_claims(stored, selection, tables)
     if isinstance(selection, DataFrame):
         stored = stored.join(selection.selectExpr("claim_id", "true AS listed").distinct(), "claim_id", "left")
         selection = "listed"
@@ -231,8 +234,8 @@ def _decide_claims(claims: DataFrame, lines: DataFrame, postings: DataFrame) ->
 
 
 def _covered_visits(claims: DataFrame, history: History, tables: Tables, rules: Rules) -> DataFrame:
-    covered = with_cover(visits_of(claims, "turn", _STORED), tables["policy_members"])
-    visits = with_claim_errors(with_patient(history.with_claim_counts(covered), tables["insurees"]))
+    visits = with_patient(visits_of(claims, "turn", _STORED), tables["insurees"])
+    visits = history.with_claim_counts(with_claim_errors(with_cover(visits, tables["policy_members"])))
     if not rules.validate:
         visits = visits.withColumns(columns(claim_errors=_NO_ERRORS, line_reason="INT(NULL)"))
     return stage(visits)

@@ -16,8 +16,8 @@ from claimloom.sources.schemas import as_table
 from claimloom.sources.tables import Tables
 
 CORRECTION_COLUMNS = (
-    *("claim_id", "policy_id", "correction", "postings"),
-    *("due_deducted", "due_paid", "posted_deducted", "posted_paid"),
+    "claim_id", "policy_id", "correction", "postings",
+    "due_deducted", "due_paid", "posted_deducted", "posted_paid",
 )
 
 

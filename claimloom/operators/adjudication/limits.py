@@ -1,11 +1,12 @@
 """The deductible and the ceiling that apply to a claim, and how much of them is already used."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from claimloom.codes import CAPPED_CATEGORIES
 from claimloom.functions.dates import CURRENT
-from claimloom.functions.money import cents, list_total
-from claimloom.functions.sql import holds, named, switch
+from claimloom.functions.money import cents
+from claimloom.functions.sql import holds, switch
 from claimloom.functions.terms import NO_REASON, PASSED
 from claimloom.operators.core.grouping import attach
 from claimloom.operators.core.temporal import CLOSED_FIRST, as_of_join, with_trailing_total
@@ -23,6 +24,7 @@ LEDGER_AMOUNTS = [f"{prefix}_{limit_set}" for _, prefix in LIMITS.values() for l
 PAYABLE = f"({PASSED} AND {NO_REASON} AND policy_id IS NOT NULL AND version_id IS NOT NULL)"
 CATEGORY_CAP = switch("category", {name: f"category_caps[{place}]" for place, name in enumerate(CAPPED_CATEGORIES)})
 
+_SHARED_SCOPES = {"policy": ["policy_id"], "insuree": ["policy_id", "insuree_id"]}
 _SET_APPLIES = {"g": "true", "ip": "hospital_visit", "op": "NOT hospital_visit"}
 
 
@@ -71,17 +73,12 @@ def with_limits(groups: DataFrame, tables: Tables) -> DataFrame:
 
 
 def with_prior_use(limited: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Add how much of each limit other claims have ``_used``: the ledger's totals less the claim's own rows."""
-    totals = f"struct({', '.join(f'sum({name}) AS {name}' for name in LEDGER_AMOUNTS)})"
-    own_rows = f"collect_list(struct(insuree_id, {', '.join(LEDGER_AMOUNTS)}))"
-    summaries = {
-        ("policy_id",): named(policy_total=totals),
-        ("policy_id", "insuree_id"): named(insuree_total=totals),
-        ("policy_id", "claim_id"): named(own_rows=own_rows),
-    }
+    """Add how much of each limit other claims have ``_used``: the ledger's totals less the claim's own."""
+    sums = [F.sum(name).alias(name) for name in LEDGER_AMOUNTS]
     joined = limited
-    for keys, summary in summaries.items():
-        joined = attach(joined, ledger.where(CURRENT).groupBy(*keys).agg(*summary), keys)
+    for scope, scope_keys in _SHARED_SCOPES.items():
+        for name, keys in ((f"{scope}_total", scope_keys), (f"{scope}_own", [*scope_keys, "claim_id"])):
+            joined = attach(joined, ledger.where(CURRENT).groupBy(*keys).agg(F.struct(*sums).alias(name)), keys)
     used = (f"{cents(_prior_use(limit, prefix))} AS {limit}_used" for limit, (_, prefix) in LIMITS.items())
     return joined.selectExpr(*limited.columns, *used)
 
@@ -117,12 +114,9 @@ def _with_members(groups: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _prior_use(limit: str, prefix: str) -> str:
-    rows_in_scope = {"insuree": "filter(own_rows, r -> r.insuree_id = insuree_id)", "policy": "own_rows"}
-    by_scope = {}
-    for limit_set in LIMIT_SETS:
-        column = f"{prefix}_{limit_set}"
-        by_scope[f"{limit_set}_treatment"] = "0"
-        for scope, own_rows in rows_in_scope.items():
-            own = list_total(own_rows, f"r -> r.{column}")
-            by_scope[f"{limit_set}_{scope}"] = f"coalesce({scope}_total.{column}, 0) - {own}"
-    return switch(f"{limit}_scope", by_scope)
+    shared = {
+        f"{limit_set}_{scope}": f"coalesce({scope}_total.{column}, 0) - coalesce({scope}_own.{column}, 0)"
+        for limit_set, column in ((name, f"{prefix}_{name}") for name in LIMIT_SETS)
+        for scope in _SHARED_SCOPES
+    }
+    return switch(f"{limit}_scope", shared, otherwise=f"IF({limit}_scope IS NULL, NULL, 0)")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from claimloom.codes import COUNTED_CATEGORIES, Reason, Status
 from claimloom.functions.dates import CURRENT
-from claimloom.functions.money import cents, from_hundredths, to_hundredths
+from claimloom.functions.money import cents
 from claimloom.functions.sql import holds, named, switch
 from claimloom.functions.terms import LIVE, PASSED, QUANTITY
 from claimloom.operators.adjudication.context import BILLABLE_KEY, billables, visits_of
@@ -26,12 +26,11 @@ def period_name(cover: str) -> str:
     return f"concat(unix_date({cover}.cover_start), '/', unix_date({cover}.cover_end))"
 
 
+_OWN_PERIOD = period_name("struct(cover_start, cover_end)")
+
 # What a ``candidate`` has used and still allows. A count cap of 0 admits the first claim, as a cap of 1 does.
 _PERIOD = period_name("candidate")
-_USED_QUANTITY = from_hundredths(
-    """coalesce(aggregate(uses, 0L, (so_far, use) ->
-        so_far + IF(use.day BETWEEN candidate.cover_start AND candidate.cover_end, use.hundredths, 0)), 0)"""
-)
+_USED_QUANTITY = f"coalesce(try_element_at(used_quantities, {_PERIOD}), 0)"
 _USED_CLAIMS = f"coalesce(try_element_at(claim_counts, concat(category, ' ', {_PERIOD})), 0)"
 _MAX_NO = switch("category", {category: f"candidate.max_nos.{category}" for category in COUNTED_CATEGORIES})
 _QUANTITY_ROOM = f"(candidate.max_qty - {_USED_QUANTITY})"
@@ -59,12 +58,13 @@ class History:
         insurees = visits.select("insuree_id").distinct()
         return History(attach(self._claims, insurees, ["insuree_id"], "left_semi"), self._tables)
 
-    def daily_uses(self) -> DataFrame:
-        """Per insuree, day and billable that has a frequency or a quantity limit: what was received.
+    def passed_lines(self) -> DataFrame:
+        """The passed lines, with their visits, of the billables that have a frequency. Closed claims count."""
+        spaced = billables(self._tables.lookup("medical_codes")).where("frequency > 0")
+        return self._live_lines(spaced).where(PASSED).join(visits_of(self._claims), "claim_id")
 
-        ``hundredths`` is the live quantity on current claims, and ``passed_on`` the last claim, closed
-        or not, on which a line passed.
-        """
+    def with_uses(self, billed: DataFrame) -> DataFrame:
+        """Add the insuree's ``used_quantities`` of the billable by cover period, and its ``passed_days``."""
         limited = (
             self._tables.lookup("products")
             .selectExpr("inline(benefits)")
@@ -73,38 +73,37 @@ class History:
         )
         catalogue = billables(self._tables["medical_codes"]).select(*BILLABLE_KEY, "billable_code", "frequency")
         ruled = catalogue.where("frequency > 0").unionByName(catalogue.join(limited, limited.columns, "left_semi"))
-        return (
-            self._tables["claim_lines"]
-            .where(LIVE)
-            .join(ruled, BILLABLE_KEY, "left_semi")
-            .join(visits_of(self._claims, f"{CURRENT} AS current"), "claim_id")
-            .groupBy(*_USE_KEY, "target_date")
-            .agg(
-                *named(
-                    hundredths=f"sum(IF(current, {to_hundredths(QUANTITY)}, 0))",
-                    passed_on=f"max(IF({PASSED}, claim_id, NULL))",
-                )
-            )
+        visits = in_cover_periods(visits_of(self._claims, f"{CURRENT} AS current"), self._tables, "left")
+        per_period = named(
+            quantity=f"sum(IF(current, {QUANTITY}, 0))", days=f"collect_set(IF({PASSED}, target_date, NULL))"
         )
-
-    def with_uses(self, billed: DataFrame) -> DataFrame:
-        """Add the ``uses``, day by day, that the insuree has made of the line's billable."""
-        use = "struct(target_date AS day, hundredths, passed_on IS NOT NULL AS passed)"
-        return attach(billed, self.daily_uses().groupBy(*_USE_KEY).agg(*named(uses=f"collect_list({use})")), _USE_KEY)
+        quantities = f"collect_list(IF(cover_start IS NULL, NULL, struct({_OWN_PERIOD}, quantity)))"
+        uses = (
+            self._live_lines(ruled)
+            .join(visits, "claim_id")
+            .groupBy(*_USE_KEY, "cover_start", "cover_end")
+            .agg(*per_period)
+            .groupBy(*_USE_KEY)
+            .agg(*named(used_quantities=f"map_from_entries({quantities})", passed_days="flatten(collect_list(days))"))
+        )
+        return attach(billed, uses, _USE_KEY)
 
     def with_claim_counts(self, visits: DataFrame) -> DataFrame:
         """Add the insuree's ``claim_counts`` by category and cover period."""
         earlier = visits_of(self._claims.where(CURRENT), "coalesce(category, 'V') AS category")
-        name = f"concat(category, ' ', {period_name('struct(cover_start, cover_end)')})"
+        entry = f"struct(concat(category, ' ', {_OWN_PERIOD}), count)"
         counts = (
-            in_cover_periods(earlier, self._tables["policy_members"])
+            in_cover_periods(earlier, self._tables)
             .groupBy("insuree_id", "category", "cover_start", "cover_end")
             .count()
             .groupBy("insuree_id")
-            .agg(*named(claim_counts=f"map_from_entries(collect_list(struct({name}, count)))"))
+            .agg(*named(claim_counts=f"map_from_entries(collect_list({entry}))"))
         )
         return attach(visits, counts, ["insuree_id"])
 
+    def _live_lines(self, of_billables: DataFrame) -> DataFrame:
+        return self._tables["claim_lines"].where(LIVE).join(of_billables, BILLABLE_KEY, "left_semi")
+
 
 def with_utilisation(billed: DataFrame, history: History) -> DataFrame:
     """Replace the ``candidates`` of lines that have ``count_limits`` with what they and history say.
@@ -112,11 +111,11 @@ def with_utilisation(billed: DataFrame, history: History) -> DataFrame:
     A line is ``repeated`` if the billable was received on its day or up to its frequency before.
     ``quantity_room`` and ``count_room`` are the least that any candidate allows, null without a limit.
     """
-    repeated = "exists(uses, use -> use.passed AND datediff(target_date, use.day) BETWEEN 0 AND frequency)"
+    repeated = "exists(passed_days, day -> day <= target_date AND datediff(target_date, day) <= frequency)"
     return (
         history.with_uses(billed)
         .selectExpr(
-            "* EXCEPT (uses, candidates)",
+            "* EXCEPT (used_quantities, passed_days, candidates)",
             f"{holds(f'frequency > 0 AND {repeated}')} AS repeated",
             f"{holds('array_size(candidates) > 0')} AS has_candidate",
             f"{holds('array_contains(candidates.waiting, true)')} AS waiting",
@@ -133,8 +132,8 @@ def cap_quantities(billed: DataFrame, history: History, tables: Tables) -> DataF
     return (
         history.with_uses(each_candidate(billed, tables).where("candidate.max_qty >= 0"))
         .selectExpr(
-            *("kind", "line_id", "membership_id", "candidate.max_qty"),
-            *(f"{cents(_USED_QUANTITY)} AS used", f"{QUANTITY} AS quantity"),
+            "kind", "line_id", "membership_id", "candidate.max_qty",
+            f"{cents(_USED_QUANTITY)} AS used", f"{QUANTITY} AS quantity",
         )
         .selectExpr(
             "* EXCEPT (quantity)",
@@ -165,9 +164,9 @@ def check_frequency_in_order(billed: DataFrame, history: History) -> DataFrame:
     day_key = [*_USE_KEY, "target_date"]
     days = (
         billed.selectExpr(*day_key, "frequency", "claim_id AS new_id")
-        .unionByName(history.daily_uses().where("passed_on IS NOT NULL"), allowMissingColumns=True)
+        .unionByName(history.passed_lines().selectExpr(*day_key, "claim_id AS stored_id"), allowMissingColumns=True)
         .groupBy(*day_key)
-        .agg(*named(frequency="max(frequency)", new_id="min(new_id)", stored_id="max(passed_on)"))
+        .agg(*named(frequency="max(frequency)", new_id="min(new_id)", stored_id="max(stored_id)"))
         .groupBy(*_USE_KEY)
         .agg(
             *named(frequency="max(frequency)", days="sort_array(collect_list(struct(target_date, new_id, stored_id)))")

@@ -22,8 +22,8 @@ from claimloom.operators.adjudication.limits import (
 from claimloom.sources.tables import Tables
 
 CHARGE_COLUMNS = [
-    *("kind", "line_id", *GROUP_KEY, *GROUP_FACTS, "turn", "category"),
-    *("category_cap", "exempt", "kind_rank", "charged", "covered_percent"),
+    "kind", "line_id", *GROUP_KEY, *GROUP_FACTS, "turn", "category",
+    "category_cap", "exempt", "kind_rank", "charged", "covered_percent",
 ]
 
 _UNDER_CEILING = "IF(exempt, 0, within_category)"

@@ -69,7 +69,7 @@ def top_rejected_billables(claims: DataFrame, lines: DataFrame, tables: Tables,
         .withColumns(columns(row_no=rank, all_refused="sum(refused) OVER (PARTITION BY location_id)"))
         .where(f"row_no <= {int(limit)}")
         .selectExpr(
-            *("location_id", "row_no", *BILLABLE_KEY, "reason", "line_count", "claim_count", "refused"),
+            "location_id", "row_no", *BILLABLE_KEY, "reason", "line_count", "claim_count", "refused",
             f"{percent('refused', 'all_refused')} AS share_pct",
         )
     )

@@ -8,7 +8,9 @@ from claimloom.functions.dates import FIRST_VALID_DAY, LAST_VALID_DAY
 from claimloom.functions.money import total
 from claimloom.functions.sql import columns, literal, named
 from claimloom.functions.terms import LASTING_ID, is_legal_move
+from claimloom.operators.core.grouping import first_per
 from claimloom.operators.core.ordering import bits_of, last_of, with_earlier
+from claimloom.operators.core.temporal import valid_rows
 from claimloom.sources.scratch import stage
 
 # Versions go by their end, the current one last.
@@ -16,6 +18,13 @@ _VERSION_ORDER = ("is_open", "validity_to", "claim_id")
 _MASK_MONTHS = 60
 
 
+def claims_as_of(claims: DataFrame, day: date) -> DataFrame:
+    """Each claim, under its lasting id, in the version in which it stood at the start of the day."""
+    shown = ("code", "facility_id", "date_claimed", "claimed", "approved")
+    standing = first_per(_versions(valid_rows(claims, day), *shown), ["lasting_id"], ", ".join(_VERSION_ORDER))
+    return standing.selectExpr("lasting_id AS claim_id", "claim_id AS version_id", "status", *shown)
+
+
 def month_end_backlog(claims: DataFrame, first_month: date, last_month: date, overdue_days: int) -> DataFrame:
     """Per month end and status: the claims that stood in it, what they asked, and how many were overdue.
 

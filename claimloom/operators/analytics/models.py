@@ -38,8 +38,8 @@ _MAX_APPROVED_SHARE = 2
 
 def line_examples(tables: Tables) -> DataFrame:
     """Per current line: its billable, what the fixed rules find, and as ``label`` whether it was rejected."""
-    covered = with_cover(visits_of(tables.current("claims"), "status AS claim_status"), tables["policy_members"])
-    return _screened_lines(with_claim_errors(with_patient(covered, tables["insurees"])), tables).select(
+    visits = with_patient(visits_of(tables.current("claims"), "status AS claim_status"), tables["insurees"])
+    return _screened_lines(with_claim_errors(with_cover(visits, tables["policy_members"])), tables).select(
         "kind",
         "line_id",
         "date_claimed",
@@ -105,7 +105,7 @@ def claim_examples(tables: Tables) -> DataFrame:
         claims.join(list_values, "claim_id", "left")
         .withColumns(columns(list_value="DOUBLE(greatest(list_value, 0))", claimed="DOUBLE(greatest(claimed, 0))"))
         .select(
-            *("claim_id", "date_claimed", "claimed", "list_value"),
+            "claim_id", "date_claimed", "claimed", "list_value",
             *named(
                 size="log1p(list_value)",
                 oversize=f"greatest(log1p(list_value) - {_LOG_LARGE_CLAIM}, 0)",

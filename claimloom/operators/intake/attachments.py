@@ -60,7 +60,7 @@ def number_uploads(stored: DataFrame) -> DataFrame:
     return number_within(stored, ["claim_id"], REQUEST_ORDER, "number").selectExpr(
         "claim_id",
         "CAST(highest_no + number AS INT) AS attachment_no",
-        *("request_id", "general_type", "predefined_type", "title", "filename", "mime", "url", "path"),
+        "request_id", "general_type", "predefined_type", "title", "filename", "mime", "url", "path",
         "CAST(requested_at AS DATE) AS attached_on",
         "CAST(NULL AS TIMESTAMP_NTZ) AS validity_to",
     )

@@ -124,8 +124,8 @@ def _resolve_codes(forms: DataFrame, tables: Tables) -> DataFrame:
     return (
         forms.select("request_id", rest.alias("form"), F.expr(f"posexplode({codes}) AS (place, coded)"))
         .selectExpr(
-            *("request_id", "IF(place = 0, form, NULL) AS form", "place"),
-            *("coded.* EXCEPT (line)", "coded.line.* EXCEPT (kind, code)"),
+            "request_id", "IF(place = 0, form, NULL) AS form", "place",
+            "coded.* EXCEPT (line)", "coded.line.* EXCEPT (kind, code)",
         )
         .join(current_codes(tables), _CODE_KEY, "left")
         .selectExpr("*", f"IF(place < {len(_HEADING_CODES)}, NULL, {line}) AS stored_line")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from claimloom.functions.dates import CURRENT
-from claimloom.functions.sql import columns, holds, named
+from claimloom.functions.sql import columns, first_match, holds, named
 from claimloom.functions.terms import REQUEST_TURN
 from claimloom.operators.core.grouping import attach
 from claimloom.operators.core.ordering import number_within
@@ -30,6 +30,21 @@ def with_code_taken(forms: DataFrame, claims: DataFrame, acceptable: str) -> Dat
     return attach(coded, holders, ["code"]).selectExpr(*coded.columns, f"{taken} AS code_taken")
 
 
+def audit_codes(claims: DataFrame, max_length: int) -> DataFrame:
+    """The claims whose code intake would refuse, with the ``problem`` and the first claim to hold the code."""
+    holders = claims.groupBy("code").agg(*named(first_holder_id="min(claim_id)", holders="count(*)"))
+    problems = {
+        "no_code": "code = ''",
+        "long_code": f"length(code) > {int(max_length)}",
+        "duplicate_code": "claim_id > first_holder_id",
+    }
+    return (
+        attach(claims, holders, ["code"])
+        .selectExpr("claim_id", "code", f"{first_match(problems)} AS problem", "first_holder_id", "holders")
+        .where("problem IS NOT NULL")
+    )
+
+
 def with_next_codes(
     rows: DataFrame, claims: DataFrame, order: Sequence[str], name: str, digits: int
 ) -> DataFrame:

@@ -33,8 +33,8 @@ def claim_documents(claims: DataFrame, lines: DataFrame, pending: DataFrame, tab
         with_diagnosis_codes(with_labels(awaited, tables), tables)
         .join(billed, "claim_id", "left")
         .selectExpr(
-            *("claim_id", "claim_uuid", "code", "status", "facility_code", "facility_name", "admin_name"),
-            *("date_from", "date_to", "date_claimed", "visit_type", "guarantee", "claimed", "explanation"),
+            "claim_id", "claim_uuid", "code", "status", "facility_code", "facility_name", "admin_name",
+            "date_from", "date_to", "date_claimed", "visit_type", "guarantee", "claimed", "explanation",
             "insuree_number",
             "coalesce(insuree_name, '') AS insuree_name",
             f"array_compact(array({', '.join(f'{name}_code' for name in DIAGNOSES)})) AS diagnoses",

@@ -16,6 +16,9 @@ from claimloom.sources.tables import Tables
 
 PLACE_AND_PERIOD = ["location_id", "period_year", "period_month"]
 
+# The columns that tell periods apart. At the timestamp grain, each moment within a month has rows of its own.
+_GRAINS = {"month": ["period_year", "period_month"], "timestamp": ["period_year", "period_month", "validity_from"]}
+
 
 def with_place_and_period(claims: DataFrame, tables: Tables) -> DataFrame:
     """The claims at current facilities, with ``PLACE_AND_PERIOD`` and ``facility_level``."""
@@ -36,7 +39,7 @@ def facility_visits(tables: Tables) -> DataFrame:
 
 
 def claim_outcomes(
-    tables: Tables, paid_status: int = Status.PROCESSED, outstanding_status: int = Status.VALUATED
+    tables: Tables, grain: str, paid_status: int = Status.PROCESSED, outstanding_status: int = Status.VALUATED
 ) -> DataFrame:
     """Per district, facility level and period: number and value of paid, outstanding and rejected claims."""
     outcomes = {
@@ -48,27 +51,23 @@ def claim_outcomes(
     for name, (condition, amount) in outcomes.items():
         measures[f"{name}_count"] = f"count_if({condition})"
         measures[f"{name}_amount"] = total(amount, where=condition)
-    return (
-        placed_claims(tables)
-        .groupBy("location_id", "facility_level", "period_year", "period_month")
-        .agg(*named(**measures))
-    )
+    return placed_claims(tables).groupBy("location_id", "facility_level", *_period(grain)).agg(*named(**measures))
 
 
-def referred_patients(tables: Tables) -> DataFrame:
+def referred_patients(tables: Tables, grain: str) -> DataFrame:
     """Per district and period, over claims with an end date: the share of patients who came by referral."""
     return (
         placed_claims(tables)
         .where("date_to IS NOT NULL")
-        .groupBy(*PLACE_AND_PERIOD, "insuree_id")
+        .groupBy("location_id", *_period(grain), "insuree_id")
         .agg(*named(was_referred="bool_or(refer_from_id IS NOT NULL)"))
-        .groupBy(*PLACE_AND_PERIOD)
+        .groupBy("location_id", *_period(grain))
         .agg(*named(patients="count(*)", referred="count_if(was_referred)"))
         .withColumns(columns(referred_pct=percent("referred", "patients")))
     )
 
 
-def medicines_per_encounter(tables: Tables) -> DataFrame:
+def medicines_per_encounter(tables: Tables, grain: str) -> DataFrame:
     """Per district and period: the claims that bill a drug, their drug lines, and the average of those."""
     drugs = _current_billables(tables).where("kind = 'item' AND item_type = 'D'")
     return (
@@ -77,14 +76,14 @@ def medicines_per_encounter(tables: Tables) -> DataFrame:
         .groupBy("claim_id")
         .count()
         .join(placed_claims(tables), "claim_id")
-        .groupBy(*PLACE_AND_PERIOD)
+        .groupBy("location_id", *_period(grain))
         .agg(*named(encounters="count(*)", medicines="sum(count)", average=ratio("sum(count)", "count(*)")))
         .join(_location_names(tables), "location_id")
-        .select(*PLACE_AND_PERIOD, "location_name", "encounters", "medicines", "average")
+        .select("location_id", *_period(grain), "location_name", "encounters", "medicines", "average")
     )
 
 
-def top_billables(tables: Tables, limit: int = 10, per_location: bool = False) -> DataFrame:
+def top_billables(tables: Tables, grain: str, limit: int = 10, per_location: bool = False) -> DataFrame:
     """Items and services by district name and cost per period: the first ``limit``, or those per district."""
     billed = _current_billables(tables).where("kind IN ('item', 'service')")
     measures = {
@@ -95,23 +94,24 @@ def top_billables(tables: Tables, limit: int = 10, per_location: bool = False) -
     }
     groups = (
         tables.current("claim_lines")
-        .join(placed_claims(tables).select("claim_id", *PLACE_AND_PERIOD), "claim_id")
-        .groupBy(*PLACE_AND_PERIOD, *BILLABLE_KEY)
+        .drop("validity_from")
+        .join(placed_claims(tables).select("claim_id", "location_id", *_period(grain)), "claim_id")
+        .groupBy("location_id", *_period(grain), *BILLABLE_KEY)
         .agg(*named(**measures))
         .join(billed.select(*BILLABLE_KEY, "billable_name"), BILLABLE_KEY)
         .join(_location_names(tables), "location_id")
     )
-    order = [F.asc_nulls_last("location_name"), F.desc("total_cost"), *PLACE_AND_PERIOD, *BILLABLE_KEY]
+    order = [F.asc_nulls_last("location_name"), F.desc("total_cost"), "location_id", *_period(grain), *BILLABLE_KEY]
     if per_location:
         ranking = Window.partitionBy("location_id").orderBy(*order)
     else:
         groups, ranking = groups.orderBy(*order).limit(limit), Window.orderBy(*order)
-    labels = ("location_id", "location_name", "period_year", "period_month", *BILLABLE_KEY, "billable_name")
+    labels = ("location_id", "location_name", *_period(grain), *BILLABLE_KEY, "billable_name")
     ranked = groups.select(F.row_number().over(ranking).alias("row_no"), *labels, *measures)
     return ranked.where(F.col("row_no") <= limit)
 
 
-def member_utilization_rate(tables: Tables) -> DataFrame:
+def member_utilization_rate(tables: Tables, grain: str) -> DataFrame:
     """Per family village and period: active insurees with a claim, as a percentage of insured members.
 
     A member counts once for each active policy of the family.
@@ -132,7 +132,7 @@ def member_utilization_rate(tables: Tables) -> DataFrame:
     return (
         _with_period(tables.current("claims"))
         .join(active, "insuree_id")
-        .groupBy(*PLACE_AND_PERIOD)
+        .groupBy("location_id", *_period(grain))
         .agg(*named(visitors="count(DISTINCT insuree_id)"))
         .join(insured.groupBy("location_id").agg(*named(members="sum(policies)")), "location_id")
         .withColumns(columns(utilization_pct=percent("visitors", "members")))
@@ -156,6 +156,12 @@ def contracted_facilities(tables: Tables, as_of: date) -> DataFrame:
     )
 
 
+def _period(grain: str) -> list[str]:
+    if grain not in _GRAINS:
+        raise ValueError(f"unknown grain {grain}; use one of {', '.join(_GRAINS)}")
+    return _GRAINS[grain]
+
+
 def _with_period(claims: DataFrame) -> DataFrame:
     return claims.withColumns(columns(**ethiopian_period("validity_from")))
 

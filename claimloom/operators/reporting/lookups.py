@@ -41,7 +41,7 @@ def lookup_insurees(probes: DataFrame, insurees: DataFrame, day: str) -> DataFra
     insurees = insurees.dropna(subset=number)
     names = insurees.where(CURRENT).groupBy(*number).agg(*named(name=f"min_by({FULL_NAME}, insuree_id)"))
     versions = insurees.selectExpr(
-        *(*number, "insuree_id", "home_facility_id", "validity_from", "validity_to"),
+        *number, "insuree_id", "home_facility_id", "validity_from", "validity_to",
         f"struct({FIRST_VALID_DAY}, {LAST_VALID_DAY}) AS days",
     )
     # Many people can share a placeholder number, but only the first of those with equal dates can win.

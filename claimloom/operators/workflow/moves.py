@@ -42,18 +42,20 @@ def status_moves(
     rules: Rules,
     diversions: Sequence[Column] = (),
 ) -> DataFrame:
-    """The moves that parsed status requests ask of the claims that they name.
+    """The moves that parsed requests ask of the claims that they name.
 
     A move has the ``asked`` status, the one that it would be ``landing`` on, and a ``refusal`` if it fails
     whatever the claim's status. The first of the ``diversions`` that is not null overrides the landing.
+    Returns and resubmissions among the requests need no rejection code and are not flagged.
     """
+    is_change = "request_type = 'change_status'"
     refusals = {
         "unreadable": "body IS NULL",
-        "code_required": f"body.status = {Status.REJECTED} AND coalesce(body.rejection_code, 0) = 0",
+        "code_required": f"{is_change} AND body.status = {Status.REJECTED} AND coalesce(body.rejection_code, 0) = 0",
         "unknown": "claim_id IS NULL",
     }
     facts = ("status", "insuree_id", "facility_id", "date_from", "claimed", "checkin_count", "next_status")
-    landing = F.coalesce(*diversions, F.expr(f"IF(asked = {Status.CHECKED}, next_status, asked)"))
+    landing = F.coalesce(*diversions, F.expr(f"IF({is_change} AND asked = {Status.CHECKED}, next_status, asked)"))
     return (
         name_claims(requests, with_flags(claims, checkins, rules), *facts)
         .withColumns(columns(asked="body.status", refusal=first_match(refusals)))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimloom.codes import Mark, Status
 from claimloom.operators.analytics import baskets, conflicts, estimates, facilities, history, networks
 from claimloom.operators.reporting.indicators import placed_claims
+from claimloom.plans.defaults import REPORT_END
 from claimloom.sources.outputs import publish
 from claimloom.sources.tables import Tables
 
@@ -39,6 +40,11 @@ def feedback_summary(spark: SparkSession, source: str) -> DataFrame:
     return facilities.feedback_summary(tables.current("claims"), tables["claim_lines"], tables)
 
 
+def claims_as_of(spark: SparkSession, source: str, *, day: date = REPORT_END) -> DataFrame:
+    """Show every claim as it stood on a past day, to reproduce a report or answer an audit."""
+    return history.claims_as_of(Tables(spark, source)["claims"], day)
+
+
 def month_end_backlog(
     spark: SparkSession,
     source: str,

@@ -1,4 +1,7 @@
-"""Jobs that publish the dashboard indicators. Each replaces its dataset whole, even with an empty result."""
+"""Jobs that publish the dashboard indicators. Each replaces its dataset whole, even with an empty result.
+
+``grain`` is ``"month"``, or ``"timestamp"`` to keep apart the moments at which claims were last changed.
+"""
 
 from datetime import date
 from functools import reduce
@@ -13,22 +16,28 @@ from claimloom.sources.tables import Tables
 
 
 def publish_indicators(
-    spark: SparkSession, source: str, output: str | None = None, *, as_of: date = AS_OF
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    as_of: date = AS_OF,
+    grain: str = "month",
+    file_format: str = "parquet",
 ) -> DataFrame:
     """Refresh all seven indicators side by side, and return the number of rows published for each."""
     tables = Tables(spark, source)
     datasets = {
-        "top_billables": indicators.top_billables(tables),
-        "medicines_per_encounter": indicators.medicines_per_encounter(tables),
-        "member_utilization_rate": indicators.member_utilization_rate(tables),
-        "referred_patients": indicators.referred_patients(tables),
-        "claim_outcomes": indicators.claim_outcomes(tables),
+        "top_billables": indicators.top_billables(tables, grain),
+        "medicines_per_encounter": indicators.medicines_per_encounter(tables, grain),
+        "member_utilization_rate": indicators.member_utilization_rate(tables, grain),
+        "referred_patients": indicators.referred_patients(tables, grain),
+        "claim_outcomes": indicators.claim_outcomes(tables, grain),
         "facility_visits": indicators.facility_visits(tables),
         "contracted_facilities": indicators.contracted_facilities(tables, as_of),
     }
     with JobOutput(tables, output, "publish_indicators") as job:
         for name, rows in datasets.items():
-            job.replace(name, rows)
+            job.replace(name, rows, file_format)
     counts = (job.read(name).selectExpr(f"'{name}' AS dataset", "count(*) AS row_count") for name in datasets)
     return reduce(DataFrame.unionByName, counts)
 
@@ -44,25 +53,30 @@ def claim_outcomes(
     source: str,
     output: str | None = None,
     *,
+    grain: str = "month",
     paid_status: int = Status.PROCESSED,
     outstanding_status: int = Status.VALUATED,
 ) -> DataFrame:
     """Publish the count and value of paid, outstanding and rejected claims."""
     tables = Tables(spark, source)
-    outcomes = indicators.claim_outcomes(tables, paid_status, outstanding_status)
+    outcomes = indicators.claim_outcomes(tables, grain, paid_status, outstanding_status)
     return publish(tables, output, "claim_outcomes", outcomes)
 
 
-def referred_patients(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def referred_patients(
+    spark: SparkSession, source: str, output: str | None = None, *, grain: str = "month"
+) -> DataFrame:
     """Publish the share of patients who came with a referral."""
     tables = Tables(spark, source)
-    return publish(tables, output, "referred_patients", indicators.referred_patients(tables))
+    return publish(tables, output, "referred_patients", indicators.referred_patients(tables, grain))
 
 
-def medicines_per_encounter(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def medicines_per_encounter(
+    spark: SparkSession, source: str, output: str | None = None, *, grain: str = "month"
+) -> DataFrame:
     """Publish the average number of medicines per encounter."""
     tables = Tables(spark, source)
-    return publish(tables, output, "medicines_per_encounter", indicators.medicines_per_encounter(tables))
+    return publish(tables, output, "medicines_per_encounter", indicators.medicines_per_encounter(tables, grain))
 
 
 def top_billables(
@@ -70,18 +84,21 @@ def top_billables(
     source: str,
     output: str | None = None,
     *,
+    grain: str = "month",
     limit: int = 10,
     per_location: bool = False,
 ) -> DataFrame:
     """Publish the frequency and cost of the first ``limit`` items and services, in all or per district."""
     tables = Tables(spark, source)
-    return publish(tables, output, "top_billables", indicators.top_billables(tables, limit, per_location))
+    return publish(tables, output, "top_billables", indicators.top_billables(tables, grain, limit, per_location))
 
 
-def member_utilization_rate(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def member_utilization_rate(
+    spark: SparkSession, source: str, output: str | None = None, *, grain: str = "month"
+) -> DataFrame:
     """Publish the share of active members who used care."""
     tables = Tables(spark, source)
-    return publish(tables, output, "member_utilization_rate", indicators.member_utilization_rate(tables))
+    return publish(tables, output, "member_utilization_rate", indicators.member_utilization_rate(tables, grain))
 
 
 def contracted_facilities(

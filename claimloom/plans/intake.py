@@ -139,6 +139,11 @@ def check_restore_limits(spark: SparkSession, source: str, *, limit: int = 2) ->
     return check_restores(forms, tables["claims"], limit)
 
 
+def audit_claim_codes(spark: SparkSession, source: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Find current claims whose code is empty, too long, or already held by an earlier current claim."""
+    return numbering.audit_codes(Tables(spark, source).current("claims"), rules.max_code_length)
+
+
 def assign_fiscal_codes(
     spark: SparkSession, source: str, *, fiscal_years: DataFrame | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

@@ -112,7 +112,7 @@ def claim_documents(spark: SparkSession, source: str, output: str | None = None)
         tables.current("claims"), tables["claim_lines"], pending_deliveries(tables), tables
     )
     return publish(tables, output, "claim_documents", built, "json").selectExpr(
-        *("claim_id", "code", "facility_code", "insuree_name", "diagnoses"),
+        "claim_id", "code", "facility_code", "insuree_name", "diagnoses",
         "transform(billed, l -> struct(l.kind, l.code, l.qty_provided, l.price_asked)) AS billed",
-        *("return_types", "pending_request_id"),
+        "return_types", "pending_request_id",
     )

@@ -7,7 +7,7 @@ class SharedPath:
     """A path on the cluster's shared storage."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def uri(self) -> str:
@@ -25,6 +25,10 @@ class SharedPath:
         """The bytes in the file, or in all files below the folder."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def discard_at_exit(self) -> None:
+        """Remove the path when the application ends. Only for what this run has just created."""
+        self._files.deleteOnExit(self._path)
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:

@@ -71,7 +71,8 @@ class JobOutput:
         """Wait for a dataset and read back the rows that this job wrote to it."""
         write, rows, file_format = self._writes[name]
         write.result()
-        return self._spark.read.schema(rows.schema).format(file_format).load(self._datasets[name][-1])
+        reader = self._spark.read.schema(rows.schema).options(mode="FAILFAST", maxStringLen=2**31 - 1)
+        return reader.format(file_format).load(self._datasets[name][-1])
 
     def _check_folder(self) -> None:
         if any(path.startswith(f"{self.folder}/") for paths in self._source.paths.values() for path in paths):

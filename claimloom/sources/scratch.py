@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimloom.sources.files import SharedPath
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -15,7 +17,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Write the rows to scratch and read them back.
+    """Write the rows to a new scratch folder, which lasts as long as the application, and read them back.
 
     This cuts the lineage like ``checkpoint()``, but later steps read only the columns that they need,
     and Spark plans their joins from the true size of the files.
@@ -23,6 +25,7 @@ def stage(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_folder(spark, "stage")
     rows.write.parquet(path)
+    SharedPath(spark, path).discard_at_exit()
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -14,8 +14,8 @@ from claimloom.streaming.inbox import drain, inbox_stream
 from claimloom.streaming.sinks import BatchTable, id_shard, latest_per
 
 _MIRRORED = (
-    *("claim_id", "legacy_id", "facility_id", "status", "claimed", "approved"),
-    *("validity_from", "validity_to"),
+    "claim_id", "legacy_id", "facility_id", "status", "claimed", "approved",
+    "validity_from", "validity_to",
 )
 _VERSION = f"struct({', '.join(_MIRRORED)})"
 _TOTALS = """location_id BIGINT, period_year INT, period_month INT, status INT,

@@ -5,11 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from claimloom.functions.sql import named
 from claimloom.functions.terms import REQUEST_TURN
 from claimloom.operators.core.requests import NAMED_UUIDS, named_in, read_requests
-from claimloom.operators.workflow.moves import replay_moves, return_moves, status_moves
+from claimloom.operators.workflow.moves import replay_moves, status_moves
 from claimloom.rules import DEFAULT_RULES, Rules
 from claimloom.sources import payloads
 from claimloom.sources.outputs import JobOutput
 from claimloom.sources.schemas import schema_of
+from claimloom.sources.scratch import stage
 from claimloom.sources.tables import Tables
 from claimloom.streaming.inbox import drain, inbox_stream
 from claimloom.streaming.sinks import BatchTable, aggregated_per, id_shard, latest_per
@@ -80,7 +81,7 @@ def stream_status_changes(
             log.write(batch_id, _moves_in(deliveries, tables, rules))
             touched = log.added_by(batch_id).select("claim_id")
             moves = log.read(batch_id, log.shards_of(touched)).join(touched, "claim_id", "left_semi")
-            statuses.write(batch_id, _final_statuses(replay_moves(moves)))
+            statuses.write(batch_id, _final_statuses(replay_moves(stage(moves))))
 
         drain(inbox_stream(tables, "claim_requests", job.folder, batches), job.folder, apply_moves)
     return statuses.read()
@@ -88,14 +89,11 @@ def stream_status_changes(
 
 def _moves_in(deliveries: DataFrame, tables: Tables, rules: Rules) -> DataFrame:
     """The moves that readable requests ask of known claims."""
-    claims = tables.current("claims")
-    changes = deliveries.where("request_type = 'change_status'")
-    returns = deliveries.where("request_type IN ('return', 'resubmit')")
-    change_moves = status_moves(
-        read_requests(changes, payloads.STATUS_CHANGE), named_in(changes, claims), tables["checkins"], rules
-    )
-    other_moves = return_moves(read_requests(returns, payloads.RETURN), named_in(returns, claims))
-    moves = change_moves.drop("body").unionByName(other_moves.drop("body"), allowMissingColumns=True)
+    deliveries = deliveries.where("request_type IN ('change_status', 'return', 'resubmit')")
+    changes = read_requests(deliveries.where("request_type = 'change_status'"), payloads.STATUS_CHANGE)
+    returns = read_requests(deliveries.where("request_type <> 'change_status'"), payloads.RETURN)
+    claims = named_in(deliveries, tables.current("claims"))
+    moves = status_moves(changes.unionByName(returns, allowMissingColumns=True), claims, tables["checkins"], rules)
     return moves.where("asked IS NOT NULL AND claim_id IS NOT NULL")
 
 

@@ -72,8 +72,8 @@ def test_readable_xml(spark):
 
 def test_unreadable_xml(spark):
     broken = [
-        *(None, "", "<Doc><Code>a</Code>", "<Other><Code>a</Code></Other>", "<Doc><Code>a</Code></Doc>x"),
-        *("<Doc><Code>a & b</Code></Doc>", "<Doc><Code></Code></Doc>", "<Doc><Code>a</Code></Doc>" * 2),
+        None, "", "<Doc><Code>a</Code>", "<Other><Code>a</Code></Other>", "<Doc><Code>a</Code></Doc>x",
+        "<Doc><Code>a & b</Code></Doc>", "<Doc><Code></Code></Doc>", "<Doc><Code>a</Code></Doc>" * 2,
         "<Doc><Code>a</Code><Day>31/02/2025</Day></Doc>",
         "<Doc><Code>a</Code><Parts><Part><Price>n/a</Price></Part></Parts></Doc>",
         '<!DOCTYPE Doc [<!ENTITY e SYSTEM "file:///no/such/file">]><Doc><Code>&e;</Code></Doc>',
@@ -84,9 +84,9 @@ def test_unreadable_xml(spark):
 def test_json_containment(spark):
     matching = ['{"a": {"b": true}, "tags": ["x", 1]}', '{"tags": [1.0, "y", "\\u0078"], "z": 0, "a": {"b": true}}']
     others = [
-        *(None, "{", "[]", f"[{matching[0]}]", f"{matching[0]} x"),
-        *('{"a": {"b": "true"}, "tags": ["x", 1]}', '{"a.b": true, "tags": ["x", 1]}'),
-        *('{"a": {"b": true}, "tags": ["X", 1]}', '{"a": [{"b": true}], "tags": ["x", 1]}'),
+        None, "{", "[]", f"[{matching[0]}]", f"{matching[0]} x",
+        '{"a": {"b": "true"}, "tags": ["x", 1]}', '{"a.b": true, "tags": ["x", 1]}',
+        '{"a": {"b": true}, "tags": ["X", 1]}', '{"a": [{"b": true}], "tags": ["x", 1]}',
     ]
     found = texts(spark, matching + others).where(json_contains("text", {"a": {"b": True}, "tags": ["x", 1]}))
     assert sorted(row["text"] for row in rows_of(found)) == sorted(matching)
