@@ -50,6 +50,9 @@ XML_DATE = Value(
 )
 XML_DECIMAL = Value("STRING", _DECIMAL, _EMPTY_ELEMENT)
 
+# What may stand around the root element: white space, a declaration and comments.
+_XML_MISC = r"\s*(<[?!][^>]*>\s*)*"
+
 _JSON_OPTIONS = {
     "columnNameOfCorruptRecord": "_corrupt",
     "allowSingleQuotes": "false",
@@ -76,17 +79,17 @@ def with_document(
     """
     if xml_root is None:
         parsed = _parse_json(text, _raw_type(layout))
-        raw = "get(_parsed.documents, 0)"
+        content = "get(_parsed.documents, 0)"
         whole = "_parsed.complete AND size(_parsed.documents) = 1"
     else:
         parsed = F.from_xml(text, _raw_type({**layout, "_corrupt": XML_TEXT}), _XML_OPTIONS)
-        raw = "_parsed"
-        outside = r"\s*(<[?!][^>]*>\s*)*"
-        whole = rf"{text} RLIKE r'(?s)^{outside}<{xml_root}[\s>](?>.*?</{xml_root}\s*>){outside}\z'"
-    readable = f"_parsed._corrupt IS NULL AND {whole} AND {raw} IS NOT NULL AND {_fits(raw, layout)}"
+        content = "_parsed"
+        whole = rf"{text} RLIKE r'(?s)^{_XML_MISC}<{xml_root}[\s>](?>.*?</{xml_root}\s*>){_XML_MISC}\z'"
+    well_formed = f"array(IF(_parsed._corrupt IS NULL AND {whole}, {content}, NULL))"
+    checked = f"IF(raw IS NOT NULL AND {_fits('raw', layout)}, {_typed('raw', layout)}, NULL)"
     # Exploding a list of one keeps later filters from being pushed down, where each would parse again.
-    document = f"explode(array(IF({readable}, {_typed(raw, layout)}, NULL))) AS {name}"
-    return rows.withColumn("_parsed", parsed).selectExpr(*rows.columns, document)
+    document = f"explode(transform({well_formed}, raw -> {checked})) AS {name}"
+    return rows.withColumn("_parsed", parsed).selectExpr("* EXCEPT (_parsed)", document)
 
 
 def json_contains(text: str, fragment: dict) -> Column:

@@ -12,7 +12,7 @@ from claimloom.functions.sql import named
 from claimloom.functions.terms import LINE_ORDER
 from claimloom.operators.adjudication.limits import GROUP_FACTS, GROUP_KEY, LEDGER_AMOUNTS, LIMITS, with_limits
 from claimloom.operators.core.folding import Balances, fold_in_order
-from claimloom.operators.core.grouping import attach
+from claimloom.operators.core.grouping import among
 from claimloom.sources.tables import Tables
 
 # A line's charge has two more decimals than a cent, and its covered share of that has four more again.
@@ -30,7 +30,7 @@ def rooms_in_order(charges: DataFrame, ledger: DataFrame, turns: DataFrame, tabl
         tables: The source of memberships and products.
     """
     policies = charges.select("policy_id")
-    stored = attach(ledger, policies.distinct(), ["policy_id"], "left_semi")
+    stored = among(ledger, policies, "policy_id")
     steps = _draws(charges, tables).unionByName(_bookings(stored, turns), allowMissingColumns=True)
     rooms = [f"{limit}_room" for limit in LIMITS]
     schema = ", ".join(f"{name} BIGINT" for name in (*GROUP_KEY, *rooms))

@@ -12,6 +12,7 @@ from claimloom.functions.terms import LIVE, PASSED
 from claimloom.operators.adjudication.context import visits_of, with_facility
 from claimloom.operators.adjudication.limits import CATEGORY_CAP, GROUP_KEY, with_product_version
 from claimloom.operators.core.identifiers import highest, with_new_ids
+from claimloom.operators.core.versions import merge
 from claimloom.sources.schemas import as_table
 from claimloom.sources.tables import Tables
 
@@ -45,10 +46,13 @@ def ledger_rows(postings: DataFrame, ledger: DataFrame, posted_at: str) -> DataF
 
 def post_ledger(ledger: DataFrame, replaced: DataFrame, postings: DataFrame, at: datetime) -> DataFrame:
     """The ledger with the postings added, and with the current rows closed that match a ``replaced`` key."""
-    moment = literal(at)
-    marked = ledger.join(replaced.selectExpr("*", "true AS replaced"), replaced.columns, "left")
-    closed = as_table(marked, "claim_ledger", validity_to=f"coalesce(validity_to, IF(replaced, {moment}, NULL))")
-    return closed.unionByName(ledger_rows(postings, ledger, moment))
+    moment, marks = literal(at), replaced.selectExpr("*", "true AS replaced")
+
+    def close(rows: DataFrame) -> DataFrame:
+        closed_at = f"coalesce(validity_to, IF(replaced, {moment}, NULL))"
+        return as_table(rows.join(marks, replaced.columns, "left"), "claim_ledger", validity_to=closed_at)
+
+    return merge(ledger, replaced, close).unionByName(ledger_rows(postings, ledger, moment))
 
 
 def find_corrections(claims: DataFrame, lines: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from claimloom.codes import CAPPED_CATEGORIES
 from claimloom.functions.dates import CURRENT
 from claimloom.functions.money import cents
-from claimloom.functions.sql import holds, switch
+from claimloom.functions.sql import columns, holds, switch
 from claimloom.functions.terms import NO_REASON, PASSED
 from claimloom.operators.core.grouping import attach
 from claimloom.operators.core.temporal import CLOSED_FIRST, as_of_join, with_trailing_total
@@ -27,6 +27,9 @@ CATEGORY_CAP = switch("category", {name: f"category_caps[{place}]" for place, na
 _SHARED_SCOPES = {"policy": ["policy_id"], "insuree": ["policy_id", "insuree_id"]}
 _SET_APPLIES = {"g": "true", "ip": "hospital_visit", "op": "NOT hospital_visit"}
 
+# For outpatient care alone, a threshold of 0 means that the ceiling does not grow.
+_THRESHOLD = {"g": "threshold", "ip": "threshold", "op": "nullif(threshold, 0)"}
+
 
 def with_product_version(lines: DataFrame, tables: Tables) -> DataFrame:
     """Add the product's ``version_id`` on the target date, its ``category_caps``, and ``hospital_visit``."""
@@ -44,31 +47,19 @@ def with_product_version(lines: DataFrame, tables: Tables) -> DataFrame:
     )
 
 
-def product_terms(tables: Tables) -> DataFrame:
-    """The amounts of every product version, by ``version_id``."""
-    return (
-        tables.lookup("products")
-        .drop("legacy_id", "code", "benefits", "validity_from", "validity_to")
-        .withColumnRenamed("product_id", "version_id")
-    )
-
-
 def with_limits(groups: DataFrame, tables: Tables) -> DataFrame:
     """Add ``members`` and each of the ``LIMITS`` with its ``_scope``; null where the product sets none.
 
-    ``groups`` has one row per ``GROUP_KEY``, with the ``GROUP_FACTS``.
+    ``groups`` has one row per ``GROUP_KEY``, with the ``GROUP_FACTS``. A policy amount in the ceiling's set
+    replaces the ceiling's amount, and grows with each member above the threshold, up to a cap.
     """
-    amounts = {"deductible": "_deductible.amount", "ceiling": f"coalesce({_family_ceiling()}, _ceiling.amount)"}
+    grown = "least(family.amount + (members - family.threshold) * family.per_member, family.cap)"
+    ceiling = f"IF(members > family.threshold, {grown}, coalesce(family.amount, ceiling))"
     return (
         _with_members(groups, tables.current("policy_members"))
-        .join(product_terms(tables), "version_id")
-        .selectExpr("*", *(f"{_first_limit(prefix)} AS _{limit}" for limit, (prefix, _) in LIMITS.items()))
-        .selectExpr(
-            *groups.columns,
-            "members",
-            *(f"{cents(amounts[limit])} AS {limit}" for limit in LIMITS),
-            *(f"concat(_{limit}.limit_set, '_', _{limit}.scope) AS {limit}_scope" for limit in LIMITS),
-        )
+        .join(_product_limits(tables), ["version_id", "hospital_visit"])
+        .withColumns(columns(deductible=cents("deductible"), ceiling=cents(ceiling)))
+        .drop("family")
     )
 
 
@@ -83,6 +74,28 @@ def with_prior_use(limited: DataFrame, ledger: DataFrame) -> DataFrame:
     return joined.selectExpr(*limited.columns, *used)
 
 
+def _product_limits(tables: Tables) -> DataFrame:
+    """Per product version and kind of visit: each limit with its scope, and the ceiling's ``family`` terms."""
+    family_terms = {
+        limit_set: f"""IF(max_{limit_set}_policy <> 0, struct(
+            max_{limit_set}_policy AS amount, {_THRESHOLD[limit_set]} AS threshold,
+            coalesce(extra_member_{limit_set}, 0) AS per_member, nullif(absolute_cap_{limit_set}, 0) AS cap), NULL)"""
+        for limit_set in LIMIT_SETS
+    }
+    return (
+        tables.lookup("products")
+        .selectExpr("*", "explode(array(true, false)) AS hospital_visit")
+        .selectExpr("*", *(f"{_first_limit(prefix)} AS _{limit}" for limit, (prefix, _) in LIMITS.items()))
+        .selectExpr(
+            "product_id AS version_id",
+            "hospital_visit",
+            *(f"_{limit}.amount AS {limit}" for limit in LIMITS),
+            *(f"concat(_{limit}.limit_set, '_', _{limit}.scope) AS {limit}_scope" for limit in LIMITS),
+            f"{switch('_ceiling.limit_set', family_terms)} AS family",
+        )
+    )
+
+
 def _first_limit(prefix: str) -> str:
     """The first nonzero amount: general ones before those for the kind of visit, narrow scopes first."""
     branches = (
@@ -94,18 +107,6 @@ def _first_limit(prefix: str) -> str:
     return f"CASE {' '.join(branches)} END"
 
 
-def _family_ceiling() -> str:
-    """The policy amount of the ceiling's set, which grows with each member above the threshold."""
-
-    def grown(limit_set: str) -> str:
-        base, cap = f"nullif(max_{limit_set}_policy, 0)", f"nullif(absolute_cap_{limit_set}, 0)"
-        threshold = "nullif(threshold, 0)" if limit_set == "op" else "threshold"
-        raised = f"{base} + (members - threshold) * coalesce(extra_member_{limit_set}, 0)"
-        return f"IF({base} IS NOT NULL AND members > {threshold}, least({raised}, {cap}), {base})"
-
-    return switch("_ceiling.limit_set", {limit_set: grown(limit_set) for limit_set in LIMIT_SETS})
-
-
 def _with_members(groups: DataFrame, members: DataFrame) -> DataFrame:
     joins_and_exits = members.where("member_start <= member_expiry").selectExpr(
         "policy_id", "stack(2, member_start, 1L, date_add(member_expiry, 1), -1L) AS (day, amount)"

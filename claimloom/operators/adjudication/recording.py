@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from claimloom.codes import Mark, Status
-from claimloom.functions.sql import columns
+from claimloom.functions.sql import columns, one_of
 from claimloom.functions.terms import NO_REASON, PASSED
 from claimloom.operators.adjudication.pricing import ASSIGNMENT_COLUMNS
 from claimloom.operators.adjudication.validation import VERDICT_COLUMNS
@@ -40,8 +40,16 @@ def processing(decided: DataFrame) -> DataFrame:
 
 
 def review_delivery(decided: DataFrame) -> DataFrame:
-    """The review is marked as delivered. A claim keeps its status unless it can no longer be accepted."""
-    return _with_new_status(decided, "stored.status").select("*", *patches(review_status=str(Mark.DELIVERED)))
+    """The review is marked as delivered. A claim keeps its status unless it can no longer be accepted.
+
+    Its approved total follows its lines until it has been processed.
+    """
+    processed = one_of("stored.status", [Status.PROCESSED, Status.VALUATED, Status.REIMBURSED])
+    return _with_new_status(decided, "stored.status").select(
+        "*",
+        *patches(review_status=str(Mark.DELIVERED)),
+        *patches(f"{ACCEPTED} AND NOT {processed}", approved="approved_value"),
+    )
 
 
 def line_changes(lines: DataFrame, moments: DataFrame, with_values: bool = False) -> DataFrame:

@@ -13,7 +13,7 @@ from claimloom.functions.sql import holds, named, switch
 from claimloom.functions.terms import LIVE, PASSED, QUANTITY
 from claimloom.operators.adjudication.context import BILLABLE_KEY, billables, visits_of
 from claimloom.operators.adjudication.coverage import each_candidate, in_cover_periods
-from claimloom.operators.core.grouping import attach
+from claimloom.operators.core.grouping import among, attach
 from claimloom.sources.tables import Tables
 
 CATEGORY_REASON = switch("category", COUNTED_CATEGORIES)
@@ -55,8 +55,7 @@ class History:
 
     def of_insurees(self, visits: DataFrame) -> "History":
         """Only the history of the visits' insurees, which for a small batch is a small part of it."""
-        insurees = visits.select("insuree_id").distinct()
-        return History(attach(self._claims, insurees, ["insuree_id"], "left_semi"), self._tables)
+        return History(among(self._claims, visits, "insuree_id"), self._tables)
 
     def passed_lines(self) -> DataFrame:
         """The passed lines, with their visits, of the billables that have a frequency. Closed claims count."""

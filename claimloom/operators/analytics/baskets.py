@@ -11,6 +11,8 @@ from claimloom.functions.sql import columns, named
 from claimloom.operators.core.grouping import attach, first_per
 from claimloom.sources.scratch import stage
 
+_COMMONEST_FIRST = "sort_array(collect_list(struct(claim_count, billable)), false).billable"
+
 # Twins have at least five billables each and share at least four fifths of all that they have.
 _MIN_BASKET = 5
 _MIN_SIMILARITY = Fraction(4, 5)
@@ -38,6 +40,8 @@ def frequent_bundles(baskets: DataFrame, min_support: Fraction, min_claims: int,
     Bundles grow by one billable per pass. A basket only carries on with the billables that were frequent
     after the same prefix, so even one of hundreds yields little more than the frequent bundles in it.
     """
+    if max_size < 2:
+        raise ValueError("a bundle has at least two billables")
     weighted = stage(baskets.groupBy("basket").agg(*named(weight="count(*)")))
     basket_count = weighted.selectExpr("coalesce(sum(weight), 0)").first()[0]
     needed = max(min_claims, ceil(basket_count * min_support))
@@ -48,17 +52,19 @@ def frequent_bundles(baskets: DataFrame, min_support: Fraction, min_claims: int,
         return counted.where(f"claim_count >= {needed}")
 
     rests = weighted.selectExpr("STRING(NULL) AS bundle", "basket AS rest", "weight")
-    rests = rests.withColumn("followers", stage(frequent(rests)).selectExpr("collect_list(billable)").scalar())
-    grown, found = "concat_ws(',', bundle, billable) AS bundle", []
+    rests = rests.withColumn("followers", stage(frequent(rests)).selectExpr(_COMMONEST_FIRST).scalar())
+    still_frequent = "filter(rest, billable -> array_contains(followers, billable))"
+    grown = "concat_ws(',', bundle, billable) AS bundle"
+    found = []
     for size in range(2, max_size + 1):
         rests = (
-            rests.selectExpr("bundle", "weight", "explode(array(array_intersect(rest, followers))) AS rest")
+            rests.selectExpr("bundle", "weight", f"explode(array({still_frequent})) AS rest")
             .selectExpr("*", "posexplode(rest) AS (place, billable)")
             .selectExpr(grown, "slice(rest, place + 2, size(rest)) AS rest", "weight")
         )
         level = stage(frequent(rests, "bundle"))
         found.append(level.selectExpr(grown, f"{size} AS bundle_size", "claim_count"))
-        followers = level.groupBy("bundle").agg(*named(followers="collect_list(billable)"))
+        followers = level.groupBy("bundle").agg(*named(followers=_COMMONEST_FIRST))
         rests = attach(rests.where("size(rest) > 1"), followers, ["bundle"], "inner")
     return reduce(DataFrame.unionByName, found).selectExpr("*", f"claim_count / {max(basket_count, 1)} AS support")
 

@@ -22,6 +22,7 @@ from claimloom.operators.adjudication.coverage import with_claim_errors, with_co
 from claimloom.operators.adjudication.pricing import with_list_price
 from claimloom.operators.adjudication.validation import BROKEN_RULE
 from claimloom.operators.core.grouping import attach
+from claimloom.sources.scratch import stage
 from claimloom.sources.tables import Tables
 
 _PAID = (Status.VALUATED, Status.REIMBURSED)
@@ -54,12 +55,16 @@ def line_examples(tables: Tables) -> DataFrame:
 
 
 def fit_rejection_model(training: DataFrame) -> PipelineModel:
-    """A logistic regression whose penalty pulls rarely seen billables towards the common rate."""
+    """A logistic regression whose penalty pulls rarely seen billables towards the common rate.
+
+    All features are categories, so equal lines are counted first and the fit does not grow with the data.
+    """
     # One featureless example of each verdict is the usual prior that keeps any rate away from 0 and 1.
     prior = training.sparkSession.range(0, 2, 1, 1).selectExpr("DOUBLE(id) AS label")
-    examples = training.unionByName(prior, allowMissingColumns=True)
-    hasher = FeatureHasher(inputCols=_LINE_FEATURES, outputCol="features", numFeatures=2**15)
-    regression = LogisticRegression(regParam=1 / examples.count(), standardization=False, maxIter=25, tol=1e-4)
+    examples = stage(training.unionByName(prior, allowMissingColumns=True).groupBy(*_LINE_FEATURES, "label").count())
+    lines = examples.selectExpr("sum(count)").first()[0]
+    hasher = FeatureHasher(inputCols=_LINE_FEATURES, outputCol="features", numFeatures=2**14)
+    regression = LogisticRegression(weightCol="count", regParam=1 / lines, standardization=False, maxIter=25, tol=1e-4)
     return Pipeline(stages=[hasher, regression]).fit(examples)
 
 

@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from claimloom.functions.sql import columns, named
-from claimloom.operators.core.grouping import attach, large_groups, max_group_rows
+from claimloom.operators.core.grouping import attach, max_group_rows, split_off_large_groups
 from claimloom.operators.core.ordering import number_within
 from claimloom.sources.scratch import stage
 
@@ -71,17 +71,10 @@ def fold_in_order(
         schema: The DDL of the rows that ``step`` returns.
         sized_by: Rows that are cheaper to count than ``rows`` and have at least as many of each key.
     """
-    large = large_groups(rows if sized_by is None else sized_by, [key]).toDF("_key")
-    rows = rows.selectExpr("*", f"{key} AS _key")
-    if large.isEmpty():
-        return _decisions(_fold_blocks(rows, step, schema))
-    rows, large = stage(rows), stage(large)
-    whole = _fold_blocks(attach(rows, large, ["_key"], "left_anti"), step, schema)
-    split = _fold_until_settled(attach(rows, large, ["_key"], "left_semi"), step, schema)
-    return _decisions(whole.unionByName(split))
-
-
-def _decisions(folded: DataFrame) -> DataFrame:
+    ordinary, large = split_off_large_groups(rows.selectExpr("*", f"{key} AS _key"), [key], sized_by=sized_by)
+    folded = _fold_blocks(ordinary, step, schema)
+    if large is not None:
+        folded = folded.unionByName(_fold_until_settled(large, step, schema))
     return folded.where("_statement IS NULL").drop("_key", "_block", "_statement")
 
 

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimloom.sources.scratch import stage
+
 # The most rows of one key that a single task may be given. Larger groups are split.
 MAX_GROUP_SETTING = "spark.claimloom.maxGroupRows"
 _DEFAULT_MAX_GROUP_ROWS = 100_000
@@ -14,10 +16,23 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_SETTING, str(_DEFAULT_MAX_GROUP_ROWS)))
 
 
-def large_groups(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> DataFrame:
-    """The keys that have more than ``limit`` rows, by default more than one task may be given."""
-    limit = limit or max_group_rows(rows.sparkSession)
-    return rows.groupBy(*keys).count().where(f"count > {limit}").drop("count")
+def split_off_large_groups(
+    rows: DataFrame, keys: Sequence[str], limit: int | None = None, sized_by: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the keys that fit one task, and those of the keys that do not; None if there are none.
+
+    Args:
+        rows: The rows to split.
+        keys: The columns that make a group.
+        limit: The most rows in a group that fits; by default the session's setting.
+        sized_by: Rows that are cheaper to count than ``rows`` and have at least as many of each key.
+    """
+    counts = (rows if sized_by is None else sized_by).groupBy(*keys).count()
+    large = counts.where(f"count > {limit or max_group_rows(rows.sparkSession)}").drop("count")
+    if large.isEmpty():
+        return rows, None
+    rows, large = rows if sized_by is None else stage(rows), stage(large)
+    return attach(rows, large, keys, "left_anti"), attach(rows, large, keys, "left_semi")
 
 
 def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -27,11 +42,16 @@ def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
     can only split a skewed join that reads both sides straight from a shuffle. The null-safe comparison
     gives the summary a shuffle of its own, so the rows of a hot key are spread over many tasks.
     """
-    renamed = {key: f"_{key}" for key in keys}
+    renamed = {key: f"_summary_{key}" for key in keys}
     same_key = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
     return rows.join(summary.withColumnsRenamed(renamed), F.expr(same_key), how).drop(*renamed.values())
 
 
+def among(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
+    """The rows whose key occurs in ``others``, however often."""
+    return attach(rows, others.select(*keys).distinct(), keys, "left_semi")
+
+
 def first_per(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Each key's first row by the comma-separated SQL ``order``, picked before the shuffle."""
     others = ", ".join(name for name in rows.columns if name not in keys)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.sql import columns, named
-from claimloom.operators.core.grouping import attach, large_groups
+from claimloom.operators.core.grouping import attach, split_off_large_groups
 from claimloom.sources.scratch import stage
 
 
@@ -49,32 +49,12 @@ def with_earlier(
 ) -> DataFrame:
     """Add each measure over the earlier rows of the same key; null for a key's first row.
 
-    ``order`` must be unique within a key. If some key is too large for one task, the rows are cut into
-    range partitions, each aggregates its own rows, and only one total per cut passes between them.
-    The size check reads ``rows`` once more, so stage them first if they are costly.
+    ``order`` must be unique within a key. Checking the sizes of the groups reads ``rows`` once more, so
+    stage them first if they are costly.
     """
-    if large_groups(rows, keys).isEmpty():
-        return _over_earlier(rows, keys, order, measures)
-
-    sliced = stage(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
-    turn = f"struct({', '.join(order)})"
-    slice_totals = sliced.groupBy("_slice", *keys).agg(
-        *named(**{name: m.in_group.format(value=m.value, order=turn) for name, m in measures.items()})
-    )
-    carried = {f"_carried_{name}": measure._replace(value=name) for name, measure in measures.items()}
-    # Only the first key of a slice can continue from an earlier one: at most one row per partition.
-    carry = (
-        _over_earlier(slice_totals, keys, ["_slice"], {**carried, "_continues": last_of("true")})
-        .where("_continues")
-        .select("_slice", *keys, *carried)
-    )
-    within_slice = _over_earlier(sliced, ["_slice", *keys], order, measures)
-    merged = {name: m.merge.format(earlier=f"_carried_{name}", later=name) for name, m in measures.items()}
-    return (
-        attach(within_slice, F.broadcast(carry), ["_slice", *keys])
-        .withColumns(columns(**merged))
-        .drop("_slice", *carried)
-    )
+    ordinary, large = split_off_large_groups(rows, keys)
+    measured = _over_earlier(ordinary, keys, order, measures)
+    return measured if large is None else measured.unionByName(_over_slices(large, keys, order, measures))
 
 
 def number_within(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
@@ -105,3 +85,28 @@ def _over_earlier(
     return rows.selectExpr(
         "*", *(f"{m.in_window.format(value=m.value)} {window} AS {name}" for name, m in measures.items())
     )
+
+
+def _over_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: dict[str, Measure]
+) -> DataFrame:
+    """Cut the rows into range partitions that each aggregate their own, and pass one total across each cut."""
+    sliced = stage(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
+    turn = f"struct({', '.join(order)})"
+    slice_totals = sliced.groupBy("_slice", *keys).agg(
+        *named(**{name: m.in_group.format(value=m.value, order=turn) for name, m in measures.items()})
+    )
+    carried = {f"_carried_{name}": measure._replace(value=name) for name, measure in measures.items()}
+    # Only the first key of a slice can continue from an earlier one: at most one row per partition.
+    carry = (
+        _over_earlier(slice_totals, keys, ["_slice"], {**carried, "_continues": last_of("true")})
+        .where("_continues")
+        .select("_slice", *keys, *carried)
+    )
+    within_slice = _over_earlier(sliced, ["_slice", *keys], order, measures)
+    merged = {name: m.merge.format(earlier=f"_carried_{name}", later=name) for name, m in measures.items()}
+    return (
+        attach(within_slice, F.broadcast(carry), ["_slice", *keys])
+        .withColumns(columns(**merged))
+        .drop("_slice", *carried)
+    )

@@ -11,8 +11,9 @@ from claimloom.functions.dates import CURRENT
 from claimloom.functions.money import list_total
 from claimloom.functions.sql import columns, first_match, named, one_of
 from claimloom.functions.terms import REQUEST_ORDER
-from claimloom.operators.core.grouping import attach
+from claimloom.operators.core.grouping import among, attach
 from claimloom.operators.core.ordering import last_of, with_earlier
+from claimloom.operators.core.requests import name_claims
 from claimloom.operators.core.versions import LINE_KEY, patches, revise_lines, with_archive_ids
 from claimloom.operators.intake.admission import FORM_FIELDS, as_new_lines, with_line_ids
 from claimloom.operators.intake.forms import (
@@ -34,10 +35,10 @@ _STANDING_ENTRIES = """filter(lines, l ->
     exists(lines, later -> later.line_no = l.line_no AND later.position > l.position) IS NOT TRUE)"""
 
 
-def judge_edits(forms: DataFrame, lines: DataFrame, rules: Rules) -> DataFrame:
-    """Add the ``outcome`` to resolved forms that each name one claim and carry its ``status``."""
+def judge_edits(forms: DataFrame, claims: DataFrame, lines: DataFrame, rules: Rules) -> DataFrame:
+    """One row per resolved form and uuid that it names, with the claim's ``code`` and the ``outcome``."""
     stored = (
-        lines.join(forms.select("claim_id"), "claim_id", "left_semi")
+        among(lines, claims, "claim_id")
         .groupBy("claim_id")
         .agg(*named(stored_lines=f"collect_list(struct(line_no, {CURRENT} AS current))"))
     )
@@ -57,7 +58,7 @@ def judge_edits(forms: DataFrame, lines: DataFrame, rules: Rules) -> DataFrame:
         "invalid": invalid,
     }
     return (
-        attach(forms, stored, ["claim_id"])
+        attach(name_claims(forms, claims, "status", "code"), stored, ["claim_id"])
         .withColumns(columns(stored_lines="coalesce(stored_lines, array())", line_nos="array_compact(lines.line_no)"))
         .withColumns(columns(outcome=first_match(refusals, "applied")))
     )
@@ -104,7 +105,7 @@ def claim_changes(edits: DataFrame) -> DataFrame:
 def edited_lines(edits: DataFrame, tables: Tables) -> DataFrame:
     """The line table after the edits, with the lines as they stood before each edit archived under it."""
     lines = tables["claim_lines"]
-    stored = lines.join(edits.select("claim_id"), "claim_id", "left_semi")
+    stored = among(lines, edits, "claim_id")
     # A line cannot change its kind, because each kind has ids of its own: such an entry becomes a new line
     # and the stored one closes.
     target = ["claim_id", "line_no", "kind"]

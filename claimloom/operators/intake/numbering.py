@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from claimloom.functions.dates import CURRENT
 from claimloom.functions.sql import columns, first_match, holds, named
 from claimloom.functions.terms import REQUEST_TURN
-from claimloom.operators.core.grouping import attach
+from claimloom.operators.core.grouping import among, attach
 from claimloom.operators.core.ordering import number_within
 
 
@@ -18,7 +18,7 @@ def with_code_taken(forms: DataFrame, claims: DataFrame, acceptable: str) -> Dat
     is the one that takes it, so no form has to wait for the verdict on another.
     """
     coded = forms.withColumns(columns(code="body.code"))
-    stored = claims.where(CURRENT).join(coded.select("code"), "code", "left_semi").select("code")
+    stored = among(claims.where(CURRENT), coded, "code").select("code")
     holders = (
         coded.where(acceptable)
         .selectExpr("code", f"{REQUEST_TURN} AS turn")

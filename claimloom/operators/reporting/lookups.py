@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from claimloom.functions.dates import CURRENT, FIRST_VALID_DAY, LAST_VALID_DAY
 from claimloom.functions.sql import named
 from claimloom.functions.text import FULL_NAME
-from claimloom.operators.core.grouping import attach, first_per
+from claimloom.operators.core.grouping import among, attach, first_per
 from claimloom.operators.core.ordering import number_within
 from claimloom.operators.core.temporal import as_of_join
 from claimloom.operators.reporting.labels import diagnoses
@@ -28,7 +28,7 @@ def with_diagnosis_pair(claims: DataFrame, tables: Tables) -> DataFrame:
 def same_diagnosis_claims(paired: DataFrame, probes: DataFrame) -> DataFrame:
     """All claims of each probed ``DIAGNOSIS_PAIR``, numbered from the oldest."""
     claims = paired.select("claim_id", "date_claimed", *DIAGNOSIS_PAIR)
-    found = stage(attach(claims, probes.select(*DIAGNOSIS_PAIR).distinct(), DIAGNOSIS_PAIR, "left_semi"))
+    found = stage(among(claims, probes, *DIAGNOSIS_PAIR))
     numbered = number_within(found, DIAGNOSIS_PAIR, ["date_claimed", "claim_id"], "number")
     return attach(numbered, found.groupBy(*DIAGNOSIS_PAIR).count(), DIAGNOSIS_PAIR).selectExpr(
         "claim_id", *DIAGNOSIS_PAIR, "CAST(number AS INT) AS visit_no", "number = count AS is_latest"

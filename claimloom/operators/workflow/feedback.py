@@ -53,7 +53,7 @@ def marked_claims(marks: DataFrame) -> DataFrame:
     )
 
 
-def find_officers(requests: DataFrame, tables: Tables) -> DataFrame:
+def find_officers(requests: DataFrame, claims: DataFrame, tables: Tables) -> DataFrame:
     """Per request and uuid: the first officer with a phone who serves the insuree's or family's village."""
     serving = (
         tables.current("staff")
@@ -63,7 +63,7 @@ def find_officers(requests: DataFrame, tables: Tables) -> DataFrame:
         .agg(*named(officer="min(officer)"))
     )
     by_village = tables["locations"].join(serving, "code").select("location_id", "officer")
-    selected = name_claims(requests, tables.current("claims"), "insuree_id").join(
+    selected = name_claims(requests, claims, "insuree_id").join(
         tables["insurees"].select("insuree_id", "village_id", "family_village_id"), "insuree_id", "left"
     )
     for village, officer in {"village_id": "own_officer", "family_village_id": "family_officer"}.items():

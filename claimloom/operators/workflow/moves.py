@@ -8,20 +8,20 @@ from pyspark.sql import functions as F
 from claimloom.codes import Status
 from claimloom.functions.sql import columns, first_match, holds, literal, named
 from claimloom.functions.terms import REQUEST_ORDER, is_legal_move
-from claimloom.operators.core.grouping import large_groups, max_group_rows
+from claimloom.operators.core.grouping import max_group_rows, split_off_large_groups
 from claimloom.operators.core.ordering import number_within
 from claimloom.operators.core.requests import name_claims
 from claimloom.operators.core.temporal import with_trailing_total
 from claimloom.operators.core.versions import patches
 from claimloom.rules import Rules
-from claimloom.sources.schemas import as_table
 from claimloom.sources.scratch import stage
 
+LOG_FIELDS = ("return_type", "predefined_reason", "reason", "returned_at")
+
 # Replaying a block copies its list of statuses once per step, so blocks are kept short.
 _MAX_BLOCK_STEPS = 1000
 
 _EVERY_STATUS = f"sequence(0, {max(Status)})"
-_LOG_FIELDS = ("return_type", "predefined_reason", "reason", "returned_at")
 
 
 def with_flags(claims: DataFrame, checkins: DataFrame, rules: Rules) -> DataFrame:
@@ -66,7 +66,7 @@ def status_moves(
 def return_moves(requests: DataFrame, claims: DataFrame) -> DataFrame:
     """The moves, as in ``status_moves``, of parsed returns and resubmissions. These are never diverted."""
     refusals = {"unreadable": "body IS NULL", "unknown": "claim_id IS NULL"}
-    logged = "coalesce(array_size(array_compact(return_log)), 0) AS stored_entries"
+    logged = "coalesce(array_compact(return_log), array()) AS stored_log"
     return name_claims(requests, claims, "status", logged).withColumns(
         columns(asked="body.status", landing="body.status", refusal=first_match(refusals))
     )
@@ -98,35 +98,36 @@ def status_changes(moved: DataFrame) -> DataFrame:
     )
 
 
-def log_entries(moved: DataFrame) -> DataFrame:
-    """The log entry of each accepted return or resubmission, and the ``log_length`` that it brings."""
-    return number_within(moved, ["claim_id"], REQUEST_ORDER, "number").select(
-        "claim_id",
-        "request_id",
-        *named(
-            return_type="to_status",
-            predefined_reason="IF(request_type = 'resubmit', 0, body.predefined_reason)",
-            reason="body.reason",
-            returned_at="requested_at",
-            log_length="CAST(stored_entries + number AS INT)",
-        ),
+def with_log_entries(moved: DataFrame) -> DataFrame:
+    """Add to accepted returns and resubmissions their ``LOG_FIELDS`` and the ``log_length`` that they bring."""
+    entry = named(
+        return_type="to_status",
+        predefined_reason="IF(request_type = 'resubmit', 0, body.predefined_reason)",
+        reason="body.reason",
+        returned_at="requested_at",
+        log_length="CAST(size(stored_log) + number AS INT)",
     )
+    return number_within(moved, ["claim_id"], REQUEST_ORDER, "number").select("*", *entry)
 
 
-def with_log_entries(claims: DataFrame, entries: DataFrame) -> DataFrame:
-    """The claim table with the entries at the end of their claims' return logs."""
-    entry = f"struct(log_length, struct({', '.join(_LOG_FIELDS)}) AS entry)"
-    added = entries.groupBy("claim_id").agg(*named(added=f"sort_array(collect_list({entry})).entry"))
-    extended = "coalesce(concat(return_log, added), added, return_log)"
-    return as_table(claims.join(added, "claim_id", "left"), "claims", return_log=extended)
+def return_changes(logged: DataFrame) -> DataFrame:
+    """Each move sets the status. A claim's last one also stores the extended log, so archives do not repeat it."""
+    entries = f"sort_array(collect_list(struct(log_length, struct({', '.join(LOG_FIELDS)}) AS entry))).entry"
+    added = logged.groupBy("claim_id").agg(*named(log_length="max(log_length)", added=entries))
+    return logged.join(added, ["claim_id", "log_length"], "left").select(
+        "claim_id",
+        *REQUEST_ORDER,
+        *patches(status="to_status"),
+        *patches("added IS NOT NULL", return_log="concat(stored_log, added)"),
+    )
 
 
-def return_log(claims: DataFrame, entries: DataFrame) -> DataFrame:
+def return_log(claims: DataFrame, logged: DataFrame) -> DataFrame:
     """The stored and the new entries of all return logs as one table."""
     return (
         claims.selectExpr("claim_id", "posexplode(array_compact(return_log)) AS (place, entry)")
         .selectExpr("claim_id", "place + 1 AS entry_no", "entry.*")
-        .unionByName(entries.withColumnRenamed("log_length", "entry_no"), allowMissingColumns=True)
+        .unionByName(logged.selectExpr("claim_id", "log_length AS entry_no", *LOG_FIELDS))
     )
 
 
@@ -141,19 +142,19 @@ def _with_from_status(steps: DataFrame, order: Sequence[str]) -> DataFrame:
     very many steps is cut into blocks, each of which is one step of a much shorter sequence.
     """
     size = max(2, min(_MAX_BLOCK_STEPS, max_group_rows(steps.sparkSession)))
-    if large_groups(steps, ["claim_id"], size).isEmpty():
-        return _scan(steps, ["claim_id", "status"], order, start="status")
+    ordinary, large = split_off_large_groups(steps, ["claim_id"], size)
+    scanned = _scan(ordinary, ["claim_id", "status"], order, start="status")
+    if large is None:
+        return scanned
 
-    numbered = number_within(steps, ["claim_id"], order, "number")
+    numbered = number_within(large, ["claim_id"], order, "number")
     blocked = stage(numbered.withColumns(columns(block=f"(number - 1) DIV {size}")))
     combined = f"""aggregate(sort_array(collect_list(struct(number, effect))), {_EVERY_STATUS},
         (so_far, step) -> transform(so_far, s -> {_after("step.effect", "s")}))"""
     blocks = stage(blocked.groupBy("claim_id", "status", *named(turn="block")).agg(*named(effect=combined)))
-    openings = _with_from_status(blocks, ["turn"]).selectExpr(
-        "claim_id", "turn AS block", "from_status AS opening"
-    )
+    openings = _with_from_status(blocks, ["turn"]).selectExpr("claim_id", "turn AS block", "from_status AS opening")
     opened = blocked.join(openings, ["claim_id", "block"])
-    return _scan(opened, ["claim_id", "block", "opening"], order, start="opening")
+    return scanned.union(_scan(opened, ["claim_id", "block", "opening"], order, "opening").select(scanned.columns))
 
 
 def _scan(steps: DataFrame, keys: Sequence[str], order: Sequence[str], start: str) -> DataFrame:

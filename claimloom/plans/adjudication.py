@@ -26,6 +26,7 @@ from claimloom.operators.adjudication.ledger import (
     post_ledger,
 )
 from claimloom.operators.adjudication.totals import settle_claims, settle_lines
+from claimloom.operators.core.grouping import among
 from claimloom.operators.core.requests import name_claims
 from claimloom.operators.core.versions import (
     LINE_KEY,
@@ -116,7 +117,7 @@ def submit_claims(
     """
     tables = Tables(spark, source)
     with JobOutput(tables, output, "submit_claims") as job:
-        decided = _decide(tables, batch, rules, at)
+        decided = _decide(select_batch(tables, batch), tables, rules, at)
         changes = _record(job, tables, decided, recording.submission(decided.claims), at)
     return changes.selectExpr(*_VERDICT)
 
@@ -136,7 +137,7 @@ def process_claims(
     """
     tables = Tables(spark, source)
     with JobOutput(tables, output, "process_claims") as job:
-        decided = _decide(tables, batch, rules, at)
+        decided = _decide(select_batch(tables, batch), tables, rules, at)
         changes = _record(job, tables, decided, recording.processing(decided.claims), at, with_values=True)
     remunerated = f"{recording.REMUNERATED} AS remunerated"
     return changes.selectExpr("claim_id", "new_status AS status", "deducted", "paid AS approved", remunerated)
@@ -155,16 +156,19 @@ def deliver_reviews(
     Takes the claims that delivery requests name and those whose review ``apply_reviews`` submitted.
     ``at`` defaults to the last of these requests. Writes and returns the same as ``submit_claims``.
     """
-    with RequestJob(spark, source, output, "deliver_reviews") as job:
+    with RequestJob(spark, source, output, "deliver_reviews", "deliver_review") as job:
         tables = job.tables
-        asked = stage(name_claims(job.take("deliver_review"), tables.current("claims")))
+        asked = stage(name_claims(job.requests(), job.named_claims()))
         job.quarantine(asked.where("claim_id IS NULL").withColumns(columns(outcome="'unknown'")))
         due = asked.select("claim_id", "requested_at")
         if "submitted_reviews" in tables:
             due = due.unionByName(tables["submitted_reviews"].select("claim_id", "requested_at"))
             job.replace("submitted_reviews", tables["submitted_reviews"].where("false"))
         at = at or due.selectExpr("max(requested_at)").first()[0] or CLOCK
-        decided = _decide(tables, due, rules, at)
+        batch = select_batch(tables, due)
+        # A claim that is already rejected stays so, and must not post anything for lines that would pass.
+        standing = batch.claims.where(f"status <> {Status.REJECTED}")
+        decided = _decide(replace(batch, lines=among(batch.lines, standing, "claim_id")), tables, rules, at)
         changes = _record(job, tables, decided, recording.review_delivery(decided.claims), at)
     return changes.selectExpr(*_VERDICT)
 
@@ -177,9 +181,9 @@ def enter_and_submit_claims(
     Adds to ``claims``, ``claim_lines``, ``claim_components`` and ``claim_ledger``, and writes ``errors``
     and ``run_statistics``. Returns each request's outcome and, if it was entered, its claim's verdict.
     """
-    with RequestJob(spark, source, output, "enter_and_submit_claims") as job:
+    with RequestJob(spark, source, output, "enter_and_submit_claims", "enter") as job:
         tables = job.tables
-        forms = resolve_forms(job.take("enter", layout=payloads.CLAIM_FORM), tables)
+        forms = resolve_forms(job.requests(payloads.CLAIM_FORM), tables)
         judged = stage(admission.judge_entries(forms, tables, rules))
         job.quarantine(judged.where("NOT accepted"))
         claims, lines = admission.new_claims(judged), stage(admission.new_lines(judged, tables))
@@ -238,9 +242,9 @@ def repair_ledger(
     return job.read("corrections").select(*CORRECTION_COLUMNS)
 
 
-def _decide(tables: Tables, batch: Selection, rules: Rules, at: datetime) -> Decisions:
+def _decide(batch: Batch, tables: Tables, rules: Rules, at: datetime) -> Decisions:
     """Adjudicate stored claims, adding when that takes effect and the ids of the versions it replaces."""
-    decided = adjudicate(select_batch(tables, batch), tables, rules)
+    decided = adjudicate(batch, tables, rules)
     stamped = decided.claims.withColumns(columns(requested_at=literal(at)))
     return replace(decided, claims=stage(with_archive_ids(stamped, tables)))
 

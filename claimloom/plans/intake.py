@@ -74,8 +74,8 @@ def import_claim_xml(spark: SparkSession, source: str, output: str | None = None
 
     Adds to ``claims`` and ``claim_lines``. Returns each request's error code, 0 if it was accepted.
     """
-    with RequestJob(spark, source, output, "import_claim_xml") as job:
-        forms = xml_as_forms(job.take("xml", layout=payloads.XML_CLAIM, xml_root=payloads.XML_ROOT))
+    with RequestJob(spark, source, output, "import_claim_xml", "xml") as job:
+        forms = xml_as_forms(job.requests(payloads.XML_CLAIM, payloads.XML_ROOT))
         judged = _store_accepted(job, admission.judge_xml_claims(resolve_forms(forms, job.tables), job.tables))
     return judged.select(
         "request_id",
@@ -98,8 +98,8 @@ def enter_claims(
 
     Adds to ``claims``, ``claim_lines`` and ``claim_components``. Returns each request's outcome.
     """
-    with RequestJob(spark, source, output, "enter_claims") as job:
-        forms = resolve_forms(job.take("enter", layout=payloads.CLAIM_FORM), job.tables)
+    with RequestJob(spark, source, output, "enter_claims", "enter") as job:
+        forms = resolve_forms(job.requests(payloads.CLAIM_FORM), job.tables)
         judged = _store_accepted(job, admission.judge_entries(forms, job.tables, rules))
         job.extend("claim_components", admission.components_of(job.read("claim_lines"), job.tables))
     return judged.select(
@@ -125,8 +125,8 @@ def create_claims(
 
     Adds to ``claims``, ``claim_lines`` and ``claim_components``. Returns each request's outcome and code.
     """
-    with RequestJob(spark, source, output, "create_claims") as job:
-        forms = resolve_forms(job.take("create", layout=payloads.CLAIM_FORM), job.tables)
+    with RequestJob(spark, source, output, "create_claims", "create") as job:
+        forms = resolve_forms(job.requests(payloads.CLAIM_FORM), job.tables)
         judged = _store_accepted(job, admission.judge_creations(forms, job.tables, rules, code_prefix))
         job.extend("claim_components", admission.components_of(job.read("claim_lines"), job.tables))
     return judged.select("request_id", "outcome", "code")
@@ -166,11 +166,10 @@ def apply_claim_edits(
 
     Returns the outcome per request and claim, with the numbers of lines kept, added and closed.
     """
-    with RequestJob(spark, source, output, "apply_claim_edits") as job:
+    with RequestJob(spark, source, output, "apply_claim_edits", "update") as job:
         tables = job.tables
-        forms = resolve_forms(job.take("update", layout=payloads.CLAIM_FORM), tables)
-        asked = stage(name_claims(forms, tables.current("claims"), "status", "code"))
-        judged = stage(editing.judge_edits(asked, tables["claim_lines"], rules))
+        forms = resolve_forms(job.requests(payloads.CLAIM_FORM), tables)
+        judged = stage(editing.judge_edits(forms, job.named_claims(), tables["claim_lines"], rules))
         refused = judged.where("outcome <> 'applied'")
         job.quarantine(refused)
         edits = stage(editing.sequence_edits(judged.where("outcome = 'applied'"), tables))
@@ -194,9 +193,9 @@ def ingest_attachments(
     Files go to ``files/<year>/<month>/<day>/<claim id>/<request id>``, and ``uploads`` holds the metadata
     with each file's place. Returns the outcome per request and claim.
     """
-    with RequestJob(spark, source, output, "ingest_attachments") as job:
-        requests = job.take("attach", layout=payloads.UPLOAD)
-        asked = name_claims(requests, job.tables.current("claims"), attachments.HIGHEST_NUMBER)
+    with RequestJob(spark, source, output, "ingest_attachments", "attach") as job:
+        requests = job.requests(payloads.UPLOAD)
+        asked = name_claims(requests, job.named_claims(), attachments.HIGHEST_NUMBER)
         judged = stage(attachments.judge_uploads(asked, allowed_domains, known_types))
         job.quarantine(judged.where("outcome <> 'stored'"))
         files = judged.where("path IS NOT NULL").selectExpr("path", "unbase64(document) AS content")
@@ -213,10 +212,10 @@ def revise_attachments(spark: SparkSession, source: str, output: str | None = No
 
     Returns each attachment that changed, as it stands at the end.
     """
-    with RequestJob(spark, source, output, "revise_attachments") as job:
+    with RequestJob(spark, source, output, "revise_attachments", "update_attachment", "delete_attachment") as job:
         claims = job.tables["claims"]
-        requests = job.take("update_attachment", "delete_attachment", layout=payloads.ATTACHMENT_CHANGE)
-        asked = name_claims(requests, job.tables.current("claims"), attachments.OPEN_NUMBERS)
+        requests = job.requests(payloads.ATTACHMENT_CHANGE)
+        asked = name_claims(requests, job.named_claims(), attachments.OPEN_NUMBERS)
         judged = attachments.judge_revisions(stage(attachments.target_revisions(asked)))
         job.quarantine(judged.where("outcome <> 'applied'"))
         stored, applied = attachments.stored_attachments(claims), judged.where("outcome = 'applied'")

@@ -1,9 +1,11 @@
 """What all jobs that act on requests have in common."""
 
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.functions.documents import Layout
-from claimloom.operators.core.requests import pending_deliveries, read_requests
+from claimloom.operators.core.requests import named_in, pending_deliveries, read_requests
 from claimloom.sources.outputs import JobOutput
 from claimloom.sources.tables import Tables
 
@@ -11,19 +13,25 @@ _QUARANTINED = ("request_id", "request_type", "claim_uuid", "outcome", "error_co
 
 
 class RequestJob(JobOutput):
-    """The output of a job that takes requests, and records them so that no later job takes them again."""
+    """A job that handles the pending requests of some types, and records them so that no later job does."""
 
-    def __init__(self, spark: SparkSession, source: str, folder: str | None, job: str):
+    def __init__(self, spark: SparkSession, source: str, folder: str | None, job: str, *request_types: str):
         self.tables = Tables(spark, source)
+        self._deliveries = pending_deliveries(self.tables, *request_types)
         super().__init__(self.tables, folder, job)
 
-    def take(
-        self, *request_types: str, layout: dict[str, Layout] | None = None, xml_root: str | None = None
-    ) -> DataFrame:
-        """The pending requests of those types, once each, with their payloads parsed if a layout is given."""
-        deliveries = pending_deliveries(self.tables, *request_types)
-        self.extend("handled_requests", deliveries.select("request_id").distinct())
-        return read_requests(deliveries, layout, xml_root)
+    def __enter__(self) -> Self:
+        super().__enter__()
+        self.extend("handled_requests", self._deliveries.select("request_id").distinct())
+        return self
+
+    def requests(self, layout: dict[str, Layout] | None = None, xml_root: str | None = None) -> DataFrame:
+        """The requests, once each, with their payloads parsed if a layout is given."""
+        return read_requests(self._deliveries, layout, xml_root)
+
+    def named_claims(self, closed_too: bool = False) -> DataFrame:
+        """The current claims, or all claim rows, that any of the requests names."""
+        return named_in(self._deliveries, self.tables["claims"] if closed_too else self.tables.current("claims"))
 
     def quarantine(self, refused: DataFrame) -> None:
         """Keep refused requests with their outcome and raw payload, for their senders to correct."""

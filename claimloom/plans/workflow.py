@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from claimloom.codes import Status
 from claimloom.functions.sql import columns, first_match, named, one_of
-from claimloom.functions.terms import REQUEST_ORDER
-from claimloom.operators.core.requests import name_claims, named_in, pending_deliveries, read_requests
-from claimloom.operators.core.versions import patches, revise_claims, revise_lines, with_archive_ids
+from claimloom.operators.core.requests import name_claims, named_in, read_requests
+from claimloom.operators.core.versions import revise_claims, revise_lines, with_archive_ids
 from claimloom.operators.workflow import feedback, moves, reviews, runs
 from claimloom.operators.workflow.deletion import close_claims, judge_deletions
 from claimloom.plans.requests import RequestJob
@@ -31,11 +30,10 @@ def change_claim_status(
 
     Writes ``claims`` and ``run_statistics`` per request. Returns the outcome per request and claim.
     """
-    with RequestJob(spark, source, output, "change_claim_status") as job:
+    with RequestJob(spark, source, output, "change_claim_status", "change_status") as job:
         tables = job.tables
-        requests = job.take("change_status", layout=payloads.STATUS_CHANGE)
-        claims = named_in(pending_deliveries(tables, "change_status"), tables.current("claims"))
-        asked = stage(moves.status_moves(requests, claims, tables["checkins"], rules, diversions))
+        requests = job.requests(payloads.STATUS_CHANGE)
+        asked = stage(moves.status_moves(requests, job.named_claims(), tables["checkins"], rules, diversions))
         judged = stage(moves.replay_moves(asked))
         job.replace("claims", revise_claims(tables, moves.status_changes(judged.where("outcome = 'moved'"))))
         job.quarantine(judged.where("outcome <> 'moved'"))
@@ -48,19 +46,18 @@ def return_claims(spark: SparkSession, source: str, output: str | None = None) -
 
     Writes ``claims`` and ``return_log``. Returns the outcome per request and claim, with its log entry.
     """
-    with RequestJob(spark, source, output, "return_claims") as job:
+    with RequestJob(spark, source, output, "return_claims", "return", "resubmit") as job:
         tables = job.tables
-        requests = job.take("return", "resubmit", layout=payloads.RETURN)
-        asked = stage(moves.return_moves(requests, tables.current("claims")))
+        requests = job.requests(payloads.RETURN)
+        asked = stage(moves.return_moves(requests, job.named_claims()))
         judged = stage(moves.replay_moves(asked))
         job.quarantine(judged.where("outcome <> 'moved'"))
-        moved = judged.where("outcome = 'moved'")
-        entries = moves.log_entries(moved)
-        job.replace("return_log", moves.return_log(tables["claims"], entries))
-        changes = moved.select("claim_id", *REQUEST_ORDER, *patches(status="to_status"))
-        job.replace("claims", moves.with_log_entries(revise_claims(tables, changes), entries))
-    outcomes = judged.select("request_id", "claim_id", "claim_uuid", "outcome")
-    return outcomes.join(entries, ["request_id", "claim_id"], "left").drop("claim_id")
+        logged = stage(moves.with_log_entries(judged.where("outcome = 'moved'")))
+        job.replace("return_log", moves.return_log(tables["claims"], logged))
+        job.replace("claims", revise_claims(tables, moves.return_changes(logged)))
+    outcome = ("request_id", "claim_uuid", "outcome")
+    refused = judged.where("outcome <> 'moved'").select(*outcome)
+    return logged.select(*outcome, *moves.LOG_FIELDS, "log_length").unionByName(refused, allowMissingColumns=True)
 
 
 def flag_claims(spark: SparkSession, source: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -76,10 +73,10 @@ def delete_claims(spark: SparkSession, source: str, output: str | None = None) -
 
     Returns the outcome per request and uuid.
     """
-    with RequestJob(spark, source, output, "delete_claims") as job:
-        claims = job.tables["claims"]
-        outcomes = judge_deletions(stage(name_claims(job.take("delete"), claims, "validity_to")))
-        job.replace("claims", close_claims(claims, outcomes))
+    with RequestJob(spark, source, output, "delete_claims", "delete") as job:
+        asked = stage(name_claims(job.requests(), job.named_claims(closed_too=True), "validity_to"))
+        outcomes = judge_deletions(asked)
+        job.replace("claims", close_claims(job.tables["claims"], outcomes))
         job.quarantine(outcomes.where("outcome <> 'deleted'"))
     return outcomes
 
@@ -89,9 +86,8 @@ def mark_claims(spark: SparkSession, source: str, output: str | None = None) ->
 
     Writes ``claims``. Returns each marked claim with its final statuses.
     """
-    with RequestJob(spark, source, output, "mark_claims") as job:
-        requests = job.take(*feedback.REVIEW_MARKS, *feedback.FEEDBACK_MARKS)
-        marks = _applicable(job, feedback.name_marks(requests, job.tables.current("claims")))
+    with RequestJob(spark, source, output, "mark_claims", *feedback.REVIEW_MARKS, *feedback.FEEDBACK_MARKS) as job:
+        marks = _applicable(job, feedback.name_marks(job.requests(), job.named_claims()))
         job.replace("claims", revise_claims(job.tables, feedback.mark_changes(marks)))
     return feedback.marked_claims(marks)
 
@@ -101,8 +97,8 @@ def assign_feedback_officers(spark: SparkSession, source: str, output: str | Non
 
     Writes ``claims`` and adds to ``prompts``. Returns the outcome per request and claim.
     """
-    with RequestJob(spark, source, output, "assign_feedback_officers") as job:
-        judged = stage(feedback.find_officers(job.take("select_feedback"), job.tables))
+    with RequestJob(spark, source, output, "assign_feedback_officers", "select_feedback") as job:
+        judged = stage(feedback.find_officers(job.requests(), job.named_claims(), job.tables))
         prompts = judged.where("outcome = 'prompted'").drop("outcome")
         job.replace("claims", revise_claims(job.tables, feedback.prompt_changes(prompts)))
         job.extend("prompts", prompts)
@@ -115,11 +111,9 @@ def deliver_feedback(spark: SparkSession, source: str, output: str | None = None
 
     Writes and returns ``feedback``, which has one row for each claim with answers.
     """
-    with RequestJob(spark, source, output, "deliver_feedback") as job:
-        claims = job.tables.current("claims")
-        requests = job.take("feedback", layout=payloads.FEEDBACK)
-        answers = _applicable(job, name_claims(requests, claims, "prompt"))
-        job.replace("feedback", feedback.merge_feedback(claims, answers))
+    with RequestJob(spark, source, output, "deliver_feedback", "feedback") as job:
+        answers = _applicable(job, name_claims(job.requests(payloads.FEEDBACK), job.named_claims(), "prompt"))
+        job.replace("feedback", feedback.merge_feedback(job.tables.current("claims"), answers))
         job.replace("claims", revise_claims(job.tables, feedback.answer_changes(answers)))
     return job.read("feedback")
 
@@ -130,10 +124,10 @@ def apply_reviews(spark: SparkSession, source: str, output: str | None = None) -
     Submitted reviews are added to ``submitted_reviews``, from which ``deliver_reviews`` renews their
     ledger rows. Returns each reviewed claim after its last review.
     """
-    with RequestJob(spark, source, output, "apply_reviews") as job:
+    with RequestJob(spark, source, output, "apply_reviews", "review") as job:
         tables, lines = job.tables, job.tables["claim_lines"]
-        requests = job.take("review", layout=payloads.REVIEW)
-        asked = name_claims(requests, tables.current("claims"), "status", "review_status")
+        requests = job.requests(payloads.REVIEW)
+        asked = name_claims(requests, job.named_claims(), "status", "review_status")
         applied = _applicable(job, with_archive_ids(asked, tables))
         job.extend("submitted_reviews", as_table(applied.where("body.submit_review"), "submitted_reviews"))
         changes = stage(reviews.line_changes(applied, lines))
@@ -147,7 +141,7 @@ def run_statistics(spark: SparkSession, source: str) -> DataFrame:
     """Count by outcome the claims and lines, as stored, that each submit, process or status request names."""
     tables = Tables(spark, source)
     deliveries = tables["claim_requests"].where("request_type IN ('submit', 'process', 'change_status')")
-    named_claims = name_claims(read_requests(deliveries), tables.current("claims"), "status")
+    named_claims = name_claims(read_requests(deliveries), named_in(deliveries, tables.current("claims")), "status")
     every_request = deliveries.select("request_id", *named(claim_id="NULL", status="NULL"))
     run_claims = named_claims.select(every_request.columns).unionByName(every_request)
     return runs.run_statistics(run_claims, tables["claim_lines"], "request_id")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.functions.dates import CURRENT
 from claimloom.functions.sql import columns, named
-from claimloom.operators.core.grouping import attach
+from claimloom.operators.core.grouping import among, attach
 from claimloom.rules import DEFAULT_RULES, Rules
 from claimloom.sources.outputs import JobOutput
 from claimloom.sources.tables import Tables
@@ -50,7 +50,7 @@ def stream_checkin_alerts(
             daily.write(batch_id, daily.merge(new))
             reach = f"explode(sequence(day - {rules.flag_days}, day + {rules.flag_days})) AS day"
             nearby = daily.read(batch_id - 1, daily.shards_of(new.select("day").distinct().selectExpr(reach)))
-            earlier = attach(nearby, new.select("insuree_id").distinct(), ["insuree_id"], "left_semi")
+            earlier = among(nearby, new, "insuree_id")
             alerts.write(batch_id, _changed_alerts(new, earlier, rules))
 
         drain(inbox_stream(tables, "checkins", job.folder, batches, *_SCAN), job.folder, raise_alerts)
@@ -78,9 +78,7 @@ def stream_claim_checkin_match(
             new_proofs = _proofs_of(arrivals.dropna(subset=list(_SCAN)))
             proofs.write(batch_id, per_visit(new_proofs))
             shards = proofs.shards_of(new_claims.select("date_from").union(new_proofs.select("date_from")))
-            proven_again = attach(
-                matches.read(batch_id - 1, shards), new_proofs.select(*_VISIT).distinct(), _VISIT, "left_semi"
-            )
+            proven_again = among(matches.read(batch_id - 1, shards), new_proofs, *_VISIT)
             claims = new_claims.unionByName(proven_again.select(new_claims.columns))
             matches.write(batch_id, attach(claims, proofs.read(batch_id, shards), _VISIT).fillna(0, "scans"))
 

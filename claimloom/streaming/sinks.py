@@ -94,11 +94,11 @@ class BatchTable:
         return self._read_batches(range(first, up_to + 1))
 
     def _read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, batch INT, shard STRING")
+        schema = StructType.fromDDL(f"{self.schema}, batch INT, shard STRING")
         if not batch_ids:
-            return reader.parquet().limit(0)
+            return self.spark.range(0).limit(0).select().to(schema)
         paths = [f"{self.folder}/batch={batch_id}" for batch_id in batch_ids]
-        return reader.option("basePath", self.folder).parquet(*paths)
+        return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*paths)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.to(StructType.fromDDL(self.schema))

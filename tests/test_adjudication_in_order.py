@@ -115,6 +115,7 @@ def test_delivering_reviews(run, scrambled):
     stored_status = {claim["claim_id"]: claim["status"] for claim in batch}
     for claim in batch:
         claim["status"] = 4 if claim["status"] == 4 else 2
+    tables["claim_lines"] = [line for line in tables["claim_lines"] if stored_status.get(line["claim_id"]) != 1]
     assert_same_verdicts(result.rows, list(map(Adjudicator(tables).submit, batch)))
 
     written = by_key(read_tables(result.output)["claims"], "claim_id")

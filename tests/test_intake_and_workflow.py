@@ -54,6 +54,12 @@ def add_edits_and_reviews(scheme: Scheme, w: SimpleNamespace) -> None:
         scheme.request("review", w.reviewed, payload={"lines": verdicts, "submit_review": submit})
     for line in w.reviewed["lines"]:
         line.update(policy_id=w.patient["policy_id"], product_id=w.product["product_id"])
+    w.refused = scheme.claim(w.patient, status=4)
+    scheme.line(w.refused, w.item, status=2, rejection_reason=-1)
+    w.rejected_before = scheme.claim(w.patient, w.item, status=1, rejection_reason=9)
+    for claim in (w.refused, w.rejected_before):
+        scheme.add("claim_ledger", "ledger_id", claim_id=claim["claim_id"], policy_id=w.patient["policy_id"])
+        scheme.request("deliver_review", claim)
 
 
 def add_moves_and_attachments(scheme: Scheme, w: SimpleNamespace) -> None:
@@ -152,10 +158,18 @@ def test_reviews_build_on_each_other(w, run):
 
 def test_a_submitted_review_is_posted_when_reviews_are_delivered(w, run):
     database = connect(run("deliver_reviews", run("apply_reviews", w.source).output).output)
-    assert values(database, "SELECT claim_id, rem_g FROM claim_ledger") == [(w.reviewed["claim_id"], 500)]
+    posted = values(database, "SELECT claim_id, rem_g FROM claim_ledger WHERE validity_to IS NULL")
+    assert posted == [(w.reviewed["claim_id"], 500)]
     assert not values(database, "FROM submitted_reviews")
 
 
+def test_a_delivered_review_can_reject_a_claim_but_not_revive_one(w, run):
+    output = run("deliver_reviews", run("apply_reviews", w.source).output).output
+    refused, rejected_before = (versions_of(claim, output)[-1] for claim in (w.refused, w.rejected_before))
+    assert (refused["status"], refused["rejection_reason"], refused["lines"][0]["rejection_reason"]) == (1, 1, -1)
+    assert (rejected_before["status"], rejected_before["rejection_reason"]) == (1, 9)
+
+
 def test_only_a_flagged_claim_can_then_be_rejected(w, run):
     output = run("change_claim_status", w.source).output
     at_limit, above = (versions_of(claim, output) for claim in w.moved.values())
