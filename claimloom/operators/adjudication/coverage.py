@@ -100,13 +100,16 @@ def with_claim_errors(visits: DataFrame) -> DataFrame:
 
 def covering_policies(claims: DataFrame, members: DataFrame) -> DataFrame:
     """One row per claim and policy that covered it on its target date, as the records stood on that day."""
-    cover = ("policy_id", "membership_id", "product_id", "cover_start", "cover_end")
+    visit_day = ["insuree_id", "target_date"]
+    cover = ["policy_id", "membership_id", "product_id", "cover_start", "cover_end"]
     spans = members.withColumns(columns(recorded=_RECORDED, cover_start="member_start", cover_end=_LAST_DAY))
-    distinct = first_per(
+    distinct_spans = first_per(
         spans.select("insuree_id", "recorded", *cover), ["insuree_id", "policy_id", "recorded"], "membership_id"
     )
-    covers = _join_insuree(visits_of(claims), distinct, _COVERS).select("claim_id", *cover)
-    return first_per(covers, ["claim_id", "policy_id"], "membership_id").drop("membership_id")
+    visits = visits_of(claims).select("claim_id", *visit_day)
+    covers = _join_insuree(visits.select(*visit_day).distinct(), distinct_spans, _COVERS).select(*visit_day, *cover)
+    policies = first_per(covers, [*visit_day, "policy_id"], "membership_id")
+    return visits.join(policies, visit_day).drop(*visit_day, "membership_id")
 
 
 def in_cover_periods(visits: DataFrame, tables: Tables, how: str = "inner") -> DataFrame:

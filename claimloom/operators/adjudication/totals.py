@@ -70,9 +70,13 @@ def settle_lines(claims: DataFrame, lines: DataFrame, ratio: Decimal) -> DataFra
     )
 
 
-def settle_claims(claims: DataFrame, settled_lines: DataFrame, ratio: Decimal, extra: Decimal) -> DataFrame:
-    """Each claim's totals after a payment run. ``extra`` is added to what it is valuated and paid at."""
-    sums = settled_lines.groupBy("claim_id").agg(
+def settle_claims(claims: DataFrame, lines: DataFrame, ratio: Decimal, extra: Decimal | DataFrame) -> DataFrame:
+    """Each claim's totals from its settled lines. ``extra`` is added to what it is valuated and paid at."""
+    if isinstance(extra, DataFrame):
+        claims = claims.join(extra.groupBy("claim_id").agg(*named(extra=total("extra"))), "claim_id", "left")
+    else:
+        claims = claims.withColumns(columns(extra=literal(extra)))
+    sums = lines.groupBy("claim_id").agg(
         *named(
             line_count="count(*)",
             lines_remunerated=total("remunerated"),
@@ -82,12 +86,12 @@ def settle_claims(claims: DataFrame, settled_lines: DataFrame, ratio: Decimal, e
     )
     totals = named(
         approved=_indexed("approved_value", ratio),
-        valuated=cents(f"valuated + {literal(extra)}"),
-        remunerated=cents(f"approved_value + {literal(extra)}"),
+        valuated=cents("valuated + extra"),
+        remunerated=cents("approved_value + extra"),
         status=str(Status.VALUATED),
     )
     return (
-        claims.select("claim_id")
+        claims.select("claim_id", "extra")
         .join(sums, "claim_id", "left")
         .fillna(0)
         .select("claim_id", "line_count", "lines_remunerated", *totals)

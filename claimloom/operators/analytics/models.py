@@ -106,9 +106,12 @@ def claim_examples(tables: Tables) -> DataFrame:
         .groupBy("claim_id")
         .agg(*named(list_value="sum(qty_provided * list_price) FILTER (WHERE broken_rule IS NULL)"))
     )
+    # Where lines and total contradict each other, the lines are the ones more likely to be lost or misfiled.
+    plausible = f"IF(list_value > 0, least(list_value, {_MAX_APPROVED_SHARE} * nullif(claimed, 0)), claimed)"
     return (
         claims.join(list_values, "claim_id", "left")
-        .withColumns(columns(list_value="DOUBLE(greatest(list_value, 0))", claimed="DOUBLE(greatest(claimed, 0))"))
+        .withColumns(columns(claimed="DOUBLE(greatest(claimed, 0))"))
+        .withColumns(columns(list_value=plausible))
         .select(
             "claim_id", "date_claimed", "claimed", "list_value",
             *named(

@@ -11,57 +11,57 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.sql import columns, named
-from claimloom.functions.terms import REQUEST_ORDER, REQUEST_TURN
+from claimloom.functions.terms import REQUEST_ORDER
 from claimloom.functions.text import uuid_from
-from claimloom.operators.core.identifiers import highest, highest_id, with_new_ids
+from claimloom.operators.core.identifiers import highest_id, with_new_ids
 from claimloom.operators.core.ordering import last_of, with_earlier
 from claimloom.sources.schemas import as_table
 from claimloom.sources.tables import Tables
 
 LINE_KEY = ("kind", "line_id")
 
-_PATCH = "set_"
+_PATCH, _EARLIER_PATCH = "set_", "_earlier_"
 _MAX_BROADCAST_IDS = 2_000_000
 
 
 def patches(when: str = "true", **values: str) -> list[Column]:
     """Columns that set each named column to its SQL value, null included, on the changes where ``when``."""
-    return named(
-        **{_PATCH + name: f"IF({when}, struct({value} AS value), NULL)" for name, value in values.items()}
-    )
+    return named(**{_PATCH + name: f"IF({when}, struct({value} AS value), NULL)" for name, value in values.items()})
 
 
-def after_change(name: str, patch: str | None = None) -> str:
+def after_change(name: str, patch_prefix: str = _PATCH) -> str:
     """The value of a column once the patch beside it has been applied."""
-    patch = patch or _PATCH + name
-    return f"IF({patch} IS NULL, {name}, {patch}.value)"
+    return f"IF({patch_prefix}{name} IS NULL, {name}, {patch_prefix}{name}.value)"
 
 
 def apply_changes(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All rows as they stand after the last change. Changed ones are valid from that moment."""
-    changes, names = _stamped(changes, rows, keys)
-    if "request_id" in changes.columns:
-        last = {
-            patch: f"max_by({patch}, {REQUEST_TURN}) FILTER (WHERE {patch} IS NOT NULL)"
-            for patch in (_PATCH + name for name in names)
-        }
-        changes = changes.groupBy(*keys).agg(*named(**last))
-    return rows.join(changes, list(keys), "left").selectExpr(
-        *(f"{after_change(name)} AS {name}" if name in names else name for name in rows.columns)
-    )
+    return all_versions(rows, changes, keys).where("NOT replaced").selectExpr(*rows.columns)
+
 
+def all_versions(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every state that the rows pass through.
 
-def before_changes(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each change beside its row as that stood just before."""
+    A state that is ``replaced`` has the columns of the change that ends it. Each row's last state is not.
+    """
     changes, names = _stamped(changes, rows, keys)
-    if "request_id" not in changes.columns:
-        return rows.join(changes, list(keys))
-    earlier = {name: f"_earlier_{name}" for name in names}
-    measures = {patch: last_of(_PATCH + name) for name, patch in earlier.items()}
+    if "request_id" in changes.columns:
+        # An empty change after all others finds the row in its last state.
+        closing = changes.select(*keys).distinct().selectExpr("*", "true AS _last")
+        states = with_earlier(
+            changes.selectExpr("*", "false AS _last").unionByName(closing, allowMissingColumns=True),
+            keys,
+            ["_last", *REQUEST_ORDER],
+            **{_EARLIER_PATCH + name: last_of(_PATCH + name) for name in names},
+        )
+    else:
+        states = changes.selectExpr("*", "explode(array(false, true)) AS _last").selectExpr(
+            "*", *(f"IF(_last, {_PATCH}{name}, NULL) AS {_EARLIER_PATCH}{name}" for name in names)
+        )
     return (
-        rows.join(with_earlier(changes, keys, REQUEST_ORDER, **measures), list(keys))
-        .withColumns(columns(**{name: after_change(name, patch) for name, patch in earlier.items()}))
-        .drop(*earlier.values())
+        rows.join(states, list(keys), "left")
+        .withColumns(columns(replaced="_last IS FALSE", **{name: after_change(name, _EARLIER_PATCH) for name in names}))
+        .drop("_last", *(_EARLIER_PATCH + name for name in names))
     )
 
 
@@ -96,51 +96,40 @@ def with_archive_ids(changes: DataFrame, tables: Tables) -> DataFrame:
     return with_new_ids(changes, identity, "archive_id", highest_id(tables, "claims"))
 
 
-def archived_claims(replaced: DataFrame) -> DataFrame:
-    """Archive rows for claim versions that have an ``archive_id`` and end at ``requested_at``."""
-    return as_table(
-        replaced,
-        "claims",
-        claim_id="archive_id",
-        legacy_id="claim_id",
-        claim_uuid=uuid_from("concat(claim_uuid, '/', archive_id)"),
-        validity_to="requested_at",
-    )
-
-
-def archived_lines(replaced: DataFrame, lines: DataFrame) -> DataFrame:
-    """Archive rows for line versions, under ids that ``lines`` lacks and as lines of the archived claim."""
-    used = highest(lines, "greatest(line_id, legacy_id)")
-    return as_table(
-        with_new_ids(replaced, ["archive_id"], "archive_line_id", used, then_by=LINE_KEY),
-        "claim_lines",
-        line_id="archive_line_id",
-        legacy_id="line_id",
-        claim_id="archive_id",
-        validity_to="coalesce(validity_to, requested_at)",
-    )
-
-
 def revise_claims(tables: Tables, changes: DataFrame) -> DataFrame:
     """The claim table after the changes, with one archived version for each."""
-
-    def revise(claims: DataFrame) -> DataFrame:
-        replaced = before_changes(claims, changes, ["claim_id"])
-        if "archive_id" not in changes.columns:
-            replaced = with_archive_ids(replaced, tables)
-        return as_table(apply_changes(claims, changes, ["claim_id"]), "claims").union(archived_claims(replaced))
-
-    return merge(tables["claims"], changes, revise)
-
-
-def revise_lines(lines: DataFrame, changes: DataFrame) -> DataFrame:
-    """The line table after the changes, each of which carries the ``archive_id`` of its claim."""
-
-    def revise(touched: DataFrame) -> DataFrame:
-        archived = archived_lines(before_changes(touched, changes, LINE_KEY), lines)
-        return as_table(apply_changes(touched, changes, LINE_KEY), "claim_lines").union(archived)
-
-    return merge(lines, changes, revise)
+    if "archive_id" not in changes.columns:
+        changes = with_archive_ids(changes, tables)
+    archived = {
+        "claim_id": "archive_id",
+        "legacy_id": "claim_id",
+        "claim_uuid": uuid_from("concat(claim_uuid, '/', archive_id)"),
+    }
+    return _revise(tables, "claims", changes, ["claim_id"], archived)
+
+
+def revise_lines(tables: Tables, changes: DataFrame, added: DataFrame | None = None) -> DataFrame:
+    """The line table, with any ``added`` lines, after changes that each carry their claim's ``archive_id``."""
+    used = highest_id(tables, "claim_lines")
+    if added is not None:
+        used = F.greatest(used, added.selectExpr("max(line_id)").scalar())
+    identified = with_new_ids(changes, ["archive_id"], "archive_line_id", used, then_by=LINE_KEY)
+    archived = {"line_id": "archive_line_id", "legacy_id": "line_id", "claim_id": "archive_id"}
+    return _revise(tables, "claim_lines", identified, LINE_KEY, archived, added)
+
+
+def _revise(
+    tables: Tables,
+    table: str,
+    changes: DataFrame,
+    keys: Sequence[str],
+    archived: dict[str, str],
+    added: DataFrame | None = None,
+) -> DataFrame:
+    archived = {**archived, "validity_to": "coalesce(validity_to, requested_at)"}
+    values = {name: f"IF(replaced, {value}, {name})" for name, value in archived.items()}
+    rows = tables[table] if added is None else tables[table].unionByName(added)
+    return merge(rows, changes, lambda touched: as_table(all_versions(touched, changes, keys), table, **values))
 
 
 def _stamped(changes: DataFrame, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:

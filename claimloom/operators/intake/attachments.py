@@ -10,7 +10,7 @@ from claimloom.functions.terms import REQUEST_ORDER, REQUEST_TURN
 from claimloom.functions.text import is_base64, url_host
 from claimloom.operators.core.grouping import attach
 from claimloom.operators.core.ordering import number_within
-from claimloom.operators.core.versions import apply_changes, before_changes, merge, patches
+from claimloom.operators.core.versions import all_versions, merge, patches
 from claimloom.sources.schemas import as_table
 
 # What a request needs to know about the attachments of the claim that it names.
@@ -119,18 +119,12 @@ def revised_attachments(attachments: DataFrame, applied: DataFrame) -> DataFrame
     counts = applied.groupBy(*_ATTACHMENT_KEY).agg(
         *named(updates="CAST(count_if(NOT deletes) AS INT)", deleted_at="min(requested_at) FILTER (WHERE deletes)")
     )
-    latest = (
-        apply_changes(attachments, updates, _ATTACHMENT_KEY)
+    return (
+        all_versions(attachments, updates, _ATTACHMENT_KEY)
         .join(counts, _ATTACHMENT_KEY, "left")
-        .withColumns(columns(validity_to="coalesce(deleted_at, validity_to)", archived="false"))
-        .drop("deleted_at")
-    )
-    archived = (
-        before_changes(attachments, updates, _ATTACHMENT_KEY)
-        .withColumns(columns(validity_to="requested_at"))
-        .selectExpr(*attachments.columns, "true AS archived")
+        .withColumns(columns(validity_to="IF(replaced, requested_at, coalesce(deleted_at, validity_to))"))
+        .selectExpr(*attachments.columns, "IF(replaced, NULL, updates) AS updates", "replaced AS archived")
     )
-    return latest.unionByName(archived, allowMissingColumns=True)
 
 
 def with_revisions(claims: DataFrame, revised: DataFrame) -> DataFrame:

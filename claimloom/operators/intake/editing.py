@@ -104,8 +104,7 @@ def claim_changes(edits: DataFrame) -> DataFrame:
 
 def edited_lines(edits: DataFrame, tables: Tables) -> DataFrame:
     """The line table after the edits, with the lines as they stood before each edit archived under it."""
-    lines = tables["claim_lines"]
-    stored = among(lines, edits, "claim_id")
+    stored = among(tables["claim_lines"], edits, "claim_id")
     # A line cannot change its kind, because each kind has ids of its own: such an entry becomes a new line
     # and the stored one closes.
     target = ["claim_id", "line_no", "kind"]
@@ -132,4 +131,4 @@ def edited_lines(edits: DataFrame, tables: Tables) -> DataFrame:
         .select(*_EDIT, *LINE_KEY, *patches(validity_to="requested_at"))
     )
     added = as_new_lines(written.where("stored_id IS NULL"))
-    return revise_lines(lines.unionByName(added), stage(overwritten.unionByName(closed, allowMissingColumns=True)))
+    return revise_lines(tables, stage(overwritten.unionByName(closed, allowMissingColumns=True)), added)

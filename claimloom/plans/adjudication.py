@@ -212,10 +212,11 @@ def settle_batch(
     *,
     batch: Selection = f"status = {Status.PROCESSED}",
     ratio: Decimal = Decimal("0.85"),
-    extra: Decimal = Decimal(0),
+    extra: Decimal | DataFrame = Decimal(0),
 ) -> DataFrame:
     """Settle processed claims in a payment run that pays ``ratio`` of their value plus ``extra`` per claim.
 
+    ``extra`` is one amount for all, or a table of ``claim_id`` and ``extra``.
     Updates ``claim_lines`` and ``claims`` in place. Writes and returns each claim's ``settlement``.
     """
     tables = Tables(spark, source)
@@ -259,7 +260,7 @@ def _record(
 ) -> DataFrame:
     moments = decided.claims.select("claim_id", "requested_at", "archive_id")
     line_changes = recording.line_changes(decided.lines, moments, with_values)
-    job.replace("claim_lines", revise_lines(tables["claim_lines"], line_changes))
+    job.replace("claim_lines", revise_lines(tables, line_changes))
     job.replace("claims", revise_claims(tables, changes))
     ledger = post_ledger(tables["claim_ledger"], moments.select("claim_id"), decided.postings, at)
     job.replace("claim_ledger", ledger)

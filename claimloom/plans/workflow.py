@@ -131,7 +131,7 @@ def apply_reviews(spark: SparkSession, source: str, output: str | None = None) -
         applied = _applicable(job, with_archive_ids(asked, tables))
         job.extend("submitted_reviews", as_table(applied.where("body.submit_review"), "submitted_reviews"))
         changes = stage(reviews.line_changes(applied, lines))
-        job.replace("claim_lines", revise_lines(lines, changes))
+        job.replace("claim_lines", revise_lines(tables, changes))
         verdicts = reviews.with_verdicts(applied, changes, lines)
         job.replace("claims", revise_claims(tables, reviews.claim_changes(verdicts)))
     return reviews.reviewed_claims(verdicts)

@@ -6,6 +6,7 @@ it is complete, and a job that was stopped is simply run again.
 """
 
 import json
+import logging
 from collections.abc import Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from typing import Self
@@ -19,6 +20,8 @@ from claimloom.sources.tables import MANIFEST, Tables
 
 _CONCURRENT_WRITES = 8
 
+_log = logging.getLogger(__name__)
+
 
 class JobOutput:
     """A context in which a job's datasets are written side by side.
@@ -50,6 +53,7 @@ class JobOutput:
             for write, _rows, _format in self._writes.values():
                 write.result()
             self._write_manifest(complete=True, datasets=self._datasets)
+            _log.info("%s is complete in %s", self._job, self.folder)
 
     def replace(
         self, name: str, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()

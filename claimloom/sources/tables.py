@@ -16,7 +16,7 @@ MAX_LOOKUP_BYTES = 8 * 1024 * 1024
 
 
 class Tables:
-    """Reads tables by name against their declared schemas."""
+    """Reads tables by name against their declared schemas, and a job's other datasets as they were written."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -26,7 +26,9 @@ class Tables:
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._frames:
-            self._frames[table] = self.spark.read.schema(schema_of(table)).parquet(*self.paths[table])
+            paths = self.paths[table]
+            schema = schema_of(table) if table in TABLES else None
+            self._frames[table] = self.spark.read.load(paths, paths[0].rpartition(".")[2], schema)
         return self._frames[table]
 
     def __contains__(self, table: str) -> bool:

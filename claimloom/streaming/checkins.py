@@ -8,7 +8,7 @@ from claimloom.operators.core.grouping import among, attach
 from claimloom.rules import DEFAULT_RULES, Rules
 from claimloom.sources.outputs import JobOutput
 from claimloom.sources.tables import Tables
-from claimloom.streaming.inbox import drain, inbox_stream
+from claimloom.streaming.inbox import drain, table_stream
 from claimloom.streaming.sinks import BatchTable, aggregated_per, day_shard, latest_per
 
 _SCAN = ("insuree_id", "facility_id", "checked_in_at")
@@ -53,7 +53,7 @@ def stream_checkin_alerts(
             earlier = among(nearby, new, "insuree_id")
             alerts.write(batch_id, _changed_alerts(new, earlier, rules))
 
-        drain(inbox_stream(tables, "checkins", job.folder, batches, *_SCAN), job.folder, raise_alerts)
+        drain(table_stream(tables, "checkins", job.folder, batches, *_SCAN), job.folder, raise_alerts)
     return alerts.read()
 
 
@@ -82,8 +82,8 @@ def stream_claim_checkin_match(
             claims = new_claims.unionByName(proven_again.select(new_claims.columns))
             matches.write(batch_id, attach(claims, proofs.read(batch_id, shards), _VISIT).fillna(0, "scans"))
 
-        claims = inbox_stream(tables, "claims", job.folder, batches, "claim_id", *_VISIT, "validity_to")
-        scans = inbox_stream(tables, "checkins", job.folder, batches, *_SCAN)
+        claims = table_stream(tables, "claims", job.folder, batches, "claim_id", *_VISIT, "validity_to")
+        scans = table_stream(tables, "checkins", job.folder, batches, *_SCAN)
         drain(claims.where(CURRENT).unionByName(scans, allowMissingColumns=True), job.folder, match)
     return matches.read().select("claim_id", "scans", "first_scan_at")
 

@@ -10,7 +10,7 @@ from claimloom.sources.outputs import JobOutput
 from claimloom.sources.schemas import TABLES
 from claimloom.sources.scratch import stage
 from claimloom.sources.tables import Tables
-from claimloom.streaming.inbox import drain, inbox_stream
+from claimloom.streaming.inbox import drain, table_stream
 from claimloom.streaming.sinks import BatchTable, id_shard, latest_per
 
 _MIRRORED = (
@@ -48,7 +48,7 @@ def stream_claim_upserts(
             mirror.write(batch_id, newer.selectExpr("lasting_id", "new.*"))
             totals.write(batch_id, _difference(newer, tables))
 
-        drain(inbox_stream(tables, "claims", job.folder, batches, *_MIRRORED), job.folder, upsert)
+        drain(table_stream(tables, "claims", job.folder, batches, *_MIRRORED), job.folder, upsert)
     return totals.read()
 
 

@@ -9,7 +9,8 @@ from claimloom.sources.files import SharedPath
 from claimloom.sources.schemas import schema_of
 from claimloom.sources.tables import Tables
 
-_REPLAY_FILE_BYTES = 128 * 1024 * 1024
+_INBOX_FILE_BYTES = 128 * 1024 * 1024
+_MAX_FILES_PER_BATCH = 10_000
 _ARRIVAL_ORDER = {
     "claim_requests": ("received_at", "request_id"),
     "checkins": ("received_at", "checkin_id"),
@@ -17,23 +18,29 @@ _ARRIVAL_ORDER = {
 }
 
 
-def inbox_stream(tables: Tables, table: str, folder: str, batches: int, *needed: str) -> DataFrame:
-    """The Parquet files in ``<folder>/inbox/<table>`` as a stream, with the ``needed`` columns or all.
+def table_stream(tables: Tables, table: str, folder: str, batches: int, *needed: str) -> DataFrame:
+    """A table as a stream that takes what is stored in about ``batches`` steps, with the ``needed`` columns or all.
 
-    The first run fills the inbox with the stored table, cut by time of arrival so that it is taken in
-    about ``batches`` steps. Files that are put there later are picked up by the next run.
+    A table that is one folder of enough files is streamed in place. Any other is first cut by time of arrival
+    into ``<folder>/inbox/<table>``. Either way, files that are added there later reach the next run.
     """
-    spark, inbox = tables.spark, f"{folder}/inbox/{table}"
     needed = needed or tuple(tables[table].columns)
-    files_per_batch = max(ceil(tables.size(table) / _REPLAY_FILE_BYTES / batches), 1)
-    filled = SharedPath(spark, f"{inbox}/_filled")
-    if not filled.exists():
-        arrival = _ARRIVAL_ORDER[table]
-        stored = tables[table].select(*dict.fromkeys([*needed, *arrival]))
-        stored.repartitionByRange(files_per_batch * batches, *arrival).write.mode("overwrite").parquet(inbox)
-        filled.write_text("")
-    reader = spark.readStream.schema(schema_of(table)).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(inbox).select(*needed)
+    paths, inbox = tables.paths[table], f"{folder}/inbox/{table}"
+    filled = SharedPath(tables.spark, f"{inbox}/_filled")
+    files = len(tables[table].inputFiles())
+    if len(paths) == 1 and files >= max(batches, 2) and not filled.exists():
+        inbox = paths[0]
+    else:
+        files = max(ceil(tables.size(table) / _INBOX_FILE_BYTES), batches)
+        if not filled.exists():
+            arrival = _ARRIVAL_ORDER[table]
+            stored = tables[table].select(*dict.fromkeys([*needed, *arrival]))
+            stored.repartitionByRange(files, *arrival).write.mode("overwrite").parquet(inbox)
+            filled.write_text("")
+    files_per_batch = min(ceil(files / batches), _MAX_FILES_PER_BATCH)
+    reader = tables.spark.readStream.schema(schema_of(table)).option("maxFilesPerTrigger", files_per_batch)
+    # By default Spark ignores a file that is a week older than the newest it has seen.
+    return reader.option("maxFileAge", "36500d").parquet(inbox).select(*needed)
 
 
 def drain(stream: DataFrame, folder: str, apply_batch: Callable[[DataFrame, int], None]) -> None:

@@ -13,7 +13,7 @@ from claimloom.sources.outputs import JobOutput
 from claimloom.sources.schemas import schema_of
 from claimloom.sources.scratch import stage
 from claimloom.sources.tables import Tables
-from claimloom.streaming.inbox import drain, inbox_stream
+from claimloom.streaming.inbox import drain, table_stream
 from claimloom.streaming.sinks import BatchTable, aggregated_per, id_shard, latest_per
 
 _REQUEST_DATE = "CAST(requested_at AS DATE)"
@@ -49,7 +49,7 @@ def stream_request_landing(
             by_day = landed.added_by(batch_id).groupBy(*named(request_date=_REQUEST_DATE), "request_type")
             counts.write(batch_id, by_day.agg(*named(**_INTAKE_COUNTS)))
 
-        drain(inbox_stream(tables, "claim_requests", job.folder, batches), job.folder, land)
+        drain(table_stream(tables, "claim_requests", job.folder, batches), job.folder, land)
     return counts.read()
 
 
@@ -84,7 +84,7 @@ def stream_status_changes(
             moves = among(log.read(batch_id, log.shards_of(new)), new, "claim_id")
             statuses.write(batch_id, _final_statuses(replay_moves(stage(moves))))
 
-        drain(inbox_stream(tables, "claim_requests", job.folder, batches), job.folder, apply_moves)
+        drain(table_stream(tables, "claim_requests", job.folder, batches), job.folder, apply_moves)
     return statuses.read()
 
 

@@ -72,10 +72,11 @@ def test_the_claims_of_a_login_are_those_that_are_counted_for_it(spark, sample,
         assert len(by_key(claims, "claim_id")) == login["claim_count"]
 
 
-def test_a_batch_can_be_a_table_of_ids(spark, sample, run):
+def test_a_batch_can_be_a_table_of_ids_or_a_search(spark, sample, run):
     everything = run("cap_quantities", sample).rows
     entered = Tables(spark, sample)["claims"].where("status = 2").select("claim_id")
-    assert_same_rows(rows_of(previews.cap_quantities(spark, sample, batch=entered.union(entered))), everything)
+    for batch in (entered.union(entered), ClaimFilter(status=2)):
+        assert_same_rows(rows_of(previews.cap_quantities(spark, sample, batch=batch)), everything)
 
 
 def test_the_plain_audit_only_multiplies(run, sample, database):
@@ -90,6 +91,22 @@ def test_an_extra_amount_is_paid_on_top_without_the_ratio(run, sample):
         assert row["remunerated"] == row["approved"] + Decimal("2.50")
 
 
+def test_extra_amounts_can_differ_by_claim(spark, run, sample):
+    usual = by_key(run("settle_batch", sample).rows, "claim_id")
+    extra = spark.range(min(usual) + 1).selectExpr("id AS claim_id", "7.25 AS extra")
+    raised = {row["claim_id"]: row["valuated"] for row in run("settle_batch", sample, extra=extra).rows}
+    assert raised.pop(min(usual)) == usual[min(usual)]["valuated"] + Decimal("7.25")
+    assert all(valuated == usual[claim_id]["valuated"] for claim_id, valuated in raised.items())
+
+
+def test_the_timestamp_grain_splits_months_without_changing_their_sums(run, sample):
+    months = run("claim_outcomes", sample).rows
+    published = run("publish_indicators", sample, grain="timestamp")
+    moments = query(connect(published.output), "FROM claim_outcomes")
+    assert len(moments) > len(months)
+    assert sum(row["rejected_amount"] for row in moments) == sum(row["rejected_amount"] for row in months)
+
+
 def test_the_limit_on_billables_can_apply_per_district(run, sample):
     rows = run("top_billables", sample, limit=2, per_location=True).rows
     assert len(by_key(rows, "location_id", "row_no")) > 10 and {row["row_no"] for row in rows} == {1, 2}

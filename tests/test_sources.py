@@ -26,6 +26,7 @@ def test_a_stopped_job_is_unreadable_until_it_has_been_run_again(spark, sample,
     delete_claims(spark, sample, tmp_path)
     undisturbed = connect(run("delete_claims", sample).output)
     assert_same_rows(rows_of(Tables(spark, tmp_path)["claims"]), query(undisturbed, "FROM claims"))
+    assert_same_rows(rows_of(Tables(spark, tmp_path)["quarantine"]), query(undisturbed, "FROM quarantine"))
 
 
 def test_an_empty_result_replaces_what_was_published(spark, sample, tmp_path):

@@ -1,5 +1,6 @@
 """Streaming jobs give the same tables however their input is cut, delayed, replayed or compacted."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -40,6 +41,19 @@ def test_late_rows_and_a_stop_in_mid_batch(name, spark, scrambled, tmp_path, mon
     assert_same_rows(rows_of(job(spark, source, output, batches=1)), query(connect(scrambled), sql_definition(job)))
 
 
+def test_a_folder_of_files_is_streamed_in_place(spark, scrambled, tmp_path):
+    job, scans, folder = JOBS["stream_checkin_alerts"], read_tables(scrambled)["checkins"], tmp_path / "source"
+    (folder / "checkins.parquet").mkdir(parents=True)
+    for parts in ((0, 1), (2,)):
+        for part in parts:
+            file = folder / "checkins.parquet" / f"part-{part}.parquet"
+            write_rows(file, "checkins", scans[part::3])
+            os.utime(file, (0, 1e9 - part * 1e8))
+        alerts = job(spark, str(folder), str(tmp_path / "output"), batches=2)
+    assert not (tmp_path / "output" / "inbox").exists()
+    assert_same_rows(rows_of(alerts), query(connect(scrambled), sql_definition(job)))
+
+
 @pytest.mark.parametrize(
     ("merge", "expected"),
     [(latest_per("id"), {0: 3, 1: 3, 2: 2, 3: 0}), (aggregated_per("id", n="sum(n)"), {0: 5, 1: 5, 2: 2, 3: 0})],
