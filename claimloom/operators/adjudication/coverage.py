@@ -140,7 +140,7 @@ def with_benefits(billed: DataFrame, tables: Tables) -> DataFrame:
 def each_candidate(billed: DataFrame, tables: Tables) -> DataFrame:
     """One row per billed line with a patient and ``membership_id`` that is a ``candidate`` for it."""
     places = _places(tables).select("insuree_id", "membership_id", "place")
-    return _candidates_among(billed, places, tables)
+    return _pair_with_places(billed, places, tables, "inner").where(_PLACE_PAYS)
 
 
 def check_benefits(billed: DataFrame, tables: Tables) -> DataFrame:
@@ -156,7 +156,7 @@ def check_benefits(billed: DataFrame, tables: Tables) -> DataFrame:
         {Reason.NO_PRODUCT: "candidates = 0", Reason.WAITING_PERIOD: "waiting_until IS NOT NULL"}, Reason.NONE
     )
     return (
-        _candidates_among(billed, places, tables, keep_all=True)
+        _pair_with_places(billed, places, tables, "left")
         .groupBy("kind", "line_id")
         .agg(
             *named(
@@ -178,11 +178,10 @@ def _places(tables: Tables) -> DataFrame:
     )
 
 
-def _candidates_among(billed: DataFrame, places: DataFrame, tables: Tables, keep_all: bool = False) -> DataFrame:
-    paired = with_benefits(_join_insuree(billed, places, _PLACE_APPLIES, "left" if keep_all else "inner"), tables)
-    return paired.where(f"{keep_all} OR {_PLACE_PAYS}").selectExpr(
-        "*", f"IF({_PLACE_PAYS}, {_CANDIDATE}, NULL) AS candidate"
-    )
+def _pair_with_places(billed: DataFrame, places: DataFrame, tables: Tables, how: str) -> DataFrame:
+    """Pair lines with the places that hold their day. ``candidate`` is null where a place does not pay."""
+    paired = with_benefits(_join_insuree(billed, places, _PLACE_APPLIES, how), tables)
+    return paired.selectExpr("*", f"IF({_PLACE_PAYS}, {_CANDIDATE}, NULL) AS candidate")
 
 
 def _join_insuree(rows: DataFrame, memberships: DataFrame, condition: str, how: str = "inner") -> DataFrame:

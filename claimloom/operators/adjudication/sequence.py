@@ -49,6 +49,7 @@ def utilisation_in_order(lines: DataFrame, strict_counts: bool) -> DataFrame:
 
 
 def _admit_claim(claim: dict, used: Balances) -> list[dict]:
+    """Report what each line of the claim finds left, and book its use if the cascade will accept the claim."""
     findings, passing, over_count = [], [], False
     for line in claim["lines"]:
         billable = f"{line['kind']}:{line['billable_id']}"
@@ -77,6 +78,11 @@ def _least_room(used: Balances, subject: str, limits: list[dict] | None) -> int
 
 
 def _used_recently(used: Balances, billable: str, day: int, frequency: int) -> bool:
+    """Whether a use lies 0 to ``frequency`` days back. Claims need not come by date.
+
+    Time is cut into windows one day longer than the frequency, so only the first use in the day's own
+    window and the last use in the one before can be near enough.
+    """
     if not frequency:
         return False
     window = day // (frequency + 1)

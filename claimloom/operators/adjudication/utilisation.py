@@ -64,21 +64,13 @@ class History:
 
     def with_uses(self, billed: DataFrame) -> DataFrame:
         """Add the insuree's ``used_quantities`` of the billable by cover period, and its ``passed_days``."""
-        limited = (
-            self._tables.lookup("products")
-            .selectExpr("inline(benefits)")
-            .where("max_qty_adult >= 0 OR max_qty_child >= 0")
-            .selectExpr("kind", "code AS billable_code")
-        )
-        catalogue = billables(self._tables["medical_codes"]).select(*BILLABLE_KEY, "billable_code", "frequency")
-        ruled = catalogue.where("frequency > 0").unionByName(catalogue.join(limited, limited.columns, "left_semi"))
         visits = in_cover_periods(visits_of(self._claims, f"{CURRENT} AS current"), self._tables, "left")
         per_period = named(
             quantity=f"sum(IF(current, {QUANTITY}, 0))", days=f"collect_set(IF({PASSED}, target_date, NULL))"
         )
         quantities = f"collect_list(IF(cover_start IS NULL, NULL, struct({_OWN_PERIOD}, quantity)))"
         uses = (
-            self._live_lines(ruled)
+            self._live_lines(self._ruled_billables())
             .join(visits, "claim_id")
             .groupBy(*_USE_KEY, "cover_start", "cover_end")
             .agg(*per_period)
@@ -100,6 +92,17 @@ class History:
         )
         return attach(visits, counts, ["insuree_id"])
 
+    def _ruled_billables(self) -> DataFrame:
+        """The billables with a frequency, or a quantity limit in any product. Others need no history."""
+        limited = (
+            self._tables.lookup("products")
+            .selectExpr("inline(benefits)")
+            .where("max_qty_adult >= 0 OR max_qty_child >= 0")
+            .selectExpr("kind", "code AS billable_code")
+        )
+        catalogue = billables(self._tables["medical_codes"]).select(*BILLABLE_KEY, "billable_code", "frequency")
+        return catalogue.where("frequency > 0").unionByName(catalogue.join(limited, limited.columns, "left_semi"))
+
     def _live_lines(self, of_billables: DataFrame) -> DataFrame:
         return self._tables["claim_lines"].where(LIVE).join(of_billables, BILLABLE_KEY, "left_semi")
 

@@ -14,7 +14,9 @@ def duplicate_claims(claims: DataFrame, lines: DataFrame) -> DataFrame:
     visit = ["insuree_id", "facility_id", "diagnosis_id", "date_from", "target_date"]
     visits = visits_of(claims, "diagnosis_id", "claimed")
     repeated = attach(visits, visits.groupBy(*visit).count().where("count > 1"), visit, "left_semi")
-    digest = "sha2(to_json(sort_array(collect_list(struct(kind, billable_id, qty_provided)))), 256)"
+    # Sums of two 64-bit hashes identify a claim's lines in any order, without gathering them in one place.
+    sums = (f"sum(CAST(xxhash64({seed}, kind, billable_id, qty_provided) AS DECIMAL(20,0)))" for seed in (1, 2))
+    digest = f"array({', '.join(sums)})"
     bills = stage(
         lines.where(CURRENT)
         .join(repeated, "claim_id")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from claimloom.functions.dates import CLOSED, CURRENT, FIRST_VALID_DAY, LAST_VALID_DAY
 from claimloom.functions.sql import literal, named
-from claimloom.operators.core.grouping import attach
+from claimloom.operators.core.grouping import among, attach
 
 # Where a closed and an open version are both valid, the closed one describes that day.
 CLOSED_FIRST = f"IF({CLOSED}, 0, 1)"
@@ -57,7 +57,8 @@ def with_trailing_total(
     """
     asked = rows.selectExpr(key, day, "0L AS amount", "true AS asked")
     daily = (
-        events.selectExpr(key, f"day AS {day}", "amount", "false AS asked")
+        among(events, rows, key)
+        .selectExpr(key, f"day AS {day}", "amount", "false AS asked")
         .where(f"{day} IS NOT NULL")
         .unionByName(asked)
         .groupBy(key, day)

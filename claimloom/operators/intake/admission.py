@@ -128,11 +128,11 @@ def as_new_lines(entries: DataFrame) -> DataFrame:
 
 def components_of(lines: DataFrame, tables: Tables) -> DataFrame:
     """One row per component of a package line, with the billable that its code resolves to."""
-    codes = current_codes(tables).where("NOT directory").selectExpr("kind", "code", "code_id AS billable_id")
+    codes = current_codes(tables).where("code_table = 'medical_codes'")
     return (
         lines.selectExpr("claim_id", "kind AS line_kind", "line_id", "posexplode(components) AS (place, part)")
         .selectExpr("claim_id", "line_kind", "line_id", "place + 1 AS component_no", "part.*")
-        .join(codes, ["kind", "code"], "left")
+        .join(codes.selectExpr("kind", "code", "code_id AS billable_id"), ["kind", "code"], "left")
     )
 
 

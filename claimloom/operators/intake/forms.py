@@ -20,14 +20,17 @@ EXTRA_DIAGNOSES = tuple(f"diagnosis_{number}_id" for number in range(1, 5))
 UNREADABLE = "body IS NULL"
 UNKNOWN_CODE = "insuree_id IS NULL OR facility_id IS NULL OR diagnosis_id IS NULL OR size(unknown_kinds) > 0"
 
-_CODE_KEY = ["directory", "kind", "code"]
+_CODE_KEY = ["code_table", "kind", "code"]
 
-# The ids in a form's heading, each with the kind and the place of the code that stands for it.
+# The ids in a form's heading, each with the ``_CODE_KEY`` that stands for it.
 _HEADING_CODES = {
-    "facility_id": ("facility", "body.facility_code"),
-    "admin_id": ("admin", "body.admin_code"),
-    "diagnosis_id": ("diagnosis", "body.diagnosis_code"),
-    **{name: ("diagnosis", f"get(body.extra_diagnoses, {i})") for i, name in enumerate(EXTRA_DIAGNOSES)},
+    "facility_id": ("facilities", "facility", "body.facility_code"),
+    "admin_id": ("staff", "admin", "body.admin_code"),
+    "diagnosis_id": ("medical_codes", "diagnosis", "body.diagnosis_code"),
+    **{
+        name: ("medical_codes", "diagnosis", f"get(body.extra_diagnoses, {place})")
+        for place, name in enumerate(EXTRA_DIAGNOSES)
+    },
 }
 
 _NO_COMPONENTS = """CAST(array() AS ARRAY<STRUCT<kind: STRING, code: STRING,
@@ -38,10 +41,12 @@ _STORED_COMPONENTS = f"""CAST(IF(size(components) = 0, NULL, transform(component
 
 
 def too_many_diagnoses(rules: Rules) -> str:
+    """Whether a form gives more extra diagnoses than the scheme allows."""
     return f"size(body.extra_diagnoses) > {rules.max_extra_diagnoses}"
 
 
 def lacks_explanation(rules: Rules) -> str:
+    """Whether a resolved form bills a service more than once without saying why."""
     kinds = "'service', 'lab'" if rules.explain_lab_quantities else "'service'"
     return f"exists(lines, l -> l.kind IN ({kinds}) AND l.qty_provided > 1 AND coalesce(l.explanation, '') = '')"
 
@@ -85,27 +90,25 @@ def resolve_forms(forms: DataFrame, tables: Tables) -> DataFrame:
 
 
 def current_codes(tables: Tables) -> DataFrame:
-    """The ``code_id`` that each ``code`` of a ``kind`` resolves to, with a billable's terms.
-
-    The kinds are those of the medical codes, and for the ``directory`` ``facility`` and ``admin``.
-    """
+    """The ``code_id`` that each ``code`` of a ``kind`` in a ``code_table`` resolves to, with a billable's terms."""
     medical = tables.current("medical_codes").selectExpr(
-        "false AS directory", "kind", "code", "code_id", "price AS catalogue_price", "manual_price", "maximum_qty"
+        "'medical_codes' AS code_table", "kind", "code", "code_id",
+        "price AS catalogue_price", "manual_price", "maximum_qty",
     )
-    facilities = tables.current("facilities").selectExpr("'facility' AS kind", "code", "facility_id AS code_id")
-    admins = tables.current("staff").where("staff_role = 'admin'").select("staff_role", "code", "staff_id")
-    directory = facilities.union(admins).selectExpr("*", "true AS directory")
-    return first_per(medical.unionByName(directory, allowMissingColumns=True), _CODE_KEY, "code_id")
+    staff = tables.current("staff").selectExpr("'staff'", "staff_role", "code", "staff_id")
+    facilities = tables.current("facilities").selectExpr("'facilities'", "'facility'", "code", "facility_id")
+    others = staff.union(facilities).toDF(*_CODE_KEY, "code_id")
+    return first_per(medical.unionByName(others, allowMissingColumns=True), _CODE_KEY, "code_id")
 
 
 def _resolve_codes(forms: DataFrame, tables: Tables) -> DataFrame:
     """Spread every form into one row per code, in its heading or its lines, so that one join resolves all."""
     heading_codes = ", ".join(
-        f"struct({kind != 'diagnosis'} AS directory, '{kind}' AS kind, {code} AS code, NULL AS line)"
-        for kind, code in _HEADING_CODES.values()
+        f"struct('{table}' AS code_table, '{kind}' AS kind, {code} AS code, NULL AS line)"
+        for table, kind, code in _HEADING_CODES.values()
     )
-    codes = f"""concat(array({heading_codes}),
-        coalesce(transform(body.lines, l -> struct(false AS directory, l.kind, l.code, l AS line)), array()))"""
+    line_codes = "transform(body.lines, l -> struct('medical_codes' AS code_table, l.kind, l.code, l AS line))"
+    codes = f"concat(array({heading_codes}), coalesce({line_codes}, array()))"
     # The rest of the form rides on its first row only, so a long payload is not copied to every code.
     rest = F.struct(
         *(name for name in forms.columns if name not in ("request_id", "body")),

@@ -54,10 +54,11 @@ def status_moves(
         "code_required": f"{is_change} AND body.status = {Status.REJECTED} AND coalesce(body.rejection_code, 0) = 0",
         "unknown": "claim_id IS NULL",
     }
-    facts = ("status", "insuree_id", "facility_id", "date_from", "claimed", "checkin_count", "next_status")
+    facts = ("status", "insuree_id", "facility_id", "date_from", "claimed")
+    flagged = with_flags(stage(claims.select("claim_uuid", "claim_id", *facts)), checkins, rules)
     landing = F.coalesce(*diversions, F.expr(f"IF({is_change} AND asked = {Status.CHECKED}, next_status, asked)"))
     return (
-        name_claims(requests, with_flags(claims, checkins, rules), *facts)
+        name_claims(requests, flagged, *facts, "checkin_count", "next_status")
         .withColumns(columns(asked="body.status", refusal=first_match(refusals)))
         .withColumn("landing", landing)
     )
