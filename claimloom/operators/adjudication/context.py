@@ -32,10 +32,8 @@ def visits_of(claims: DataFrame, *values: str) -> DataFrame:
 
 
 def with_patient(visits: DataFrame, insurees: DataFrame) -> DataFrame:
-    """Add ``dob``, ``sex``, ``insuree_closed`` and, while the insuree is current, ``family_id``."""
-    patients = insurees.selectExpr(
-        "insuree_id", "dob", "sex", f"{CLOSED} AS insuree_closed", f"IF({CURRENT}, family_id, NULL) AS family_id"
-    )
+    """Add ``dob``, ``sex`` and ``insuree_closed``; nulls if the insuree is missing."""
+    patients = insurees.selectExpr("insuree_id", "dob", "sex", f"{CLOSED} AS insuree_closed")
     return visits.join(patients, "insuree_id", "left")
 
 

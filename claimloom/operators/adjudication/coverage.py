@@ -24,9 +24,9 @@ _RECORDED = f"""IF({_IN_FORCE}, struct(greatest({_FIRST_DAY}, {FIRST_VALID_DAY})
     least({_LAST_DAY}, {LAST_VALID_DAY}) AS last_day), NULL)"""
 _COVERS = "target_date BETWEEN recorded.first_day AND recorded.last_day"
 
-_PLACE = f"""IF({CURRENT} AND {_IN_FORCE}, struct(
-    product_id, {_FIRST_DAY} AS first_day, member_start AS cover_start, {_LAST_DAY} AS cover_end,
-    policy_stage <=> 'N' OR member_start > policy_start AS newly_covered), NULL)"""
+_IS_PLACE = f"own_family AND {CURRENT} AND {_IN_FORCE}"
+_PLACE = f"""struct(product_id, {_FIRST_DAY} AS first_day, member_start AS cover_start, {_LAST_DAY} AS cover_end,
+    policy_stage <=> 'N' OR member_start > policy_start AS newly_covered)"""
 
 # Items are judged on the first day of a stay, everything else on the last.
 _BENEFIT_DAY = "IF(kind = 'item', date_from, target_date)"
@@ -55,33 +55,34 @@ _CANDIDATE = f"""struct(place.cover_start, place.cover_end, {_WAITING_MONTHS} AS
 CANDIDATES = f"transform(filter(places, place -> {_PLACE_APPLIES} AND {_PLACE_PAYS}), place -> {_CANDIDATE})"
 
 
-def with_cover(visits: DataFrame, members: DataFrame) -> DataFrame:
-    """Add to visits with patients what the insuree's memberships mean for them.
+def with_cover(visits: DataFrame, tables: Tables) -> DataFrame:
+    """Add what the insuree's memberships mean for each visit.
 
-    ``offers`` has the first policy of each product that covered the target date as recorded on that day, and
+    ``offers`` has, for each product that covered the target date as recorded on that day, its first policy.
     ``places`` are those that reach into the stay. A visit is ``insured`` if it has an offer or a current
     membership holds the whole stay. Visits with equal dates and memberships with equal terms are merged
     before they meet, so the join is bounded by the calendar however busy an insuree is.
     """
-    stay = ["insuree_id", "family_id", "date_from", "target_date"]
-    terms = members.groupBy(
-        "insuree_id", "product_id", "member_start", "member_expiry",
-        *named(policy_family_id="family_id", current=CURRENT, recorded=_RECORDED, place=_PLACE),
-    ).agg(*named(policy_id="min(policy_id)"))
+    stay = ["insuree_id", "date_from", "target_date"]
+    terms = (
+        _memberships(tables)
+        .withColumns(columns(current=CURRENT, recorded=_RECORDED))
+        .groupBy("insuree_id", "product_id", "member_start", "member_expiry", "current", "recorded", "place")
+        .agg(*named(policy_id="min(policy_id)"))
+    )
     overlaps = "member_start <= greatest(date_from, target_date) AND member_expiry >= least(date_from, target_date)"
     per_product = named(
-        first_policy_id=f"min(IF({_COVERS}, policy_id, NULL))",
+        policy_id=f"min(IF({_COVERS}, policy_id, NULL))",
         holds_stay="bool_or(current AND member_start <= date_from AND member_expiry >= target_date)",
-        places="collect_set(IF(policy_family_id = family_id, place, NULL))",
     )
     per_stay = named(
-        insured="bool_or(first_policy_id IS NOT NULL OR holds_stay)",
-        offers="collect_list(IF(first_policy_id IS NULL, NULL, struct(product_id, first_policy_id AS policy_id)))",
-        places="flatten(collect_list(places))",
+        insured="bool_or(policy_id IS NOT NULL OR holds_stay)",
+        offers="collect_list(IF(policy_id IS NULL, NULL, struct(product_id, policy_id)))",
+        places="collect_list(place)",
     )
     cover = (
         _join_insuree(visits.select(*stay).distinct(), terms, overlaps)
-        .groupBy(*stay, "product_id")
+        .groupBy(*stay, "product_id", "place")
         .agg(*per_product)
         .groupBy(*stay)
         .agg(*per_stay)
@@ -169,13 +170,15 @@ def check_benefits(billed: DataFrame, tables: Tables) -> DataFrame:
     )
 
 
+def _memberships(tables: Tables) -> DataFrame:
+    """All membership rows, with ``place`` set on those that are one."""
+    families = tables.current("insurees").selectExpr("insuree_id", "family_id", "true AS own_family")
+    members = tables["policy_members"].join(families, ["insuree_id", "family_id"], "left")
+    return members.selectExpr("*", f"IF({_IS_PLACE}, {_PLACE}, NULL) AS place")
+
+
 def _places(tables: Tables) -> DataFrame:
-    return (
-        tables.current("policy_members")
-        .where(_IN_FORCE)
-        .join(tables.current("insurees"), ["insuree_id", "family_id"], "left_semi")
-        .selectExpr("*", f"{_PLACE} AS place")
-    )
+    return _memberships(tables).where(_IS_PLACE)
 
 
 def _pair_with_places(billed: DataFrame, places: DataFrame, tables: Tables, how: str) -> DataFrame:

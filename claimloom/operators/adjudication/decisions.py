@@ -234,8 +234,8 @@ def _decide_claims(claims: DataFrame, lines: DataFrame, postings: DataFrame) ->
 
 
 def _covered_visits(claims: DataFrame, history: History, tables: Tables, rules: Rules) -> DataFrame:
-    visits = with_patient(visits_of(claims, "turn", _STORED), tables["insurees"])
-    visits = history.with_claim_counts(with_claim_errors(with_cover(visits, tables["policy_members"])))
+    covered = with_patient(with_cover(visits_of(claims, "turn", _STORED), tables), tables["insurees"])
+    visits = history.with_claim_counts(with_claim_errors(covered))
     if not rules.validate:
         visits = visits.withColumns(columns(claim_errors=_NO_ERRORS, line_reason="INT(NULL)"))
     return stage(visits)

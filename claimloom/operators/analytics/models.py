@@ -39,8 +39,8 @@ _MAX_APPROVED_SHARE = 2
 
 def line_examples(tables: Tables) -> DataFrame:
     """Per current line: its billable, what the fixed rules find, and as ``label`` whether it was rejected."""
-    visits = with_patient(visits_of(tables.current("claims"), "status AS claim_status"), tables["insurees"])
-    return _screened_lines(with_claim_errors(with_cover(visits, tables["policy_members"])), tables).select(
+    covered = with_cover(visits_of(tables.current("claims"), "status AS claim_status"), tables)
+    return _screened_lines(with_claim_errors(with_patient(covered, tables["insurees"])), tables).select(
         "kind",
         "line_id",
         "date_claimed",

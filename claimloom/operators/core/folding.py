@@ -7,10 +7,11 @@ step walks through it, keeping that key's ``Balances``.
 A key that is too large for one task is cut into blocks, which are all folded at once from assumed
 opening balances. Summing up the earlier blocks shows which assumptions were wrong, and only those blocks
 are folded again. When none is wrong, the result is that of one walk from start to end. Allowances run
-out early in a large group and then stay so, which usually settles it in two or three passes.
+out early in a large group and then stay so, which usually settles it in a few passes.
 """
 
 import json
+import logging
 import sys
 from collections.abc import Callable, Iterator
 from itertools import chain, groupby, islice
@@ -87,7 +88,8 @@ def _fold_until_settled(rows: DataFrame, step: Step, schema: str) -> DataFrame:
         .drop("_number")
     )
     folded = stage(_fold_blocks(blocks, step, schema))
-    while not (corrections := stage(_corrected_openings(folded))).isEmpty():
+    while wrong := (corrections := stage(_corrected_openings(folded))).count():
+        logging.getLogger(__name__).info("%s: folding %d blocks again", step.__name__, wrong)
         stale = attach(blocks, corrections, block, "inner").withColumns(columns(_opening="IF(_opens, _opening, NULL)"))
         settled = attach(folded, corrections.select(*block), block, "left_anti")
         folded = stage(settled.unionByName(_fold_blocks(stale, step, schema)))
