@@ -104,8 +104,8 @@ def select_batch(tables: Tables, selection: Selection) -> Batch:
     if isinstance(selection, ClaimFilter):
         selection = filter_claims(stored, selection, tables)
     if isinstance(selection, DataFrame):
-        stored = stored.join(selection.selectExpr("claim_id", "true AS listed").distinct(), "claim_id", "left")
-        selection = "listed"
+        listed = stage(selection.selectExpr("claim_id", "true AS listed").distinct())
+        stored, selection = stored.join(listed, "claim_id", "left"), "listed"
     selected = F.expr(CURRENT) & (F.expr(selection) if isinstance(selection, str) else selection)
     return Batch(
         claims=stored.where(selected).selectExpr("*", f"{BY_TARGET_DATE} AS turn"),

@@ -11,8 +11,7 @@ from claimloom.functions.sql import columns, first_match, literal, named, one_of
 from claimloom.functions.terms import LIVE, PASSED
 from claimloom.operators.adjudication.context import visits_of, with_facility
 from claimloom.operators.adjudication.limits import CATEGORY_CAP, GROUP_KEY, with_product_version
-from claimloom.operators.core.identifiers import highest, with_new_ids
-from claimloom.operators.core.versions import merge
+from claimloom.operators.core.identifiers import highest_id, with_new_ids
 from claimloom.sources.schemas import as_table
 from claimloom.sources.tables import Tables
 
@@ -33,26 +32,24 @@ def postings_of(valued: DataFrame) -> DataFrame:
     )
 
 
-def ledger_rows(postings: DataFrame, ledger: DataFrame, posted_at: str) -> DataFrame:
+def ledger_rows(postings: DataFrame, tables: Tables, posted_at: str) -> DataFrame:
     """The postings as new ledger rows, valid from the SQL time ``posted_at``."""
     amounts = {f"rem_{name.lower()}": f"IF(category = '{name}', under_cap, 0)" for name in CAPPED_CATEGORIES}
     for prefix, amount in (("ded", "deducted"), ("rem", "paid")):
         amounts[f"{prefix}_g"] = amount
         amounts[f"{prefix}_ip"] = f"IF(hospital_visit, {amount}, NULL)"
         amounts[f"{prefix}_op"] = f"IF(hospital_visit, NULL, {amount})"
-    identified = with_new_ids(postings, GROUP_KEY, "ledger_id", highest(ledger, "ledger_id"))
+    identified = with_new_ids(postings, GROUP_KEY, "ledger_id", highest_id(tables, "claim_ledger"))
     return as_table(identified, "claim_ledger", validity_from=posted_at, **amounts)
 
 
-def post_ledger(ledger: DataFrame, replaced: DataFrame, postings: DataFrame, at: datetime) -> DataFrame:
-    """The ledger with the postings added, and with the current rows closed that match a ``replaced`` key."""
-    moment, marks = literal(at), replaced.selectExpr("*", "true AS replaced")
-
-    def close(rows: DataFrame) -> DataFrame:
-        closed_at = f"coalesce(validity_to, IF(replaced, {moment}, NULL))"
-        return as_table(rows.join(marks, replaced.columns, "left"), "claim_ledger", validity_to=closed_at)
-
-    return merge(ledger, replaced, close).unionByName(ledger_rows(postings, ledger, moment))
+def post_ledger(
+    old_rows: DataFrame, postings: DataFrame, tables: Tables, at: datetime, void: str = "true"
+) -> DataFrame:
+    """The claims' old ledger rows, closed where they are current and ``void``, and the postings as new ones."""
+    moment = literal(at)
+    closed = as_table(old_rows, "claim_ledger", validity_to=f"coalesce(validity_to, IF({void}, {moment}, NULL))")
+    return closed.unionByName(ledger_rows(postings, tables, moment))
 
 
 def find_corrections(claims: DataFrame, lines: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -103,9 +100,10 @@ def find_corrections(claims: DataFrame, lines: DataFrame, ledger: DataFrame) ->
 
 
 def corrected_ledger(ledger: DataFrame, corrections: DataFrame, tables: Tables, at: datetime) -> DataFrame:
-    """The ledger with wrong rows closed and one new row for each posting that is due in their place."""
+    """The ledger rows with the wrong ones closed, and one new row for each posting that is due in their place."""
     due = with_facility(corrections.where("correction <> 'remove'"), tables)
     postings = with_product_version(due, tables).withColumns(
         columns(deducted="due_deducted", paid="due_paid", under_cap=cents(f"IF({CATEGORY_CAP} > 0, due_paid, 0)"))
     )
-    return post_ledger(ledger, corrections.select("claim_id", "policy_id"), postings, at)
+    marked = ledger.join(corrections.select("claim_id", "policy_id", "correction"), ["claim_id", "policy_id"], "left")
+    return post_ledger(marked, postings, tables, at, void="correction IS NOT NULL")

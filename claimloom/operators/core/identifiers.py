@@ -18,6 +18,7 @@ _ID_COLUMNS = {
         "claim_ledger": "claim_id",
     },
     "claim_lines": {"claim_lines": "greatest(line_id, legacy_id)"},
+    "claim_ledger": {"claim_ledger": "ledger_id"},
 }
 
 
@@ -28,12 +29,7 @@ def highest_id(tables: Tables, table: str) -> Column:
         for holder, value in _ID_COLUMNS[table].items()
         if holder in tables
     ]
-    return highest(reduce(DataFrame.unionByName, ids), "id") if ids else F.lit(0)
-
-
-def highest(rows: DataFrame, value: str) -> Column:
-    """A subquery for the highest SQL ``value`` among the rows, at least 0."""
-    return rows.selectExpr(f"greatest(max({value}), 0)").scalar()
+    return reduce(DataFrame.unionByName, ids).selectExpr("greatest(max(id), 0)").scalar() if ids else F.lit(0)
 
 
 def with_new_ids(

@@ -5,10 +5,9 @@ change (see ``patches``). If it has a ``request_id``, a row may change many time
 Without one, no row changes twice.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from claimloom.functions.sql import columns, named
 from claimloom.functions.terms import REQUEST_ORDER
@@ -21,7 +20,6 @@ from claimloom.sources.tables import Tables
 LINE_KEY = ("kind", "line_id")
 
 _PATCH, _EARLIER_PATCH = "set_", "_earlier_"
-_MAX_BROADCAST_IDS = 2_000_000
 
 
 def patches(when: str = "true", **values: str) -> list[Column]:
@@ -65,29 +63,15 @@ def all_versions(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> Da
     )
 
 
-def merge(rows: DataFrame, changes: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The whole table, with ``change`` applied to the part that may belong to a claim in ``changes``.
-
-    A run changes a small part of a table, and joining would shuffle all of it. So the changed claim ids are
-    broadcast and the other rows go straight from reader to writer. If there are too many to broadcast,
-    ranges of ids stand in for them; ``change`` must therefore leave rows that it does not mean as they are.
-    """
-    count, low, high = changes.selectExpr("count(*)", "min(claim_id)", "max(claim_id)").first()
-    width = 1 if count <= _MAX_BROADCAST_IDS else (high - low) // _MAX_BROADCAST_IDS + 1
-    ranges = F.broadcast(changes.selectExpr(f"claim_id DIV {width} AS id_range").distinct())
-    in_range = F.expr(f"claim_id DIV {width} = id_range")
-    return rows.join(ranges, in_range, "left_anti").unionByName(change(rows.join(ranges, in_range, "left_semi")))
-
-
 def overwrite(rows: DataFrame, updates: DataFrame, keys: Sequence[str] = ("claim_id",)) -> DataFrame:
-    """The table with the other columns of ``updates`` replacing its own in place: no new version is made."""
+    """The rows with the other columns of ``updates`` replacing their own in place: no new version is made."""
     names = [name for name in updates.columns if name not in keys]
     packed = updates.selectExpr(*keys, f"struct({', '.join(names)}) AS _update")
     values = [
         f"IF(_update IS NULL, {name}, CAST(_update.{name} AS {kind})) AS {name}" if name in names else name
         for name, kind in rows.dtypes
     ]
-    return merge(rows, updates, lambda touched: touched.join(packed, list(keys), "left").selectExpr(*values))
+    return rows.join(packed, list(keys), "left").selectExpr(*values)
 
 
 def with_archive_ids(changes: DataFrame, tables: Tables) -> DataFrame:
@@ -96,40 +80,25 @@ def with_archive_ids(changes: DataFrame, tables: Tables) -> DataFrame:
     return with_new_ids(changes, identity, "archive_id", highest_id(tables, "claims"))
 
 
-def revise_claims(tables: Tables, changes: DataFrame) -> DataFrame:
-    """The claim table after the changes, with one archived version for each."""
+def revise_claims(claims: DataFrame, changes: DataFrame, tables: Tables) -> DataFrame:
+    """The claims after the changes, with one archived version for each."""
     if "archive_id" not in changes.columns:
         changes = with_archive_ids(changes, tables)
-    archived = {
-        "claim_id": "archive_id",
-        "legacy_id": "claim_id",
-        "claim_uuid": uuid_from("concat(claim_uuid, '/', archive_id)"),
-    }
-    return _revise(tables, "claims", changes, ["claim_id"], archived)
-
-
-def revise_lines(tables: Tables, changes: DataFrame, added: DataFrame | None = None) -> DataFrame:
-    """The line table, with any ``added`` lines, after changes that each carry their claim's ``archive_id``."""
-    used = highest_id(tables, "claim_lines")
-    if added is not None:
-        used = F.greatest(used, added.selectExpr("max(line_id)").scalar())
-    identified = with_new_ids(changes, ["archive_id"], "archive_line_id", used, then_by=LINE_KEY)
-    archived = {"line_id": "archive_line_id", "legacy_id": "line_id", "claim_id": "archive_id"}
-    return _revise(tables, "claim_lines", identified, LINE_KEY, archived, added)
-
-
-def _revise(
-    tables: Tables,
-    table: str,
-    changes: DataFrame,
-    keys: Sequence[str],
-    archived: dict[str, str],
-    added: DataFrame | None = None,
-) -> DataFrame:
-    archived = {**archived, "validity_to": "coalesce(validity_to, requested_at)"}
-    values = {name: f"IF(replaced, {value}, {name})" for name, value in archived.items()}
-    rows = tables[table] if added is None else tables[table].unionByName(added)
-    return merge(rows, changes, lambda touched: as_table(all_versions(touched, changes, keys), table, **values))
+    uuid = uuid_from("concat(claim_uuid, '/', archive_id)")
+    versions = all_versions(claims, changes, ["claim_id"])
+    return _archive_replaced(versions, "claims", claim_id="archive_id", legacy_id="claim_id", claim_uuid=uuid)
+
+
+def revise_lines(lines: DataFrame, changes: DataFrame, used_ids: Column) -> DataFrame:
+    """The lines after changes that each carry their claim's ``archive_id``, archived above the ``used_ids``."""
+    identified = with_new_ids(changes, ["archive_id"], "new_id", used_ids, then_by=LINE_KEY)
+    versions = all_versions(lines, identified, LINE_KEY)
+    return _archive_replaced(versions, "claim_lines", line_id="new_id", legacy_id="line_id", claim_id="archive_id")
+
+
+def _archive_replaced(versions: DataFrame, table: str, **archived: str) -> DataFrame:
+    archived["validity_to"] = "coalesce(validity_to, requested_at)"
+    return as_table(versions, table, **{name: f"IF(replaced, {value}, {name})" for name, value in archived.items()})
 
 
 def _stamped(changes: DataFrame, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:

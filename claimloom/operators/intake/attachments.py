@@ -10,7 +10,7 @@ from claimloom.functions.terms import REQUEST_ORDER, REQUEST_TURN
 from claimloom.functions.text import is_base64, url_host
 from claimloom.operators.core.grouping import attach
 from claimloom.operators.core.ordering import number_within
-from claimloom.operators.core.versions import all_versions, merge, patches
+from claimloom.operators.core.versions import all_versions, patches
 from claimloom.sources.schemas import as_table
 
 # What a request needs to know about the attachments of the claim that it names.
@@ -67,9 +67,10 @@ def number_uploads(stored: DataFrame) -> DataFrame:
 
 
 def with_uploads(claims: DataFrame, uploads: DataFrame) -> DataFrame:
-    """The claim table with numbered uploads at the end of their claims' attachment lists."""
+    """The claims with the numbered uploads at the end of their attachment lists."""
     added = uploads.groupBy("claim_id").agg(*named(added=f"sort_array(collect_list({_ENTRY}))"))
-    return _set_attachments(claims, added, "coalesce(concat(attachments, added), added, attachments)")
+    extended = "coalesce(concat(attachments, added), added, attachments)"
+    return as_table(claims.join(added, "claim_id", "left"), "claims", attachments=extended)
 
 
 def stored_attachments(claims: DataFrame) -> DataFrame:
@@ -128,16 +129,9 @@ def revised_attachments(attachments: DataFrame, applied: DataFrame) -> DataFrame
 
 
 def with_revisions(claims: DataFrame, revised: DataFrame) -> DataFrame:
-    """The claim table with revised attachments in the places of those that they replace."""
+    """The claims with revised attachments in the places of those that they replace."""
     entries = revised.groupBy("claim_id").agg(
         *named(revised=f"map_from_entries(collect_list(struct(position, {_ENTRY})))")
     )
     replaced = "transform(attachments, (entry, place) -> coalesce(try_element_at(revised, place), entry))"
-    return _set_attachments(claims, entries, replaced)
-
-
-def _set_attachments(claims: DataFrame, per_claim: DataFrame, attachments: str) -> DataFrame:
-    def rewrite(touched: DataFrame) -> DataFrame:
-        return as_table(touched.join(per_claim, "claim_id", "left"), "claims", attachments=attachments)
-
-    return merge(claims, per_claim, rewrite)
+    return as_table(claims.join(entries, "claim_id", "left"), "claims", attachments=replaced)

@@ -5,13 +5,15 @@ whether it applies does not depend on other edits, and what it closes depends on
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from claimloom.codes import Status
 from claimloom.functions.dates import CURRENT
 from claimloom.functions.money import list_total
 from claimloom.functions.sql import columns, first_match, named, one_of
 from claimloom.functions.terms import REQUEST_ORDER
-from claimloom.operators.core.grouping import among, attach
+from claimloom.operators.core.grouping import attach
+from claimloom.operators.core.identifiers import highest_id
 from claimloom.operators.core.ordering import last_of, with_earlier
 from claimloom.operators.core.requests import name_claims
 from claimloom.operators.core.versions import LINE_KEY, patches, revise_lines, with_archive_ids
@@ -37,11 +39,7 @@ _STANDING_ENTRIES = """filter(lines, l ->
 
 def judge_edits(forms: DataFrame, claims: DataFrame, lines: DataFrame, rules: Rules) -> DataFrame:
     """One row per resolved form and uuid that it names, with the claim's ``code`` and the ``outcome``."""
-    stored = (
-        among(lines, claims, "claim_id")
-        .groupBy("claim_id")
-        .agg(*named(stored_lines=f"collect_list(struct(line_no, {CURRENT} AS current))"))
-    )
+    stored = lines.groupBy("claim_id").agg(*named(stored_lines=f"collect_list(struct(line_no, {CURRENT} AS current))"))
     invalid = " OR ".join(
         [
             too_many_diagnoses(rules),
@@ -102,9 +100,8 @@ def claim_changes(edits: DataFrame) -> DataFrame:
     )
 
 
-def edited_lines(edits: DataFrame, tables: Tables) -> DataFrame:
-    """The line table after the edits, with the lines as they stood before each edit archived under it."""
-    stored = among(tables["claim_lines"], edits, "claim_id")
+def edited_lines(stored: DataFrame, edits: DataFrame, tables: Tables) -> DataFrame:
+    """The claims' lines after the edits, with the lines as they stood before each edit archived under it."""
     # A line cannot change its kind, because each kind has ids of its own: such an entry becomes a new line
     # and the stored one closes.
     target = ["claim_id", "line_no", "kind"]
@@ -131,4 +128,6 @@ def edited_lines(edits: DataFrame, tables: Tables) -> DataFrame:
         .select(*_EDIT, *LINE_KEY, *patches(validity_to="requested_at"))
     )
     added = as_new_lines(written.where("stored_id IS NULL"))
-    return revise_lines(tables, stage(overwritten.unionByName(closed, allowMissingColumns=True)), added)
+    used_ids = F.greatest(highest_id(tables, "claim_lines"), added.selectExpr("max(line_id)").scalar())
+    changes = stage(overwritten.unionByName(closed, allowMissingColumns=True))
+    return revise_lines(stored.unionByName(added), changes, used_ids)

@@ -25,6 +25,6 @@ def judge_deletions(asked: DataFrame) -> DataFrame:
 
 
 def close_claims(claims: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The claim table with the deleted claims closed. No row is removed."""
+    """The claims, with the deleted ones closed. No row is removed."""
     deleted = outcomes.where("outcome = 'deleted'").selectExpr("claim_id", "closed_at AS validity_to")
     return overwrite(claims, deleted, ["claim_id"])

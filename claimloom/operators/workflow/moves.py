@@ -16,6 +16,8 @@ from claimloom.operators.core.versions import patches
 from claimloom.rules import Rules
 from claimloom.sources.scratch import stage
 
+# What a move knows about its claim, and what a log entry says about a move.
+MOVE_FACTS = ("status", "insuree_id", "facility_id", "date_from", "claimed")
 LOG_FIELDS = ("return_type", "predefined_reason", "reason", "returned_at")
 
 # Replaying a block copies its list of statuses once per step, so blocks are kept short.
@@ -54,11 +56,9 @@ def status_moves(
         "code_required": f"{is_change} AND body.status = {Status.REJECTED} AND coalesce(body.rejection_code, 0) = 0",
         "unknown": "claim_id IS NULL",
     }
-    facts = ("status", "insuree_id", "facility_id", "date_from", "claimed")
-    flagged = with_flags(stage(claims.select("claim_uuid", "claim_id", *facts)), checkins, rules)
     landing = F.coalesce(*diversions, F.expr(f"IF({is_change} AND asked = {Status.CHECKED}, next_status, asked)"))
     return (
-        name_claims(requests, flagged, *facts, "checkin_count", "next_status")
+        name_claims(requests, with_flags(claims, checkins, rules), *MOVE_FACTS, "checkin_count", "next_status")
         .withColumns(columns(asked="body.status", refusal=first_match(refusals)))
         .withColumn("landing", landing)
     )

@@ -7,7 +7,6 @@ from claimloom.functions.dates import CURRENT
 from claimloom.functions.money import total
 from claimloom.functions.sql import columns, named
 from claimloom.functions.terms import APPROVED_VALUE, NO_REASON, PASSED, REQUEST_ORDER, REQUEST_TURN
-from claimloom.operators.core.grouping import among
 from claimloom.operators.core.ordering import last_of, with_earlier
 from claimloom.operators.core.versions import LINE_KEY, after_change, all_versions, patches
 from claimloom.sources.scratch import stage
@@ -39,7 +38,7 @@ def line_changes(reviews: DataFrame, lines: DataFrame) -> DataFrame:
 
 def with_verdicts(reviews: DataFrame, changes: DataFrame, lines: DataFrame) -> DataFrame:
     """Add how each review left its claim: line counts, ``new_status``, ``approved``, any new ``claimed``."""
-    before = all_versions(among(lines, reviews, "claim_id"), changes, LINE_KEY).where("replaced")
+    before = all_versions(lines, changes, LINE_KEY).where("replaced")
     after = before.withColumns(columns(**{name: after_change(name) for name in _REVIEWED}))
     tallies = after.groupBy("archive_id").agg(
         *named(

@@ -1,5 +1,6 @@
 """Jobs that decide claims and keep the ledger."""
 
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
@@ -27,6 +28,7 @@ from claimloom.operators.adjudication.ledger import (
 )
 from claimloom.operators.adjudication.totals import settle_claims, settle_lines
 from claimloom.operators.core.grouping import among
+from claimloom.operators.core.identifiers import highest_id
 from claimloom.operators.core.requests import name_claims
 from claimloom.operators.core.versions import (
     LINE_KEY,
@@ -79,12 +81,14 @@ def validate_claims(
     """
     tables = Tables(spark, source)
     with JobOutput(tables, output, "validate_claims") as job:
-        decided = validate_batch(select_batch(tables, batch), tables, rules, in_order)
+        selected = select_batch(tables, batch)
+        claims, lines = job.take_out(selected.claims, "claims", "claim_lines")
+        decided = validate_batch(selected, tables, rules, in_order)
         rejected = decided.claims.where(f"NOT {recording.ACCEPTED}").selectExpr(
             "claim_id", f"{Status.REJECTED} AS status", "rejection_reason"
         )
-        job.replace("claim_lines", overwrite(tables["claim_lines"], decided.lines, ["claim_id", *LINE_KEY]))
-        job.replace("claims", overwrite(tables["claims"], rejected))
+        job.put_back("claim_lines", overwrite(lines, decided.lines, LINE_KEY))
+        job.put_back("claims", overwrite(claims, rejected))
         job.replace("errors", decided.errors())
     return decided.lines.selectExpr("kind", "line_id", "claim_id", "coalesce(rejection_reason, 0) AS reason")
 
@@ -117,8 +121,7 @@ def submit_claims(
     """
     tables = Tables(spark, source)
     with JobOutput(tables, output, "submit_claims") as job:
-        decided = _decide(select_batch(tables, batch), tables, rules, at)
-        changes = _record(job, tables, decided, recording.submission(decided.claims), at)
+        changes = _decide_and_store(job, select_batch(tables, batch), rules, at, recording.submission)
     return changes.selectExpr(*_VERDICT)
 
 
@@ -137,8 +140,7 @@ def process_claims(
     """
     tables = Tables(spark, source)
     with JobOutput(tables, output, "process_claims") as job:
-        decided = _decide(select_batch(tables, batch), tables, rules, at)
-        changes = _record(job, tables, decided, recording.processing(decided.claims), at, with_values=True)
+        changes = _decide_and_store(job, select_batch(tables, batch), rules, at, recording.processing, with_values=True)
     remunerated = f"{recording.REMUNERATED} AS remunerated"
     return changes.selectExpr("claim_id", "new_status AS status", "deducted", "paid AS approved", remunerated)
 
@@ -168,8 +170,8 @@ def deliver_reviews(
         batch = select_batch(tables, due)
         # A claim that is already rejected stays so, and must not post anything for lines that would pass.
         standing = batch.claims.where(f"status <> {Status.REJECTED}")
-        decided = _decide(replace(batch, lines=among(batch.lines, standing, "claim_id")), tables, rules, at)
-        changes = _record(job, tables, decided, recording.review_delivery(decided.claims), at)
+        batch = replace(batch, lines=among(batch.lines, standing, "claim_id"))
+        changes = _decide_and_store(job, batch, rules, at, recording.review_delivery)
     return changes.selectExpr(*_VERDICT)
 
 
@@ -199,7 +201,7 @@ def enter_and_submit_claims(
         job.extend("claim_lines", as_table(apply_changes(lines, line_changes, LINE_KEY), "claim_lines"))
         job.extend("claims", as_table(apply_changes(claims, changes, ["claim_id"]), "claims"))
         postings = decided.postings.join(moments, "claim_id")
-        job.extend("claim_ledger", ledger_rows(postings, tables["claim_ledger"], "requested_at"))
+        job.extend("claim_ledger", ledger_rows(postings, tables, "requested_at"))
         _report(job, decided, changes)
     outcomes = judged.selectExpr("request_id", "outcome", "IF(accepted, claim_id, NULL) AS claim_id")
     return outcomes.join(changes, "claim_id", "left").selectExpr("request_id", "outcome", *_VERDICT)
@@ -220,14 +222,13 @@ def settle_batch(
     Updates ``claim_lines`` and ``claims`` in place. Writes and returns each claim's ``settlement``.
     """
     tables = Tables(spark, source)
-    claims, lines = select_batch(tables, batch).claims, tables["claim_lines"]
     with JobOutput(tables, output, "settle_batch") as job:
+        claims, lines = job.take_out(select_batch(tables, batch).claims, "claims", "claim_lines")
         settled = stage(settle_lines(claims, lines, ratio))
-        line_key = ["claim_id", *LINE_KEY]
-        job.replace("claim_lines", overwrite(lines, settled.select(*line_key, "remunerated"), line_key))
+        job.put_back("claim_lines", overwrite(lines, settled.select(*LINE_KEY, "remunerated"), LINE_KEY))
         job.replace("settlement", settle_claims(claims, settled, ratio, extra))
         totals = job.read("settlement").drop("line_count", "lines_remunerated")
-        job.replace("claims", overwrite(tables["claims"], totals))
+        job.put_back("claims", overwrite(claims, totals))
     return job.read("settlement")
 
 
@@ -236,34 +237,34 @@ def repair_ledger(
 ) -> DataFrame:
     """Reconcile ``claim_ledger`` with the lines of finished claims; write and return the ``corrections``."""
     tables = Tables(spark, source)
-    ledger = tables["claim_ledger"]
     with JobOutput(tables, output, "repair_ledger") as job:
-        job.replace("corrections", find_corrections(tables["claims"], tables["claim_lines"], ledger))
-        job.replace("claim_ledger", corrected_ledger(ledger, job.read("corrections"), tables, at))
-    return job.read("corrections").select(*CORRECTION_COLUMNS)
+        job.replace("corrections", find_corrections(tables["claims"], tables["claim_lines"], tables["claim_ledger"]))
+        corrections = job.read("corrections")
+        (ledger,) = job.take_out(corrections, "claim_ledger")
+        job.put_back("claim_ledger", corrected_ledger(ledger, corrections, tables, at))
+    return corrections.select(*CORRECTION_COLUMNS)
 
 
-def _decide(batch: Batch, tables: Tables, rules: Rules, at: datetime) -> Decisions:
-    """Adjudicate stored claims, adding when that takes effect and the ids of the versions it replaces."""
-    decided = adjudicate(batch, tables, rules)
-    stamped = decided.claims.withColumns(columns(requested_at=literal(at)))
-    return replace(decided, claims=stage(with_archive_ids(stamped, tables)))
-
-
-def _record(
+def _decide_and_store(
     job: JobOutput,
-    tables: Tables,
-    decided: Decisions,
-    changes: DataFrame,
+    batch: Batch,
+    rules: Rules,
     at: datetime,
+    record: Callable[[DataFrame], DataFrame],
     with_values: bool = False,
 ) -> DataFrame:
+    """Adjudicate stored claims and write their new versions; return the changes that ``record`` makes of them."""
+    tables = job.tables
+    claims, lines, ledger = job.take_out(batch.claims, "claims", "claim_lines", "claim_ledger")
+    decided = adjudicate(batch, tables, rules)
+    stamped = with_archive_ids(decided.claims.withColumns(columns(requested_at=literal(at))), tables)
+    decided = replace(decided, claims=stage(stamped))
+    changes = record(decided.claims)
     moments = decided.claims.select("claim_id", "requested_at", "archive_id")
     line_changes = recording.line_changes(decided.lines, moments, with_values)
-    job.replace("claim_lines", revise_lines(tables, line_changes))
-    job.replace("claims", revise_claims(tables, changes))
-    ledger = post_ledger(tables["claim_ledger"], moments.select("claim_id"), decided.postings, at)
-    job.replace("claim_ledger", ledger)
+    job.put_back("claim_lines", revise_lines(lines, line_changes, highest_id(tables, "claim_lines")))
+    job.put_back("claims", revise_claims(claims, changes, tables))
+    job.put_back("claim_ledger", post_ledger(ledger, decided.postings, tables, at))
     _report(job, decided, changes)
     return changes
 

@@ -167,14 +167,15 @@ def apply_claim_edits(
     Returns the outcome per request and claim, with the numbers of lines kept, added and closed.
     """
     with RequestJob(spark, source, output, "apply_claim_edits", "update") as job:
-        tables = job.tables
+        tables, claims = job.tables, job.take_out_named_claims()
+        lines = job.take_out_lines(claims)
         forms = resolve_forms(job.requests(payloads.CLAIM_FORM), tables)
-        judged = stage(editing.judge_edits(forms, job.named_claims(), tables["claim_lines"], rules))
+        judged = stage(editing.judge_edits(forms, claims, lines, rules))
         refused = judged.where("outcome <> 'applied'")
         job.quarantine(refused)
         edits = stage(editing.sequence_edits(judged.where("outcome = 'applied'"), tables))
-        job.replace("claims", revise_claims(tables, editing.claim_changes(edits)))
-        job.replace("claim_lines", editing.edited_lines(edits, tables))
+        job.put_back("claims", revise_claims(claims, editing.claim_changes(edits), tables))
+        job.put_back("claim_lines", editing.edited_lines(lines, edits, tables))
     outcome = ("request_id", "claim_uuid", "outcome")
     applied = edits.select(*outcome, "code", "body.date_to", "lines_kept", "lines_added", "lines_closed")
     return applied.unionByName(refused.select(*outcome), allowMissingColumns=True)
@@ -194,14 +195,14 @@ def ingest_attachments(
     with each file's place. Returns the outcome per request and claim.
     """
     with RequestJob(spark, source, output, "ingest_attachments", "attach") as job:
-        requests = job.requests(payloads.UPLOAD)
-        asked = name_claims(requests, job.named_claims(), attachments.HIGHEST_NUMBER)
+        claims = job.take_out_named_claims()
+        asked = name_claims(job.requests(payloads.UPLOAD), claims, attachments.HIGHEST_NUMBER)
         judged = stage(attachments.judge_uploads(asked, allowed_domains, known_types))
         job.quarantine(judged.where("outcome <> 'stored'"))
         files = judged.where("path IS NOT NULL").selectExpr("path", "unbase64(document) AS content")
         uploads = attachments.number_uploads(judged.where("outcome = 'stored'"))
         job.extend("uploads", uploads.join(write_files(files, f"{job.folder}/files"), "path", "left"))
-        job.replace("claims", attachments.with_uploads(job.tables["claims"], uploads))
+        job.put_back("claims", attachments.with_uploads(claims, uploads))
     return judged.join(job.read("uploads").select("path", "size_bytes", "sha256"), "path", "left").select(
         "request_id", "claim_uuid", "outcome", "host", "folder", "size_bytes", "sha256"
     )
@@ -213,15 +214,14 @@ def revise_attachments(spark: SparkSession, source: str, output: str | None = No
     Returns each attachment that changed, as it stands at the end.
     """
     with RequestJob(spark, source, output, "revise_attachments", "update_attachment", "delete_attachment") as job:
-        claims = job.tables["claims"]
-        requests = job.requests(payloads.ATTACHMENT_CHANGE)
-        asked = name_claims(requests, job.named_claims(), attachments.OPEN_NUMBERS)
+        claims = job.take_out_named_claims()
+        asked = name_claims(job.requests(payloads.ATTACHMENT_CHANGE), claims, attachments.OPEN_NUMBERS)
         judged = attachments.judge_revisions(stage(attachments.target_revisions(asked)))
         job.quarantine(judged.where("outcome <> 'applied'"))
-        stored, applied = attachments.stored_attachments(claims), judged.where("outcome = 'applied'")
+        stored, applied = attachments.stored_attachments(job.tables["claims"]), judged.where("outcome = 'applied'")
         job.replace("attachments", attachments.revised_attachments(stored, applied))
         revised = job.read("attachments").where("updates IS NOT NULL")
-        job.replace("claims", attachments.with_revisions(claims, revised))
+        job.put_back("claims", attachments.with_revisions(claims, revised))
     return revised.select("claim_id", "attachment_no", "title", "filename", "updates", "validity_to")
 
 

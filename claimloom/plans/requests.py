@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimloom.functions.documents import Layout
 from claimloom.operators.core.requests import named_in, pending_deliveries, read_requests
 from claimloom.sources.outputs import JobOutput
+from claimloom.sources.scratch import stage
 from claimloom.sources.tables import Tables
 
 _QUARANTINED = ("request_id", "request_type", "claim_uuid", "outcome", "error_code", "payload")
@@ -16,9 +17,8 @@ class RequestJob(JobOutput):
     """A job that handles the pending requests of some types, and records them so that no later job does."""
 
     def __init__(self, spark: SparkSession, source: str, folder: str | None, job: str, *request_types: str):
-        self.tables = Tables(spark, source)
+        super().__init__(Tables(spark, source), folder, job)
         self._deliveries = pending_deliveries(self.tables, *request_types)
-        super().__init__(self.tables, folder, job)
 
     def __enter__(self) -> Self:
         super().__enter__()
@@ -31,7 +31,19 @@ class RequestJob(JobOutput):
 
     def named_claims(self, closed_too: bool = False) -> DataFrame:
         """The current claims, or all claim rows, that any of the requests names."""
-        return named_in(self._deliveries, self.tables["claims"] if closed_too else self.tables.current("claims"))
+        claims = self.tables["claims"] if closed_too else self.tables.current("claims")
+        return stage(named_in(self._deliveries, claims))
+
+    def take_out_named_claims(self, closed_too: bool = False) -> DataFrame:
+        """Take the named claims out of ``claims``."""
+        claims = self.named_claims(closed_too)
+        self.take_out(claims, "claims")
+        return claims
+
+    def take_out_lines(self, claims: DataFrame) -> DataFrame:
+        """Take the lines of the claims out of ``claim_lines``."""
+        (lines,) = self.take_out(claims, "claim_lines")
+        return stage(lines)
 
     def quarantine(self, refused: DataFrame) -> None:
         """Keep refused requests with their outcome and raw payload, for their senders to correct."""

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from claimloom.codes import Status
 from claimloom.functions.sql import columns, first_match, named, one_of
+from claimloom.operators.core.identifiers import highest_id
 from claimloom.operators.core.requests import name_claims, named_in, read_requests
 from claimloom.operators.core.versions import revise_claims, revise_lines, with_archive_ids
 from claimloom.operators.workflow import feedback, moves, reviews, runs
@@ -31,11 +32,11 @@ def change_claim_status(
     Writes ``claims`` and ``run_statistics`` per request. Returns the outcome per request and claim.
     """
     with RequestJob(spark, source, output, "change_claim_status", "change_status") as job:
-        tables = job.tables
+        tables, claims = job.tables, job.take_out_named_claims()
         requests = job.requests(payloads.STATUS_CHANGE)
-        asked = stage(moves.status_moves(requests, job.named_claims(), tables["checkins"], rules, diversions))
+        asked = stage(moves.status_moves(requests, claims, tables["checkins"], rules, diversions))
         judged = stage(moves.replay_moves(asked))
-        job.replace("claims", revise_claims(tables, moves.status_changes(judged.where("outcome = 'moved'"))))
+        job.put_back("claims", revise_claims(claims, moves.status_changes(judged.where("outcome = 'moved'")), tables))
         job.quarantine(judged.where("outcome <> 'moved'"))
         job.replace("run_statistics", runs.move_statistics(judged))
     return judged.select("request_id", "claim_uuid", "outcome", "from_status", "to_status")
@@ -47,14 +48,14 @@ def return_claims(spark: SparkSession, source: str, output: str | None = None) -
     Writes ``claims`` and ``return_log``. Returns the outcome per request and claim, with its log entry.
     """
     with RequestJob(spark, source, output, "return_claims", "return", "resubmit") as job:
-        tables = job.tables
+        tables, claims = job.tables, job.take_out_named_claims()
         requests = job.requests(payloads.RETURN)
-        asked = stage(moves.return_moves(requests, job.named_claims()))
+        asked = stage(moves.return_moves(requests, claims))
         judged = stage(moves.replay_moves(asked))
         job.quarantine(judged.where("outcome <> 'moved'"))
         logged = stage(moves.with_log_entries(judged.where("outcome = 'moved'")))
         job.replace("return_log", moves.return_log(tables["claims"], logged))
-        job.replace("claims", revise_claims(tables, moves.return_changes(logged)))
+        job.put_back("claims", revise_claims(claims, moves.return_changes(logged), tables))
     outcome = ("request_id", "claim_uuid", "outcome")
     refused = judged.where("outcome <> 'moved'").select(*outcome)
     return logged.select(*outcome, *moves.LOG_FIELDS, "log_length").unionByName(refused, allowMissingColumns=True)
@@ -74,9 +75,9 @@ def delete_claims(spark: SparkSession, source: str, output: str | None = None) -
     Returns the outcome per request and uuid.
     """
     with RequestJob(spark, source, output, "delete_claims", "delete") as job:
-        asked = stage(name_claims(job.requests(), job.named_claims(closed_too=True), "validity_to"))
-        outcomes = judge_deletions(asked)
-        job.replace("claims", close_claims(job.tables["claims"], outcomes))
+        claims = job.take_out_named_claims(closed_too=True)
+        outcomes = stage(judge_deletions(name_claims(job.requests(), claims, "validity_to")))
+        job.put_back("claims", close_claims(claims, outcomes))
         job.quarantine(outcomes.where("outcome <> 'deleted'"))
     return outcomes
 
@@ -87,8 +88,9 @@ def mark_claims(spark: SparkSession, source: str, output: str | None = None) ->
     Writes ``claims``. Returns each marked claim with its final statuses.
     """
     with RequestJob(spark, source, output, "mark_claims", *feedback.REVIEW_MARKS, *feedback.FEEDBACK_MARKS) as job:
-        marks = _applicable(job, feedback.name_marks(job.requests(), job.named_claims()))
-        job.replace("claims", revise_claims(job.tables, feedback.mark_changes(marks)))
+        claims = job.take_out_named_claims()
+        marks = _applicable(job, feedback.name_marks(job.requests(), claims))
+        job.put_back("claims", revise_claims(claims, feedback.mark_changes(marks), job.tables))
     return feedback.marked_claims(marks)
 
 
@@ -98,9 +100,10 @@ def assign_feedback_officers(spark: SparkSession, source: str, output: str | Non
     Writes ``claims`` and adds to ``prompts``. Returns the outcome per request and claim.
     """
     with RequestJob(spark, source, output, "assign_feedback_officers", "select_feedback") as job:
-        judged = stage(feedback.find_officers(job.requests(), job.named_claims(), job.tables))
+        claims = job.take_out_named_claims()
+        judged = stage(feedback.find_officers(job.requests(), claims, job.tables))
         prompts = judged.where("outcome = 'prompted'").drop("outcome")
-        job.replace("claims", revise_claims(job.tables, feedback.prompt_changes(prompts)))
+        job.put_back("claims", revise_claims(claims, feedback.prompt_changes(prompts), job.tables))
         job.extend("prompts", prompts)
         job.quarantine(judged.where("outcome <> 'prompted'"))
     return judged.select("request_id", "claim_uuid", "outcome", "officer_id", "phone", "prompt_date")
@@ -112,9 +115,10 @@ def deliver_feedback(spark: SparkSession, source: str, output: str | None = None
     Writes and returns ``feedback``, which has one row for each claim with answers.
     """
     with RequestJob(spark, source, output, "deliver_feedback", "feedback") as job:
-        answers = _applicable(job, name_claims(job.requests(payloads.FEEDBACK), job.named_claims(), "prompt"))
+        claims = job.take_out_named_claims()
+        answers = _applicable(job, name_claims(job.requests(payloads.FEEDBACK), claims, "prompt"))
         job.replace("feedback", feedback.merge_feedback(job.tables.current("claims"), answers))
-        job.replace("claims", revise_claims(job.tables, feedback.answer_changes(answers)))
+        job.put_back("claims", revise_claims(claims, feedback.answer_changes(answers), job.tables))
     return job.read("feedback")
 
 
@@ -125,15 +129,15 @@ def apply_reviews(spark: SparkSession, source: str, output: str | None = None) -
     ledger rows. Returns each reviewed claim after its last review.
     """
     with RequestJob(spark, source, output, "apply_reviews", "review") as job:
-        tables, lines = job.tables, job.tables["claim_lines"]
-        requests = job.requests(payloads.REVIEW)
-        asked = name_claims(requests, job.named_claims(), "status", "review_status")
+        tables, claims = job.tables, job.take_out_named_claims()
+        lines = job.take_out_lines(claims)
+        asked = name_claims(job.requests(payloads.REVIEW), claims, "status", "review_status")
         applied = _applicable(job, with_archive_ids(asked, tables))
         job.extend("submitted_reviews", as_table(applied.where("body.submit_review"), "submitted_reviews"))
         changes = stage(reviews.line_changes(applied, lines))
-        job.replace("claim_lines", revise_lines(tables, changes))
+        job.put_back("claim_lines", revise_lines(lines, changes, highest_id(tables, "claim_lines")))
         verdicts = reviews.with_verdicts(applied, changes, lines)
-        job.replace("claims", revise_claims(tables, reviews.claim_changes(verdicts)))
+        job.put_back("claims", revise_claims(claims, reviews.claim_changes(verdicts), tables))
     return reviews.reviewed_claims(verdicts)
 
 

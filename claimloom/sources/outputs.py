@@ -7,7 +7,7 @@ it is complete, and a job that was stopped is simply run again.
 
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
 from typing import Self
 
@@ -15,7 +15,9 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from claimloom.sources.files import SharedPath
+from claimloom.sources.schemas import as_table
 from claimloom.sources.scratch import scratch_folder
+from claimloom.sources.splitting import ClaimSplitter
 from claimloom.sources.tables import MANIFEST, Tables
 
 _CONCURRENT_WRITES = 8
@@ -35,11 +37,12 @@ class JobOutput:
 
     def __init__(self, source: Tables, folder: str | None, job: str):
         self._spark = source.spark
-        self._source = source
+        self.tables = source
         self._job = job
         self.folder = SharedPath(self._spark, str(folder or scratch_folder(self._spark, job))).uri()
         self._datasets = dict(source.paths)
         self._writes: dict[str, tuple[Future, DataFrame, str]] = {}
+        self._taken_out: set[str] = set()
 
     def __enter__(self) -> Self:
         self._check_folder()
@@ -49,27 +52,52 @@ class JobOutput:
 
     def __exit__(self, error_type: type | None, *_: object) -> None:
         self._pool.shutdown(cancel_futures=error_type is not None)
-        if error_type is None:
-            for write, _rows, _format in self._writes.values():
-                write.result()
-            self._write_manifest(complete=True, datasets=self._datasets)
-            _log.info("%s is complete in %s", self._job, self.folder)
-
-    def replace(
-        self, name: str, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()
-    ) -> None:
+        if error_type is not None:
+            return
+        if self._taken_out:
+            raise RuntimeError(f"{self._job} took rows out of {sorted(self._taken_out)} and did not put them back")
+        for write, _rows, _format in self._writes.values():
+            write.result()
+        self._write_manifest(complete=True, datasets=self._datasets)
+        _log.info("%s is complete in %s", self._job, self.folder)
+
+    def replace(self, name: str, rows: DataFrame, file_format: str = "parquet") -> None:
         """Start writing a dataset that stands in for any earlier one of that name."""
         path = f"{self.folder}/{name}.{file_format}"
         writer = rows.write.format(file_format).mode("overwrite").option("partitionOverwriteMode", "static")
-        save = inheritable_thread_target(self._spark)(writer.partitionBy(*partition_by).save)
-        self._writes[name] = (self._pool.submit(save, path), rows, file_format)
+        self._writes[name] = (self._start(writer.save, path), rows, file_format)
         self._datasets[name] = [path]
 
     def extend(self, name: str, rows: DataFrame) -> None:
         """Start writing rows that are added to the source's table, which is not copied."""
         self.replace(name, rows)
-        if name in self._source:
-            self._datasets[name] = self._source.paths[name] + self._datasets[name]
+        if name in self.tables:
+            self._datasets[name] = self.tables.paths[name] + self._datasets[name]
+
+    def take_out(self, claims: DataFrame, *tables: str) -> list[DataFrame]:
+        """Start copying the source's tables without the rows of the claims, and return those rows.
+
+        The copies run while the job decides. It must then ``put_back`` what has become of each table's rows.
+        """
+        splitter, taken = ClaimSplitter(claims), []
+        for table in tables:
+            own, others = splitter.split(self.tables[table])
+            self.replace(table, others)
+            self._taken_out.add(table)
+            taken.append(own)
+        return taken
+
+    def put_back(self, table: str, rows: DataFrame) -> None:
+        """Complete a table from which rows were taken out, with all versions of those rows."""
+        self._taken_out.remove(table)
+        copy, others, file_format = self._writes[table]
+        writer = as_table(rows, table).write.format(file_format).mode("append")
+
+        def append_after_copy(path: str) -> None:
+            copy.result()
+            writer.save(path)
+
+        self._writes[table] = (self._start(append_after_copy, self._datasets[table][0]), others, file_format)
 
     def read(self, name: str) -> DataFrame:
         """Wait for a dataset and read back the rows that this job wrote to it."""
@@ -78,8 +106,11 @@ class JobOutput:
         reader = self._spark.read.schema(rows.schema).options(mode="FAILFAST", maxStringLen=2**31 - 1)
         return reader.format(file_format).load(self._datasets[name][-1])
 
+    def _start(self, save: Callable[[str], None], path: str) -> Future:
+        return self._pool.submit(inheritable_thread_target(self._spark)(save), path)
+
     def _check_folder(self) -> None:
-        if any(path.startswith(f"{self.folder}/") for paths in self._source.paths.values() for path in paths):
+        if any(path.startswith(f"{self.folder}/") for paths in self.tables.paths.values() for path in paths):
             raise ValueError(f"the output folder {self.folder} holds tables that the job reads")
         is_job_output = SharedPath(self._spark, f"{self.folder}/{MANIFEST}").exists()
         if not is_job_output and not SharedPath(self._spark, self.folder).is_unused():

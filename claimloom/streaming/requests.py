@@ -6,7 +6,7 @@ from claimloom.functions.sql import named
 from claimloom.functions.terms import REQUEST_TURN
 from claimloom.operators.core.grouping import among
 from claimloom.operators.core.requests import NAMED_UUIDS, named_in, read_requests
-from claimloom.operators.workflow.moves import replay_moves, status_moves
+from claimloom.operators.workflow.moves import MOVE_FACTS, replay_moves, status_moves
 from claimloom.rules import DEFAULT_RULES, Rules
 from claimloom.sources import payloads
 from claimloom.sources.outputs import JobOutput
@@ -93,7 +93,7 @@ def _moves_in(deliveries: DataFrame, tables: Tables, rules: Rules) -> DataFrame:
     deliveries = deliveries.where("request_type IN ('change_status', 'return', 'resubmit')")
     changes = read_requests(deliveries.where("request_type = 'change_status'"), payloads.STATUS_CHANGE)
     returns = read_requests(deliveries.where("request_type <> 'change_status'"), payloads.RETURN)
-    claims = named_in(deliveries, tables.current("claims"))
+    claims = stage(named_in(deliveries, tables.current("claims")).select("claim_id", "claim_uuid", *MOVE_FACTS))
     moves = status_moves(changes.unionByName(returns, allowMissingColumns=True), claims, tables["checkins"], rules)
     return moves.where("asked IS NOT NULL AND claim_id IS NOT NULL")
 

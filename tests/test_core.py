@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from claimloom.functions.dates import code_year, ethiopian_period, is_adult
 from claimloom.functions.money import ratio
 from claimloom.functions.sql import literal
-from claimloom.operators.core import versions
 from claimloom.operators.core.folding import Balances, fold_in_order
 from claimloom.operators.core.graphs import ancestors, chain_roots, page_rank
 from claimloom.operators.core.grouping import attach
@@ -98,15 +97,6 @@ def test_new_ids_are_unique_and_do_not_depend_on_partitions(spark):
     assert len(set(ids[0].values())) == 50_000 and min(ids[0].values()) > 99
 
 
-def test_merging_by_ranges_of_ids_changes_only_the_named_rows(spark, monkeypatch):
-    monkeypatch.setattr(versions, "_MAX_BROADCAST_IDS", 2)
-    rows = spark.range(-20, 60).selectExpr("id AS claim_id", "'old' AS note")
-    updates = frame(spark, [{"claim_id": claim_id, "note": "new"} for claim_id in (-3, 4, 5, 17)])
-    merged = by_key(rows_of(versions.overwrite(rows, updates)), "claim_id")
-    assert len(merged) == 80
-    assert {claim_id for claim_id, row in merged.items() if row["note"] == "new"} == {-3, 4, 5, 17}
-
-
 def test_versions_are_valid_from_the_first_midnight_and_closed_ones_win(spark):
     prices = frame(
         spark,

@@ -7,6 +7,7 @@ import pytest
 from claimloom.cli import main
 from claimloom.plans.indicators import contracted_facilities
 from claimloom.plans.workflow import delete_claims
+from claimloom.sources import splitting
 from claimloom.sources import tables as table_source
 from claimloom.sources.extracts import Extract, read_extracts
 from claimloom.sources.outputs import JobOutput
@@ -29,6 +30,21 @@ def test_a_stopped_job_is_unreadable_until_it_has_been_run_again(spark, sample,
     assert_same_rows(rows_of(Tables(spark, tmp_path)["quarantine"]), query(undisturbed, "FROM quarantine"))
 
 
+def test_rows_that_were_taken_out_must_be_put_back(spark, sample, tmp_path):
+    tables = Tables(spark, sample)
+    with pytest.raises(RuntimeError, match="did not put them back"), JobOutput(tables, tmp_path, "forgetful") as job:
+        job.take_out(tables.current("claims"), "claim_ledger")
+
+
+@pytest.mark.parametrize("max_ids", [2, 10])
+def test_splitting_by_claims_is_exact_with_ids_and_with_ranges(max_ids, spark, monkeypatch):
+    monkeypatch.setattr(splitting, "MAX_BROADCAST_IDS", max_ids)
+    claims = spark.sql("SELECT explode(array(-3L, 4L, 5L, 5L, 17L)) AS claim_id")
+    own, others = splitting.ClaimSplitter(claims).split(spark.range(-20, 60).toDF("claim_id"))
+    assert sorted(row.claim_id for row in own.collect()) == [-3, 4, 5, 17]
+    assert sorted(row.claim_id for row in own.union(others).collect()) == list(range(-20, 60))
+
+
 def test_an_empty_result_replaces_what_was_published(spark, sample, tmp_path):
     assert rows_of(contracted_facilities(spark, sample, tmp_path))
     contracted_facilities(spark, sample, tmp_path, as_of=date(2999, 1, 1))
