@@ -6,6 +6,11 @@ def cents(amount: str) -> str:
     return f"CAST({amount} AS DECIMAL(38,2))"
 
 
+def storable(amount: str) -> str:
+    """A total of figures from a request, in the tables' type. It is null if too large, not a reason to stop."""
+    return f"try_cast({amount} AS DECIMAL(18,2))"
+
+
 def exact(amount: str) -> str:
     """The amount in a type that is fine enough for valuation, yet narrow enough to add without rounding."""
     return f"CAST({amount} AS DECIMAL(28,8))"

@@ -56,9 +56,12 @@ def all_versions(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> Da
         states = changes.selectExpr("*", "explode(array(false, true)) AS _last").selectExpr(
             "*", *(f"IF(_last, {_PATCH}{name}, NULL) AS {_EARLIER_PATCH}{name}" for name in names)
         )
+    values = {name: after_change(name, _EARLIER_PATCH) for name in names}
+    # Another job may have changed the row after this request was made, and time must not run backwards.
+    values["validity_from"] = f"greatest(validity_from, {values['validity_from']})"
     return (
         rows.join(states, list(keys), "left")
-        .withColumns(columns(replaced="_last IS FALSE", **{name: after_change(name, _EARLIER_PATCH) for name in names}))
+        .withColumns(columns(replaced="_last IS FALSE", **values))
         .drop("_last", *(_EARLIER_PATCH + name for name in names))
     )
 
@@ -97,7 +100,7 @@ def revise_lines(lines: DataFrame, changes: DataFrame, used_ids: Column) -> Data
 
 
 def _archive_replaced(versions: DataFrame, table: str, **archived: str) -> DataFrame:
-    archived["validity_to"] = "coalesce(validity_to, requested_at)"
+    archived["validity_to"] = "coalesce(validity_to, greatest(requested_at, validity_from))"
     return as_table(versions, table, **{name: f"IF(replaced, {value}, {name})" for name, value in archived.items()})
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from claimloom.codes import IntakeError, LineStatus, Mark, Status
 from claimloom.functions.dates import code_year
+from claimloom.functions.money import storable
 from claimloom.functions.sql import Constant, columns, first_match
 from claimloom.functions.terms import REQUEST_ORDER
 from claimloom.functions.text import uuid_from
@@ -50,7 +51,7 @@ def judge_xml_claims(forms: DataFrame, tables: Tables) -> DataFrame:
     return _judge_with_own_code(stated, tables, "error_code", errors, IntakeError.NONE)
 
 
-def judge_entries(forms: DataFrame, tables: Tables, rules: Rules) -> DataFrame:
+def judge_entries(forms: DataFrame, tables: Tables, rules: Rules, **further_refusals: str) -> DataFrame:
     """Add the ``outcome`` of each form that is to be entered under its sender's code."""
     refusals = {
         "unreadable": UNREADABLE,
@@ -59,6 +60,7 @@ def judge_entries(forms: DataFrame, tables: Tables, rules: Rules) -> DataFrame:
         "duplicate_code": "code_taken",
         "unknown_reference": UNKNOWN_CODE,
         "over_maximum": "over_maximum",
+        **further_refusals,
     }
     return _judge_with_own_code(forms, tables, "outcome", refusals, "entered")
 
@@ -103,7 +105,7 @@ def new_claims(judged: DataFrame) -> DataFrame:
         status=str(Status.ENTERED),
         review_status=str(Mark.IDLE),
         feedback_status=str(Mark.IDLE),
-        claimed="try_cast(claimed AS DECIMAL(18,2))",
+        claimed=storable("claimed"),
         validity_from="requested_at",
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from claimloom.codes import Status
 from claimloom.functions.dates import CURRENT
-from claimloom.functions.money import list_total
+from claimloom.functions.money import list_total, storable
 from claimloom.functions.sql import columns, first_match, named, one_of
 from claimloom.functions.terms import REQUEST_ORDER
 from claimloom.operators.core.grouping import attach
@@ -93,7 +93,7 @@ def claim_changes(edits: DataFrame) -> DataFrame:
             **{name: f"body.{name}" for name in FORM_FIELDS if name != "visit_type"},
             adjustment="STRING(NULL)",
             json_ext="STRING(NULL)",
-            claimed=f"try_cast({list_total(_STANDING_ENTRIES, 'l -> l.claimed_value')} AS DECIMAL(18,2))",
+            claimed=storable(list_total(_STANDING_ENTRIES, "l -> l.claimed_value")),
         ),
         *patches("admin_id IS NOT NULL", admin_id="admin_id"),
         *patches("body.visit_type IS NOT NULL", visit_type="body.visit_type"),

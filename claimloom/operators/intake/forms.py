@@ -20,6 +20,9 @@ EXTRA_DIAGNOSES = tuple(f"diagnosis_{number}_id" for number in range(1, 5))
 UNREADABLE = "body IS NULL"
 UNKNOWN_CODE = "insuree_id IS NULL OR facility_id IS NULL OR diagnosis_id IS NULL OR size(unknown_kinds) > 0"
 
+# Figures far beyond any real bill, which would overflow when the claim is valued.
+TOO_LARGE = "exists(lines, l -> abs(l.qty_provided) > 1E6 OR abs(l.qty_provided * l.price_asked) > 1E12)"
+
 _CODE_KEY = ["code_table", "kind", "code"]
 
 # The ids in a form's heading, each with the ``_CODE_KEY`` that stands for it.

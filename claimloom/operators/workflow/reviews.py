@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from claimloom.codes import LineStatus, Mark, Status
 from claimloom.functions.dates import CURRENT
-from claimloom.functions.money import total
+from claimloom.functions.money import storable, total
 from claimloom.functions.sql import columns, named
 from claimloom.functions.terms import APPROVED_VALUE, NO_REASON, PASSED, REQUEST_ORDER, REQUEST_TURN
 from claimloom.operators.core.ordering import last_of, with_earlier
@@ -45,7 +45,7 @@ def with_verdicts(reviews: DataFrame, changes: DataFrame, lines: DataFrame) -> D
             lines_passed=f"count_if({PASSED})",
             lines_rejected=f"count_if(status = {LineStatus.REJECTED})",
             passed_value=total(APPROVED_VALUE, where=f"{PASSED} AND {NO_REASON}"),
-            claimed="try_cast(sum(components_value) AS DECIMAL(18,2))",
+            claimed=storable("sum(components_value)"),
         )
     )
     tallied = stage(
@@ -65,7 +65,7 @@ def claim_changes(verdicts: DataFrame) -> DataFrame:
     """What each review sets on its claim."""
     return verdicts.select(
         *_REVIEW,
-        *patches(status="new_status", approved="approved", adjustment="adjustment"),
+        *patches(status="new_status", approved=storable("approved"), adjustment="adjustment"),
         *patches("claimed IS NOT NULL", claimed="claimed"),
         *patches("submit_review", review_status=str(Mark.DELIVERED)),
     )

@@ -39,7 +39,7 @@ from claimloom.operators.core.versions import (
     with_archive_ids,
 )
 from claimloom.operators.intake import admission
-from claimloom.operators.intake.forms import resolve_forms
+from claimloom.operators.intake.forms import TOO_LARGE, resolve_forms
 from claimloom.operators.workflow.runs import run_statistics
 from claimloom.plans.defaults import CLOCK
 from claimloom.plans.requests import RequestJob
@@ -186,7 +186,7 @@ def enter_and_submit_claims(
     with RequestJob(spark, source, output, "enter_and_submit_claims", "enter") as job:
         tables = job.tables
         forms = resolve_forms(job.requests(payloads.CLAIM_FORM), tables)
-        judged = stage(admission.judge_entries(forms, tables, rules))
+        judged = stage(admission.judge_entries(forms, tables, rules, too_large=TOO_LARGE))
         job.quarantine(judged.where("NOT accepted"))
         claims, lines = admission.new_claims(judged), stage(admission.new_lines(judged, tables))
         job.extend("claim_components", admission.components_of(lines, tables))

@@ -9,7 +9,7 @@ charge AS (
             ORDER BY list_position(['item', 'service', 'lab'], l.kind) NULLS LAST, l.kind, line_id) AS place,
         IF(qty_approved <> 0, qty_approved, qty_provided) AS paid_quantity,
         greatest(trunc(paid_quantity * unit_price), 0)::DECIMAL(24, 4) AS gross,
-        IF(limitation = 'F' AND limitation_value > 0, least(gross, paid_quantity * limitation_value), gross) AS amount,
+        IF(limitation = 'F' AND limitation_value > 0, least(gross, greatest(paid_quantity, 0) * limitation_value), gross) AS amount,
         IF(limitation = 'C' AND limitation_value > 0, limitation_value, 100) * 0.01 AS covered_share,
         coalesce(IF(adult, exclusion_adult, exclusion_child) IN ('B', IF(hospital_visit, 'H', 'N')), false) AS exempt
     FROM payable l LEFT JOIN benefit t ON t.product_id = l.product_id AND t.kind = l.kind AND t.code = l.billable_code

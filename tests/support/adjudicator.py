@@ -286,7 +286,7 @@ class Adjudicator:
             price = _first(line["price_approved"], line["price_asked"] if line["price_origin"] == "claim" else listed)
             quantity = line["qty_approved"] or line["qty_provided"]
             amount = Decimal(max(int(quantity * price), 0))
-            amount = min(amount, quantity * limit) if line["limitation"] == "F" and limit > 0 else amount
+            amount = min(amount, max(quantity, 0) * limit) if line["limitation"] == "F" and limit > 0 else amount
             own_share = min(amount, deductible - deducted)
             amount = (amount - own_share) * (limit / 100 if line["limitation"] == "C" and limit > 0 else 1)
             amount = min(amount, cap - under_cap) if cap > 0 else amount

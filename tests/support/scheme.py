@@ -119,7 +119,7 @@ def form(insuree: dict, *entries: dict, **fields: object) -> dict:
     return heading | {"date_from": "2025-07-10", "date_claimed": "2025-07-11", "lines": list(entries)} | fields
 
 
-def entry(billable: dict, quantity: float = 1, price: float = 10, **fields: object) -> dict:
+def entry(billable: dict, quantity: int | str = 1, price: int | str = 10, **fields: object) -> dict:
     """A line or a component of a form."""
     billed = {"kind": billable["kind"], "code": billable["code"]}
     return billed | {"qty_provided": str(quantity), "price_asked": str(price)} | fields

@@ -72,6 +72,9 @@ def add_moves_and_attachments(scheme: Scheme, w: SimpleNamespace) -> None:
     w.first_answer = scheme.request("feedback", w.returned, payload={"care_rendered": True})
     scheme.request("feedback", w.returned, payload={"assessment": 4})
 
+    w.changed_since = scheme.claim(w.patient, validity_from=datetime(2025, 9, 20))
+    scheme.request("feedback", w.changed_since, payload={})
+
     w.attached = scheme.claim(w.patient, attachments=[{"attachment_no": 3, "title": "old", "filename": "a.pdf"}])
     document = base64.b64encode(_SCAN).decode()
     for upload in ({"general_type": "FILE", "document": document}, {"general_type": "URL", "url": "https://a.invalid"}):
@@ -120,6 +123,20 @@ def test_a_refused_entry_reserves_no_code_and_components_are_stored(w, run):
     assert components == [(w.item["code_id"], 0), (w.service["code_id"], 2)]
 
 
+def test_absurd_figures_in_one_request_do_not_stop_a_job(run, tmp_path):
+    scheme, most = Scheme(), "9999999999999999.99"
+    item = scheme.billable("item")
+    patient = scheme.insuree(scheme.product([item]))
+    scheme.request("enter", payload=form(patient, entry(item, most, most), code="A"))
+    scheme.request("enter", payload=form(patient, entry(item), code="A"))
+    verdict = {"line_no": 1, "status": 1, "qty_approved": most, "price_approved": most}
+    scheme.request("review", scheme.claim(patient, item), payload={"lines": [verdict]})
+    source = scheme.write(tmp_path)
+    run.start("apply_reviews", source)
+    assert outcomes(run("enter_and_submit_claims", source)) == ["too_large", "entered"]
+    assert values(connect(run("apply_reviews", source).output), "SELECT DISTINCT approved FROM claims") == [(None,)]
+
+
 def test_requests_are_not_taken_again_by_a_later_run(w, run):
     first = run("enter_claims", w.source)
     second = run("enter_claims", first.output)
@@ -196,6 +213,12 @@ def test_feedback_is_replaced_whole_and_the_first_answer_closes_the_prompt(w, ru
     assert last["prompt"]["validity_to"] == w.first_answer["requested_at"]
 
 
+def test_a_request_older_than_the_stored_version_does_not_turn_time_back(w, run):
+    versions = versions_of(w.changed_since, run("deliver_feedback", w.source).output)
+    stored_at = w.changed_since["validity_from"]
+    assert {(v["validity_from"], v["validity_to"]) for v in versions} == {(stored_at, stored_at), (stored_at, None)}
+
+
 def test_files_are_laid_out_by_date_and_claim(w, run):
     result = run("ingest_attachments", w.source, allowed_domains=())
     assert outcomes(result) == ["stored", "stored"]
