@@ -83,7 +83,7 @@ def validate_claims(
     with JobOutput(tables, output, "validate_claims") as job:
         selected = select_batch(tables, batch)
         claims, lines = job.take_out(selected.claims, "claims", "claim_lines")
-        decided = validate_batch(selected, tables, rules, in_order)
+        decided = validate_batch(replace(selected, lines=lines), tables, rules, in_order)
         rejected = decided.claims.where(f"NOT {recording.ACCEPTED}").selectExpr(
             "claim_id", f"{Status.REJECTED} AS status", "rejection_reason"
         )
@@ -167,11 +167,7 @@ def deliver_reviews(
             due = due.unionByName(tables["submitted_reviews"].select("claim_id", "requested_at"))
             job.replace("submitted_reviews", tables["submitted_reviews"].where("false"))
         at = at or due.selectExpr("max(requested_at)").first()[0] or CLOCK
-        batch = select_batch(tables, due)
-        # A claim that is already rejected stays so, and must not post anything for lines that would pass.
-        standing = batch.claims.where(f"status <> {Status.REJECTED}")
-        batch = replace(batch, lines=among(batch.lines, standing, "claim_id"))
-        changes = _decide_and_store(job, batch, rules, at, recording.review_delivery)
+        changes = _decide_and_store(job, select_batch(tables, due), rules, at, recording.review_delivery, revive=False)
     return changes.selectExpr(*_VERDICT)
 
 
@@ -251,12 +247,18 @@ def _decide_and_store(
     rules: Rules,
     at: datetime,
     record: Callable[[DataFrame], DataFrame],
+    *,
     with_values: bool = False,
+    revive: bool = True,
 ) -> DataFrame:
     """Adjudicate stored claims and write their new versions; return the changes that ``record`` makes of them."""
     tables = job.tables
     claims, lines, ledger = job.take_out(batch.claims, "claims", "claim_lines", "claim_ledger")
-    decided = adjudicate(batch, tables, rules)
+    judged_lines = lines
+    if not revive:
+        # A claim without lines cannot be accepted, so one that is rejected already stays so and posts nothing.
+        judged_lines = among(lines, batch.claims.where(f"status <> {Status.REJECTED}"), "claim_id")
+    decided = adjudicate(replace(batch, lines=judged_lines), tables, rules)
     stamped = with_archive_ids(decided.claims.withColumns(columns(requested_at=literal(at))), tables)
     decided = replace(decided, claims=stage(stamped))
     changes = record(decided.claims)
