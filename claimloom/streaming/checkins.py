@@ -43,6 +43,7 @@ def stream_checkin_alerts(
             f"{job.folder}/alerts",
             "insuree_id BIGINT, alert_date DATE, scans BIGINT, facility_count BIGINT",
             latest_per("insuree_id", "alert_date"),
+            day_shard("alert_date"),
         )
 
         def raise_alerts(scans: DataFrame, batch_id: int) -> None:
