@@ -54,7 +54,37 @@ def with_earlier(
     """
     ordinary, large = split_off_large_groups(rows, keys)
     measured = _over_earlier(ordinary, keys, order, measures)
-    return measured if large is None else measured.unionByName(_over_slices(large, keys, order, measures))
+    if large is None:
+        return measured
+    return measured.unionByName(with_earlier_in_slices(large, keys, order, **measures))
+
+
+def with_earlier_in_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure
+) -> DataFrame:
+    """Like ``with_earlier``, for groups that are known to be large; without keys, all rows are one group.
+
+    The rows are cut into range partitions that each aggregate their own, and one total passes across each cut.
+    """
+    sliced = stage(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
+    turn = f"struct({', '.join(order)})"
+    slice_totals = sliced.groupBy("_slice", *keys).agg(
+        *named(**{name: m.in_group.format(value=m.value, order=turn) for name, m in measures.items()})
+    )
+    carried = {f"_carried_{name}": measure._replace(value=name) for name, measure in measures.items()}
+    # Only the first key of a slice can continue from an earlier one: at most one row per partition.
+    carry = (
+        _over_earlier(slice_totals, keys, ["_slice"], {**carried, "_continues": last_of("true")})
+        .where("_continues")
+        .select("_slice", *keys, *carried)
+    )
+    within_slice = _over_earlier(sliced, ["_slice", *keys], order, measures)
+    merged = {name: m.merge.format(earlier=f"_carried_{name}", later=name) for name, m in measures.items()}
+    return (
+        attach(within_slice, F.broadcast(carry), ["_slice", *keys])
+        .withColumns(columns(**merged))
+        .drop("_slice", *carried)
+    )
 
 
 def number_within(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
@@ -80,33 +110,8 @@ def number_all(rows: DataFrame, order: Sequence[Column | str], name: str) -> Dat
 def _over_earlier(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: dict[str, Measure]
 ) -> DataFrame:
-    window = f"""OVER (PARTITION BY {", ".join(keys)} ORDER BY {", ".join(order)}
-        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+    partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
+    window = f"OVER ({partition} ORDER BY {', '.join(order)} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     return rows.selectExpr(
         "*", *(f"{m.in_window.format(value=m.value)} {window} AS {name}" for name, m in measures.items())
     )
-
-
-def _over_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: dict[str, Measure]
-) -> DataFrame:
-    """Cut the rows into range partitions that each aggregate their own, and pass one total across each cut."""
-    sliced = stage(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
-    turn = f"struct({', '.join(order)})"
-    slice_totals = sliced.groupBy("_slice", *keys).agg(
-        *named(**{name: m.in_group.format(value=m.value, order=turn) for name, m in measures.items()})
-    )
-    carried = {f"_carried_{name}": measure._replace(value=name) for name, measure in measures.items()}
-    # Only the first key of a slice can continue from an earlier one: at most one row per partition.
-    carry = (
-        _over_earlier(slice_totals, keys, ["_slice"], {**carried, "_continues": last_of("true")})
-        .where("_continues")
-        .select("_slice", *keys, *carried)
-    )
-    within_slice = _over_earlier(sliced, ["_slice", *keys], order, measures)
-    merged = {name: m.merge.format(earlier=f"_carried_{name}", later=name) for name, m in measures.items()}
-    return (
-        attach(within_slice, F.broadcast(carry), ["_slice", *keys])
-        .withColumns(columns(**merged))
-        .drop("_slice", *carried)
-    )
