@@ -21,6 +21,14 @@ class SharedPath:
         """Whether the path is missing or an empty folder."""
         return not self.exists() or not self._files.listStatusIterator(self._path).hasNext()
 
+    def is_file(self) -> bool:
+        return self.exists() and self._files.getFileStatus(self._path).isFile()
+
+    def names(self) -> list[str]:
+        """The sorted names in the folder; none if it is missing."""
+        statuses = self._files.listStatus(self._path) if self.exists() else []
+        return sorted(status.getPath().getName() for status in statuses)
+
     def size(self) -> int:
         """The bytes in the file, or in all files below the folder."""
         return self._files.getContentSummary(self._path).getLength()
