@@ -1,0 +1,33 @@
+"""Connected components by alternating large-star and small-star steps (Kiveris et al. 2014).
+
+No step adds edges, a chain is halved by each, and a node's neighbours only meet in a minimum, which is
+aggregated before the shuffle. A component may therefore hold any share of all nodes.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from claimloom.operators.core.grouping import attach
+from claimloom.sources.scratch import stage
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Given links between ``left`` and ``right``, each component's smallest node as ``root`` of every other ``node``."""
+    ordered = links.selectExpr("greatest(left, right) AS node", "least(left, right) AS root")
+    edges = stage(ordered.where("node <> root").distinct())
+    while not _are_stars(edges):
+        raised = attach(edges, _lowest_neighbours(edges).withColumnRenamed("node", "root"), ["root"])
+        raised = raised.selectExpr("node", "coalesce(lowest, root) AS root")
+        gathered = attach(raised, _lowest_neighbours(raised), ["node"])
+        edges = stage(gathered.selectExpr("IF(root = lowest, node, root) AS node", "lowest AS root").distinct())
+    return edges
+
+
+def _lowest_neighbours(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("node").agg(F.min("root").alias("lowest"))
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether no node has two roots, and no root has a root."""
+    ends = edges.selectExpr("stack(2, node, true, root, false) AS (end, is_leaf)")
+    return ends.groupBy("end").agg(F.expr("bool_or(is_leaf) AND count(*) > 1 AS open")).where("open").count() == 0

@@ -1,12 +1,14 @@
 """Adding results to a table of documents, whatever other columns it has."""
 
+import json
 import sys
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -15,6 +17,8 @@ from claimloom.llm.words import slices
 
 MAX_BROADCAST_BYTES = 16 * 2**20
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 # Turns an array of texts, and any further arrays of the same length, into named arrays of that length.
 Kernel = Callable[..., Mapping[str, np.ndarray | pa.Array | list]]
 
@@ -31,6 +35,11 @@ def aliased(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def constant_array(values: list, element_type: str) -> Column:
+    """A list of nested values as one literal."""
+    return F.from_json(F.lit(json.dumps(values)), f"ARRAY<{element_type}>")
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that the rows do not have."""
     taken = {column.lower() for column in rows.columns}
@@ -94,6 +103,17 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each step's shuffle files when the step ends. For steps whose results are all staged."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def _as_struct(arrays: Mapping[str, np.ndarray | pa.Array | list], arrow_type: pa.StructType) -> pa.StructArray:
     typed = [pa.array(arrays[field.name]).cast(field.type) for field in arrow_type]
     return pa.StructArray.from_arrays(typed, fields=list(arrow_type))

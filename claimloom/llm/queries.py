@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.functions.sql import named
-from claimloom.llm import decontamination, language, licenses, mixing, quality, sharding
+from claimloom.llm import decontamination, language, licenses, mixing, near_duplicates, quality, sharding, toxicity
 from claimloom.sources.scratch import scratch_folder, stage
 
 N_SHARDS = 16
@@ -64,6 +64,14 @@ def benchmark_overlap(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def toxicity_severity(spark: SparkSession, source: str) -> DataFrame:
+    """Score every document's expected severity, from 0 to 3, by a model learned from the ``toxic`` labels."""
+    docs = read_table(spark, source, "documents")
+    flagged = toxicity.training_examples(docs, read_table(spark, source, "labels"), grade="toxic")
+    scored = toxicity.score_severity(docs, toxicity.fit_severity(toxicity.grade_flags(flagged)))
+    return scored.select("doc_id", "expected_severity", "severity", "p_toxic", "toxic")
+
+
 def language_predictions(spark: SparkSession, source: str) -> DataFrame:
     """Predict every document's language from profiles of three quarters of them; the others are ``held_out``."""
     held_out = F.expr("crc32(binary(string(doc_id))) % 4 <=> 2")
@@ -81,3 +89,9 @@ def license_findings(spark: SparkSession, source: str) -> DataFrame:
     """List the licences that each document states, their strictest category, and the sentences behind them."""
     scanned = licenses.scan_licenses(read_table(spark, source, "documents"))
     return scanned.select("doc_id", "licenses", "license_category", "sentence_ids")
+
+
+def near_duplicate_components(spark: SparkSession, source: str) -> DataFrame:
+    """Group the documents that are linked by a Jaccard similarity of 90% or more in their three-word shingles."""
+    groups = near_duplicates.near_duplicate_groups(read_table(spark, source, "documents"), shingle_words=3, percent=90)
+    return groups.select("doc_id", "n_shingles", "component_id")

@@ -18,10 +18,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimloom.llm.frames import unused_name, with_fields
+from claimloom.llm.frames import constant_array, unused_name, with_fields
 
 # Ranges of the slot order per shuffle partition. More of them even the tasks out.
-_RANGES_PER_PARTITION = 4
+_RANGES_PER_PARTITION = 32
+
+_CHILDREN = "ARRAY<STRUCT<name STRING, weight DOUBLE, place INT>>"
 
 
 class Shard(NamedTuple):
@@ -54,10 +56,10 @@ def placement(key: Column, layout: Sequence[Shard]) -> Column:
         children = defaultdict(list)
         for place, (path, weight) in enumerate(weights.items()):
             children[path[:-1]].append({"name": json.dumps(path), "weight": weight, "place": place})
-        level = _constant([children[path] for path in places], "ARRAY<STRUCT<name STRING, weight DOUBLE, place INT>>")
+        level = constant_array([children[path] for path in places], _CHILDREN)
         node, places = _draw(level[node], key), list(weights)
     leaves = [{"region": shard.region, "rack": shard.rack, "shard": shard.number} for shard in shards]
-    return _constant(leaves, "STRUCT<region STRING, rack STRING, shard INT>")[node]
+    return constant_array(leaves, "STRUCT<region STRING, rack STRING, shard INT>")[node]
 
 
 def assign_shards(docs: DataFrame, layout: Sequence[Shard], key: str = "doc_id") -> DataFrame:
@@ -72,10 +74,10 @@ def assign_shards(docs: DataFrame, layout: Sequence[Shard], key: str = "doc_id")
     """
     spark = docs.sparkSession
     n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    range_bits = (_RANGES_PER_PARTITION * max(n_tasks * 16 // max(len(layout), 16), 1)).bit_length()
     slot_range, first_slot, task = (unused_name(docs, name) for name in ("range", "first_slot", "task"))
     order = F.xxhash64(F.lit("slot"), "doc_id")
     placed = with_fields(docs, placement(F.col(key), layout))
+    range_bits = math.ceil(_RANGES_PER_PARTITION * n_tasks / len(layout)).bit_length()
     placed = placed.withColumn(slot_range, F.shiftright(order, 64 - range_bits))
 
     # The number of ranges follows from the layout and the number of tasks, whatever the data.
@@ -116,7 +118,3 @@ def _draw(children: Column, key: Column) -> Column:
         return F.struct(F.log(uniform) / child["weight"], child["place"].alias("place"))
 
     return F.array_max(F.transform(children, straw))["place"]
-
-
-def _constant(values: list, element_type: str) -> Column:
-    return F.from_json(F.lit(json.dumps(values)), f"ARRAY<{element_type}>")
