@@ -133,18 +133,25 @@ def scan_secrets(docs: DataFrame, model: SecretFilter, path: str = "source", thr
 
 
 def _with_features(candidates: DataFrame, dictionary: Sequence[str]) -> DataFrame:
-    # Bytes can be cut at any place without counting characters from the start, which long blobs need.
-    is_word = one_of("string(substr(letters, place + 1, size))", dictionary or [" "])
-    reach = f"""transform(sequence(0, length(letters)), place -> struct(place, least(length(letters), place + coalesce(
-        array_max(filter(sequence({_SHORTEST_WORD}, {_LONGEST_WORD}), size -> {is_word})), 0)) AS end))"""
-    covered = f"""aggregate({reach}, struct(0 AS letters, 0 AS end), (so_far, word) -> struct(
-        so_far.letters + greatest(word.end - greatest(word.place, so_far.end), 0) AS letters,
-        greatest(word.end, so_far.end) AS end)).letters"""
     features = ", ".join(f"double({feature})" for feature in _FEATURES.values())
     parts = {name: f"coalesce({name}, '')" for name in ("candidate", "path", "before", "after")}
     return (
         candidates.select(F.struct("*").alias("finding"), *named(**parts))
-        .withColumn("letters", F.expr("binary(lower(candidate))"))
-        .withColumn("coverage", F.expr(f"{covered} / greatest(length(letters), 1)"))
+        .withColumn("coverage", F.expr(f"{_covered_letters(dictionary)} / greatest(length(candidate), 1)"))
         .selectExpr("finding.*", f"explode(array(array({features}))) AS features")
     )
+
+
+def _covered_letters(dictionary: Sequence[str]) -> str:
+    """SQL for how many characters of the candidate lie in a dictionary word.
+
+    The letters that start at each place are cut out in one pass, so a long blob costs no more per character.
+    """
+    starts = f"regexp_extract_all(lower(candidate), '(?=([a-z]{{0,{_LONGEST_WORD}}}))')"
+    is_word = f"size <= length(start) AND {one_of('left(start, size)', dictionary or [' '])}"
+    longest = f"array_max(filter(sequence({_SHORTEST_WORD}, {_LONGEST_WORD}), size -> {is_word}))"
+    return f"""aggregate(
+        transform({starts}, start -> {longest}), struct(0 AS covered, 0 AS ahead),
+        (so_far, word) -> struct(
+            so_far.covered + int(greatest(word, so_far.ahead) > 0) AS covered,
+            greatest(word, so_far.ahead, 1) - 1 AS ahead)).covered"""
