@@ -1,9 +1,12 @@
 """The cumulative-link model of ordinal regression (McCullagh 1980), for features that are 0 or 1.
 
 One weight per feature gives a row its score, and ``P(grade > k) = sigmoid(score - threshold[k])``. All
-grades share the weights, and the thresholds ascend.
+grades share the weights, and the thresholds ascend. No weight is negative, so a further feature can never
+lower a grade.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 
 
@@ -29,14 +32,30 @@ def fit(
         by_spacing = np.cumsum(by_threshold[::-1])[::-1] * np.append(1, np.exp(spacing[1:]))
 
         weight_squares += by_weight**2
-        rate = weight_squares**-0.5
-        weights -= rate * by_weight
-        weights = np.sign(weights) * np.maximum(np.abs(weights) - rate * penalty, 0)
+        weights = np.maximum(weights - weight_squares**-0.5 * (by_weight + penalty), 0)
         spacing_squares += by_spacing**2
         spacing -= spacing_squares**-0.5 * by_spacing
     return weights, _thresholds(spacing)
 
 
+def best_penalty(
+    rows: np.ndarray, features: np.ndarray, grades: np.ndarray, n_features: int, penalties: Sequence[float], steps: int
+) -> float:
+    """The penalty under which a fit on three quarters of the rows best tells grade 0 from the rest in the fourth."""
+    learned = np.arange(len(grades)) % 4 > 0
+    if len(penalties) == 1 or not grades[learned].any():
+        return penalties[0]
+    ones = learned[rows]
+    renumbered = (np.cumsum(learned) - 1)[rows[ones]]
+
+    def squared_error(penalty: float) -> float:
+        weights, thresholds = fit(renumbered, features[ones], grades[learned], n_features, penalty, steps)
+        above_zero = exceedance(np.bincount(rows, weights[features], len(grades)), thresholds)[:, 0]
+        return np.square(above_zero - (grades > 0))[~learned].sum()
+
+    return min(penalties, key=squared_error)
+
+
 def loss_gradients(scores: np.ndarray, thresholds: np.ndarray, grades: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The derivatives of the negative log-likelihood by each score and by each threshold."""
     cuts = np.concatenate([[-np.inf], thresholds, [np.inf]])

@@ -1,7 +1,8 @@
 """Grading toxicity by ordinal regression on the words that a text holds.
 
-Grade 0 is harmless and each further grade is worse. A text's features are its distinct lower-cased words,
-so an insult weighs as much at the end of a long text as in a short one.
+Grade 0 is harmless and each further grade is worse. A text's features are its distinct *terms*: its
+lower-cased words and their stems, through which rare forms of an insult share their evidence. A term weighs
+as much at the end of a long text as in a short one, and no amount of harmless text can outweigh it.
 """
 
 from collections.abc import Mapping, Sequence
@@ -17,89 +18,95 @@ from pyspark.sql import functions as F
 from claimloom.functions.sql import named
 from claimloom.llm import ordinal
 from claimloom.llm.frames import constant_array, replace_texts, text_function, with_fields
-from claimloom.llm.words import LOWER_BARE_WORDS, distinct_per_text, owners_of, split_words
+from claimloom.llm.words import LOWER_BARE_WORDS, distinct_per_text, split_words
 from claimloom.sources.scratch import stage
 
 MAX_GRADE = 100
+STEM_LENGTH = 5
 
-# A marker of toxicity is this many standard deviations more common in flagged texts than chance allows,
-# and at least this share of the texts that hold it are flagged.
+# A term's evidence is in standard deviations. A feature needs some; a marker of toxicity needs more, and
+# at least this share of the texts that hold it must be flagged.
+_FEATURE_EVIDENCE = 4
 _MARKER_EVIDENCE = 6
 _MARKER_PRECISION = 0.8
 
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """The ``weights`` of words, and the ascending ``thresholds`` that their sum must pass for each next grade."""
+    """The ``weights`` of terms, and the ascending ``thresholds`` that their sum must pass for each next grade."""
 
     weights: Mapping[str, float]
     thresholds: Sequence[float]
 
 
 def training_examples(docs: DataFrame, labels: DataFrame, grade: str = "grade", max_rows: int = 20_000) -> DataFrame:
-    """The ``grade`` and the ``words`` of at most ``max_rows`` labelled documents, chosen by a hash of their id.
+    """The ``grade`` and the ``terms`` of at most ``max_rows`` labelled documents, chosen by a hash of their id.
 
     Labels without an id or with a null or negative grade are skipped. A document with several labels takes
-    the highest, and one whose id is repeated gives one example. Texts with the same words and grade count once.
+    the highest, and one whose id is repeated gives one example. Texts with the same terms and grade count once.
     """
     graded = labels.select("doc_id", F.col(grade).cast("int").alias("grade")).where("doc_id IS NOT NULL AND grade >= 0")
     chosen = graded.groupBy("doc_id").agg(F.max("grade").alias("grade")).orderBy(F.xxhash64("doc_id")).limit(max_rows)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    examples = replace_texts(texts, _word_lists, "words ARRAY<STRING>").groupBy("doc_id", "grade")
-    return stage(examples.agg(F.max(F.sort_array("words")).alias("words")).drop("doc_id").distinct())
+    examples = replace_texts(texts, _term_lists, "terms ARRAY<STRING>").groupBy("doc_id", "grade")
+    return stage(examples.agg(F.max(F.sort_array("terms")).alias("terms")).drop("doc_id").distinct())
 
 
 def grade_flags(examples: DataFrame, marker_counts: Sequence[int] = (4, 7), max_markers: int = 2048) -> DataFrame:
     """Turn examples that are only flagged, with grade 1, into graded ones, for want of graded labels.
 
-    Markers are the words that occur almost only in flagged texts. A flagged text rises by one grade for
+    Markers are the terms that occur almost only in flagged texts. A flagged text rises by one grade for
     each of the ``marker_counts`` that its number of different markers reaches.
     """
-    evidence = _word_evidence(examples).where(f"evidence >= {_MARKER_EVIDENCE} AND mean_grade >= {_MARKER_PRECISION}")
-    n_markers = F.size(F.array_intersect("words", constant_array(_strongest(evidence, max_markers), "STRING")))
+    evidence = _term_evidence(examples).where(f"evidence >= {_MARKER_EVIDENCE} AND mean_grade >= {_MARKER_PRECISION}")
+    n_markers = F.size(F.array_intersect("terms", constant_array(_strongest(evidence, max_markers), "STRING")))
     steps = sum((F.col("n_markers") >= count).cast("int") for count in marker_counts)
     grade = F.when(F.col("grade") > 0, 1 + steps).otherwise(0)
-    return examples.withColumn("n_markers", n_markers).select(grade.alias("grade"), "words")
+    return examples.withColumn("n_markers", n_markers).select(grade.alias("grade"), "terms")
 
 
-def fit_severity(examples: DataFrame, max_words: int = 2048, penalty: float = 1.0, steps: int = 1000) -> SeverityModel:
-    """Fit the model on the ``max_words`` words whose presence says most about the grade.
+def fit_severity(
+    examples: DataFrame, max_terms: int = 2048, penalties: Sequence[float] = (1.0, 0.3, 0.1), steps: int = 1000
+) -> SeverityModel:
+    """Fit the model on the ``max_terms`` terms that most clearly go with higher grades.
 
-    Spark ranks the words. The examples' few bits for them are then fitted in memory, so the examples must be
-    bounded, as those of ``training_examples`` are. Without any grade above 0 the model finds nothing toxic.
+    Spark ranks the terms. The examples' few bits for them are then fitted in memory, so the examples must be
+    bounded, as those of ``training_examples`` are. The L1 penalty is chosen by validation within the examples.
+    Without any grade above 0 the model finds nothing toxic.
     """
-    vocabulary = _strongest(_word_evidence(examples), max_words)
-    places = text_function(partial(_places, vocabulary), "places ARRAY<INT>")(F.array_join("words", " "))["places"]
-    table = examples.select("grade", places.alias("places"), F.xxhash64("grade", "words").alias("order")).toArrow()
-    table = table.sort_by("order")
-    grades, present = table["grade"].to_numpy(), table["places"].combine_chunks()
+    vocabulary = _strongest(_term_evidence(examples).where(f"evidence >= {_FEATURE_EVIDENCE}"), max_terms)
+    known = F.array_intersect("terms", constant_array(vocabulary, "STRING")).alias("known")
+    table = examples.select("grade", known, F.xxhash64("grade", "terms").alias("order")).toArrow().sort_by("order")
+    grades, present = table["grade"].to_numpy(), table["known"].combine_chunks()
     if not grades.any():
         return SeverityModel({}, [])
     if grades.max() > MAX_GRADE:
         raise ValueError(f"grades must be at most {MAX_GRADE}")
-    rows, features = present.value_parent_indices().to_numpy(), present.flatten().to_numpy().astype(np.int64)
+    rows = present.value_parent_indices().to_numpy()
+    features = pc.index_in(present.flatten(), pa.array(vocabulary, pa.string())).to_numpy()
+    penalty = ordinal.best_penalty(rows, features, grades, len(vocabulary), penalties, steps)
     weights, thresholds = ordinal.fit(rows, features, grades, len(vocabulary), penalty, steps)
-    return SeverityModel({word: w for word, w in zip(vocabulary, weights.tolist()) if w}, thresholds.tolist())
+    return SeverityModel({term: w for term, w in zip(vocabulary, weights.tolist()) if w}, thresholds.tolist())
 
 
 def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     """Add the ``expected_severity``, the median grade as ``severity``, ``p_toxic`` and ``toxic``.
 
     ``p_toxic`` is the probability of a grade above 0, and ``toxic`` holds if it is more than a half. The
-    whole text is read; a null or empty one has no words and scores like any text without a known word. Each
+    whole text is read; a null or empty one has no terms and scores like any text without a known term. Each
     row is handled on its own, so repeated rows and empty tables need no care, and nothing is shuffled.
     """
     schema = "expected_severity DOUBLE, severity INT, p_toxic DOUBLE, toxic BOOLEAN"
     return with_fields(docs, text_function(partial(_score, model), schema)("text"))
 
 
-def _word_evidence(examples: DataFrame) -> DataFrame:
-    """How many standard deviations the grades of the texts with a word lie above those of a random choice."""
+def _term_evidence(examples: DataFrame) -> DataFrame:
+    """How many standard deviations the grades of the texts with a term lie above those of a random choice."""
     total, mean, variance = examples.selectExpr("count(*)", "avg(grade)", "avg(grade * grade) - pow(avg(grade), 2)").first()
     by_chance = F.sqrt(F.lit(variance or 0.0) * (1 - F.col("texts") / max(total, 1)) / F.col("texts"))
     return (
-        examples.selectExpr("grade", "explode(words) AS word")
-        .groupBy("word")
+        examples.selectExpr("grade", "explode(terms) AS term")
+        .groupBy("term")
         .agg(*named(texts="count(*)", mean_grade="avg(grade)"))
         .where("texts > 1")
         .withColumn("evidence", F.try_divide(F.col("mean_grade") - (mean or 0.0), by_chance))
@@ -107,33 +114,31 @@ def _word_evidence(examples: DataFrame) -> DataFrame:
 
 
 def _strongest(evidence: DataFrame, count: int) -> list[str]:
-    return [row.word for row in evidence.orderBy(F.desc(F.abs("evidence")), "word").take(count)]
+    return [row.term for row in evidence.orderBy(F.desc("evidence"), "term").take(count)]
 
 
-def _distinct_words(texts: pa.Array) -> tuple[pa.Array, pa.ListArray]:
-    """The words of a batch, and for each text the places of its own among them."""
+def _distinct_terms(texts: pa.Array) -> tuple[pa.Array, pa.ListArray]:
+    """The terms of a batch, and for each text the places of its own among them."""
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pM\pN]", " ")
     words = split_words(plain, LOWER_BARE_WORDS)
-    return words.vocabulary.cast(pa.string()), distinct_per_text(words.ids, words.owners, len(texts))
+    spelled = words.vocabulary.cast(pa.string())
+    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(spelled, 0, STEM_LENGTH), "*", "").dictionary_encode()
+    places = np.column_stack([words.ids, len(spelled) + stems.indices.to_numpy()[words.ids]]).ravel()
+    return pa.concat_arrays([spelled, stems.dictionary]), distinct_per_text(places, words.owners.repeat(2), len(texts))
 
 
-def _word_lists(texts: pa.Array) -> dict[str, pa.Array]:
-    words, own = _distinct_words(texts)
-    return {"words": pa.ListArray.from_arrays(own.offsets, words.take(own.values))}
-
-
-def _places(vocabulary: list[str], texts: pa.Array) -> dict[str, pa.Array]:
-    """For each text, the places in the vocabulary of the words that it holds."""
-    words, own = _distinct_words(texts)
-    places = pc.index_in(words, pa.array(vocabulary, pa.string())).fill_null(-1).to_numpy()[own.values.to_numpy()]
-    owners = owners_of(own.offsets.to_numpy())
-    return {"places": distinct_per_text(places[places >= 0], owners[places >= 0], len(texts))}
+def _term_lists(texts: pa.Array) -> dict[str, pa.Array]:
+    terms, own = _distinct_terms(texts)
+    return {"terms": pa.ListArray.from_arrays(own.offsets, terms.take(own.values))}
 
 
 def _score(model: SeverityModel, texts: pa.Array) -> dict[str, np.ndarray]:
-    present = _places(list(model.weights), texts)["places"]
-    weights = np.fromiter(model.weights.values(), float)[present.values.to_numpy()]
-    scores = np.bincount(owners_of(present.offsets.to_numpy()), weights, len(texts))
+    terms, own = _distinct_terms(texts)
+    places = pc.index_in(terms, pa.array(list(model.weights), pa.string())).fill_null(-1).take(own.values).to_numpy()
+    # Weights are added in the model's order, so that the sum does not depend on the other texts of the batch.
+    known = distinct_per_text(places[places >= 0], own.value_parent_indices().to_numpy()[places >= 0], len(texts))
+    weights = np.fromiter(model.weights.values(), float)[known.values.to_numpy()]
+    scores = np.bincount(known.value_parent_indices().to_numpy(), weights, len(texts))
     above = ordinal.exceedance(scores, np.array(model.thresholds))
     p_toxic = above.max(axis=1, initial=0.0)
     return {
