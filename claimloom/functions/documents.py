@@ -50,6 +50,9 @@ XML_DATE = Value(
 )
 XML_DECIMAL = Value("STRING", _DECIMAL, _EMPTY_ELEMENT)
 
+# Where Spark puts an element's undeclared children and its own text. They show that it is not empty.
+_XML_REMAINDER = {"xs_any": XML_TEXT, "_VALUE": XML_TEXT}
+
 # What may stand around the root element: white space, a declaration and comments.
 _XML_MISC = r"\s*(<[?!][^>]*>\s*)*"
 
@@ -77,15 +80,13 @@ def with_document(
 
     The struct is null if the text is malformed, lacks a required value or holds one of the wrong type.
     """
+    with_marker = {**layout, "_corrupt": Value("STRING")}
     if xml_root is None:
-        parsed = _parse_json(text, _raw_type(layout))
-        content = "get(_parsed.documents, 0)"
-        whole = "_parsed.complete AND size(_parsed.documents) = 1"
+        parsed, whole = F.from_json(text, _raw_type(with_marker), _JSON_OPTIONS), _is_one_json_value(text)
     else:
-        parsed = F.from_xml(text, _raw_type({**layout, "_corrupt": XML_TEXT}), _XML_OPTIONS)
-        content = "_parsed"
+        parsed = F.from_xml(text, _raw_type(with_marker), _XML_OPTIONS)
         whole = rf"{text} RLIKE r'(?s)^{_XML_MISC}<{xml_root}[\s>](?>.*?</{xml_root}\s*>){_XML_MISC}\z'"
-    well_formed = f"array(IF(_parsed._corrupt IS NULL AND {whole}, {content}, NULL))"
+    well_formed = f"array(IF(_parsed._corrupt IS NULL AND {whole}, _parsed, NULL))"
     checked = f"IF(raw IS NOT NULL AND {_fits('raw', layout)}, {_typed('raw', layout)}, NULL)"
     # Exploding a list of one keeps later filters from being pushed down, where each would parse again.
     document = f"explode(transform({well_formed}, raw -> {checked})) AS {name}"
@@ -97,25 +98,21 @@ def json_contains(text: str, fragment: dict) -> Column:
 
     Types must agree, further keys do not matter, and a list must hold all entries of the fragment's list.
     """
-    parsed = _parse_json(text, _fragment_type(fragment))
-    return F.exists(
-        F.array(parsed),
-        lambda p: p["complete"] & (F.size(p["documents"]) == 1) & _has(F.get(p["documents"], 0), fragment),
-    )
+    parsed = F.from_json(text, _fragment_type(fragment), _JSON_OPTIONS)
+    well_formed = F.from_json(text, "_corrupt STRING", _JSON_OPTIONS)["_corrupt"].isNull() & F.expr(_is_one_json_value(text))
+    return F.exists(F.array(parsed), lambda document: _has(document, fragment)) & well_formed
 
 
-def _parse_json(text: str, raw_type: str) -> Column:
-    """Parse inside an envelope, whose ``complete`` flag is only reached if nothing trails the document."""
-    envelope = F.concat(F.lit('{"documents":['), text, F.lit('],"complete":true}'))
-    schema = f"documents ARRAY<{raw_type}>, complete BOOLEAN, _corrupt STRING"
-    return F.from_json(envelope, schema, _JSON_OPTIONS)
+def _is_one_json_value(text: str) -> str:
+    """Whether nothing trails the first value. A text that closes the list itself would hide the added entry."""
+    return f"json_array_length('[' || {text} || ']') = 1 AND json_array_length('[' || {text} || ',0]') = 2"
 
 
 def _raw_type(layout: Layout) -> str:
     if isinstance(layout, dict):
         return f"STRUCT<{', '.join(f'{name}: {_raw_type(field)}' for name, field in layout.items())}>"
     if isinstance(layout, list):
-        return f"ARRAY<{_raw_type(layout[0])}>"
+        return f"ARRAY<{_raw_type(layout[0] | _XML_REMAINDER if _is_xml_record(layout[0]) else layout[0])}>"
     return layout.raw_type
 
 
@@ -146,11 +143,16 @@ def _absent(entry: str, layout: Layout) -> str:
     """Whether a list entry is to be skipped: a JSON null, or an XML element with nothing in it."""
     if isinstance(layout, Value):
         return f"({layout.absent})".replace("$raw", entry)
-    if all(isinstance(field, Value) and field.absent == _EMPTY_ELEMENT for field in layout.values()):
-        return f"(coalesce({', '.join(f'{entry}.{name}' for name in layout)}) IS NULL)"
+    if _is_xml_record(layout):
+        return f"(coalesce({', '.join(f'{entry}.{name}' for name in layout | _XML_REMAINDER)}) IS NULL)"
     return f"({entry} IS NULL)"
 
 
+def _is_xml_record(layout: Layout) -> bool:
+    fields = layout.values() if isinstance(layout, dict) else [None]
+    return all(isinstance(field, Value) and field.absent == _EMPTY_ELEMENT for field in fields)
+
+
 def _fragment_type(fragment: object) -> str:
     if isinstance(fragment, dict):
         fields = (f"`{key.replace('`', '``')}`: {_fragment_type(value)}" for key, value in fragment.items())

@@ -47,6 +47,7 @@ def test_readable_json(spark):
 def test_unreadable_json(spark):
     malformed = [None, "", "null", "7", "{}", '[{"count": 1}]', '{"count": 1', '{"count": 1} x', "{'count': 1}"]
     doubled = ['{"count": 1}{"count": 2}', '{"count": 1},{"count": 2}', '{"count": 1}]}']
+    doubled += ['{"count": 1}],"complete":true} x', '{"count": 1}],"other":[1', '{"count": 1}]', '{"count": 1},0] x']
     mistyped = [f'{{"count": {value}}}' for value in ("null", '"1"', "1.5", "99999999999", "true")]
     misfits = [
         *(f'"note": {value}' for value in ("5", "{}", "false")),
@@ -66,6 +67,8 @@ def test_readable_xml(spark):
         | {"Day": date(2020, 1, 9)},
         "<Doc><Code>a</Code><Parts><Part/><Part><Price>3</Price></Part></Parts></Doc>": bare
         | {"Parts": {"Part": [{"Price": 3}]}},
+        "<Doc><Code>a</Code><Parts><Part></Part><Part>\n<A><B>1</B></A><Price>4</Price><C/><C>2</C></Part></Parts></Doc>": bare
+        | {"Parts": {"Part": [{"Price": 4}]}},
     }
     assert read(spark, expected, _XML, "Doc") == expected
 
@@ -76,6 +79,8 @@ def test_unreadable_xml(spark):
         "<Doc><Code>a & b</Code></Doc>", "<Doc><Code></Code></Doc>", "<Doc><Code>a</Code></Doc>" * 2,
         "<Doc><Code>a</Code><Day>31/02/2025</Day></Doc>",
         "<Doc><Code>a</Code><Parts><Part><Price>n/a</Price></Part></Parts></Doc>",
+        "<Doc><Code>a</Code><Parts><Part><Other>1</Other></Part></Parts></Doc>",
+        "<Doc><Code>a</Code><Parts><Part>text</Part></Parts></Doc>",
         '<!DOCTYPE Doc [<!ENTITY e SYSTEM "file:///no/such/file">]><Doc><Code>&e;</Code></Doc>',
     ]
     assert read(spark, broken, _XML, "Doc") == dict.fromkeys(broken)
@@ -84,7 +89,7 @@ def test_unreadable_xml(spark):
 def test_json_containment(spark):
     matching = ['{"a": {"b": true}, "tags": ["x", 1]}', '{"tags": [1.0, "y", "\\u0078"], "z": 0, "a": {"b": true}}']
     others = [
-        None, "{", "[]", f"[{matching[0]}]", f"{matching[0]} x",
+        None, "{", "[]", f"[{matching[0]}]", f"{matching[0]} x", f'{matching[0]}],"complete":true}} x',
         '{"a": {"b": "true"}, "tags": ["x", 1]}', '{"a.b": true, "tags": ["x", 1]}',
         '{"a": {"b": true}, "tags": ["X", 1]}', '{"a": [{"b": true}], "tags": ["x", 1]}',
     ]
