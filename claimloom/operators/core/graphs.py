@@ -1,12 +1,10 @@
-"""Following links between rows. Each pass doubles the distance covered, so long chains cost few passes."""
+"""Following links between rows, in passes that are each staged on shared storage."""
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from claimloom.functions.sql import named
-from claimloom.operators.core.grouping import attach, max_group_rows
+from claimloom.operators.core.grouping import attach
 from claimloom.sources.scratch import stage
 
 
@@ -14,6 +12,7 @@ def chain_roots(links: DataFrame) -> DataFrame:
     """For each ``node`` with a ``parent``, the ``root`` that its chain ends in and the ``depth`` to there.
 
     ``links`` has one row per node that has a parent. Nodes whose chain runs into a cycle are left out.
+    Each pass doubles the distance covered, so long chains cost few passes.
     """
     paths = stage(links.selectExpr("node", "parent AS reached", "1L AS depth", "false AS done"))
     finished = paths.where("done")
@@ -51,47 +50,59 @@ def ancestors(nodes: DataFrame) -> DataFrame:
             return paths.selectExpr("node", "explode(path) AS ancestor")
 
 
+def connected_components(links: DataFrame) -> DataFrame:
+    """Given links between ``left`` and ``right``, each component's smallest node as ``root`` of every other ``node``.
+
+    Large-star and small-star steps alternate (Kiveris et al. 2014). Neither adds edges, a chain is halved in
+    each pass, and a node's neighbours only meet in a minimum, so a component may hold any share of all nodes.
+    """
+    ordered = links.selectExpr("greatest(left, right) AS node", "least(left, right) AS root")
+    edges = stage(ordered.where("node <> root").distinct())
+    while not _are_stars(edges):
+        raised = attach(edges, _lowest_neighbours(edges).withColumnRenamed("node", "root"), ["root"])
+        raised = raised.selectExpr("node", "coalesce(lowest, root) AS root")
+        gathered = attach(raised, _lowest_neighbours(raised), ["node"])
+        edges = stage(gathered.selectExpr("IF(root = lowest, node, root) AS node", "lowest AS root").distinct())
+    return edges
+
+
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: float = 1e-12) -> DataFrame:
     """The weighted PageRank ``score`` of each ``node``, given ``source``, ``target`` and ``weight``.
 
-    A node without outgoing edges passes its score to all nodes evenly. A graph that is counted and
-    found small is solved in memory, since it would otherwise take one tiny Spark job per iteration.
+    A node without outgoing edges passes its score to all nodes evenly. Each pass is one join and one
+    aggregation, and measures its own change while it is written. Passes stop when that is within the tolerance.
     """
     outgoing = edges.groupBy("source").agg(*named(outgoing="sum(weight)"))
-    shares = attach(edges, outgoing, ["source"]).selectExpr("source", "target", "weight / outgoing AS share")
-    node_count = nodes.count()
-    if node_count == 0:
-        return nodes.selectExpr("node", "0D AS score")
-    if node_count + edges.count() <= max_group_rows(nodes.sparkSession):
-        return _rank_in_memory(nodes, shares, damping, tolerance)
-    return _rank_by_joins(nodes, stage(shares), node_count, damping, tolerance)
-
-
-def _rank_in_memory(nodes: DataFrame, shares: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    ids = np.sort(nodes.toArrow()["node"].to_numpy())
-    links = shares.toArrow().sort_by([("source", "ascending"), ("target", "ascending")])
-    source, target = (np.searchsorted(ids, links[end].to_numpy()) for end in ("source", "target"))
-    share = links["share"].to_numpy()
-    scores, change = np.full(len(ids), 1 / len(ids)), 1.0
-    while change > tolerance:
-        passed = damping * np.bincount(target, scores[source] * share, len(ids))
-        previous, scores = scores, passed + (1 - passed.sum()) / len(ids)
-        change = np.abs(scores - previous).sum()
-    return nodes.sparkSession.createDataFrame(pa.table({"node": ids, "score": scores}))
-
+    # A weightless loop on each node carries its previous score through the aggregation.
+    loops = attach(nodes.selectExpr("node AS source"), outgoing, ["source"]).selectExpr(
+        "source", "source AS node", "0D AS share", "outgoing IS NULL AS dead_end"
+    )
+    shares = attach(edges, outgoing, ["source"]).selectExpr("source", "target", "weight / outgoing", "NULL")
+    links = stage(loops.union(shares))
+    node_count, dead_ends = links.selectExpr("greatest(count(dead_end), 1)", "count_if(dead_end)").first()
 
-def _rank_by_joins(
-    nodes: DataFrame, shares: DataFrame, node_count: int, damping: float, tolerance: float
-) -> DataFrame:
-    scores, change = nodes.select("node", F.lit(1 / node_count).alias("score")), 1.0
+    scores, stranded, change = nodes.select("node", F.lit(1 / node_count).alias("score")), dead_ends / node_count, 1.0
     while change > tolerance:
-        received = (
-            shares.join(scores.withColumnRenamed("node", "source"), "source")
-            .groupBy(F.col("target").alias("node"))
-            .agg(*named(passed=f"{damping}D * sum(score * share)"))
+        to_all, measured = (1 - damping + damping * stranded) / node_count, Observation()
+        scores = stage(
+            links.join(scores.withColumnRenamed("node", "source"), "source")
+            .groupBy("node")
+            .agg(
+                (to_all + damping * F.expr("sum(score * share)")).alias("score"),
+                *named(previous="max(score) FILTER (WHERE dead_end IS NOT NULL)", dead_end="max(dead_end)"),
+            )
+            .observe(measured, *named(stranded="sum(IF(dead_end, score, 0))", change="sum(abs(score - previous))"))
+            .select("node", "score")
         )
-        step = stage(scores.withColumnRenamed("score", "previous").join(received, "node", "left").fillna(0.0))
-        spread = (1 - step.selectExpr("sum(passed)").first()[0]) / node_count
-        step = step.withColumn("score", F.col("passed") + spread)
-        scores, change = step.select("node", "score"), step.selectExpr("sum(abs(score - previous))").first()[0]
+        stranded, change = (measured.get.get(name) or 0.0 for name in ("stranded", "change"))
     return scores
+
+
+def _lowest_neighbours(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("node").agg(F.min("root").alias("lowest"))
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether no node has two roots, and no root has a root."""
+    ends = edges.selectExpr("stack(2, node, true, root, false) AS (end, is_leaf)")
+    return ends.groupBy("end").agg(F.expr("bool_or(is_leaf) AND count(*) > 1 AS open")).where("open").count() == 0

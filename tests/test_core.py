@@ -16,7 +16,7 @@ from claimloom.functions.dates import code_year, ethiopian_period, is_adult
 from claimloom.functions.money import ratio
 from claimloom.functions.sql import literal
 from claimloom.operators.core.folding import Balances, fold_in_order
-from claimloom.operators.core.graphs import ancestors, chain_roots, page_rank
+from claimloom.operators.core.graphs import ancestors, chain_roots, connected_components, page_rank
 from claimloom.operators.core.grouping import attach
 from claimloom.operators.core.identifiers import with_new_ids
 from claimloom.operators.core.ordering import bits_of, last_of, number_all, sum_of, with_earlier
@@ -132,12 +132,18 @@ def test_long_chains_and_cycles(spark):
     assert [row["ancestor"] for row in reached if row["node"] == 60] == [60]
 
 
-@pytest.mark.parametrize("max_rows", [100, 2])
-def test_page_rank_solves_its_equation(spark, max_rows):
-    session, damping = with_small_tasks(spark, max_rows), 0.3
+def test_components_of_a_shuffled_chain_and_a_star(spark):
+    chain = [node * 17 % 40 for node in range(40)]
+    links = [*zip(chain, chain[1:]), *((200, leaf) for leaf in range(100, 120)), (300, 300)]
+    roots = dict(connected_components(spark.createDataFrame(links, ["left", "right"])).collect())
+    assert roots == {**dict.fromkeys(range(1, 40), 0), **dict.fromkeys([*range(101, 120), 200], 100)}
+
+
+def test_page_rank_solves_its_equation(spark):
+    damping = 0.3
     weights = {(0, 1): 3, (0, 2): 1, (1, 2): 1, (2, 0): 2}
-    edges = frame(session, [{"source": s, "target": t, "weight": weight} for (s, t), weight in weights.items()])
-    scores = by_key(rows_of(page_rank(session.range(4).toDF("node"), edges, damping, tolerance=1e-4)), "node")
+    edges = frame(spark, [{"source": s, "target": t, "weight": weight} for (s, t), weight in weights.items()])
+    scores = by_key(rows_of(page_rank(spark.range(4).toDF("node"), edges, damping, tolerance=1e-4)), "node")
     passes = np.array([[0, 0.75, 0.25, 0], [0, 0, 1, 0], [1, 0, 0, 0], [0.25] * 4])
     expected = np.linalg.solve(np.eye(4) - damping * passes.T, np.full(4, (1 - damping) / 4))
     assert [scores[node]["score"] for node in range(4)] == pytest.approx(expected, abs=1e-4)
