@@ -18,10 +18,9 @@ _MIN_BASKET = 5
 _MIN_SIMILARITY = Fraction(4, 5)
 
 # A basket of up to 14 keeps all but at most two of its billables in any twin, so those subsets can be
-# listed. A longer one only has twins of 12 or more, which MinHash bands find with a chance above 99.7%.
+# listed. A longer one only has twins of 12 or more, with which it shares two of its rarest billables.
 _MAX_LISTED_BASKET = 14
-_MIN_HASHED_BASKET = 12
-_BANDS, _BAND_HASHES = 32, 8
+_MIN_LONG_BASKET = 12
 
 
 def baskets_of(claims: DataFrame, lines: DataFrame) -> DataFrame:
@@ -72,9 +71,11 @@ def frequent_bundles(baskets: DataFrame, min_support: Fraction, min_claims: int,
 def find_twins(baskets: DataFrame) -> DataFrame:
     """For each claim that has one, a claim of another patient at its facility with a near-equal basket.
 
-    Equal baskets are merged first. Similar ones meet under a shared signature, where each is compared
-    with a few representatives only. For listed subsets these are sure to include a twin if there is one;
-    a long basket that they leave unmatched is compared with everything that shares one of its bands.
+    No claim with a twin is missed. Equal baskets are merged first. Similar ones meet under a shared
+    signature, where each is compared with a few representatives only. For listed subsets these are sure to
+    include a twin if there is one. A long basket that they leave unmatched is compared with those that share a
+    pair of its rarest billables, and only if both have enough billables after that pair. What all bills of
+    a facility have in common comes last in that order, and so brings no two of them together.
     """
     claims = stage(baskets.where(f"size(basket) >= {_MIN_BASKET}"))
     owner = "struct(insuree_id, claim_id)"
@@ -84,9 +85,10 @@ def find_twins(baskets: DataFrame) -> DataFrame:
         .withColumns(columns(bill_id="low.claim_id", one_patient="low.insuree_id = high.insuree_id"))
     )
     signed = stage(_signatures(bills))
-    seeking = signed.where("one_patient").selectExpr("signature", "hashed", "bill_id", "low.insuree_id")
+    seeking = signed.where("one_patient").selectExpr("signature", "size", "room", "bill_id", "low.insuree_id")
     offers = signed.selectExpr("*", "inline(array_distinct(array(low, high)))").selectExpr(
-        "signature", "hashed", "spare", "struct(insuree_id, claim_id, bill_id) AS partner"
+        "signature", "spare", "size AS partner_size", "room AS partner_room",
+        "struct(insuree_id, claim_id, bill_id) AS partner",
     )
     representatives = (
         offers.groupBy("signature", "spare")
@@ -94,8 +96,14 @@ def find_twins(baskets: DataFrame) -> DataFrame:
         .selectExpr("signature", "explode(array_distinct(partners)) AS partner")
     )
     matched = stage(_verified(seeking.join(representatives, "signature"), bills))
-    unmatched = seeking.where("hashed").join(matched, "bill_id", "left_anti")
-    near = matched.unionByName(_verified(unmatched.join(offers.where("hashed"), "signature"), bills))
+    unmatched = seeking.where("room IS NOT NULL").join(matched, "bill_id", "left_anti")
+    offers = offers.where("partner_room IS NOT NULL")
+    # The smaller of two twins has room for a partner of its own size, which is tested before the join.
+    as_smaller = unmatched.where(_is_enough("room", "size", "size")).join(offers, "signature")
+    as_larger = unmatched.join(offers.where(_is_enough("partner_room", "partner_size", "partner_size")), "signature")
+    candidates = as_smaller.where("size <= partner_size").union(as_larger.where("size > partner_size"))
+    possible = _is_enough("least(room, partner_room)", "size", "partner_size")
+    near = matched.unionByName(_verified(candidates.where(possible), bills))
 
     twins = bills.join(near, "bill_id", "left").where("NOT one_patient OR twin_id IS NOT NULL")
     return attach(claims, twins, ["facility_id", "basket"], "inner").selectExpr(
@@ -105,8 +113,18 @@ def find_twins(baskets: DataFrame) -> DataFrame:
     )
 
 
+def _is_enough(overlap: str, size: str, other_size: str) -> str:
+    """Whether baskets of these sizes are twins if they have so many billables in common."""
+    numerator, denominator = _MIN_SIMILARITY.as_integer_ratio()
+    return f"{overlap} * {numerator + denominator} >= {numerator} * ({size} + {other_size})"
+
+
 def _signatures(bills: DataFrame) -> DataFrame:
-    """The signatures of each bill. ``spare`` is how many billables a listed subset leaves out."""
+    """The signatures of each bill.
+
+    ``spare`` is how many billables a listed subset leaves out. For a pair of rare billables, ``room`` is the
+    most that the bill can share with another whose rarest common billables these are.
+    """
     kept = ("facility_id", "bill_id", "one_patient", "low", "high")
     subsets = """array(
         array(whole),
@@ -117,16 +135,21 @@ def _signatures(bills: DataFrame) -> DataFrame:
         bills.where(f"size(basket) <= {_MAX_LISTED_BASKET}")
         .withColumns(columns(hashes="transform(basket, billable -> xxhash64(billable))"))
         .withColumns(columns(whole="aggregate(hashes, 0L, (so_far, a) -> so_far ^ a)"))
-        .selectExpr(*kept, "false AS hashed", f"posexplode({subsets}) AS (spare, keys)")
+        .selectExpr(*kept, f"posexplode({subsets}) AS (spare, keys)")
+        .selectExpr(*kept, "spare", "explode_outer(keys) AS key")
     )
-    bands = f"""transform(sequence(1, {_BANDS}), band -> xxhash64(band, transform(sequence(1, {_BAND_HASHES}),
-        seed -> array_min(transform(basket, billable -> xxhash64(band, seed, billable))))))"""
-    hashed = bills.where(f"size(basket) >= {_MIN_HASHED_BASKET}").selectExpr(
-        *kept, "true AS hashed", "0 AS spare", f"{bands} AS keys"
+    held = bills.where(f"size(basket) >= {_MIN_LONG_BASKET}").selectExpr(*kept, "explode(basket) AS billable")
+    dispensable = f"size - ceil(size * {_MIN_SIMILARITY.numerator} / {_MIN_SIMILARITY.denominator})"
+    pairs = f"""flatten(transform(slice(rarest, 1, INT({dispensable}) + 2), (second, place) -> transform(
+        slice(rarest, 1, place), first -> struct(xxhash64(first, second) AS key, size - place + 1 AS room))))"""
+    paired = (
+        attach(held, held.groupBy("facility_id", "billable").count(), ["facility_id", "billable"])
+        .groupBy(*kept)
+        .agg(*named(rarest="sort_array(collect_list(struct(count, billable))).billable", size="count(*)"))
+        .selectExpr(*kept, "size", f"inline({pairs})")
     )
     return (
-        listed.unionByName(hashed)
-        .selectExpr("* EXCEPT (keys)", "explode_outer(keys) AS key")
+        listed.unionByName(paired, allowMissingColumns=True)
         .where("key IS NOT NULL")
         .selectExpr("* EXCEPT (key, facility_id)", "xxhash64(facility_id, key) AS signature")
     )

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from claimloom.operators.analytics import baskets as twin_search
 from claimloom.operators.analytics.baskets import find_twins
 from tests.support.tables import assert_same_rows, by_key, connect, query, read_tables, rows_of, values, write_tables
 
@@ -91,6 +92,16 @@ def test_twins_of_every_size_at_and_just_below_the_threshold(spark):
     assert_all_twins_found(rows_of(find_twins(spark.createDataFrame(pa.Table.from_pylist(baskets)))), baskets)
 
 
+def test_a_standard_panel_does_not_pair_up_all_bills(spark, monkeypatch):
+    panel, compared, verify = [f"lab:{n}" for n in range(14)], [], twin_search._verified
+    bills = [
+        {"claim_id": n, "facility_id": 1, "insuree_id": n, "basket": [f"item:{n}", *panel, f"service:{n}"]} for n in range(1000)
+    ]
+    monkeypatch.setattr(twin_search, "_verified", lambda pairs, rows: compared.append(pairs.count()) or verify(pairs, rows))
+    assert find_twins(spark.createDataFrame(pa.Table.from_pylist(bills))).isEmpty()
+    assert sum(compared) <= 20 * len(bills)
+
+
 def test_referral_scores_are_the_fixed_point(run, scrambled, database):
     ranked = by_key(run("referral_rank", scrambled).rows, "facility_id")
     nodes = [node for (node,) in values(database, "SELECT facility_id FROM facilities WHERE validity_to IS NULL")]
