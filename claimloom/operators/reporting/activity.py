@@ -86,8 +86,7 @@ def operational_indicators(tables: Tables, year: int, months: Sequence[int], sco
         "grain", {"product": "product_id", "facility": "facility_id"}, otherwise="region_id"
     )
     return (
-        _counted_claims(tables, year, scope)
-        .where(one_of("month_no", months))
+        _counted_claims(tables, year, months, scope)
         .join(regions, "region_id")
         .unionByName(calendar, allowMissingColumns=True)
         .rollup("region_id", "month_no", "facility_id", "product_id")
@@ -103,13 +102,16 @@ def operational_indicators(tables: Tables, year: int, months: Sequence[int], sco
     )
 
 
-def _counted_claims(tables: Tables, year: int, scope: Scope) -> DataFrame:
-    """The year's claims that are current in every respect, with their region, month, product and payment."""
+def _counted_claims(tables: Tables, year: int, months: Sequence[int], scope: Scope) -> DataFrame:
+    """The period's claims that are current in every respect, with their region, month, product and payment."""
     products = tables.lookup("products").selectExpr("product_id", f"{CLOSED} AS product_closed")
     usable = f"bool_or({CURRENT} AND product_closed IS NOT TRUE)"
+    in_period = f"{between('date_from', date(year, 1, 1), date(year, 12, 31))} AND {one_of('month(date_from)', months)}"
+    claims = scope.keep_claims(tables.current("claims").where(in_period), tables)
     lines = (
         tables["claim_lines"]
         .where(REPORTED_LINE)
+        .join(claims, "claim_id", "left_semi")
         .join(products, "product_id", "left")
         .groupBy("claim_id")
         .agg(
@@ -121,11 +123,9 @@ def _counted_claims(tables: Tables, year: int, scope: Scope) -> DataFrame:
             )
         )
     )
-    claims = tables.current("claims").where(between("date_from", date(year, 1, 1), date(year, 12, 31)))
     districts = tables.lookup("locations").where(CURRENT).selectExpr("location_id", "parent_id AS region_id")
     return (
-        scope.keep_claims(claims, tables)
-        .join(tables.lookup("facilities").where(CURRENT).select("facility_id", "location_id"), "facility_id")
+        claims.join(tables.lookup("facilities").where(CURRENT).select("facility_id", "location_id"), "facility_id")
         .join(districts, "location_id")
         .join(tables.current("insurees"), "insuree_id", "left_semi")
         .selectExpr("claim_id", "status", "region_id", "month(date_from) AS month_no", "facility_id")
