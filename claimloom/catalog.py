@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from claimloom.plans import (
     adjudication,
     analytics,
+    finance,
     indicators,
     intake,
     models,
@@ -22,7 +23,7 @@ from claimloom.streaming import checkins, claims, requests
 
 Job = Callable[..., DataFrame]
 
-_BATCH_MODULES = (intake, adjudication, previews, workflow, search, reports, indicators, analytics, models)
+_BATCH_MODULES = (intake, adjudication, previews, workflow, search, reports, indicators, finance, analytics, models)
 _STREAMING_MODULES = (requests, checkins, claims)
 
 JOBS: dict[str, Job] = {

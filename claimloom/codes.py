@@ -58,6 +58,7 @@ class Reason(IntEnum):
     QUANTITY = 16
     WAITING_PERIOD = 17
     MAX_ANTENATAL = 19
+    AMOUNT_TOO_LARGE = 20
     NO_COVER = 21
 
 

@@ -1,5 +1,8 @@
 """Exact decimal arithmetic that rounds once, half away from zero."""
 
+# Whole numbers that have room for any sum of stored amounts, which 64 bits do not.
+HUNDREDTHS = "DECIMAL(30,0)"
+
 
 def cents(amount: str) -> str:
     """The amount rounded to two decimals."""
@@ -7,13 +10,18 @@ def cents(amount: str) -> str:
 
 
 def storable(amount: str) -> str:
-    """A total of figures from a request, in the tables' type. It is null if too large, not a reason to stop."""
+    """A total of figures from a request, in the tables' type; null if it is ``unstorable``."""
     return f"try_cast({amount} AS DECIMAL(18,2))"
 
 
-def exact(amount: str) -> str:
+def unstorable(amount: str) -> str:
+    """The amount if it is too large for the tables' type, else null."""
+    return f"IF({storable(amount)} IS NULL, {amount}, NULL)"
+
+
+def exact(amount: str, cast: str = "CAST") -> str:
     """The amount in a type that is fine enough for valuation, yet narrow enough to add without rounding."""
-    return f"CAST({amount} AS DECIMAL(28,8))"
+    return f"{cast}({amount} AS DECIMAL(28,8))"
 
 
 def total(amount: str, where: str | None = None) -> str:
@@ -45,7 +53,7 @@ def percent(part: str, whole: str) -> str:
 
 def to_hundredths(amount: str) -> str:
     """An amount or quantity with two decimals as a whole number of hundredths."""
-    return f"CAST({amount} * 100 AS BIGINT)"
+    return f"CAST({amount} * 100 AS {HUNDREDTHS})"
 
 
 def from_hundredths(hundredths: str) -> str:

@@ -2,6 +2,7 @@
 
 A *place* is a current insuree's current membership in a policy of their family that is in force. A *candidate*
 is a place under which a line could be paid: it holds the line's day, and its product has a benefit for it.
+Places are summed up per day and product before they meet lines, so an insuree may have any number of them.
 """
 
 from pyspark.sql import DataFrame
@@ -24,12 +25,16 @@ _RECORDED = f"""IF({_IN_FORCE}, struct(greatest({_FIRST_DAY}, {FIRST_VALID_DAY})
     least({_LAST_DAY}, {LAST_VALID_DAY}) AS last_day), NULL)"""
 _COVERS = "target_date BETWEEN recorded.first_day AND recorded.last_day"
 
-_IS_PLACE = f"own_family AND {CURRENT} AND {_IN_FORCE}"
+_IS_PLACE = f"family_id = own_family_id AND {CURRENT} AND {_IN_FORCE}"
+
+# A cover ``period`` is named by the part of it in which the visits at hand lie. Periods of one name hold the
+# same of those visits, so only the one with the least room left matters to them.
+_PERIOD = f"concat(unix_date(greatest(member_start, first_visit)), '/', unix_date(least({_LAST_DAY}, last_visit)))"
 _PLACE = f"""struct(product_id, {_FIRST_DAY} AS first_day, member_start AS cover_start, {_LAST_DAY} AS cover_end,
-    policy_stage <=> 'N' OR member_start > policy_start AS newly_covered)"""
+    {_PERIOD} AS period, IF(policy_stage = 'N' OR member_start > policy_start, member_start, NULL) AS new_since)"""
 
 # Items are judged on the first day of a stay, everything else on the last.
-_BENEFIT_DAY = "IF(kind = 'item', date_from, target_date)"
+BENEFIT_DAY = "IF(kind = 'item', date_from, target_date)"
 
 
 def benefit_of(product_id: str) -> str:
@@ -42,47 +47,74 @@ def by_age(benefit: str, term: str, day: str) -> str:
     return f"IF({is_adult(day)}, {benefit}.{term.format(age='adult')}, {benefit}.{term.format(age='child')})"
 
 
-_PLACE_BENEFIT = benefit_of("place.product_id")
-_WAITING_MONTHS = by_age(_PLACE_BENEFIT, "waiting_{age}", _BENEFIT_DAY)
-_WAITS_UNTIL = f"add_months(place.cover_start, {_WAITING_MONTHS})"
-_PLACE_APPLIES = f"{_BENEFIT_DAY} BETWEEN place.first_day AND place.cover_end"
-_PLACE_PAYS = "array_contains(benefit_products, place.product_id)"
-_CANDIDATE = f"""struct(place.cover_start, place.cover_end, {_WAITING_MONTHS} AS waiting_months,
-    {holds(f"place.newly_covered AND {_BENEFIT_DAY} < {_WAITS_UNTIL}")} AS waiting,
-    {by_age(_PLACE_BENEFIT, "max_qty_{age}", _BENEFIT_DAY)} AS max_qty, {_PLACE_BENEFIT}.max_nos AS max_nos)"""
+def term_of(product_id: str, term: str) -> str:
+    """A term of the product's benefit for a line, by the patient's age on the line's day."""
+    return by_age(benefit_of(product_id), f"{term}_{{age}}", BENEFIT_DAY)
+
+
+def _holds_day(day: str) -> str:
+    return f"{day} BETWEEN place.first_day AND place.cover_end"
+
 
-# The list of a line's candidates, given its patient, its visit's cover and its billable's benefits.
-CANDIDATES = f"transform(filter(places, place -> {_PLACE_APPLIES} AND {_PLACE_PAYS}), place -> {_CANDIDATE})"
+_COVERS_OF_LINE = "IF(kind = 'item', first_covers, last_covers)"
 
+# What its candidates say of a line that has its patient, its visit's cover and its billable's benefits.
+HAS_CANDIDATE = holds(f"arrays_overlap({_COVERS_OF_LINE}.product_id, benefit_products)")
+WAITING = holds(
+    f"exists({_COVERS_OF_LINE}, c -> {BENEFIT_DAY} < add_months(c.new_since, {term_of('c.product_id', 'waiting')}))"
+)
 
-def with_cover(visits: DataFrame, tables: Tables) -> DataFrame:
+
+def memberships_of(visits: DataFrame, tables: Tables) -> DataFrame:
+    """The membership rows that can matter to the visits, with ``place`` set on those that are one."""
+    days = named(first_visit="min(least(date_from, target_date))", last_visit="max(greatest(date_from, target_date))")
+    families = tables.current("insurees").selectExpr("insuree_id", "family_id AS own_family_id")
+    patients = visits.groupBy("insuree_id").agg(*days).join(families, "insuree_id", "left")
+    return (
+        attach(tables["policy_members"], patients, ["insuree_id"], "inner")
+        .where("member_start <= last_visit AND member_expiry >= first_visit")
+        .selectExpr("*", f"IF({_IS_PLACE}, {_PLACE}, NULL) AS place")
+    )
+
+
+def with_cover(visits: DataFrame, memberships: DataFrame) -> DataFrame:
     """Add what the insuree's memberships mean for each visit.
 
     ``offers`` has, for each product that covered the target date as recorded on that day, its first policy.
-    ``places`` are those that reach into the stay. A visit is ``insured`` if it has an offer or a current
-    membership holds the whole stay. Visits with equal dates and memberships with equal terms are merged
-    before they meet, so the join is bounded by the calendar however busy an insuree is.
+    ``first_covers`` and ``last_covers`` have each product with a place on the first day and on the target
+    date, and when the latest new cover by it began. ``periods`` hold the target date. A visit is ``insured``
+    if it has an offer or a current membership holds the whole stay. Visits with equal dates and memberships
+    with equal terms are merged before they meet, so the join is bounded by the calendar.
     """
     stay = ["insuree_id", "date_from", "target_date"]
     terms = (
-        _memberships(tables)
-        .withColumns(columns(current=CURRENT, recorded=_RECORDED))
+        memberships.withColumns(columns(current=CURRENT, recorded=_RECORDED))
         .groupBy("insuree_id", "product_id", "member_start", "member_expiry", "current", "recorded", "place")
         .agg(*named(policy_id="min(policy_id)"))
     )
+
+    def cover_on(day: str) -> str:
+        new_since = f"max(place.new_since) FILTER (WHERE {_holds_day(day)})"
+        return f"IF(bool_or({_holds_day(day)}), struct(product_id, {new_since} AS new_since), NULL)"
+
     overlaps = "member_start <= greatest(date_from, target_date) AND member_expiry >= least(date_from, target_date)"
     per_product = named(
         policy_id=f"min(IF({_COVERS}, policy_id, NULL))",
         holds_stay="bool_or(current AND member_start <= date_from AND member_expiry >= target_date)",
+        first_cover=cover_on("date_from"),
+        last_cover=cover_on("target_date"),
+        periods="collect_set(IF(target_date BETWEEN place.cover_start AND place.cover_end, place.period, NULL))",
     )
     per_stay = named(
         insured="bool_or(policy_id IS NOT NULL OR holds_stay)",
         offers="collect_list(IF(policy_id IS NULL, NULL, struct(product_id, policy_id)))",
-        places="collect_list(place)",
+        first_covers="collect_list(first_cover)",
+        last_covers="collect_list(last_cover)",
+        periods="array_distinct(flatten(collect_list(periods)))",
     )
     cover = (
         _join_insuree(visits.select(*stay).distinct(), terms, overlaps)
-        .groupBy(*stay, "product_id", "place")
+        .groupBy(*stay, "product_id")
         .agg(*per_product)
         .groupBy(*stay)
         .agg(*per_stay)
@@ -113,12 +145,6 @@ def covering_policies(claims: DataFrame, members: DataFrame) -> DataFrame:
     return visits.join(policies, visit_day).drop(*visit_day, "membership_id")
 
 
-def in_cover_periods(visits: DataFrame, tables: Tables, how: str = "inner") -> DataFrame:
-    """Pair visits with each distinct ``cover_start`` and ``cover_end`` that holds their target date."""
-    periods = _places(tables).selectExpr("insuree_id", "place.cover_start", "place.cover_end").distinct()
-    return _join_insuree(visits, periods, "target_date BETWEEN cover_start AND cover_end", how)
-
-
 def with_benefits(billed: DataFrame, tables: Tables) -> DataFrame:
     """Add what every product offers for the line's billable, to be read with ``benefit_of``."""
     max_nos = ", ".join(f"max_no_{category.lower()} AS {category}" for category in COUNTED_CATEGORIES)
@@ -138,55 +164,61 @@ def with_benefits(billed: DataFrame, tables: Tables) -> DataFrame:
     return billed.join(offered, ["kind", "billable_code"], "left")
 
 
-def each_candidate(billed: DataFrame, tables: Tables) -> DataFrame:
-    """One row per billed line with a patient and ``membership_id`` that is a ``candidate`` for it."""
-    places = _places(tables).select("insuree_id", "membership_id", "place")
-    return _pair_with_places(billed, places, tables, "inner").where(_PLACE_PAYS)
+def each_candidate(billed: DataFrame, memberships: DataFrame, tables: Tables, limit: str) -> DataFrame:
+    """One row per billed line with a patient and ``membership_id`` whose ``place`` is a candidate with a ``limit``.
 
-
-def check_benefits(billed: DataFrame, tables: Tables) -> DataFrame:
-    """Per line: its number of candidates, the policy that paid soonest, and any waiting period."""
-    places = (
-        _places(tables)
-        .groupBy("insuree_id", "place", "policy_start")
-        .agg(*named(copies="count(*)", first_policy_id="min(policy_id)"))
+    The limit is SQL over the product that the line is ``offered_by``; null or negative is none.
+    """
+    offered = (
+        with_benefits(billed, tables)
+        .selectExpr("*", "explode(array_distinct(benefit_products)) AS offered_by")
+        .selectExpr("* EXCEPT (benefits, benefit_products)", f"{limit} AS limit")
+        .where("limit >= 0")
     )
-    soonest = "struct(add_months(policy_start, coalesce(candidate.waiting_months, 0)), first_policy_id)"
-    waits_until = "add_months(candidate.cover_start, candidate.waiting_months)"
+    places = memberships.select("insuree_id", "membership_id", "place")
+    return _join_insuree(offered, places, f"offered_by = place.product_id AND {_holds_day(BENEFIT_DAY)}")
+
+
+def check_benefits(billed: DataFrame, visits: DataFrame, tables: Tables) -> DataFrame:
+    """Per line of the visits: its number of candidates, the policy that paid soonest, and any waiting period."""
+    days = visits.selectExpr("insuree_id", "explode(array(date_from, target_date)) AS day").distinct()
+    on_day = ["insuree_id", "day"]
+    # Adding months can bring up to four days at a month's end together, so any of the first four starts may be soonest.
+    starts = "slice(sort_array(collect_list(struct(policy_start, policy_id))), 1, 4)"
+    covers = (
+        _join_insuree(days, memberships_of(visits, tables), _holds_day("day"))
+        .groupBy(*on_day, "product_id", "policy_start")
+        .agg(*named(places="count(*)", policy_id="min(policy_id)", new_since="max(place.new_since)"))
+        .groupBy(*on_day, "product_id")
+        .agg(*named(cover=f"struct(product_id, sum(places) AS places, max(new_since) AS new_since, {starts} AS starts)"))
+        .drop("product_id")
+    )
+    soonest = """array_min(transform(
+        cover.starts, s -> struct(add_months(s.policy_start, coalesce(months, 0)), s.policy_id AS first_policy_id)))"""
     reason = first_match(
         {Reason.NO_PRODUCT: "candidates = 0", Reason.WAITING_PERIOD: "waiting_until IS NOT NULL"}, Reason.NONE
     )
     return (
-        _pair_with_places(billed, places, tables, "left")
+        with_benefits(attach(billed.withColumns(columns(day=BENEFIT_DAY)), covers, on_day), tables)
+        .withColumns(
+            columns(
+                cover="IF(array_contains(benefit_products, cover.product_id), cover, NULL)",
+                months=term_of("cover.product_id", "waiting"),
+            )
+        )
+        .withColumns(columns(waits_until="add_months(cover.new_since, months)"))
         .groupBy("kind", "line_id")
         .agg(
             *named(
-                candidates="CAST(sum(IF(candidate IS NULL, 0, copies)) AS INT)",
-                first_policy_id=f"min(IF(candidate IS NULL, NULL, {soonest})).first_policy_id",
-                waiting_until=f"max(IF(candidate.waiting, {waits_until}, NULL))",
+                candidates="CAST(coalesce(sum(cover.places), 0) AS INT)",
+                first_policy_id=f"min({soonest}).first_policy_id",
+                waiting_until="max(IF(day < waits_until, waits_until, NULL))",
             )
         )
         .selectExpr("kind", "line_id", "candidates", "first_policy_id", f"{reason} AS reason", "waiting_until")
     )
 
 
-def _memberships(tables: Tables) -> DataFrame:
-    """All membership rows, with ``place`` set on those that are one."""
-    families = tables.current("insurees").selectExpr("insuree_id", "family_id", "true AS own_family")
-    members = tables["policy_members"].join(families, ["insuree_id", "family_id"], "left")
-    return members.selectExpr("*", f"IF({_IS_PLACE}, {_PLACE}, NULL) AS place")
-
-
-def _places(tables: Tables) -> DataFrame:
-    return _memberships(tables).where(_IS_PLACE)
-
-
-def _pair_with_places(billed: DataFrame, places: DataFrame, tables: Tables, how: str) -> DataFrame:
-    """Pair lines with the places that hold their day. ``candidate`` is null where a place does not pay."""
-    paired = with_benefits(_join_insuree(billed, places, _PLACE_APPLIES, how), tables)
-    return paired.selectExpr("*", f"IF({_PLACE_PAYS}, {_CANDIDATE}, NULL) AS candidate")
-
-
-def _join_insuree(rows: DataFrame, memberships: DataFrame, condition: str, how: str = "inner") -> DataFrame:
+def _join_insuree(rows: DataFrame, memberships: DataFrame, condition: str) -> DataFrame:
     renamed = memberships.withColumnRenamed("insuree_id", "member_id")
-    return rows.join(renamed, F.expr(f"insuree_id = member_id AND {condition}"), how)
+    return rows.join(renamed, F.expr(f"insuree_id = member_id AND {condition}"))

@@ -1,5 +1,6 @@
 """The whole adjudication of a batch: validate, assign products, price, value, and decide each claim."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -18,7 +19,7 @@ from claimloom.operators.adjudication.context import (
     with_facility,
     with_patient,
 )
-from claimloom.operators.adjudication.coverage import with_benefits, with_claim_errors, with_cover
+from claimloom.operators.adjudication.coverage import memberships_of, with_benefits, with_claim_errors, with_cover
 from claimloom.operators.adjudication.drawdown import rooms_in_order
 from claimloom.operators.adjudication.ledger import postings_of
 from claimloom.operators.adjudication.limits import GROUP_FACTS, PAYABLE
@@ -31,10 +32,17 @@ from claimloom.operators.adjudication.pricing import (
 )
 from claimloom.operators.adjudication.utilisation import History
 from claimloom.operators.adjudication.validation import RULE_INPUTS, VERDICT_COLUMNS, validate_lines, with_rule_inputs
-from claimloom.operators.adjudication.valuation import CHARGE_COLUMNS, value_lines, with_charges, with_product_terms
+from claimloom.operators.adjudication.valuation import (
+    CHARGE_COLUMNS,
+    MAGNITUDE,
+    MAX_MAGNITUDE,
+    value_lines,
+    with_charges,
+    with_product_terms,
+)
 from claimloom.operators.reporting.search import ClaimFilter, filter_claims
 from claimloom.rules import Rules
-from claimloom.sources.scratch import stage
+from claimloom.sources.scratch import side_by_side, stage
 from claimloom.sources.tables import Tables
 
 # A condition on the columns of claims, a search filter, or a table of ``claim_id``.
@@ -50,7 +58,7 @@ _NO_ERRORS = "CAST(array() AS ARRAY<INT>)"
 _LINE = ("claim_id", "kind", "line_id", *VERDICT_COLUMNS, "turn", "category")
 _PRICED_LINE = (
     *_LINE, *GROUP_FACTS, *ASSIGNMENT_COLUMNS,
-    "price_asked", "price_adjusted", "price_approved", "unit_price", "category_cap", "exempt",
+    "price_asked", "price_adjusted", "price_approved", "unit_price", "magnitude", "category_cap", "exempt",
 )
 
 
@@ -62,11 +70,13 @@ class Batch:
         claims: The claims, each with its ``turn``, the value by which they are taken in order.
         lines: A line table that holds their lines.
         stored: All stored claims, with ``in_batch`` true for those that are among ``claims``.
+        keeps_category: The SQL condition under which an accepted claim keeps its stored category.
     """
 
     claims: DataFrame
     lines: DataFrame
     stored: DataFrame
+    keeps_category: str = "false"
 
     def history(self, tables: Tables, judged: str = "true") -> History:
         """What the batch is weighed against. Its claims that are being ``judged`` do not count."""
@@ -116,11 +126,8 @@ def select_batch(tables: Tables, selection: Selection) -> Batch:
 
 def validate_batch(batch: Batch, tables: Tables, rules: Rules, in_order: bool) -> Decisions:
     """Run the rejection rules only. A claim that is left without a passing line is rejected."""
-    history = batch.history(tables)
-    visits = _covered_visits(batch.claims, history, tables, rules)
-    billed = with_rule_inputs(_billed(visits, batch.lines, tables))
-    judged = billed.selectExpr(*_LINE, "insuree_id", "target_date", *RULE_INPUTS)
-    validated = validate_lines(judged, history.of_insurees(visits), rules, in_order)
+    visits, *inputs = _prepare(batch, "true", tables, rules, lambda lines: lines, *_LINE, "insuree_id", "target_date")
+    validated = validate_lines(*inputs, rules, in_order)
     lines = stage(validated.selectExpr("claim_id", "kind", "line_id", *VERDICT_COLUMNS))
     passing = lines.where(_PASSING).groupBy("claim_id").agg(*named(lines_passed="count(*)"))
     rejected = first_match({Reason.INVALID_BILLABLE: f"{rules.validate} AND lines_passed IS NULL"})
@@ -133,16 +140,20 @@ def validate_batch(batch: Batch, tables: Tables, rules: Rules, in_order: bool) -
 def adjudicate(batch: Batch, tables: Tables, rules: Rules) -> Decisions:
     """Decide the claims one after the other, each seeing what the earlier ones were granted.
 
-    Claims that are already checked keep their verdicts and products and are only priced and valued.
+    Claims that are already checked keep their verdicts and products and are only priced and valued. A claim
+    whose amounts would not fit the tables is rejected, and the others are decided as usual.
     """
     visits, assigned = _screen(batch, tables, rules)
     adjusted = "IF(payable AND price_approved IS NULL, unit_price, price_adjusted)"
     decided = ["claim_id", "kind", "line_id", *VERDICT_COLUMNS, *ASSIGNMENT_COLUMNS, "price_adjusted"]
-    flags = ["payable", "unassigned"]
+    flags = ["payable", "unassigned", "too_large"]
+    too_large = f"sum(IF({_PASSING}, magnitude, 0)) OVER (PARTITION BY claim_id) > {MAX_MAGNITUDE}"
+    approved = f"IF(too_large, NULL, {APPROVED_VALUE}) AS approved_value"
     charges = stage(
-        with_charges(assigned)
+        with_charges(assigned.withColumns(columns(too_large=too_large)))
+        .withColumns(columns(payable="payable AND NOT too_large"))
         .withColumns(columns(price_adjusted=adjusted, charged="IF(payable, charged, 0)"))
-        .selectExpr(*dict.fromkeys([*decided, *flags, *CHARGE_COLUMNS]), f"{APPROVED_VALUE} AS approved_value")
+        .selectExpr(*dict.fromkeys([*decided, *flags, *CHARGE_COLUMNS]), approved)
     )
     turns = batch.claims.select("claim_id", "turn")
     rooms = rooms_in_order(charges.where("payable"), tables.current("claim_ledger"), turns, tables)
@@ -170,10 +181,9 @@ def _screen(batch: Batch, tables: Tables, rules: Rules) -> tuple[DataFrame, Data
     any_checked, any_unchecked = batch.claims.selectExpr(f"any({is_checked})", f"any(NOT {is_checked})").first()
     claims, lines = [], []
     if any_unchecked:
-        history = batch.history(tables, judged=f"NOT {is_checked}")
-        visits = _covered_visits(batch.claims.where(f"NOT {is_checked}"), history, tables, rules)
+        visits, validated = _validated_and_assigned(batch, f"NOT {is_checked}", tables, rules)
         claims.append(visits.select("claim_id", "stored", "claim_errors"))
-        lines.append(_validated_and_assigned(visits, batch.lines, history.of_insurees(visits), tables, rules))
+        lines.append(validated)
     if any_checked or not any_unchecked:
         checked = batch.claims.where(is_checked)
         claims.append(checked.selectExpr("claim_id", _STORED, f"{_NO_ERRORS} AS claim_errors"))
@@ -186,21 +196,15 @@ def _as_stored(claims: DataFrame, lines: DataFrame, tables: Tables, rules: Rules
     return _priced(billed, tables, rules).selectExpr(*_PRICED_LINE, "false AS unassigned", f"{PAYABLE} AS payable")
 
 
-def _validated_and_assigned(
-    visits: DataFrame, lines: DataFrame, history: History, tables: Tables, rules: Rules
-) -> DataFrame:
-    """Validate lines and give the passing ones a product. One that finds none stops its whole claim."""
-    offered = _priced(assign_products(with_rule_inputs(_billed(visits, lines, tables))), tables, rules)
-    validated = validate_lines(
-        offered.selectExpr(*_PRICED_LINE, *RULE_INPUTS),
-        history,
-        rules,
-        in_order=True,
-        assignable="policy_id IS NOT NULL",
-        payable="version_id IS NOT NULL",
+def _validated_and_assigned(batch: Batch, judged: str, tables: Tables, rules: Rules) -> tuple[DataFrame, DataFrame]:
+    """The judged claims' visits, and their lines with verdict and product. A line that finds none stops its claim."""
+    visits, *inputs = _prepare(
+        batch, judged, tables, rules, lambda lines: _priced(assign_products(lines), tables, rules), *_PRICED_LINE
     )
+    assignable = f"policy_id IS NOT NULL AND magnitude <= {MAX_MAGNITUDE}"
+    validated = validate_lines(*inputs, rules, in_order=True, assignable=assignable, payable="version_id IS NOT NULL")
     unassigned = f"({_PASSING} AND policy_id IS NULL)"
-    return validated.withColumns(
+    return visits, validated.drop("date_from").withColumns(
         columns(
             unassigned=unassigned,
             payable=f"{PAYABLE} AND NOT bool_or({unassigned}) OVER (PARTITION BY claim_id)",
@@ -216,29 +220,50 @@ def _decide_claims(claims: DataFrame, lines: DataFrame, postings: DataFrame) ->
             lines_passed=f"count_if({_PASSING})",
             lines_rejected=f"count_if(NOT {_PASSING})",
             unassigned="count_if(unassigned)",
+            too_large="bool_or(too_large)",
             approved_value=total("approved_value", where=_PASSING),
             relative="bool_or(payable AND price_origin <=> 'relative')",
         )
     )
     amounts = postings.groupBy("claim_id").agg(*named(deducted=total("deducted"), paid=total("paid")))
     rejection_reason = first_match(
-        {Reason.INVALID_BILLABLE: "lines_passed + unassigned = 0", Reason.NO_PRODUCT: "paid IS NULL"}
+        {
+            Reason.INVALID_BILLABLE: "lines_passed + unassigned = 0",
+            Reason.AMOUNT_TOO_LARGE: "too_large",
+            Reason.NO_PRODUCT: "paid IS NULL",
+        }
     )
     return (
         claims.join(verdicts, "claim_id", "left")
         .join(amounts, "claim_id", "left")
         .fillna(0, ["lines_passed", "lines_rejected", "unassigned"])
         .withColumns(columns(rejection_reason=rejection_reason))
-        .drop("unassigned")
+        .drop("unassigned", "too_large")
     )
 
 
-def _covered_visits(claims: DataFrame, history: History, tables: Tables, rules: Rules) -> DataFrame:
-    covered = with_patient(with_cover(visits_of(claims, "turn", _STORED), tables), tables["insurees"])
-    visits = history.with_claim_counts(with_claim_errors(covered))
-    if not rules.validate:
-        visits = visits.withColumns(columns(claim_errors=_NO_ERRORS, line_reason="INT(NULL)"))
-    return stage(visits)
+def _prepare(
+    batch: Batch, judged: str, tables: Tables, rules: Rules, enrich: Callable[[DataFrame], DataFrame], *kept: str
+) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Stage what validating the ``judged`` claims needs: visits, enriched lines, uses in history and memberships.
+
+    Each is cut down to the batch's claims or insurees first, and built once.
+    """
+    kept_category = f"IF({batch.keeps_category}, coalesce(category, 'V'), NULL) AS kept_category"
+    plain = visits_of(batch.claims.where(judged), "turn", _STORED, kept_category)
+
+    def stage_lines() -> tuple[DataFrame, DataFrame, DataFrame]:
+        memberships = stage(memberships_of(plain, tables))
+        visits = with_claim_errors(with_patient(with_cover(plain, memberships), tables["insurees"]))
+        if not rules.validate:
+            visits = visits.withColumns(columns(claim_errors=_NO_ERRORS, line_reason="INT(NULL)"))
+        visits = stage(visits)
+        lines = enrich(with_rule_inputs(_billed(visits, batch.lines, tables)))
+        return memberships, visits, stage(lines.selectExpr(*kept, "date_from", *RULE_INPUTS))
+
+    history = batch.history(tables, judged).of_insurees(plain)
+    (memberships, visits, lines), uses = side_by_side(tables.spark, stage_lines, history.daily_uses)
+    return visits, lines, uses, memberships
 
 
 def _billed(visits: DataFrame, lines: DataFrame, tables: Tables) -> DataFrame:
@@ -249,4 +274,5 @@ def _billed(visits: DataFrame, lines: DataFrame, tables: Tables) -> DataFrame:
 def _priced(assigned: DataFrame, tables: Tables, rules: Rules) -> DataFrame:
     # The asked price is tested, since the adjusted one is already capped when a submitted claim is processed.
     unit_price = verified_price("price_asked") if rules.verify_packages else UNIT_PRICE
-    return with_product_terms(assigned.selectExpr("*", f"{unit_price} AS unit_price"), tables)
+    priced = assigned.withColumns(columns(unit_price=unit_price)).withColumns(columns(magnitude=MAGNITUDE))
+    return with_product_terms(priced, tables)

@@ -1,24 +1,32 @@
 """Spending a policy's deductibles and ceilings claim by claim.
 
-Per policy, a small Python step keeps the ledger's balances: it opens with the stored rows, drops a claim's
-old rows when its turn comes, notes the room that the claim finds, and books what the claim takes. Spark
-then values the lines against that room. Amounts are whole cents here.
+A policy is *contested* if several claims of the batch draw on it and a limit is shared between claims. On
+any other, a join with the stored ledger gives each claim its room. On a contested one, a small Python step
+keeps the ledger's balances: it opens with the stored rows, drops a claim's old rows when its turn comes, notes
+the room that the claim finds, and books what the claim takes. Spark then values the lines against that room.
+Amounts are whole cents here.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from claimloom.functions.money import from_hundredths, to_hundredths
-from claimloom.functions.sql import named
+from claimloom.functions.money import HUNDREDTHS, from_hundredths, to_hundredths
+from claimloom.functions.sql import columns, named, switch
 from claimloom.functions.terms import LINE_ORDER
 from claimloom.operators.adjudication.limits import GROUP_FACTS, GROUP_KEY, LEDGER_AMOUNTS, LIMITS, with_limits
 from claimloom.operators.core.folding import Balances, fold_in_order
-from claimloom.operators.core.grouping import among
+from claimloom.operators.core.grouping import among, attach
+from claimloom.sources.schemas import LIMIT_SETS
+from claimloom.sources.scratch import side_by_side, stage
 from claimloom.sources.tables import Tables
 
 # A line's charge has two more decimals than a cent, and its covered share of that has four more again.
 _CHARGE_UNITS = 10**2
 _COVERED_UNITS = 10**6
 
+_ROOMS = [f"{limit}_room" for limit in LIMITS]
+_HAS_SHARED_LIMIT = " OR ".join(f"{limit} > 0 AND {limit}_scope NOT LIKE '%treatment'" for limit in LIMITS)
+
 
 def rooms_in_order(charges: DataFrame, ledger: DataFrame, turns: DataFrame, tables: Tables) -> DataFrame:
     """Per claim, policy and product: the ``deductible_room`` and ``ceiling_room`` that earlier claims left.
@@ -29,24 +37,53 @@ def rooms_in_order(charges: DataFrame, ledger: DataFrame, turns: DataFrame, tabl
         turns: The ``turn`` of every claim in the batch, since rejected ones also give up their rows.
         tables: The source of memberships and products.
     """
-    policies = charges.select("policy_id")
-    stored = among(ledger, policies, "policy_id")
-    steps = _draws(charges, tables).unionByName(_bookings(stored, turns), allowMissingColumns=True)
-    rooms = [f"{limit}_room" for limit in LIMITS]
-    schema = ", ".join(f"{name} BIGINT" for name in (*GROUP_KEY, *rooms))
+    draws, stored = side_by_side(
+        tables.spark,
+        lambda: stage(_draws(charges, tables)),
+        lambda: stage(among(ledger, charges, "policy_id").join(turns, "claim_id", "left")),
+    )
+    claimants = draws.selectExpr("policy_id", "claim_id", f"{_HAS_SHARED_LIMIT} AS shared").union(
+        stored.where("turn IS NOT NULL").selectExpr("policy_id", "claim_id", "false")
+    )
+    is_contested = "bool_or(shared) AND min(claim_id) < max(claim_id)"
+    contested = claimants.groupBy("policy_id").agg(*named(contested=is_contested)).where("contested")
+    draws_in_turn, stored_in_turn = (attach(rows, contested, ["policy_id"], "left_semi") for rows in (draws, stored))
+    steps = _steps(draws_in_turn).unionByName(_bookings(stored_in_turn), allowMissingColumns=True)
+    schema = ", ".join([*(f"{name} BIGINT" for name in GROUP_KEY), *(f"{room} {HUNDREDTHS}" for room in _ROOMS)])
     # A stored row is booked at most twice: when the balances open and when its claim gives it up.
-    sized_by = policies.union(ledger.selectExpr("explode(array(policy_id, policy_id))"))
-    return fold_in_order(steps, "policy_id", _draw_down, schema, sized_by).selectExpr(
-        *GROUP_KEY, *(f"{from_hundredths(room)} AS {room}" for room in rooms)
+    sized_by = claimants.select("policy_id").union(stored.select("policy_id"))
+    return (
+        fold_in_order(steps, "policy_id", _draw_down, schema, sized_by)
+        .unionByName(_uncontested_rooms(attach(draws, contested, ["policy_id"], "left_anti"), stored))
+        .selectExpr(*GROUP_KEY, *(f"{from_hundredths(room)} AS {room}" for room in _ROOMS))
     )
 
 
-def _bookings(stored: DataFrame, turns: DataFrame) -> DataFrame:
+def _uncontested_rooms(draws: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each limit less what claims outside the batch have used. Per policy, at most one claim meets the ledger."""
+    rooms = {}
+    for limit, (_, prefix) in LIMITS.items():
+        counted = {
+            f"{limit_set}_{scope}": f"IF({counts}, {prefix}_{limit_set}, 0)"
+            for limit_set in LIMIT_SETS
+            for scope, counts in (("policy", "true"), ("insuree", "used_by = insuree_id"))
+        }
+        used = to_hundredths(f"coalesce(sum({switch(f'{limit}_scope', counted)}), 0)")
+        rooms[f"{limit}_room"] = f"nullif({limit}, 0) - {used}"
+    others = stored.where("turn IS NULL").selectExpr("policy_id AS used_of", "insuree_id AS used_by", *LEDGER_AMOUNTS)
+    return (
+        draws.join(others, F.expr(f"policy_id = used_of AND ({_HAS_SHARED_LIMIT})"), "left")
+        .groupBy(*GROUP_KEY, *LIMITS)
+        .agg(*named(**rooms))
+        .drop(*LIMITS)
+    )
+
+
+def _bookings(stored: DataFrame) -> DataFrame:
     """The stored totals per insuree, ahead of all claims, and each claim's own rows, negated, at its turn."""
     amounts = ", ".join(to_hundredths(f"coalesce(sum(sign * {name}), 0)") for name in LEDGER_AMOUNTS)
     return (
-        stored.join(turns, "claim_id", "left")
-        .selectExpr("*", "explode(IF(turn IS NULL, array(1), array(1, -1))) AS sign")
+        stored.selectExpr("*", "explode(IF(turn IS NULL, array(1), array(1, -1))) AS sign")
         .groupBy("policy_id", "insuree_id", *named(claim_turn="IF(sign < 0, turn, NULL)"))
         .agg(*named(booked=f"array({amounts})"))
         .selectExpr("* EXCEPT (claim_turn)", "struct(claim_turn, 0 AS phase, insuree_id) AS turn")
@@ -54,18 +91,22 @@ def _bookings(stored: DataFrame, turns: DataFrame) -> DataFrame:
 
 
 def _draws(charges: DataFrame, tables: Tables) -> DataFrame:
-    """One row per claim and policy, with the limits and the ordered lines of each of its products."""
-    line = f"""array(CAST(charged * {100 * _CHARGE_UNITS} AS BIGINT), {to_hundredths("covered_percent")},
-        CAST(exempt AS BIGINT))"""
+    """One row per claim, policy and product, with its limits and its ordered lines."""
+    charged = to_hundredths(f"coalesce(charged, 0) * {_CHARGE_UNITS}")
+    line = f"array({charged}, {to_hundredths('covered_percent')}, INT(exempt))"
     groups = charges.groupBy(*GROUP_KEY, *GROUP_FACTS, "turn", "category_cap").agg(
         *named(lines=f"sort_array(collect_list(struct({LINE_ORDER}, {line} AS line))).line")
     )
-    positive = (f"{to_hundredths(f'greatest({name}, 0)')} AS {name}" for name in (*LIMITS, "category_cap"))
+    positive = {name: to_hundredths(f"greatest({name}, 0)") for name in (*LIMITS, "category_cap")}
+    return with_limits(groups, tables).withColumns(columns(**positive))
+
+
+def _steps(draws: DataFrame) -> DataFrame:
+    """One row per claim and policy, with the draw of each of its products."""
     draw = f"""struct(product_id, IF(hospital_visit, 'ip', 'op') AS care, deductible_scope, ceiling_scope,
-        {", ".join(positive)}, lines)"""
+        {", ".join(LIMITS)}, category_cap, lines)"""
     return (
-        with_limits(groups, tables)
-        .groupBy("policy_id", "claim_id", "insuree_id", *named(claim_turn="turn"))
+        draws.groupBy("policy_id", "claim_id", "insuree_id", *named(claim_turn="turn"))
         .agg(*named(draws=f"collect_list({draw})"))
         .selectExpr("* EXCEPT (claim_turn)", "struct(claim_turn, 1 AS phase, insuree_id) AS turn")
     )

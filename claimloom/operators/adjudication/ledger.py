@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from claimloom.codes import CAPPED_CATEGORIES, Status
 from claimloom.functions.dates import CURRENT
@@ -32,24 +32,27 @@ def postings_of(valued: DataFrame) -> DataFrame:
     )
 
 
-def ledger_rows(postings: DataFrame, tables: Tables, posted_at: str) -> DataFrame:
-    """The postings as new ledger rows, valid from the SQL time ``posted_at``."""
+def ledger_rows(postings: DataFrame, used_ids: Column, posted_at: str) -> DataFrame:
+    """The postings as new ledger rows above the ``used_ids``, valid from the SQL time ``posted_at``."""
     amounts = {f"rem_{name.lower()}": f"IF(category = '{name}', under_cap, 0)" for name in CAPPED_CATEGORIES}
     for prefix, amount in (("ded", "deducted"), ("rem", "paid")):
         amounts[f"{prefix}_g"] = amount
         amounts[f"{prefix}_ip"] = f"IF(hospital_visit, {amount}, NULL)"
         amounts[f"{prefix}_op"] = f"IF(hospital_visit, NULL, {amount})"
-    identified = with_new_ids(postings, GROUP_KEY, "ledger_id", highest_id(tables, "claim_ledger"))
+    identified = with_new_ids(postings, GROUP_KEY, "ledger_id", used_ids)
     return as_table(identified, "claim_ledger", validity_from=posted_at, **amounts)
 
 
-def post_ledger(
-    old_rows: DataFrame, postings: DataFrame, tables: Tables, at: datetime, void: str = "true"
-) -> DataFrame:
-    """The claims' old ledger rows, closed where they are current and ``void``, and the postings as new ones."""
-    moment = literal(at)
-    closed = as_table(old_rows, "claim_ledger", validity_to=f"coalesce(validity_to, IF({void}, {moment}, NULL))")
-    return closed.unionByName(ledger_rows(postings, tables, moment))
+def post_ledger(old_rows: DataFrame, postings: DataFrame, moments: DataFrame, used_ids: Column) -> DataFrame:
+    """The old ledger rows, with the current ones of the claims in ``moments`` replaced by the postings.
+
+    That happens at each claim's ``requested_at``, or when its last row began if that is later.
+    """
+    began = old_rows.where(CURRENT).groupBy("claim_id").agg(*named(began="max(validity_from)"))
+    posted = moments.join(began, "claim_id", "left").selectExpr("claim_id", "greatest(requested_at, began) AS posted_at")
+    timed = old_rows.join(posted, "claim_id", "left")
+    closed = as_table(timed, "claim_ledger", validity_to="coalesce(validity_to, posted_at)")
+    return closed.unionByName(ledger_rows(postings.join(posted, "claim_id"), used_ids, "posted_at"))
 
 
 def find_corrections(claims: DataFrame, lines: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -106,4 +109,6 @@ def corrected_ledger(ledger: DataFrame, corrections: DataFrame, tables: Tables,
         columns(deducted="due_deducted", paid="due_paid", under_cap=cents(f"IF({CATEGORY_CAP} > 0, due_paid, 0)"))
     )
     marked = ledger.join(corrections.select("claim_id", "policy_id", "correction"), ["claim_id", "policy_id"], "left")
-    return post_ledger(marked, postings, tables, at, void="correction IS NOT NULL")
+    closed_at = f"coalesce(validity_to, IF(correction IS NULL, NULL, {literal(at)}))"
+    closed = as_table(marked, "claim_ledger", validity_to=closed_at)
+    return closed.unionByName(ledger_rows(postings, highest_id(tables, "claim_ledger"), literal(at)))

@@ -8,9 +8,10 @@ from claimloom.functions.dates import CURRENT
 from claimloom.functions.money import cents
 from claimloom.functions.sql import columns, holds, switch
 from claimloom.functions.terms import NO_REASON, PASSED
-from claimloom.operators.core.grouping import attach
+from claimloom.operators.core.grouping import among, attach
 from claimloom.operators.core.temporal import CLOSED_FIRST, as_of_join, with_trailing_total
 from claimloom.sources.schemas import LIMIT_SCOPES, LIMIT_SETS
+from claimloom.sources.scratch import stage
 from claimloom.sources.tables import Tables
 
 # The lines of a claim that share one policy and product are valued together and posted as one ledger row.
@@ -66,10 +67,11 @@ def with_limits(groups: DataFrame, tables: Tables) -> DataFrame:
 def with_prior_use(limited: DataFrame, ledger: DataFrame) -> DataFrame:
     """Add how much of each limit other claims have ``_used``: the ledger's totals less the claim's own."""
     sums = [F.sum(name).alias(name) for name in LEDGER_AMOUNTS]
-    joined = limited
+    joined = limited = stage(limited)
+    ledger = stage(among(ledger.where(CURRENT), limited, "policy_id"))
     for scope, scope_keys in _SHARED_SCOPES.items():
         for name, keys in ((f"{scope}_total", scope_keys), (f"{scope}_own", [*scope_keys, "claim_id"])):
-            joined = attach(joined, ledger.where(CURRENT).groupBy(*keys).agg(F.struct(*sums).alias(name)), keys)
+            joined = attach(joined, ledger.groupBy(*keys).agg(F.struct(*sums).alias(name)), keys)
     used = (f"{cents(_prior_use(limit, prefix))} AS {limit}_used" for limit, (_, prefix) in LIMITS.items())
     return joined.selectExpr(*limited.columns, *used)
 

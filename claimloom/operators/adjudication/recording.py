@@ -33,7 +33,6 @@ def processing(decided: DataFrame) -> DataFrame:
             process_stamp="requested_at",
             date_processed="CAST(requested_at AS DATE)",
         ),
-        *patches(f"{ACCEPTED} AND stored.status <> {Status.CHECKED}", category="category"),
         *patches(f"stored.review_status = {Mark.SELECTED}", review_status=str(Mark.BYPASSED)),
         *patches(f"stored.feedback_status = {Mark.SELECTED}", feedback_status=str(Mark.BYPASSED)),
     )
@@ -52,20 +51,17 @@ def review_delivery(decided: DataFrame) -> DataFrame:
     )
 
 
-def line_changes(lines: DataFrame, moments: DataFrame, with_values: bool = False) -> DataFrame:
-    """The verdicts, products and adjusted prices of lines and, ``with_values``, what each is paid.
+def line_changes(lines: DataFrame, moments: DataFrame, with_values: str = "false") -> DataFrame:
+    """The verdicts, products and adjusted prices of lines and, where ``with_values`` holds, what each is paid.
 
     ``moments`` gives each claim's ``requested_at``, and its ``archive_id`` if the lines are stored already.
     """
+    value = "IF(price_origin <=> 'relative', NULL, paid)"
     changes = [
         *patches(**{name: name for name in (*VERDICT_COLUMNS, "price_adjusted")}),
         *patches(f"{PASSED} AND {NO_REASON}", **{name: name for name in ASSIGNMENT_COLUMNS}),
+        *patches(with_values, price_valuated=value, remunerated=value, deducted="deducted", ceiling_excess="over_ceiling"),
     ]
-    if with_values:
-        value = "IF(price_origin <=> 'relative', NULL, paid)"
-        changes += patches(
-            price_valuated=value, remunerated=value, deducted="deducted", ceiling_excess="over_ceiling"
-        )
     return lines.join(moments, "claim_id").select("kind", "line_id", *moments.columns, *changes)
 
 

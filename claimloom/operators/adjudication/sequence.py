@@ -1,17 +1,19 @@
 """Validating a batch claim by claim, so that two of its claims cannot spend the same allowance.
 
 Joins have already weighed every line against stored history. What is left is to subtract what the
-earlier claims of the batch were granted, which is the only work that runs in Python.
+earlier claims of the batch were granted. Only that runs in Python, and only for claims that share a limited
+billable or category with another claim of their insuree.
 """
 
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from claimloom.functions.money import from_hundredths, to_hundredths
+from claimloom.functions.money import HUNDREDTHS, from_hundredths, to_hundredths
 from claimloom.functions.sql import columns, named
 from claimloom.functions.terms import QUANTITY
 from claimloom.operators.core.folding import Balances, fold_in_order
+from claimloom.operators.core.grouping import among, attach
 
 _UNIX_EPOCH_ORDINAL = date(1970, 1, 1).toordinal()
 
@@ -22,37 +24,55 @@ def utilisation_in_order(lines: DataFrame, strict_counts: bool) -> DataFrame:
     Besides their utilisation, ``lines`` have their claim's ``turn``, the cover ``periods`` that it falls in,
     and three flags: ``sound`` (no rule ahead of the benefit checks rejects it), ``assignable`` (a product
     offers to pay it) and ``payable``. A claim is accepted if it has a passing line that is payable and none
-    that is not assignable.
+    that is not assignable. It then counts under its ``kept_category``, or else its derived one.
     """
+    limits = ", ".join(
+        f"transform({name}, l -> struct(l.period, {to_hundredths('l.room')} AS room)) AS {name}"
+        for name in ("quantity_limits", "count_limits")
+    )
     line = f"""struct(
-        kind, line_id, billable_id, greatest(frequency, 0) AS frequency, {to_hundredths(QUANTITY)} AS quantity,
-        sound, waiting, repeated, assignable, payable, count_limits,
-        transform(quantity_limits, l -> struct(l.period, {to_hundredths("l.room")} AS room)) AS quantity_limits)"""
+        kind, line_id, billable, greatest(frequency, 0) AS frequency, {to_hundredths(QUANTITY)} AS quantity,
+        sound, waiting, repeated, assignable, payable, {limits})"""
+    weighed = lines.where("sound OR frequency > 0")
     steps = (
-        lines.where("sound OR frequency > 0")
-        .groupBy("insuree_id", "turn", "target_date", "category", "periods")
-        .agg(*named(lines=f"collect_list({line})"))
+        among(weighed, _rival_claims(weighed), "claim_id")
+        .groupBy("insuree_id", "turn", "target_date", "category", "kept_category")
+        .agg(*named(periods="any_value(periods)", lines=f"collect_list({line})"))
         .selectExpr(
             "* EXCEPT (target_date)",
             f"unix_date(target_date) + {_UNIX_EPOCH_ORDINAL} AS day",
             f"{strict_counts} AS strict_counts",
         )
     )
-    schema = "kind STRING, line_id BIGINT, now STRUCT<repeated: BOOLEAN, quantity_room: BIGINT, count_room: BIGINT>"
+    found = f"STRUCT<repeated: BOOLEAN, quantity_room: {HUNDREDTHS}, count_room: {HUNDREDTHS}>"
+    schema = f"kind STRING, line_id BIGINT, now {found}"
     tightened = columns(
         repeated="coalesce(now.repeated, repeated)",
         quantity_room=f"coalesce({from_hundredths('now.quantity_room')}, quantity_room)",
-        count_room="coalesce(now.count_room, count_room)",
+        count_room=f"coalesce({from_hundredths('now.count_room')}, count_room)",
     )
     findings = fold_in_order(steps, "insuree_id", _admit_claim, schema, sized_by=lines)
     return lines.join(findings, ["kind", "line_id"], "left").withColumns(tightened).drop("now")
 
 
+def _rival_claims(lines: DataFrame) -> DataFrame:
+    """The claims with a billable or category that another claim of the insuree has too, and that limits either."""
+    stakes = lines.selectExpr(
+        "insuree_id",
+        "claim_id",
+        """stack(3, billable, frequency > 0 OR quantity_room IS NOT NULL, category, count_room IS NOT NULL,
+            kept_category, false) AS (subject, limited)""",
+    )
+    subject = ["insuree_id", "subject"]
+    shared = stakes.groupBy(*subject).agg(*named(shared="bool_or(limited) AND min(claim_id) < max(claim_id)"))
+    return attach(stakes, shared.where("shared"), subject, "left_semi")
+
+
 def _admit_claim(claim: dict, used: Balances) -> list[dict]:
     """Report what each line of the claim finds left, and book its use if the cascade will accept the claim."""
     findings, passing, over_count = [], [], False
     for line in claim["lines"]:
-        billable = f"{line['kind']}:{line['billable_id']}"
+        billable = line["billable"]
         repeated = _used_recently(used, billable, claim["day"], line["frequency"]) or line["repeated"]
         quantity_room = _least_room(used, billable, line["quantity_limits"])
         count_room = _least_room(used, claim["category"], line["count_limits"])
@@ -65,7 +85,7 @@ def _admit_claim(claim: dict, used: Balances) -> list[dict]:
         if count_room is not None and count_room <= 0:
             over_count = True
         elif not line["waiting"] and (granted == line["quantity"] or granted > 0):
-            passing.append(line | {"billable": billable, "quantity": granted})
+            passing.append(line | {"quantity": granted})
 
     accepted = any(line["payable"] for line in passing) and all(line["assignable"] for line in passing)
     if accepted and not (over_count and claim["strict_counts"]):
@@ -73,7 +93,7 @@ def _admit_claim(claim: dict, used: Balances) -> list[dict]:
     return findings
 
 
-def _least_room(used: Balances, subject: str, limits: list[dict] | None) -> int | None:
+def _least_room(used: Balances, subject: str, limits: list[dict]) -> int | None:
     return min(limit["room"] - used[f"{subject} {limit['period']}"] for limit in limits) if limits else None
 
 
@@ -91,9 +111,11 @@ def _used_recently(used: Balances, billable: str, day: int, frequency: int) -> b
 
 
 def _record_claim(used: Balances, claim: dict, passing: list[dict]) -> None:
+    """Book the claim's use. Like quantities, claims are counted in hundredths."""
     day = claim["day"]
+    category = claim["category"] if claim["kept_category"] is None else claim["kept_category"]
     for period in claim["periods"]:
-        used.add(f"{claim['category']} {period}", 1)
+        used.add(f"{category} {period}", 100)
     for line in passing:
         for period in claim["periods"]:
             used.add(f"{line['billable']} {period}", line["quantity"])

@@ -1,49 +1,43 @@
 """Rules that weigh a line against the care that the insuree has already had.
 
-History is summed per day or cover period before it meets the lines, so a line needs one lookup, and what
-it finds is bounded by the calendar however many claims its insuree has.
+What is used up is a *subject*: the units of a billable, or the claims of a category. History is summed per
+insuree, subject and day, and the use in a cover period is the running total at its end less that before its
+start. History therefore never meets periods or lines row by row, however many of each an insuree has.
 """
 
 from pyspark.sql import DataFrame
 
 from claimloom.codes import COUNTED_CATEGORIES, Reason, Status
 from claimloom.functions.dates import CURRENT
-from claimloom.functions.money import cents
-from claimloom.functions.sql import holds, named, switch
+from claimloom.functions.money import cents, total
+from claimloom.functions.sql import columns, holds, named, switch
 from claimloom.functions.terms import LIVE, PASSED, QUANTITY
 from claimloom.operators.adjudication.context import BILLABLE_KEY, billables, visits_of
-from claimloom.operators.adjudication.coverage import each_candidate, in_cover_periods
+from claimloom.operators.adjudication.coverage import BENEFIT_DAY, benefit_of, each_candidate, term_of
 from claimloom.operators.core.grouping import among, attach
+from claimloom.sources.scratch import stage
+from claimloom.sources.splitting import ClaimSplitter
 from claimloom.sources.tables import Tables
 
 CATEGORY_REASON = switch("category", COUNTED_CATEGORIES)
 
-_USE_KEY = ["insuree_id", *BILLABLE_KEY]
-
-
-def period_name(cover: str) -> str:
-    """A name for the cover period of a place or a candidate."""
-    return f"concat(unix_date({cover}.cover_start), '/', unix_date({cover}.cover_end))"
+BILLABLE_SUBJECT = "concat(kind, ':', billable_id)"
 
+_USE_KEY = ["insuree_id", *BILLABLE_KEY]
+_SUBJECT = ["insuree_id", "subject"]
 
-_OWN_PERIOD = period_name("struct(cover_start, cover_end)")
-
-# What a ``candidate`` has used and still allows. A count cap of 0 admits the first claim, as a cap of 1 does.
-_PERIOD = period_name("candidate")
-_USED_QUANTITY = f"coalesce(try_element_at(used_quantities, {_PERIOD}), 0)"
-_USED_CLAIMS = f"coalesce(try_element_at(claim_counts, concat(category, ' ', {_PERIOD})), 0)"
-_MAX_NO = switch("category", {category: f"candidate.max_nos.{category}" for category in COUNTED_CATEGORIES})
-_QUANTITY_ROOM = f"(candidate.max_qty - {_USED_QUANTITY})"
-_COUNT_ROOM = f"(greatest({_MAX_NO}, 1) - {_USED_CLAIMS})"
+_MAX_QTY = term_of("offered_by", "max_qty")
+_MAX_NO = switch("category", {name: f"{benefit_of('offered_by')}.max_nos.{name}" for name in COUNTED_CATEGORIES})
 
 
-def _limits(applies: str, room: str) -> str:
-    limited = f"filter(candidates, candidate -> {applies})"
-    return f"transform({limited}, candidate -> struct({_PERIOD} AS period, {room} AS room))"
+def _caps(cap: str) -> str:
+    by_product = f"map_from_entries(transform(array_distinct(benefit_products), offered_by -> struct(offered_by, {cap})))"
+    return f"map_filter({by_product}, (offered_by, cap) -> cap >= 0)"
 
 
-# Per cover period, how many more claims a line's ``candidates`` allow, given its visit's ``claim_counts``.
-COUNT_LIMITS = _limits(f"kind = 'service' AND {_MAX_NO} >= 0", _COUNT_ROOM)
+# For a line with patient, category and benefits: the products that limit it, each with its limit.
+QUANTITY_CAPS = _caps(_MAX_QTY)
+COUNT_CAPS = f"IF(kind = 'service', {_caps(_MAX_NO)}, NULL)"
 
 
 class History:
@@ -60,37 +54,18 @@ class History:
     def passed_lines(self) -> DataFrame:
         """The passed lines, with their visits, of the billables that have a frequency. Closed claims count."""
         spaced = billables(self._tables.lookup("medical_codes")).where("frequency > 0")
-        return self._live_lines(spaced).where(PASSED).join(visits_of(self._claims), "claim_id")
-
-    def with_uses(self, billed: DataFrame) -> DataFrame:
-        """Add the insuree's ``used_quantities`` of the billable by cover period, and its ``passed_days``."""
-        visits = in_cover_periods(visits_of(self._claims, f"{CURRENT} AS current"), self._tables, "left")
-        per_period = named(
-            quantity=f"sum(IF(current, {QUANTITY}, 0))", days=f"collect_set(IF({PASSED}, target_date, NULL))"
+        return self._live_lines(stage(visits_of(self._claims)), spaced).where(PASSED)
+
+    def daily_uses(self) -> DataFrame:
+        """Per insuree, ``subject`` and ``day``: the ``amount`` on current claims, and whether any line ``passed``."""
+        visits = stage(visits_of(self._claims, f"{CURRENT} AS current", "coalesce(category, 'V') AS category"))
+        lines = self._live_lines(visits, self._ruled_billables()).select(
+            "insuree_id",
+            *named(subject=BILLABLE_SUBJECT, day="target_date", amount=f"IF(current, {QUANTITY}, 0)", passed=PASSED),
         )
-        quantities = f"collect_list(IF(cover_start IS NULL, NULL, struct({_OWN_PERIOD}, quantity)))"
-        uses = (
-            self._live_lines(self._ruled_billables())
-            .join(visits, "claim_id")
-            .groupBy(*_USE_KEY, "cover_start", "cover_end")
-            .agg(*per_period)
-            .groupBy(*_USE_KEY)
-            .agg(*named(used_quantities=f"map_from_entries({quantities})", passed_days="flatten(collect_list(days))"))
-        )
-        return attach(billed, uses, _USE_KEY)
-
-    def with_claim_counts(self, visits: DataFrame) -> DataFrame:
-        """Add the insuree's ``claim_counts`` by category and cover period."""
-        earlier = visits_of(self._claims.where(CURRENT), "coalesce(category, 'V') AS category")
-        entry = f"struct(concat(category, ' ', {_OWN_PERIOD}), count)"
-        counts = (
-            in_cover_periods(earlier, self._tables)
-            .groupBy("insuree_id", "category", "cover_start", "cover_end")
-            .count()
-            .groupBy("insuree_id")
-            .agg(*named(claim_counts=f"map_from_entries(collect_list({entry}))"))
-        )
-        return attach(visits, counts, ["insuree_id"])
+        claims = visits.where("current").selectExpr("insuree_id", "category", "target_date", "1", "false")
+        daily = lines.union(claims).groupBy(*_SUBJECT, "day")
+        return stage(daily.agg(*named(amount="sum(amount)", passed="bool_or(passed)")))
 
     def _ruled_billables(self) -> DataFrame:
         """The billables with a frequency, or a quantity limit in any product. Others need no history."""
@@ -103,57 +78,70 @@ class History:
         catalogue = billables(self._tables["medical_codes"]).select(*BILLABLE_KEY, "billable_code", "frequency")
         return catalogue.where("frequency > 0").unionByName(catalogue.join(limited, limited.columns, "left_semi"))
 
-    def _live_lines(self, of_billables: DataFrame) -> DataFrame:
-        return self._tables["claim_lines"].where(LIVE).join(of_billables, BILLABLE_KEY, "left_semi")
+    def _live_lines(self, visits: DataFrame, of_billables: DataFrame) -> DataFrame:
+        lines = ClaimSplitter(visits).pick(self._tables["claim_lines"].where(LIVE))
+        return lines.join(of_billables, BILLABLE_KEY, "left_semi").join(visits, "claim_id")
 
 
-def with_utilisation(billed: DataFrame, history: History) -> DataFrame:
-    """Replace the ``candidates`` of lines that have ``count_limits`` with what they and history say.
+def with_utilisation(lines: DataFrame, uses: DataFrame, memberships: DataFrame) -> DataFrame:
+    """Add what the ``uses`` in history mean for staged lines with ``quantity_caps`` and ``count_caps``.
 
     A line is ``repeated`` if the billable was received on its day or up to its frequency before.
-    ``quantity_room`` and ``count_room`` are the least that any candidate allows, null without a limit.
+    ``quantity_limits`` and ``count_limits`` have the room that its candidates leave, by period, and
+    ``quantity_room`` and ``count_room`` the least of it; null without a limit.
     """
-    repeated = "exists(passed_days, day -> day <= target_date AND datediff(target_date, day) <= frequency)"
-    return (
-        history.with_uses(billed)
-        .selectExpr(
-            "* EXCEPT (used_quantities, passed_days, candidates)",
-            f"{holds(f'frequency > 0 AND {repeated}')} AS repeated",
-            f"{holds('array_size(candidates) > 0')} AS has_candidate",
-            f"{holds('array_contains(candidates.waiting, true)')} AS waiting",
-            f"{_limits('candidate.max_qty >= 0', _QUANTITY_ROOM)} AS quantity_limits",
-        )
-        .selectExpr(
-            "*", "array_min(quantity_limits.room) AS quantity_room", "array_min(count_limits.room) AS count_room"
-        )
+    lines = lines.withColumns(columns(day=BENEFIT_DAY, billable=BILLABLE_SUBJECT))
+    limited = "array(IF(size(quantity_caps) > 0, billable, NULL), IF(size(count_caps) > 0, category, NULL))"
+    asked = lines.selectExpr("insuree_id", "day", f"explode(array_compact({limited})) AS subject").distinct()
+    places = memberships.selectExpr("insuree_id", "place.* EXCEPT (new_since)").where("period IS NOT NULL")
+    used = stage(
+        asked.join(_with_use(asked.select(*_SUBJECT).distinct().join(places.distinct(), "insuree_id"), uses), _SUBJECT)
+        .where("day BETWEEN first_day AND cover_end")
+        .groupBy(*_SUBJECT, "day", "product_id", "period")
+        .agg(*named(used="max(used)"))
+        .groupBy(*_SUBJECT, "day")
+        .agg(*named(used="collect_list(struct(product_id, period, used))"))
     )
-
-
-def cap_quantities(billed: DataFrame, history: History, tables: Tables) -> DataFrame:
+    passed = uses.where("passed").groupBy(*_SUBJECT).agg(*named(days="collect_list(day)"))
+    for summary in (
+        passed.toDF("insuree_id", "billable", "passed_days"),
+        used.toDF("insuree_id", "billable", "day", "quantities"),
+        used.toDF("insuree_id", "category", "day", "counts"),
+    ):
+        lines = attach(lines, summary, summary.columns[:-1])
+
+    def limits(used_by_period: str, caps: str, least_cap: int) -> str:
+        room = f"greatest({caps}[u.product_id], {least_cap}) - u.used"
+        capped = f"filter({used_by_period}, u -> map_contains_key({caps}, u.product_id))"
+        return f"transform({capped}, u -> struct(u.period, {room} AS room))"
+
+    repeated = "exists(passed_days, passed -> passed <= target_date AND datediff(target_date, passed) <= frequency)"
+    # A count cap of 0 admits the first claim, as a cap of 1 does.
+    return lines.selectExpr(
+        "* EXCEPT (day, passed_days, quantities, counts, quantity_caps, count_caps)",
+        f"{holds(f'frequency > 0 AND {repeated}')} AS repeated",
+        f"{limits('quantities', 'quantity_caps', 0)} AS quantity_limits",
+        f"{limits('counts', 'count_caps', 1)} AS count_limits",
+    ).selectExpr("*", "array_min(quantity_limits.room) AS quantity_room", "array_min(count_limits.room) AS count_room")
+
+
+def cap_quantities(billed: DataFrame, history: History, memberships: DataFrame, tables: Tables) -> DataFrame:
     """Per line and candidate with a quantity limit: what was used, and how much of the line still fits."""
-    return (
-        history.with_uses(each_candidate(billed, tables).where("candidate.max_qty >= 0"))
-        .selectExpr(
-            "kind", "line_id", "membership_id", "candidate.max_qty",
-            f"{cents(_USED_QUANTITY)} AS used", f"{QUANTITY} AS quantity",
-        )
-        .selectExpr(
-            "* EXCEPT (quantity)",
-            f"{cents('IF(used + quantity <= max_qty, quantity, greatest(max_qty - used, 0))')} AS allowed",
-            f"IF(used + quantity <= max_qty OR used < max_qty, {Reason.NONE}, {Reason.QUANTITY}) AS reason",
-        )
+    capped = each_candidate(billed, memberships, tables, _MAX_QTY)
+    fields = ("kind", "line_id", "membership_id", "limit AS max_qty", f"{QUANTITY} AS quantity")
+    return _with_candidate_use(capped, BILLABLE_SUBJECT, history, *fields).selectExpr(
+        "* EXCEPT (quantity)",
+        f"{cents('IF(used + quantity <= max_qty, quantity, greatest(max_qty - used, 0))')} AS allowed",
+        f"IF(used + quantity <= max_qty OR used < max_qty, {Reason.NONE}, {Reason.QUANTITY}) AS reason",
     )
 
 
-def cap_category_counts(billed: DataFrame, history: History, tables: Tables) -> DataFrame:
+def cap_category_counts(billed: DataFrame, history: History, memberships: DataFrame, tables: Tables) -> DataFrame:
     """Per claim and candidate that caps its category: the claims counted so far, and the verdict."""
-    capped = each_candidate(billed.where("kind = 'service'"), tables).where(f"{_MAX_NO} >= 0")
-    reason = f"IF({_COUNT_ROOM} > 0, {Reason.NONE}, {CATEGORY_REASON})"
-    return (
-        history.with_claim_counts(capped)
-        .select("claim_id", "membership_id", "category", *named(max_no=_MAX_NO, used=_USED_CLAIMS, reason=reason))
-        .distinct()
-    )
+    capped = each_candidate(billed.where("kind = 'service'"), memberships, tables, _MAX_NO)
+    counted = _with_candidate_use(capped, "category", history, "claim_id", "membership_id", "category", "limit AS max_no")
+    reason = f"IF(used < greatest(max_no, 1), {Reason.NONE}, {CATEGORY_REASON})"
+    return counted.withColumns(columns(used="BIGINT(used)", reason=reason)).distinct()
 
 
 def check_frequency_in_order(billed: DataFrame, history: History) -> DataFrame:
@@ -189,3 +177,22 @@ def check_frequency_in_order(billed: DataFrame, history: History) -> DataFrame:
         f"IF(holder_id = claim_id, {Reason.NONE}, {Reason.FREQUENCY}) AS reason",
         "nullif(holder_id, claim_id) AS blocked_by",
     )
+
+
+def _with_candidate_use(candidates: DataFrame, subject: str, history: History, *fields: str) -> DataFrame:
+    """Some SQL fields of each candidate, and how much of the subject was ``used`` in its cover period."""
+    key = [*_SUBJECT, "cover_start", "cover_end"]
+    keyed = stage(candidates.selectExpr(*fields, "insuree_id", f"{subject} AS subject", "place.cover_start", "place.cover_end"))
+    return attach(keyed, _with_use(keyed.select(*key).distinct(), history.daily_uses()), key).drop(*key)
+
+
+def _with_use(periods: DataFrame, uses: DataFrame) -> DataFrame:
+    """Add to distinct rows how much of their subject was ``used`` from ``cover_start`` to ``cover_end``."""
+    ends = periods.selectExpr("*", "stack(2, cover_start - 1, -1, cover_end, 1) AS (day, sign)")
+    return (
+        ends.unionByName(uses.drop("passed"), allowMissingColumns=True)
+        .withColumns(columns(so_far="sum(amount) OVER (PARTITION BY insuree_id, subject ORDER BY day)"))
+        .where("sign IS NOT NULL")
+        .groupBy(*periods.columns)
+        .agg(*named(used=total("IF(sign > 0, so_far, -so_far)")))
+    )

@@ -6,15 +6,9 @@ from claimloom.codes import COUNTED_CATEGORIES, LineStatus, PatientBit, Reason
 from claimloom.functions.dates import is_adult
 from claimloom.functions.sql import columns, first_match, holds, named, one_of, switch
 from claimloom.functions.terms import QUANTITY
-from claimloom.operators.adjudication.coverage import CANDIDATES
+from claimloom.operators.adjudication.coverage import HAS_CANDIDATE, WAITING
 from claimloom.operators.adjudication.sequence import utilisation_in_order
-from claimloom.operators.adjudication.utilisation import (
-    CATEGORY_REASON,
-    COUNT_LIMITS,
-    History,
-    period_name,
-    with_utilisation,
-)
+from claimloom.operators.adjudication.utilisation import CATEGORY_REASON, COUNT_CAPS, QUANTITY_CAPS, with_utilisation
 from claimloom.rules import Rules
 from claimloom.sources.scratch import stage
 
@@ -37,7 +31,10 @@ _LINE_RULES = {
 BROKEN_RULE = first_match(_LINE_RULES)
 
 # What the cascade needs to know of a line beyond its own columns, as ``with_rule_inputs`` adds it.
-RULE_INPUTS = ("line_reason", "broken_rule", "billable_id", "frequency", "candidates", "count_limits", "periods")
+RULE_INPUTS = (
+    "line_reason", "broken_rule", "billable_id", "frequency", "has_candidate", "waiting",
+    "quantity_caps", "count_caps", "periods", "kept_category",
+)
 
 _EARLIER_REASON = "coalesce(line_reason, nullif(rejection_reason, 0))"
 _SOUND = f"coalesce({_EARLIER_REASON}, broken_rule) IS NULL AND has_candidate"
@@ -62,17 +59,15 @@ def line_violations(billed: DataFrame) -> DataFrame:
 
 
 def with_rule_inputs(billed: DataFrame) -> DataFrame:
-    """Add the ``RULE_INPUTS`` to priced lines with benefits, whose visits have errors and claim counts."""
-    holding = "filter(places, place -> target_date BETWEEN place.cover_start AND place.cover_end)"
-    periods = f"coalesce(array_distinct(transform({holding}, place -> {period_name('place')})), array())"
-    return billed.select("*", *named(broken_rule=BROKEN_RULE, candidates=CANDIDATES, periods=periods)).selectExpr(
-        "*", f"{COUNT_LIMITS} AS count_limits"
-    )
+    """Add the ``RULE_INPUTS`` to priced lines with benefits, whose visits have their cover and errors."""
+    findings = named(broken_rule=BROKEN_RULE, has_candidate=HAS_CANDIDATE, waiting=WAITING)
+    return billed.select("*", *findings, *named(quantity_caps=QUANTITY_CAPS, count_caps=COUNT_CAPS))
 
 
 def validate_lines(
     billed: DataFrame,
-    history: History,
+    uses: DataFrame,
+    memberships: DataFrame,
     rules: Rules,
     in_order: bool,
     assignable: str = "true",
@@ -81,8 +76,9 @@ def validate_lines(
     """The billed lines with their ``VERDICT_COLUMNS`` set: one reason each, and quantities cut to fit.
 
     Args:
-        billed: All current lines of the batch, with their ``RULE_INPUTS``.
-        history: What the lines are weighed against. It must not hold the batch itself.
+        billed: All current lines of the batch, with their ``RULE_INPUTS``, staged.
+        uses: The daily uses that the lines are weighed against. They must not hold the batch itself.
+        memberships: Those of the batch's visits.
         rules: The scheme's settings.
         in_order: Whether a claim that is accepted becomes history for those with a later ``turn``.
         assignable: In order, a passing line for which this is false keeps its claim from being accepted.
@@ -90,7 +86,7 @@ def validate_lines(
     """
     if not rules.validate:
         return billed.drop(*RULE_INPUTS)
-    found = with_utilisation(billed, history)
+    found = with_utilisation(billed, uses, memberships)
     if in_order:
         flags = columns(sound=_SOUND, assignable=assignable, payable=payable)
         found = utilisation_in_order(stage(found.withColumns(flags)), rules.strict_category_counts)

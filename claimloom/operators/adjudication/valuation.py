@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from claimloom.functions.money import exact
 from claimloom.functions.sql import holds
-from claimloom.functions.terms import KIND_RANK, PAID_QUANTITY
+from claimloom.functions.terms import APPROVED_VALUE, KIND_RANK, PAID_QUANTITY
 from claimloom.operators.adjudication.coverage import benefit_of, by_age
 from claimloom.operators.adjudication.limits import (
     CATEGORY_CAP,
@@ -26,6 +26,11 @@ CHARGE_COLUMNS = [
     "category_cap", "exempt", "kind_rank", "charged", "covered_percent",
 ]
 
+# A bound on every amount that valuing a line with a ``unit_price`` can give, and the most that tables hold.
+MAGNITUDE = f"""greatest(abs(DOUBLE({APPROVED_VALUE})),
+    abs(DOUBLE({PAID_QUANTITY}) * unit_price) * greatest(IF(limitation = 'C', limitation_value / 100, 1), 1))"""
+MAX_MAGNITUDE = "9.999999999999E15"
+
 _UNDER_CEILING = "IF(exempt, 0, within_category)"
 
 
@@ -43,9 +48,12 @@ def with_product_terms(billed: DataFrame, tables: Tables) -> DataFrame:
 
 
 def with_charges(lines: DataFrame) -> DataFrame:
-    """Add to lines with a ``unit_price`` their ``gross`` value in whole units, and what is ``charged`` of it."""
-    gross = exact(f"greatest(floor({PAID_QUANTITY} * unit_price), 0)")
-    fixed_limit = exact(f"greatest({PAID_QUANTITY} * limitation_value, 0)")
+    """Add to lines with a ``unit_price`` their ``gross`` value in whole units, and what is ``charged`` of it.
+
+    A value beyond twenty digits is null.
+    """
+    gross = exact(f"greatest(floor({PAID_QUANTITY} * unit_price), 0)", cast="try_cast")
+    fixed_limit = exact(f"greatest({PAID_QUANTITY} * limitation_value, 0)", cast="try_cast")
     return lines.selectExpr("*", f"{gross} AS gross").selectExpr(
         "*",
         f"IF(limitation = 'F' AND limitation_value > 0, least(gross, {fixed_limit}), gross) AS charged",

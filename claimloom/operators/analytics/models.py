@@ -18,7 +18,7 @@ from claimloom.functions.dates import CURRENT
 from claimloom.functions.sql import columns, named, one_of
 from claimloom.functions.terms import INPATIENT
 from claimloom.operators.adjudication.context import billed_lines, visits_of, with_facility, with_patient
-from claimloom.operators.adjudication.coverage import with_claim_errors, with_cover
+from claimloom.operators.adjudication.coverage import memberships_of, with_claim_errors, with_cover
 from claimloom.operators.adjudication.pricing import with_list_price
 from claimloom.operators.adjudication.validation import BROKEN_RULE
 from claimloom.operators.core.grouping import attach
@@ -39,7 +39,8 @@ _MAX_APPROVED_SHARE = 2
 
 def line_examples(tables: Tables) -> DataFrame:
     """Per current line: its billable, what the fixed rules find, and as ``label`` whether it was rejected."""
-    covered = with_cover(visits_of(tables.current("claims"), "status AS claim_status"), tables)
+    visits = visits_of(tables.current("claims"), "status AS claim_status")
+    covered = with_cover(visits, memberships_of(visits, tables))
     return _screened_lines(with_claim_errors(with_patient(covered, tables["insurees"])), tables).select(
         "kind",
         "line_id",

@@ -10,10 +10,10 @@ are folded again. When none is wrong, the result is that of one walk from start
 out early in a large group and then stay so, which usually settles it in a few passes.
 """
 
-import json
 import logging
 import sys
 from collections.abc import Callable, Iterator
+from functools import reduce
 from itertools import chain, groupby, islice
 
 import pyarrow as pa
@@ -29,7 +29,7 @@ from claimloom.sources.scratch import stage
 
 _ARROW_BATCH_ROWS = 10_000
 _STATEMENT = """_key BIGINT, _block BIGINT,
-    _statement ARRAY<STRUCT<account: STRING, assumed: BIGINT, added: BIGINT, replaced: BIGINT>>"""
+    _statement ARRAY<STRUCT<account: STRING, assumed: DECIMAL(30), added: DECIMAL(30), replaced: DECIMAL(30)>>"""
 
 
 class Balances:
@@ -68,7 +68,8 @@ def fold_in_order(
     Args:
         rows: One row per decision. ``turn`` is unique within a key.
         key: The id column whose rows share one ``Balances``.
-        step: Decides one row. It must depend on nothing but the row and the balances.
+        step: Decides one row. It must depend on nothing but the row and the balances. It gets structs as
+            dicts, decimals, which must be whole, as ints, and null lists as empty ones.
         schema: The DDL of the rows that ``step`` returns.
         sized_by: Rows that are cheaper to count than ``rows`` and have at least as many of each key.
     """
@@ -87,13 +88,17 @@ def _fold_until_settled(rows: DataFrame, step: Step, schema: str) -> DataFrame:
         .select("*", *named(_block=f"(_number - 1) DIV {size}", _opens=f"(_number - 1) % {size} = 0"))
         .drop("_number")
     )
-    folded = stage(_fold_blocks(blocks, step, schema))
-    while wrong := (corrections := stage(_corrected_openings(folded))).count():
+    # A pass writes only the blocks that it folds. The statements say from which pass each block stands.
+    passes, statements, stale = [], None, blocks
+    while True:
+        passes.append(stage(_fold_blocks(stale, step, schema)).withColumns(columns(_pass=str(len(passes)))))
+        latest = passes[-1].where("_statement IS NOT NULL").select(*block, "_pass", "_statement")
+        statements = latest if statements is None else stage(attach(statements, latest, block, "left_anti").union(latest))
+        corrections = stage(_corrected_openings(statements))
+        if not (wrong := corrections.count()):
+            return attach(reduce(DataFrame.union, passes), statements, [*block, "_pass"], "left_semi").drop("_pass")
         logging.getLogger(__name__).info("%s: folding %d blocks again", step.__name__, wrong)
         stale = attach(blocks, corrections, block, "inner").withColumns(columns(_opening="IF(_opens, _opening, NULL)"))
-        settled = attach(folded, corrections.select(*block), block, "left_anti")
-        folded = stage(settled.unionByName(_fold_blocks(stale, step, schema)))
-    return folded
 
 
 def _corrected_openings(folded: DataFrame) -> DataFrame:
@@ -108,7 +113,7 @@ def _corrected_openings(folded: DataFrame) -> DataFrame:
         .groupBy("_key", "_block")
         .agg(
             *named(
-                _opening="map_from_entries(collect_list(struct(account, opening)))",
+                _opening="collect_list(struct(account, opening))",
                 wrong="bool_or(assumed <> opening)",
             )
         )
@@ -123,7 +128,7 @@ def _fold_blocks(rows: DataFrame, step: Step, schema: str) -> DataFrame:
     arrow_type = to_arrow_schema(result_type)
 
     def fold_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = _walk((json.loads(row) for batch in batches for row in batch[0].to_pylist()), step)
+        results = _walk((row for batch in batches for row in _values(batch.to_struct_array())), step)
         while chunk := list(islice(results, _ARROW_BATCH_ROWS)):
             yield pa.RecordBatch.from_pylist(chunk, schema=arrow_type)
 
@@ -132,15 +137,28 @@ def _fold_blocks(rows: DataFrame, step: Step, schema: str) -> DataFrame:
         cloudpickle.register_pickle_by_value(sys.modules[module])
     block = [name for name in ("_key", "_block") if name in rows.columns]
     in_order = rows.repartition(*block).sortWithinPartitions(*block, "turn")
-    # Python builds nested rows many times faster from JSON than from Arrow's structs and lists.
-    as_json = in_order.selectExpr("to_json(struct(* EXCEPT (turn)), map('ignoreNullFields', 'false'))")
-    return as_json.mapInArrow(fold_partition, result_type)
+    return in_order.drop("turn").mapInArrow(fold_partition, result_type)
+
+
+def _values(column: pa.Array) -> list:
+    """Python values, built from the flat columns beneath, which is much faster than converting row by row."""
+    if pa.types.is_struct(column.type):
+        names = [field.name for field in column.type]
+        return [dict(zip(names, row)) for row in zip(*map(_values, column.flatten()))]
+    if pa.types.is_list(column.type):
+        entries = iter(_values(column.flatten()))
+        return [list(islice(entries, length)) for length in column.value_lengths().fill_null(0).to_numpy().tolist()]
+    if pa.types.is_decimal(column.type):
+        return [digits and int(digits) for digits in _values(column.cast(pa.string()))]
+    if column.null_count and not pa.types.is_string(column.type):
+        return column.to_pylist()
+    return column.to_numpy(zero_copy_only=False).tolist()
 
 
 def _walk(rows: Iterator[dict], step: Step) -> Iterator[dict]:
     for (key, block), block_rows in groupby(rows, lambda row: (row["_key"], row.get("_block"))):
         first = next(block_rows)
-        balances = Balances(first.get("_opening") or {})
+        balances = Balances({entry["account"]: entry["opening"] for entry in first.get("_opening", ())})
         place = {"_key": key, "_block": block}
         for row in chain([first], block_rows):
             for decision in step(row, balances):

@@ -1,7 +1,6 @@
 """Ids for new rows that are unused, repeatable and found without a global sort."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,26 +9,10 @@ from claimloom.sources.tables import Tables
 
 _LANES = 16384
 
-# Everywhere an id can occur. Dangling links count, or a new claim would adopt the lines of a lost one.
-_ID_COLUMNS = {
-    "claims": {
-        "claims": "greatest(claim_id, legacy_id, restored_from_id)",
-        "claim_lines": "claim_id",
-        "claim_ledger": "claim_id",
-    },
-    "claim_lines": {"claim_lines": "greatest(line_id, legacy_id)"},
-    "claim_ledger": {"claim_ledger": "ledger_id"},
-}
-
 
 def highest_id(tables: Tables, table: str) -> Column:
-    """A subquery for the highest id that the table's rows have or are known by; 0 if there is none."""
-    ids = [
-        tables[holder].selectExpr(f"{value} AS id")
-        for holder, value in _ID_COLUMNS[table].items()
-        if holder in tables
-    ]
-    return reduce(DataFrame.unionByName, ids).selectExpr("greatest(max(id), 0)").scalar() if ids else F.lit(0)
+    """The highest id that the table's rows have or are known by; 0 if there is none."""
+    return F.lit(tables.highest_id(table))
 
 
 def with_new_ids(

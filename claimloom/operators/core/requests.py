@@ -25,8 +25,8 @@ def read_requests(
     deliveries: DataFrame, layout: dict[str, Layout] | None = None, xml_root: str | None = None
 ) -> DataFrame:
     """One row per request. Given a layout, ``body`` holds the payload, or null if that is unreadable."""
-    requests = deliveries.drop("staff_id", "received_at").dropDuplicates(["request_id"])
-    return requests if layout is None else with_document(requests, "payload", layout, "body", xml_root)
+    requests = deliveries.drop("received_at").dropDuplicates(["request_id"])
+    return (requests if layout is None else with_document(requests, "payload", layout, "body", xml_root)).drop("payload")
 
 
 def named_in(deliveries: DataFrame, claims: DataFrame) -> DataFrame:
@@ -45,3 +45,20 @@ def name_claims(requests: DataFrame, claims: DataFrame, *values: str) -> DataFra
     """One row per request and uuid that it names, with that claim's id and values; nulls if it is unknown."""
     named_uuids = requests.selectExpr("*", f"explode({NAMED_UUIDS}) AS claim_uuid").drop("claim_uuids")
     return attach(named_uuids, claims_by_uuid(claims, *values), ["claim_uuid"])
+
+
+def with_raw_request(refusals: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Add each refused request's type, sender and payload."""
+    sent = deliveries.select("request_id", "request_type", "staff_id", "payload")
+    wanted = sent.join(refusals, "request_id", "left_semi").dropDuplicates(["request_id"])
+    return refusals.drop("staff_id").join(wanted, "request_id")
+
+
+def unstored_values(requests: DataFrame, **lists: str) -> DataFrame:
+    """Rows of ``unstored_values``: per applied request and field, the non-null entries of a SQL list."""
+    by_field = ", ".join(f"'{field}', CAST({values} AS ARRAY<STRING>)" for field, values in lists.items())
+    return (
+        requests.selectExpr("request_id", "claim_id", f"explode(map({by_field})) AS (field, values)")
+        .selectExpr("request_id", "claim_id", "field", "explode(values) AS value")
+        .where("value IS NOT NULL")
+    )

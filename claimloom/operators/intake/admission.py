@@ -1,19 +1,21 @@
-"""Which resolved forms become claims, and the claim, line and component rows that they turn into."""
+"""Which resolved forms become claims, and the claim and line rows that they turn into."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.codes import IntakeError, LineStatus, Mark, Status
 from claimloom.functions.dates import code_year
-from claimloom.functions.money import storable
+from claimloom.functions.money import storable, unstorable
 from claimloom.functions.sql import Constant, columns, first_match
 from claimloom.functions.terms import REQUEST_ORDER
 from claimloom.functions.text import uuid_from
 from claimloom.operators.core.identifiers import highest_id, with_new_ids
+from claimloom.operators.core.requests import unstored_values
+from claimloom.operators.intake.components import STORED_COMPONENTS
 from claimloom.operators.intake.forms import (
+    EXTRA_DIAGNOSES,
     UNKNOWN_CODE,
     UNREADABLE,
-    current_codes,
     lacks_explanation,
     too_many_diagnoses,
 )
@@ -51,7 +53,7 @@ def judge_xml_claims(forms: DataFrame, tables: Tables) -> DataFrame:
     return _judge_with_own_code(stated, tables, "error_code", errors, IntakeError.NONE)
 
 
-def judge_entries(forms: DataFrame, tables: Tables, rules: Rules, **further_refusals: str) -> DataFrame:
+def judge_entries(forms: DataFrame, tables: Tables, rules: Rules) -> DataFrame:
     """Add the ``outcome`` of each form that is to be entered under its sender's code."""
     refusals = {
         "unreadable": UNREADABLE,
@@ -60,7 +62,6 @@ def judge_entries(forms: DataFrame, tables: Tables, rules: Rules, **further_refu
         "duplicate_code": "code_taken",
         "unknown_reference": UNKNOWN_CODE,
         "over_maximum": "over_maximum",
-        **further_refusals,
     }
     return _judge_with_own_code(forms, tables, "outcome", refusals, "entered")
 
@@ -110,11 +111,21 @@ def new_claims(judged: DataFrame) -> DataFrame:
     )
 
 
-def new_lines(judged: DataFrame, tables: Tables) -> DataFrame:
-    """The rows of the line table for the accepted forms. Lines without a number get their position."""
+def left_out_of_claims(forms: DataFrame) -> DataFrame:
+    """What stored forms say that their claims cannot hold: too large a total, surplus or unknown optional codes."""
+    stored = f"get(array({', '.join(EXTRA_DIAGNOSES)}), place) IS NOT NULL"
+    return unstored_values(
+        forms,
+        claimed=f"array({unstorable('claimed')})",
+        extra_diagnoses=f"filter(body.extra_diagnoses, (code, place) -> NOT {stored})",
+        admin_code="array(IF(admin_id IS NULL, body.admin_code, NULL))",
+    )
+
+
+def new_entries(judged: DataFrame, tables: Tables) -> DataFrame:
+    """The entries of the accepted forms, each with its ``line_id``. Those without a number get their position."""
     entries = judged.where("accepted").selectExpr("claim_id", "requested_at", "inline(lines)")
-    numbered = entries.withColumns(columns(line_no="coalesce(line_no, position + 1)"))
-    return as_new_lines(with_line_ids(numbered, tables))
+    return with_line_ids(entries.withColumns(columns(line_no="coalesce(line_no, position + 1)")), tables)
 
 
 def with_line_ids(entries: DataFrame, tables: Tables, *form_key: str) -> DataFrame:
@@ -125,16 +136,8 @@ def with_line_ids(entries: DataFrame, tables: Tables, *form_key: str) -> DataFra
 
 def as_new_lines(entries: DataFrame) -> DataFrame:
     """Rows of the line table for entries that have their ids."""
-    return as_table(entries, "claim_lines", status=str(LineStatus.PASSED), validity_from="requested_at")
-
-
-def components_of(lines: DataFrame, tables: Tables) -> DataFrame:
-    """One row per component of a package line, with the billable that its code resolves to."""
-    codes = current_codes(tables).where("code_table = 'medical_codes'")
-    return (
-        lines.selectExpr("claim_id", "kind AS line_kind", "line_id", "posexplode(components) AS (place, part)")
-        .selectExpr("claim_id", "line_kind", "line_id", "place + 1 AS component_no", "part.*")
-        .join(codes.selectExpr("kind", "code", "code_id AS billable_id"), ["kind", "code"], "left")
+    return as_table(
+        entries, "claim_lines", status=str(LineStatus.PASSED), components=STORED_COMPONENTS, validity_from="requested_at"
     )
 
 

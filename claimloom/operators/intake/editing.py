@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 
 from claimloom.codes import Status
 from claimloom.functions.dates import CURRENT
-from claimloom.functions.money import list_total, storable
+from claimloom.functions.money import storable, total
 from claimloom.functions.sql import columns, first_match, named, one_of
-from claimloom.functions.terms import REQUEST_ORDER
-from claimloom.operators.core.grouping import attach
+from claimloom.functions.terms import ASKED_VALUE, REQUEST_ORDER, claimed_value
+from claimloom.operators.core.grouping import attach, first_per
 from claimloom.operators.core.identifiers import highest_id
 from claimloom.operators.core.ordering import last_of, with_earlier
 from claimloom.operators.core.requests import name_claims
 from claimloom.operators.core.versions import LINE_KEY, patches, revise_lines, with_archive_ids
 from claimloom.operators.intake.admission import FORM_FIELDS, as_new_lines, with_line_ids
+from claimloom.operators.intake.components import FIGURES, STORED_COMPONENTS, revise_components
 from claimloom.operators.intake.forms import (
     EXTRA_DIAGNOSES,
     UNKNOWN_CODE,
@@ -31,56 +32,66 @@ from claimloom.sources.tables import Tables
 
 _EDITABLE = (Status.ENTERED, Status.CHECKED, Status.RETURNED_FROM_FACILITY, Status.RETURNED_FROM_BRANCH)
 _EDIT = ("claim_id", *REQUEST_ORDER, "archive_id")
-
-# Of a form's entries with one line number, the last stands.
-_STANDING_ENTRIES = """filter(lines, l ->
-    exists(lines, later -> later.line_no = l.line_no AND later.position > l.position) IS NOT TRUE)"""
+_EDIT_KEY = ["request_id", "claim_id"]
+_NUMBERED_LINE = ["claim_id", "kind", "line_no"]
 
 
 def judge_edits(forms: DataFrame, claims: DataFrame, lines: DataFrame, rules: Rules) -> DataFrame:
     """One row per resolved form and uuid that it names, with the claim's ``code`` and the ``outcome``."""
-    stored = lines.groupBy("claim_id").agg(*named(stored_lines=f"collect_list(struct(line_no, {CURRENT} AS current))"))
-    invalid = " OR ".join(
-        [
-            too_many_diagnoses(rules),
-            lacks_explanation(rules),
-            UNKNOWN_CODE,
-            "over_maximum",
-            "size(array_except(line_nos, stored_lines.line_no)) > 0",
-        ]
-    )
+    asked = stage(name_claims(forms, claims, "status", "code"))
+    numbered = asked.selectExpr(*_EDIT_KEY, "inline(lines)").where("line_no IS NOT NULL")
+    misnumbered = numbered.join(lines, _NUMBERED_LINE, "left_anti").selectExpr(*_EDIT_KEY, "true AS misnumbered")
+    invalid = [too_many_diagnoses(rules), lacks_explanation(rules), UNKNOWN_CODE, "over_maximum", "misnumbered"]
     refusals = {
         "unreadable": UNREADABLE,
         "unknown": "claim_id IS NULL",
         "not_editable": f"NOT {one_of('status', _EDITABLE)}",
-        "invalid": invalid,
+        "invalid": " OR ".join(invalid),
     }
-    return (
-        attach(name_claims(forms, claims, "status", "code"), stored, ["claim_id"])
-        .withColumns(columns(stored_lines="coalesce(stored_lines, array())", line_nos="array_compact(lines.line_no)"))
-        .withColumns(columns(outcome=first_match(refusals, "applied")))
-    )
+    return attach(asked, misnumbered.distinct(), _EDIT_KEY).withColumns(columns(outcome=first_match(refusals, "applied")))
 
 
 def sequence_edits(applied: DataFrame, tables: Tables) -> DataFrame:
-    """Add to applied edits their ``archive_id``, the edit that each ``follows``, and counts of its lines."""
-
-    def count_stored(condition: str) -> str:
-        return f"size(filter(stored_lines, l -> {condition}))"
-
-    kept = "array_contains(line_nos, l.line_no) IS TRUE"
-    was_current = "IF(previous IS NULL, l.current, array_contains(previous.line_nos, l.line_no))"
-    counted = applied.withColumns(columns(lines_added="size(lines) - size(line_nos)"))
-    sequenced = with_earlier(
-        counted, ["claim_id"], REQUEST_ORDER, previous=last_of("struct(request_id, line_nos, lines_added)")
-    ).withColumns(
-        columns(
-            follows="previous.request_id",
-            lines_kept=count_stored(kept),
-            lines_closed=f"{count_stored(f'{was_current} AND NOT {kept}')} + coalesce(previous.lines_added, 0)",
-        )
+    """Add to applied edits their ``archive_id`` and the edit that each ``follows``."""
+    return with_archive_ids(with_earlier(applied, ["claim_id"], REQUEST_ORDER, follows=last_of("request_id")), tables)
+
+
+def written_lines(edits: DataFrame, stored: DataFrame, exact_components: DataFrame, tables: Tables) -> DataFrame:
+    """Per edit, each line that it adds, or overwrites (``is_stored``), with the components that it then has."""
+    entries = edits.selectExpr(*_EDIT, "inline(lines)")
+    # Of a form's entries for one line, the last stands.
+    numbered = first_per(entries.where("line_no IS NOT NULL"), ["request_id", *_NUMBERED_LINE], "-position")
+    overwritten = stage(
+        numbered.join(stored.select(*_NUMBERED_LINE, "line_id"), _NUMBERED_LINE).withColumnRenamed("components", "listed")
     )
-    return with_archive_ids(sequenced.drop("previous", "stored_lines", "payload"), tables)
+    merged = revise_components(overwritten, stored, exact_components, FIGURES, may_add=True)
+    kept = overwritten.join(merged.select("request_id", *LINE_KEY, "components"), ["request_id", *LINE_KEY], "left")
+    added = with_line_ids(entries.where("line_no IS NULL"), tables, "request_id")
+    return kept.drop("listed").unionByName(added).withColumns(columns(is_stored="line_no IS NOT NULL"))
+
+
+def closed_lines(edits: DataFrame, stored: DataFrame, written: DataFrame) -> DataFrame:
+    """Per edit, each line that was current just before it and that it does not write."""
+    open_lines = written.selectExpr("claim_id", *LINE_KEY, "request_id AS follows").unionByName(
+        stored.where(CURRENT).select("claim_id", *LINE_KEY), allowMissingColumns=True
+    )
+    return (
+        attach(open_lines, edits.select(*_EDIT, "follows"), ["claim_id", "follows"], "inner")
+        .join(written, ["request_id", *LINE_KEY], "left_anti")
+        .select(*_EDIT, *LINE_KEY)
+    )
+
+
+def with_line_totals(edits: DataFrame, written: DataFrame, closed: DataFrame) -> DataFrame:
+    """Add how many lines each edit kept, added and closed, and what the remaining ones make ``claimed``."""
+    totals = {
+        "lines_kept": "INT(count_if(is_stored))",
+        "lines_added": "INT(count_if(NOT is_stored))",
+        "lines_closed": "INT(count_if(is_stored IS NULL))",
+        "claimed": total(claimed_value(ASKED_VALUE)),
+    }
+    per_edit = written.unionByName(closed, allowMissingColumns=True).groupBy(*_EDIT_KEY).agg(*named(**totals))
+    return edits.drop("claimed", "lines").join(per_edit, _EDIT_KEY, "left").fillna(0, list(totals))
 
 
 def claim_changes(edits: DataFrame) -> DataFrame:
@@ -93,41 +104,23 @@ def claim_changes(edits: DataFrame) -> DataFrame:
             **{name: f"body.{name}" for name in FORM_FIELDS if name != "visit_type"},
             adjustment="STRING(NULL)",
             json_ext="STRING(NULL)",
-            claimed=storable(list_total(_STANDING_ENTRIES, "l -> l.claimed_value")),
+            claimed=storable("claimed"),
         ),
         *patches("admin_id IS NOT NULL", admin_id="admin_id"),
         *patches("body.visit_type IS NOT NULL", visit_type="body.visit_type"),
     )
 
 
-def edited_lines(stored: DataFrame, edits: DataFrame, tables: Tables) -> DataFrame:
+def edited_lines(stored: DataFrame, written: DataFrame, closed: DataFrame, tables: Tables) -> DataFrame:
     """The claims' lines after the edits, with the lines as they stood before each edit archived under it."""
-    # A line cannot change its kind, because each kind has ids of its own: such an entry becomes a new line
-    # and the stored one closes.
-    target = ["claim_id", "line_no", "kind"]
-    targets = edits.selectExpr(*_EDIT, f"inline({_STANDING_ENTRIES})").join(
-        stored.selectExpr(*target, "line_id AS stored_id"), target, "left"
-    )
-    written = stage(
-        with_line_ids(targets, tables, "request_id").withColumns(columns(line_id="coalesce(stored_id, line_id)"))
-    )
-
-    overwritten = written.where("stored_id IS NOT NULL").select(
+    overwritten = written.where("is_stored").select(
         *_EDIT,
         *LINE_KEY,
         *patches(**{name: name for name in ("billable_id", "qty_provided", "price_asked", "explanation")}),
-        *patches("components IS NOT NULL", components="components"),
+        *patches("components IS NOT NULL", components=STORED_COMPONENTS),
         *patches(validity_to="CAST(NULL AS TIMESTAMP_NTZ)"),
     )
-    open_lines = written.selectExpr("claim_id", *LINE_KEY, "request_id AS follows").unionByName(
-        stored.where(CURRENT).select("claim_id", *LINE_KEY), allowMissingColumns=True
-    )
-    closed = (
-        attach(open_lines, edits.select(*_EDIT, "follows"), ["claim_id", "follows"], "inner")
-        .join(written, ["request_id", *LINE_KEY], "left_anti")
-        .select(*_EDIT, *LINE_KEY, *patches(validity_to="requested_at"))
-    )
-    added = as_new_lines(written.where("stored_id IS NULL"))
+    changes = overwritten.unionByName(closed.select("*", *patches(validity_to="requested_at")), allowMissingColumns=True)
+    added = as_new_lines(written.where("NOT is_stored"))
     used_ids = F.greatest(highest_id(tables, "claim_lines"), added.selectExpr("max(line_id)").scalar())
-    changes = stage(overwritten.unionByName(closed, allowMissingColumns=True))
     return revise_lines(stored.unionByName(added), changes, used_ids)

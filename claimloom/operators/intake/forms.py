@@ -12,7 +12,6 @@ from claimloom.functions.terms import ASKED_VALUE, claimed_value
 from claimloom.operators.core.grouping import attach, first_per
 from claimloom.rules import Rules
 from claimloom.sources.payloads import XML_LINE_TAGS
-from claimloom.sources.schemas import TABLES
 from claimloom.sources.tables import Tables
 
 EXTRA_DIAGNOSES = tuple(f"diagnosis_{number}_id" for number in range(1, 5))
@@ -20,9 +19,6 @@ EXTRA_DIAGNOSES = tuple(f"diagnosis_{number}_id" for number in range(1, 5))
 UNREADABLE = "body IS NULL"
 UNKNOWN_CODE = "insuree_id IS NULL OR facility_id IS NULL OR diagnosis_id IS NULL OR size(unknown_kinds) > 0"
 
-# Figures far beyond any real bill, which would overflow when the claim is valued.
-TOO_LARGE = "exists(lines, l -> abs(l.qty_provided) > 1E6 OR abs(l.qty_provided * l.price_asked) > 1E12)"
-
 _CODE_KEY = ["code_table", "kind", "code"]
 
 # The ids in a form's heading, each with the ``_CODE_KEY`` that stands for it.
@@ -38,9 +34,12 @@ _HEADING_CODES = {
 
 _NO_COMPONENTS = """CAST(array() AS ARRAY<STRUCT<kind: STRING, code: STRING,
     qty_provided: DECIMAL(18,2), qty_asked: DECIMAL(18,2), price_asked: DECIMAL(18,2)>>)"""
-_STORED_COMPONENTS = f"""CAST(IF(size(components) = 0, NULL, transform(components, c -> struct(
-        c.kind, c.code, try_cast(c.qty_provided AS INT), try_cast(c.qty_asked AS INT), c.price_asked)))
-    AS {TABLES["claim_lines"]["components"]})"""
+
+
+def exact_components(listed: str) -> str:
+    """A request's components under the names that they are stored by; null if there are none."""
+    part = "struct(c.kind, c.code, c.qty_provided, c.qty_asked AS qty_displayed, c.price_asked)"
+    return f"IF(size({listed}) = 0, NULL, transform({listed}, c -> {part}))"
 
 
 def too_many_diagnoses(rules: Rules) -> str:
@@ -118,12 +117,12 @@ def _resolve_codes(forms: DataFrame, tables: Tables) -> DataFrame:
         F.col("body").dropFields("lines").alias("body"),
     )
     line = f"""struct(place - {len(_HEADING_CODES)} AS position, kind, code_id AS billable_id,
-        line_no, qty_provided, price_asked, explanation, {_STORED_COMPONENTS} AS components,
-        {claimed_value(ASKED_VALUE)} AS claimed_value)"""
+        line_no, qty_provided, price_asked, explanation, {exact_components("components")} AS components,
+        manual_price, catalogue_price)"""
     summary = {
         **{name: f"max(code_id) FILTER (WHERE place = {place})" for place, name in enumerate(_HEADING_CODES)},
         "lines": "sort_array(collect_list(stored_line))",
-        "claimed": total("stored_line.claimed_value"),
+        "claimed": total(claimed_value(ASKED_VALUE), where="stored_line IS NOT NULL"),
         "unknown_kinds": "collect_set(IF(code_id IS NULL, stored_line.kind, NULL))",
         "over_maximum": "count_if(maximum_qty <> 0 AND qty_provided > maximum_qty DIV 1) > 0",
     }

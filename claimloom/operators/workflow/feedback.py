@@ -89,6 +89,13 @@ def prompt_changes(prompts: DataFrame) -> DataFrame:
     return prompts.select("claim_id", *REQUEST_ORDER, *selected)
 
 
+def closed_prompts(prompts: DataFrame, closings: DataFrame) -> DataFrame:
+    """The rows of ``prompts``, with each open one closed by the first of the ``closings`` of its claim."""
+    first = closings.groupBy("claim_id").agg(*named(closed_at="min(requested_at)"))
+    closed = "coalesce(validity_to, IF(closed_at IS NULL, NULL, greatest(closed_at, validity_from)))"
+    return attach(prompts, first, ["claim_id"]).withColumns(columns(validity_to=closed))
+
+
 def answer_changes(answers: DataFrame) -> DataFrame:
     """Each readable answer for a known claim replaces its feedback whole and closes its prompt."""
     return _with_prompt_closed(answers, "true").select(

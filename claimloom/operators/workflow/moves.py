@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from claimloom.codes import Status
 from claimloom.functions.sql import columns, first_match, holds, literal, named
 from claimloom.functions.terms import REQUEST_ORDER, is_legal_move
-from claimloom.operators.core.grouping import max_group_rows, split_off_large_groups
+from claimloom.operators.core.grouping import attach, max_group_rows, split_off_large_groups
 from claimloom.operators.core.ordering import number_within
 from claimloom.operators.core.requests import name_claims
 from claimloom.operators.core.temporal import with_trailing_total
@@ -112,14 +112,12 @@ def with_log_entries(moved: DataFrame) -> DataFrame:
 
 
 def return_changes(logged: DataFrame) -> DataFrame:
-    """Each move sets the status. A claim's last one also stores the extended log, so archives do not repeat it."""
+    """Each move sets the status and stores the log as far as its own entry."""
     entries = f"sort_array(collect_list(struct(log_length, struct({', '.join(LOG_FIELDS)}) AS entry))).entry"
-    added = logged.groupBy("claim_id").agg(*named(log_length="max(log_length)", added=entries))
-    return logged.join(added, ["claim_id", "log_length"], "left").select(
-        "claim_id",
-        *REQUEST_ORDER,
-        *patches(status="to_status"),
-        *patches("added IS NOT NULL", return_log="concat(stored_log, added)"),
+    added = logged.groupBy("claim_id").agg(*named(added=entries))
+    log_so_far = "slice(concat(stored_log, added), 1, log_length)"
+    return attach(logged, added, ["claim_id"]).select(
+        "claim_id", *REQUEST_ORDER, *patches(status="to_status", return_log=log_so_far)
     )
 
 

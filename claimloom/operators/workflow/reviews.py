@@ -4,36 +4,45 @@ from pyspark.sql import DataFrame
 
 from claimloom.codes import LineStatus, Mark, Status
 from claimloom.functions.dates import CURRENT
-from claimloom.functions.money import storable, total
+from claimloom.functions.money import storable, total, unstorable
 from claimloom.functions.sql import columns, named
 from claimloom.functions.terms import APPROVED_VALUE, NO_REASON, PASSED, REQUEST_ORDER, REQUEST_TURN
 from claimloom.operators.core.ordering import last_of, with_earlier
+from claimloom.operators.core.requests import unstored_values
 from claimloom.operators.core.versions import LINE_KEY, after_change, all_versions, patches
+from claimloom.operators.intake.components import QUANTITIES, STORED_COMPONENTS, revise_components
+from claimloom.operators.intake.forms import exact_components
 from claimloom.sources.scratch import stage
 
 _REVIEW = ("claim_id", *REQUEST_ORDER, "archive_id")
 _REVIEWED = ("status", "rejection_reason", "qty_approved", "price_approved", "justification")
 
 
-def line_changes(reviews: DataFrame, lines: DataFrame) -> DataFrame:
-    """One change per review and current line of its claim, since every line is archived with the claim.
+def reviewed_lines(reviews: DataFrame, lines: DataFrame, stored_components: DataFrame) -> DataFrame:
+    """One row per review and current line of its claim, since every line is archived with the claim.
 
-    Of a review's entries for one line, the last that gives a value sets it. ``components_value`` is what
-    the components that the review touched are now claimed at.
+    It has the values that the review gives, null where none, and the exact ``components`` if it lists some.
+    Of a review's entries for one line, the last that gives a value sets it.
     """
-    touched = stage(
-        lines.where(CURRENT)
-        .select("claim_id", *LINE_KEY, "line_no", "components")
-        .join(reviews.selectExpr(*_REVIEW, "body.lines AS entries"), "claim_id")
-        .withColumns(columns(entries="filter(entries, entry -> entry.line_no = line_no)"))
-    )
-    given = {name: f"try_element_at(array_compact(entries.{name}), -1)" for name in _REVIEWED}
-    overlay = [patches(f"{name} IS NOT NULL", **{name: name})[0] for name in (*_REVIEWED, "components")]
-    return (
-        touched.select(*_REVIEW, *LINE_KEY, *named(**given))
-        .join(_reviewed_components(touched), ["request_id", *LINE_KEY], "left")
-        .select(*_REVIEW, *LINE_KEY, "components_value", *overlay)
+    numbered = ["request_id", "claim_id", "line_no"]
+    last_given = {name: f"max_by(entry.{name}, place) FILTER (WHERE entry.{name} IS NOT NULL)" for name in _REVIEWED}
+    entries = (
+        reviews.selectExpr("request_id", "claim_id", "posexplode(body.lines) AS (place, entry)")
+        .groupBy("request_id", "claim_id", "entry.line_no")
+        .agg(*named(**last_given, listed="flatten(sort_array(collect_list(struct(place, entry.components))).components)"))
+        .withColumns(columns(listed=exact_components("listed")))
     )
+    current = lines.where(CURRENT).select("claim_id", *LINE_KEY, "line_no")
+    touched = stage(current.join(reviews.select(*_REVIEW), "claim_id").join(entries, numbered, "left"))
+    merged = revise_components(touched.where("listed IS NOT NULL"), lines, stored_components, QUANTITIES, may_add=False)
+    return touched.drop("line_no", "listed").join(merged, [*REQUEST_ORDER, "claim_id", *LINE_KEY], "left")
+
+
+def line_changes(reviewed: DataFrame) -> DataFrame:
+    """The reviewed lines as changes. ``listed_value`` is what the components that one touches are now claimed at."""
+    values = {name: name for name in _REVIEWED} | {"components": STORED_COMPONENTS}
+    overlay = [patches(f"{name} IS NOT NULL", **{name: value})[0] for name, value in values.items()]
+    return reviewed.select(*_REVIEW, *LINE_KEY, "listed_value", *overlay)
 
 
 def with_verdicts(reviews: DataFrame, changes: DataFrame, lines: DataFrame) -> DataFrame:
@@ -45,7 +54,7 @@ def with_verdicts(reviews: DataFrame, changes: DataFrame, lines: DataFrame) -> D
             lines_passed=f"count_if({PASSED})",
             lines_rejected=f"count_if(status = {LineStatus.REJECTED})",
             passed_value=total(APPROVED_VALUE, where=f"{PASSED} AND {NO_REASON}"),
-            claimed=storable("sum(components_value)"),
+            claimed="sum(listed_value)",
         )
     )
     tallied = stage(
@@ -66,11 +75,16 @@ def claim_changes(verdicts: DataFrame) -> DataFrame:
     return verdicts.select(
         *_REVIEW,
         *patches(status="new_status", approved=storable("approved"), adjustment="adjustment"),
-        *patches("claimed IS NOT NULL", claimed="claimed"),
+        *patches("claimed IS NOT NULL", claimed=storable("claimed")),
         *patches("submit_review", review_status=str(Mark.DELIVERED)),
     )
 
 
+def left_out_of_claims(verdicts: DataFrame) -> DataFrame:
+    """The totals that are too large to be stored on their claims."""
+    return unstored_values(verdicts, **{name: f"array({unstorable(name)})" for name in ("claimed", "approved")})
+
+
 def reviewed_claims(verdicts: DataFrame) -> DataFrame:
     """Per reviewed claim, how it stands after its last review."""
     last = "struct(lines_passed, lines_rejected, new_status AS status, approved, adjustment)"
@@ -94,27 +108,3 @@ def reviewed_claims(verdicts: DataFrame) -> DataFrame:
             "last.adjustment",
         )
     )
-
-
-def _reviewed_components(touched: DataFrame) -> DataFrame:
-    """A package line's components after each review that lists some. Unlisted ones stay as they were."""
-    listed = "flatten(entries.components)"
-    given = f"try_element_at(filter({listed}, c -> c.kind = part.kind AND c.code = part.code), -1)"
-    parts = (
-        touched.where(f"size({listed}) > 0")
-        .selectExpr("*", "posexplode(components) AS (position, part)")
-        .selectExpr(*REQUEST_ORDER, *LINE_KEY, "position", "part", f"{given} AS given")
-    )
-    provided, asked = "try_cast(given.qty_provided AS INT)", "try_cast(given.qty_asked AS INT)"
-    carried = with_earlier(
-        parts, [*LINE_KEY, "position"], REQUEST_ORDER, was_provided=last_of(provided), was_asked=last_of(asked)
-    )
-    part = f"""IF(part IS NULL, NULL, struct(part.kind, part.code,
-        coalesce({provided}, was_provided, part.qty_provided) AS qty_provided,
-        coalesce({asked}, was_asked, part.qty_displayed) AS qty_displayed, part.price_asked))"""
-    return carried.groupBy("request_id", *LINE_KEY).agg(
-        *named(
-            components=f"sort_array(collect_list(struct(position, {part} AS part))).part",
-            components_value="sum(given.qty_asked * given.price_asked)",
-        )
-    )

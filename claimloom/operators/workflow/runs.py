@@ -7,25 +7,30 @@ from claimloom.functions.sql import named
 from claimloom.operators.core.grouping import attach
 
 _OUTCOMES = (Status.CHECKED, Status.PROCESSED, Status.VALUATED, Status.REJECTED, Status.FLAGGED)
+_LINE_COUNTS = {
+    f"{kind}s_{verdict.name.lower()}": f"count_if(kind = '{kind}' AND status = {verdict})"
+    for kind in LINE_KINDS
+    for verdict in LineStatus
+}
 
 
 def run_statistics(run_claims: DataFrame, lines: DataFrame, *run_key: str) -> DataFrame:
     """Per run, or in all if no key is given: claims by ``status``, and their lines by kind and verdict."""
-    line_counts = {
-        f"{kind}s_{verdict.name.lower()}": f"count_if(kind = '{kind}' AND status = {verdict})"
-        for kind in LINE_KINDS
-        for verdict in LineStatus
-    }
-    per_claim = lines.groupBy("claim_id").agg(*named(**line_counts))
-    return (
-        attach(run_claims, per_claim, ["claim_id"])
-        .groupBy(*run_key)
-        .agg(
-            *named(
-                submitted="count(claim_id)",
-                **{status.name.lower(): f"count_if(status = {status})" for status in _OUTCOMES},
-                **{name: f"coalesce(sum({name}), 0)" for name in line_counts},
-            )
+    return sum_up_runs(attach(run_claims, line_counts(lines), ["claim_id"]), *run_key)
+
+
+def line_counts(lines: DataFrame) -> DataFrame:
+    """Per claim, its lines by kind and verdict."""
+    return lines.groupBy("claim_id").agg(*named(**_LINE_COUNTS))
+
+
+def sum_up_runs(counted_claims: DataFrame, *run_key: str) -> DataFrame:
+    """The ``run_statistics`` of claims that have their ``line_counts``."""
+    return counted_claims.groupBy(*run_key).agg(
+        *named(
+            submitted="count(claim_id)",
+            **{status.name.lower(): f"count_if(status = {status})" for status in _OUTCOMES},
+            **{name: f"coalesce(sum({name}), 0)" for name in _LINE_COUNTS},
         )
     )
 

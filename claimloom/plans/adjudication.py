@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.codes import Status
-from claimloom.functions.sql import columns, literal
+from claimloom.functions.sql import columns, first_match, literal, named
 from claimloom.functions.terms import REQUEST_TURN
 from claimloom.operators.adjudication import recording
 from claimloom.operators.adjudication.decisions import (
@@ -26,10 +26,11 @@ from claimloom.operators.adjudication.ledger import (
     ledger_rows,
     post_ledger,
 )
+from claimloom.operators.adjudication.replay import ClaimRows, replay_runs
 from claimloom.operators.adjudication.totals import settle_claims, settle_lines
-from claimloom.operators.core.grouping import among
+from claimloom.operators.core.grouping import among, attach
 from claimloom.operators.core.identifiers import highest_id
-from claimloom.operators.core.requests import name_claims
+from claimloom.operators.core.requests import NAMED_UUIDS, claims_by_uuid, name_claims
 from claimloom.operators.core.versions import (
     LINE_KEY,
     apply_changes,
@@ -39,8 +40,9 @@ from claimloom.operators.core.versions import (
     with_archive_ids,
 )
 from claimloom.operators.intake import admission
-from claimloom.operators.intake.forms import TOO_LARGE, resolve_forms
-from claimloom.operators.workflow.runs import run_statistics
+from claimloom.operators.intake.components import component_rows
+from claimloom.operators.intake.forms import resolve_forms
+from claimloom.operators.workflow.runs import run_statistics, sum_up_runs
 from claimloom.plans.defaults import CLOCK
 from claimloom.plans.requests import RequestJob
 from claimloom.rules import DEFAULT_RULES, Rules
@@ -140,7 +142,8 @@ def process_claims(
     """
     tables = Tables(spark, source)
     with JobOutput(tables, output, "process_claims") as job:
-        changes = _decide_and_store(job, select_batch(tables, batch), rules, at, recording.processing, with_values=True)
+        selected = replace(select_batch(tables, batch), keeps_category="true")
+        changes = _decide_and_store(job, selected, rules, at, recording.processing, with_values=True)
     remunerated = f"{recording.REMUNERATED} AS remunerated"
     return changes.selectExpr("claim_id", "new_status AS status", "deducted", "paid AS approved", remunerated)
 
@@ -182,10 +185,12 @@ def enter_and_submit_claims(
     with RequestJob(spark, source, output, "enter_and_submit_claims", "enter") as job:
         tables = job.tables
         forms = resolve_forms(job.requests(payloads.CLAIM_FORM), tables)
-        judged = stage(admission.judge_entries(forms, tables, rules, too_large=TOO_LARGE))
+        judged = stage(admission.judge_entries(forms, tables, rules))
         job.quarantine(judged.where("NOT accepted"))
-        claims, lines = admission.new_claims(judged), stage(admission.new_lines(judged, tables))
-        job.extend("claim_components", admission.components_of(lines, tables))
+        job.extend("unstored_values", admission.left_out_of_claims(judged.where("accepted")))
+        entries = stage(admission.new_entries(judged, tables))
+        job.extend("claim_components", component_rows(entries, tables))
+        claims, lines = admission.new_claims(judged), admission.as_new_lines(entries)
 
         moments = judged.select("claim_id", "requested_at")
         turns = judged.selectExpr("claim_id", f"{REQUEST_TURN} AS turn")
@@ -197,12 +202,53 @@ def enter_and_submit_claims(
         job.extend("claim_lines", as_table(apply_changes(lines, line_changes, LINE_KEY), "claim_lines"))
         job.extend("claims", as_table(apply_changes(claims, changes, ["claim_id"]), "claims"))
         postings = decided.postings.join(moments, "claim_id")
-        job.extend("claim_ledger", ledger_rows(postings, tables, "requested_at"))
+        job.extend("claim_ledger", ledger_rows(postings, highest_id(tables, "claim_ledger"), "requested_at"))
         _report(job, decided, changes)
     outcomes = judged.selectExpr("request_id", "outcome", "IF(accepted, claim_id, NULL) AS claim_id")
     return outcomes.join(changes, "claim_id", "left").selectExpr("request_id", "outcome", *_VERDICT)
 
 
+def apply_run_requests(
+    spark: SparkSession, source: str, output: str | None = None, *, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Carry out submit and process requests in order, deciding each named claim whatever its status is by then.
+
+    Writes what ``submit_claims`` does, with ``errors`` and ``run_statistics`` per request, and adds who
+    submitted or processed each claim to ``claim_runs``. Returns the outcome per request and uuid.
+    """
+    with RequestJob(spark, source, output, "apply_run_requests", "submit", "process") as job:
+        claims = job.named_claims()
+        uuids = job.requests().selectExpr("*", f"posexplode({NAMED_UUIDS}) AS (place, claim_uuid)").drop("claim_uuids")
+        asked = stage(attach(uuids, claims_by_uuid(claims, "insuree_id"), ["claim_uuid"]))
+        job.quarantine(asked.where("claim_id IS NULL").withColumns(columns(outcome="'unknown'")))
+        steps = asked.where("claim_id IS NOT NULL").withColumns(columns(turn="struct(requested_at, request_id, place)"))
+
+        stored = ClaimRows(*job.take_out(claims, "claims", "claim_lines", "claim_ledger"))
+        revised, verdicts, errors = replay_runs(steps, stored, job.tables, rules)
+        for table, rows in vars(revised).items():
+            job.put_back(table, rows)
+        job.replace("errors", errors)
+        accepted = verdicts.where(recording.ACCEPTED).withColumnRenamed("new_status", "status")
+        every_request = accepted.unionByName(job.requests().select("request_id"), allowMissingColumns=True)
+        job.replace("run_statistics", sum_up_runs(every_request, "request_id"))
+        sender = "IF(request_type = '{}', staff_id, NULL)".format
+        job.extend("claim_runs", as_table(steps, "claim_runs", submitted_by=sender("submit"), processed_by=sender("process")))
+    outcomes = {"unknown": "claim_id IS NULL", "rejected": f"NOT {recording.ACCEPTED}", "submitted": "request_type = 'submit'"}
+    return asked.join(verdicts.drop("request_type"), ["request_id", "claim_id"], "left").select(
+        "request_id",
+        "claim_uuid",
+        *named(
+            outcome=first_match(outcomes, "processed"),
+            from_status="stored.status",
+            to_status="new_status",
+            reason="IF(claim_id IS NULL, NULL, coalesce(rejection_reason, 0))",
+            approved=f"IF(request_type = 'submit' AND {recording.ACCEPTED}, approved_value, paid)",
+            deducted="deducted",
+            covered="paid",
+        ),
+    )
+
+
 def settle_batch(
     spark: SparkSession,
     source: str,
@@ -263,10 +309,10 @@ def _decide_and_store(
     decided = replace(decided, claims=stage(stamped))
     changes = record(decided.claims)
     moments = decided.claims.select("claim_id", "requested_at", "archive_id")
-    line_changes = recording.line_changes(decided.lines, moments, with_values)
+    line_changes = recording.line_changes(decided.lines, moments, str(with_values))
     job.put_back("claim_lines", revise_lines(lines, line_changes, highest_id(tables, "claim_lines")))
     job.put_back("claims", revise_claims(claims, changes, tables))
-    job.put_back("claim_ledger", post_ledger(ledger, decided.postings, tables, at))
+    job.put_back("claim_ledger", post_ledger(ledger, decided.postings, moments, highest_id(tables, "claim_ledger")))
     _report(job, decided, changes)
     return changes
 

@@ -4,6 +4,7 @@ from datetime import date, datetime
 
 AS_OF = date(2025, 9, 1)
 CLOCK = datetime(2025, 9, 1)
+CLOSED_MONTH = date(2025, 8, 31)
 
 REPORT_START = date(2023, 7, 1)
 REPORT_END = date(2025, 6, 30)

@@ -1,6 +1,10 @@
-"""Jobs that bring claims and attachments in, change them, and export them."""
+"""Jobs that bring claims and attachments in, change them, and export them.
 
-from collections.abc import Sequence
+What an accepted form says but a claim has no room for, such as a fifth extra diagnosis or a total beyond the
+tables' type, is added to ``unstored_values``.
+"""
+
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 import pyarrow as pa
@@ -11,7 +15,7 @@ from claimloom.functions.money import cents
 from claimloom.functions.sql import named
 from claimloom.operators.core.requests import name_claims, pending_deliveries, read_requests
 from claimloom.operators.core.versions import revise_claims
-from claimloom.operators.intake import admission, attachments, editing, numbering
+from claimloom.operators.intake import admission, attachments, components, editing, links, numbering
 from claimloom.operators.intake.export import claims_as_xml
 from claimloom.operators.intake.forms import resolve_forms, xml_as_forms
 from claimloom.operators.intake.loading import version_claims, version_lines
@@ -22,6 +26,7 @@ from claimloom.sources import payloads
 from claimloom.sources.blobs import write_files
 from claimloom.sources.extracts import Extract, read_extracts
 from claimloom.sources.outputs import JobOutput, publish
+from claimloom.sources.schemas import SCHEME_TABLES
 from claimloom.sources.scratch import stage
 from claimloom.sources.tables import Tables
 
@@ -36,6 +41,34 @@ FISCAL_YEARS = (
 )
 
 
+def load_scheme_tables(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    extracts: Mapping[str, Sequence[Extract]] | None = None,
+) -> DataFrame:
+    """Load a scheme's extracts, row for row, into a store that every other job can take as its source.
+
+    ``extracts`` lists them per table, such as one each for items, services and lab tests; any other table is
+    loaded from the source. Claims, lines and the ledger are clustered by claim, so that a later change rewrites
+    few files. Rows whose ids lead nowhere are loaded too, and listed in ``broken_links``. Returns, per link
+    between tables, how many of the stored rows point to a current row, to a closed one, or to none.
+    """
+    tables, names = Tables(spark, source), [name for name in SCHEME_TABLES if name != "claim_requests"]
+    if unknown := set(extracts or ()).difference(names):
+        raise ValueError(f"there are extracts for unknown tables: {', '.join(sorted(unknown))}")
+    given = {name: [Extract(path) for path in tables.paths[name]] for name in names} | dict(extracts or {})
+    loaded = {name: read_extracts(spark, name, given[name]) for name in names}
+    with JobOutput(tables, output, "load_scheme_tables") as job:
+        for name, rows in loaded.items():
+            job.replace(name, rows.orderBy("claim_id", links.id_column(name)) if "claim_id" in rows.columns else rows)
+        store = {name: job.read(name) for name in names}
+        resolved = stage(links.resolve_links(store))
+        job.replace("broken_links", links.broken_links(store, resolved))
+    return links.link_summary(resolved)
+
+
 def load_claim_tables(
     spark: SparkSession,
     source: str,
@@ -101,7 +134,6 @@ def enter_claims(
     with RequestJob(spark, source, output, "enter_claims", "enter") as job:
         forms = resolve_forms(job.requests(payloads.CLAIM_FORM), job.tables)
         judged = _store_accepted(job, admission.judge_entries(forms, job.tables, rules))
-        job.extend("claim_components", admission.components_of(job.read("claim_lines"), job.tables))
     return judged.select(
         "request_id",
         "outcome",
@@ -128,7 +160,6 @@ def create_claims(
     with RequestJob(spark, source, output, "create_claims", "create") as job:
         forms = resolve_forms(job.requests(payloads.CLAIM_FORM), job.tables)
         judged = _store_accepted(job, admission.judge_creations(forms, job.tables, rules, code_prefix))
-        job.extend("claim_components", admission.components_of(job.read("claim_lines"), job.tables))
     return judged.select("request_id", "outcome", "code")
 
 
@@ -162,20 +193,25 @@ def assign_fiscal_codes(
 def apply_claim_edits(
     spark: SparkSession, source: str, output: str | None = None, *, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Merge edited claims into ``claims`` and ``claim_lines``, archiving what each edit replaces.
+    """Merge edits into ``claims``, ``claim_lines`` and ``claim_components``, archiving what each replaces.
 
     Returns the outcome per request and claim, with the numbers of lines kept, added and closed.
     """
     with RequestJob(spark, source, output, "apply_claim_edits", "update") as job:
         tables, claims = job.tables, job.take_out_named_claims()
-        lines = job.take_out_lines(claims)
+        lines, parts = job.take_out_lines(claims)
         forms = resolve_forms(job.requests(payloads.CLAIM_FORM), tables)
         judged = stage(editing.judge_edits(forms, claims, lines, rules))
         refused = judged.where("outcome <> 'applied'")
         job.quarantine(refused)
         edits = stage(editing.sequence_edits(judged.where("outcome = 'applied'"), tables))
+        written = stage(editing.written_lines(edits, lines, parts, tables))
+        closed = stage(editing.closed_lines(edits, lines, written))
+        job.put_back("claim_components", components.updated_components(parts, written, tables))
+        job.put_back("claim_lines", editing.edited_lines(lines, written, closed, tables))
+        edits = stage(editing.with_line_totals(edits, written, closed))
+        job.extend("unstored_values", admission.left_out_of_claims(edits))
         job.put_back("claims", revise_claims(claims, editing.claim_changes(edits), tables))
-        job.put_back("claim_lines", editing.edited_lines(lines, edits, tables))
     outcome = ("request_id", "claim_uuid", "outcome")
     applied = edits.select(*outcome, "code", "body.date_to", "lines_kept", "lines_added", "lines_closed")
     return applied.unionByName(refused.select(*outcome), allowMissingColumns=True)
@@ -237,8 +273,11 @@ def export_claim_xml(spark: SparkSession, source: str, output: str | None = None
 
 def _store_accepted(job: RequestJob, judged: DataFrame) -> DataFrame:
     judged = stage(judged)
-    job.extend("claim_lines", admission.new_lines(judged, job.tables))
+    entries = admission.new_entries(judged, job.tables)
+    job.extend("claim_lines", admission.as_new_lines(entries))
+    job.extend("claim_components", components.component_rows(entries, job.tables))
     job.extend("claims", admission.new_claims(judged))
+    job.extend("unstored_values", admission.left_out_of_claims(judged.where("accepted")))
     job.quarantine(judged.where("NOT accepted"))
     return judged
 

@@ -5,12 +5,13 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.functions.documents import Layout
-from claimloom.operators.core.requests import named_in, pending_deliveries, read_requests
+from claimloom.functions.sql import columns, first_match
+from claimloom.operators.core.requests import NAMED_UUIDS, named_in, pending_deliveries, read_requests, with_raw_request
 from claimloom.sources.outputs import JobOutput
 from claimloom.sources.scratch import stage
 from claimloom.sources.tables import Tables
 
-_QUARANTINED = ("request_id", "request_type", "claim_uuid", "outcome", "error_code", "payload")
+_REFUSAL = ("request_id", "claim_uuid", "outcome", "error_code")
 
 
 class RequestJob(JobOutput):
@@ -19,14 +20,16 @@ class RequestJob(JobOutput):
     def __init__(self, spark: SparkSession, source: str, folder: str | None, job: str, *request_types: str):
         super().__init__(Tables(spark, source), folder, job)
         self._deliveries = pending_deliveries(self.tables, *request_types)
+        self._layout: dict[str, Layout] | None = None
 
     def __enter__(self) -> Self:
         super().__enter__()
-        self.extend("handled_requests", self._deliveries.select("request_id").distinct())
+        self.extend("handled_requests", self._deliveries.select("request_id", "staff_id").distinct())
         return self
 
     def requests(self, layout: dict[str, Layout] | None = None, xml_root: str | None = None) -> DataFrame:
         """The requests, once each, with their payloads parsed if a layout is given."""
+        self._layout = layout
         return read_requests(self._deliveries, layout, xml_root)
 
     def named_claims(self, closed_too: bool = False) -> DataFrame:
@@ -40,11 +43,19 @@ class RequestJob(JobOutput):
         self.take_out(claims, "claims")
         return claims
 
-    def take_out_lines(self, claims: DataFrame) -> DataFrame:
-        """Take the lines of the claims out of ``claim_lines``."""
-        (lines,) = self.take_out(claims, "claim_lines")
-        return stage(lines)
+    def take_out_lines(self, claims: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Take the rows of the claims out of ``claim_lines`` and ``claim_components``."""
+        lines, components = self.take_out(claims, "claim_lines", "claim_components")
+        return stage(lines), components
 
     def quarantine(self, refused: DataFrame) -> None:
-        """Keep refused requests with their outcome and raw payload, for their senders to correct."""
-        self.replace("quarantine", refused.select([name for name in _QUARANTINED if name in refused.columns]))
+        """Keep refused requests with their outcome, sender and raw payload, for the sender to correct.
+
+        Where requests are refused per ``claim_uuid``, those that name no claim at all are added.
+        """
+        refused = refused.select([name for name in _REFUSAL if name in refused.columns])
+        if "claim_uuid" in refused.columns:
+            aimless = read_requests(self._deliveries.where(f"coalesce(array_size({NAMED_UUIDS}), 0) = 0"), self._layout)
+            outcome = first_match({"unreadable": "body IS NULL" if self._layout else "false"}, "no_claim")
+            refused = refused.unionByName(aimless.withColumns(columns(outcome=outcome))["request_id", "outcome"], True)
+        self.replace("quarantine", with_raw_request(refused, self._deliveries))

@@ -12,7 +12,7 @@ judged AS (
     FROM naming n
     JOIN form f USING (request_id)
     LEFT JOIN claims c ON c.claim_id = n.claim_id
-    LEFT JOIN (SELECT claim_id, list(line_no) AS stored_numbers FROM claim_lines GROUP BY 1) s ON s.claim_id = n.claim_id
+    LEFT JOIN (SELECT claim_id, list(kind || ' ' || line_no) AS stored_numbers FROM claim_lines GROUP BY 1) s ON s.claim_id = n.claim_id
     WHERE n.request_type = 'update'
 ),
 applied AS (
@@ -21,12 +21,12 @@ applied AS (
     WINDOW earlier AS (PARTITION BY claim_id ORDER BY turn)
 )
 SELECT request_id, claim_uuid, outcome, code, try_cast(body ->> 'date_to' AS DATE) AS date_to,
-    (SELECT count(*) FROM claim_lines l WHERE l.claim_id = a.claim_id AND list_contains(numbers, l.line_no))::INT AS lines_kept,
+    (SELECT count(*) FROM claim_lines l WHERE l.claim_id = a.claim_id AND list_contains(numbers, l.kind || ' ' || l.line_no))::INT AS lines_kept,
     lines_added,
     (added_before + (
         SELECT count(*) FROM claim_lines l
-        WHERE l.claim_id = a.claim_id AND list_contains(numbers, l.line_no) IS NOT TRUE
-            AND IF(numbers_before IS NULL, l.validity_to IS NULL, list_contains(numbers_before, l.line_no))
+        WHERE l.claim_id = a.claim_id AND list_contains(numbers, l.kind || ' ' || l.line_no) IS NOT TRUE
+            AND IF(numbers_before IS NULL, l.validity_to IS NULL, list_contains(numbers_before, l.kind || ' ' || l.line_no))
     ))::INT AS lines_closed
 FROM applied a
 UNION ALL BY NAME

@@ -13,7 +13,7 @@ form_entry AS (
 form_lines AS (
     SELECT
         e.request_id, count(*) AS line_count, sum(len(components)) AS component_count,
-        list(line_no) FILTER (line_no IS NOT NULL) AS line_nos,
+        list(e.kind || ' ' || line_no) FILTER (line_no IS NOT NULL) AS line_nos,
         bool_and(e.kind IS NOT NULL AND e.code IS NOT NULL AND qty_provided + price_asked IS NOT NULL) AS readable,
         bool_or(m.code_id IS NULL) AS unresolved,
         bool_or(m.maximum_qty <> 0 AND qty_provided > trunc(m.maximum_qty)) AS over_maximum,

@@ -7,18 +7,37 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from claimloom.codes import Status
 from claimloom.functions.sql import columns, first_match, named, one_of
 from claimloom.operators.core.identifiers import highest_id
-from claimloom.operators.core.requests import name_claims, named_in, read_requests
+from claimloom.operators.core.requests import name_claims, named_in, pending_deliveries, read_requests, with_raw_request
 from claimloom.operators.core.versions import revise_claims, revise_lines, with_archive_ids
-from claimloom.operators.workflow import feedback, moves, reviews, runs
+from claimloom.operators.intake.components import updated_components
+from claimloom.operators.workflow import authorization, feedback, moves, reviews, runs
 from claimloom.operators.workflow.deletion import close_claims, judge_deletions
 from claimloom.plans.requests import RequestJob
 from claimloom.rules import DEFAULT_RULES, Rules
 from claimloom.sources import payloads
+from claimloom.sources.outputs import JobOutput
 from claimloom.sources.schemas import as_table
 from claimloom.sources.scratch import stage
+from claimloom.sources.splitting import ClaimSplitter
 from claimloom.sources.tables import Tables
 
 
+def authorize_requests(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Check each pending request against its sender's facility, districts and rights to statuses.
+
+    Writes what is allowed as ``claim_requests``, so that jobs which take this output as their source act on
+    nothing else, and the rest to ``quarantine``. Writes and returns the ``verdicts`` per request and uuid.
+    """
+    tables = Tables(spark, source)
+    with JobOutput(tables, output, "authorize_requests") as job:
+        deliveries = pending_deliveries(tables)
+        claims = named_in(deliveries, tables.current("claims"))
+        job.replace("verdicts", authorization.judge_senders(deliveries, claims, tables))
+        job.replace("claim_requests", authorization.allowed_requests(deliveries, job.read("verdicts")))
+        job.replace("quarantine", with_raw_request(job.read("verdicts").where("outcome <> 'allowed'"), deliveries))
+    return job.read("verdicts")
+
+
 def change_claim_status(
     spark: SparkSession,
     source: str,
@@ -85,12 +104,13 @@ def delete_claims(spark: SparkSession, source: str, output: str | None = None) -
 def mark_claims(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Select, skip or bypass claims for review, and skip or bypass their patient feedback.
 
-    Writes ``claims``. Returns each marked claim with its final statuses.
+    Writes ``claims`` and closes ``prompts``. Returns each marked claim with its final statuses.
     """
     with RequestJob(spark, source, output, "mark_claims", *feedback.REVIEW_MARKS, *feedback.FEEDBACK_MARKS) as job:
         claims = job.take_out_named_claims()
         marks = _applicable(job, feedback.name_marks(job.requests(), claims))
         job.put_back("claims", revise_claims(claims, feedback.mark_changes(marks), job.tables))
+        _close_prompts(job, marks.where("new_feedback IS NOT NULL"))
     return feedback.marked_claims(marks)
 
 
@@ -104,7 +124,7 @@ def assign_feedback_officers(spark: SparkSession, source: str, output: str | Non
         judged = stage(feedback.find_officers(job.requests(), claims, job.tables))
         prompts = judged.where("outcome = 'prompted'").drop("outcome")
         job.put_back("claims", revise_claims(claims, feedback.prompt_changes(prompts), job.tables))
-        job.extend("prompts", prompts)
+        job.extend("prompts", as_table(prompts, "prompts", validity_from="requested_at"))
         job.quarantine(judged.where("outcome <> 'prompted'"))
     return judged.select("request_id", "claim_uuid", "outcome", "officer_id", "phone", "prompt_date")
 
@@ -119,24 +139,28 @@ def deliver_feedback(spark: SparkSession, source: str, output: str | None = None
         answers = _applicable(job, name_claims(job.requests(payloads.FEEDBACK), claims, "prompt"))
         job.replace("feedback", feedback.merge_feedback(job.tables.current("claims"), answers))
         job.put_back("claims", revise_claims(claims, feedback.answer_changes(answers), job.tables))
+        _close_prompts(job, answers)
     return job.read("feedback")
 
 
 def apply_reviews(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Merge medical reviews into ``claim_lines`` and ``claims``, and recompute the approved totals.
+    """Merge medical reviews into ``claim_lines``, ``claim_components`` and ``claims``, with new approved totals.
 
     Submitted reviews are added to ``submitted_reviews``, from which ``deliver_reviews`` renews their
     ledger rows. Returns each reviewed claim after its last review.
     """
     with RequestJob(spark, source, output, "apply_reviews", "review") as job:
         tables, claims = job.tables, job.take_out_named_claims()
-        lines = job.take_out_lines(claims)
+        lines, parts = job.take_out_lines(claims)
         asked = name_claims(job.requests(payloads.REVIEW), claims, "status", "review_status")
         applied = _applicable(job, with_archive_ids(asked, tables))
         job.extend("submitted_reviews", as_table(applied.where("body.submit_review"), "submitted_reviews"))
-        changes = stage(reviews.line_changes(applied, lines))
+        reviewed = stage(reviews.reviewed_lines(applied, lines, parts))
+        job.put_back("claim_components", updated_components(parts, reviewed, tables))
+        changes = reviews.line_changes(reviewed)
         job.put_back("claim_lines", revise_lines(lines, changes, highest_id(tables, "claim_lines")))
         verdicts = reviews.with_verdicts(applied, changes, lines)
+        job.extend("unstored_values", reviews.left_out_of_claims(verdicts))
         job.put_back("claims", revise_claims(claims, reviews.claim_changes(verdicts), tables))
     return reviews.reviewed_claims(verdicts)
 
@@ -145,10 +169,17 @@ def run_statistics(spark: SparkSession, source: str) -> DataFrame:
     """Count by outcome the claims and lines, as stored, that each submit, process or status request names."""
     tables = Tables(spark, source)
     deliveries = tables["claim_requests"].where("request_type IN ('submit', 'process', 'change_status')")
-    named_claims = name_claims(read_requests(deliveries), named_in(deliveries, tables.current("claims")), "status")
+    claims = stage(named_in(deliveries, tables.current("claims")).select("claim_id", "claim_uuid", "status"))
+    named_claims = name_claims(read_requests(deliveries), claims, "status")
     every_request = deliveries.select("request_id", *named(claim_id="NULL", status="NULL"))
     run_claims = named_claims.select(every_request.columns).unionByName(every_request)
-    return runs.run_statistics(run_claims, tables["claim_lines"], "request_id")
+    return runs.run_statistics(run_claims, ClaimSplitter(claims).pick(tables["claim_lines"]), "request_id")
+
+
+def _close_prompts(job: RequestJob, closings: DataFrame) -> None:
+    if "prompts" in job.tables:
+        (prompts,) = job.take_out(closings, "prompts")
+        job.put_back("prompts", feedback.closed_prompts(prompts, closings))
 
 
 def _applicable(job: RequestJob, asked: DataFrame) -> DataFrame:

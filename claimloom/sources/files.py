@@ -1,8 +1,15 @@
 """The few file operations that the DataFrame API lacks, on any file system that the session can reach."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 
+def path_of(uri: str) -> str:
+    """A file's address as Spark reports it, in the form in which ``SharedPath.uri`` gives it and readers take it."""
+    return unquote(uri).replace(":///", ":/", 1)
+
+
 class SharedPath:
     """A path on the cluster's shared storage."""
 

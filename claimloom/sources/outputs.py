@@ -1,7 +1,7 @@
 """The output of a job: several datasets that become visible together.
 
 A job never changes its source. It writes what it changes to its own folder and then a manifest, which
-also points to the source's unchanged tables. The folder can therefore feed the next job, but only once
+also points to the source's unchanged files. The folder can therefore feed the next job, but only once
 it is complete, and a job that was stopped is simply run again.
 """
 
@@ -18,7 +18,7 @@ from claimloom.sources.files import SharedPath
 from claimloom.sources.schemas import as_table
 from claimloom.sources.scratch import scratch_folder
 from claimloom.sources.splitting import ClaimSplitter
-from claimloom.sources.tables import MANIFEST, Tables
+from claimloom.sources.tables import ID_HOLDERS, MANIFEST, Tables
 
 _CONCURRENT_WRITES = 8
 
@@ -58,7 +58,10 @@ class JobOutput:
             raise RuntimeError(f"{self._job} took rows out of {sorted(self._taken_out)} and did not put them back")
         for write, _rows, _format in self._writes.values():
             write.result()
-        self._write_manifest(complete=True, datasets=self._datasets)
+        unsearched = {table: self._unsearched(table) for table in ID_HOLDERS}
+        self._write_manifest(
+            complete=True, datasets=self._datasets, highest_ids=self.tables.highest_ids, unsearched=unsearched
+        )
         _log.info("%s is complete in %s", self._job, self.folder)
 
     def replace(self, name: str, rows: DataFrame, file_format: str = "parquet") -> None:
@@ -75,16 +78,21 @@ class JobOutput:
             self._datasets[name] = self.tables.paths[name] + self._datasets[name]
 
     def take_out(self, claims: DataFrame, *tables: str) -> list[DataFrame]:
-        """Start copying the source's tables without the rows of the claims, and return those rows.
+        """Take the rows of the claims out of the source's tables, and return those rows.
 
-        The copies run while the job decides. It must then ``put_back`` what has become of each table's rows.
+        Only the files that hold such rows are written again, and the manifest points to all others. Their
+        other rows are copied while the job decides. It must then ``put_back`` what has become of each table's rows.
         """
         splitter, taken = ClaimSplitter(claims), []
+        holding = splitter.files_holding({table: self.tables[table] for table in tables if table in self.tables})
         for table in tables:
-            own, others = splitter.split(self.tables[table])
+            files = holding.get(table, set())
+            rows = self.tables.read(table, sorted(files))
+            _own, others = splitter.split(rows)
             self.replace(table, others)
+            self._datasets[table] = self.tables.paths_without(table, files) + self._datasets[table]
             self._taken_out.add(table)
-            taken.append(own)
+            taken.append(splitter.pick(rows))
         return taken
 
     def put_back(self, table: str, rows: DataFrame) -> None:
@@ -97,7 +105,7 @@ class JobOutput:
             copy.result()
             writer.save(path)
 
-        self._writes[table] = (self._start(append_after_copy, self._datasets[table][0]), others, file_format)
+        self._writes[table] = (self._start(append_after_copy, self._datasets[table][-1]), others, file_format)
 
     def read(self, name: str) -> DataFrame:
         """Wait for a dataset and read back the rows that this job wrote to it."""
@@ -106,6 +114,11 @@ class JobOutput:
         reader = self._spark.read.schema(rows.schema).options(mode="FAILFAST", maxStringLen=2**31 - 1)
         return reader.format(file_format).load(self._datasets[name][-1])
 
+    def _unsearched(self, table: str) -> list[str]:
+        """The table's paths that may hold higher ids than are known: the new one, and any that was not searched."""
+        earlier = tuple(f"{path}/" for path in (*self.tables.unsearched.get(table, ()), self.folder))
+        return [path for path in self._datasets[table] if f"{path}/".startswith(earlier)]
+
     def _start(self, save: Callable[[str], None], path: str) -> Future:
         return self._pool.submit(inheritable_thread_target(self._spark)(save), path)
 

@@ -26,7 +26,8 @@ def _list(**fields: str) -> str:
 
 _VALIDITY = _all(TIME, "validity_from validity_to")
 
-TABLES: dict[str, dict[str, str]] = {
+# The tables that a scheme brings.
+SCHEME_TABLES: dict[str, dict[str, str]] = {
     "claims": {
         **_all(ID, "claim_id legacy_id"),
         **_all(TEXT, "claim_uuid code"),
@@ -87,8 +88,6 @@ TABLES: dict[str, dict[str, str]] = {
         "claim_uuids": "ARRAY<STRING>",
         "payload": TEXT,
     },
-    "handled_requests": {"request_id": ID},
-    "submitted_reviews": {**_all(ID, "claim_id request_id"), "requested_at": TIME},
     "insurees": {
         **_all(ID, "insuree_id legacy_id"),
         **_all(TEXT, "insuree_number last_name other_names sex"),
@@ -157,6 +156,29 @@ TABLES: dict[str, dict[str, str]] = {
     },
 }
 
+# With them, the tables that jobs start and hand on to later jobs.
+TABLES = SCHEME_TABLES | {
+    "handled_requests": _all(ID, "request_id staff_id"),
+    "submitted_reviews": {**_all(ID, "claim_id request_id"), "requested_at": TIME},
+    "unstored_values": {**_all(ID, "request_id claim_id"), **_all(TEXT, "field value")},
+    "claim_components": {
+        "claim_id": ID,
+        "line_kind": TEXT,
+        "line_id": ID,
+        "component_no": INT,
+        **_all(TEXT, "kind code"),
+        "billable_id": ID,
+        **_all(AMOUNT, "qty_provided qty_displayed price_asked"),
+    },
+    "prompts": {
+        **_all(ID, "claim_id request_id officer_id"),
+        **_all(TEXT, "claim_uuid officer_code phone"),
+        "prompt_date": DATE,
+        **_VALIDITY,
+    },
+    "claim_runs": {**_all(ID, "claim_id request_id submitted_by processed_by"), "requested_at": TIME},
+}
+
 
 def schema_of(table: str) -> str:
     """The table's schema as DDL."""

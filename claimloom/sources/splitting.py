@@ -1,8 +1,13 @@
 """Separating the rows of some claims from a table without shuffling the table."""
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimloom.sources.files import path_of
+
 MAX_BROADCAST_IDS = 2_000_000
 
 
@@ -17,6 +22,23 @@ class ClaimSplitter:
         self._ids = claims.select("claim_id")
         count, low, high = self._ids.selectExpr("count(*)", "min(claim_id)", "max(claim_id)").first()
         self._width = 1 if count <= MAX_BROADCAST_IDS else (high - low) // MAX_BROADCAST_IDS + 1
+        # Files and row groups are skipped by this, if the table is clustered by claim.
+        self._within_bounds = F.col("claim_id").between(low, high)
+
+    def pick(self, rows: DataFrame) -> DataFrame:
+        """The rows of the claims."""
+        return self.split(rows.where(self._within_bounds))[0]
+
+    def files_holding(self, tables: Mapping[str, DataFrame]) -> dict[str, set[str]]:
+        """For each of some tables, as read from storage, the files that hold rows of the claims."""
+        files = {table: set() for table in tables}
+        located = [
+            rows.select("claim_id", F.lit(table).alias("table"), "_metadata.file_path") for table, rows in tables.items()
+        ]
+        if located:
+            for table, file in self.pick(reduce(DataFrame.union, located)).drop("claim_id").distinct().collect():
+                files[table].add(path_of(file))
+        return files
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of the claims, and all others."""

@@ -1,12 +1,17 @@
 """The input of a job: a folder of ``<table>.parquet`` datasets, or the output folder of an earlier job."""
 
+import copy
 import json
+from collections.abc import Collection, Sequence
+from functools import reduce
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.functions.dates import CURRENT
-from claimloom.sources.files import SharedPath
+from claimloom.functions.sql import named
+from claimloom.sources.files import SharedPath, path_of
 from claimloom.sources.schemas import TABLES, schema_of
 
 MANIFEST = "_manifest.json"
@@ -14,26 +19,47 @@ MANIFEST = "_manifest.json"
 # Code lists whose files are no larger than this are sent to every executor.
 MAX_LOOKUP_BYTES = 8 * 1024 * 1024
 
+# For each table, the ids that it holds of itself and of others. Dangling links count, or a new claim would
+# adopt the lines of a lost one.
+ID_HOLDERS = {
+    "claims": {"claims": "greatest(claim_id, legacy_id, restored_from_id)"},
+    "claim_lines": {"claims": "claim_id", "claim_lines": "greatest(line_id, legacy_id)"},
+    "claim_ledger": {"claims": "claim_id", "claim_ledger": "ledger_id"},
+}
+
 
 class Tables:
-    """Reads tables by name against their declared schemas, and a job's other datasets as they were written."""
+    """Reads tables by name against their declared schemas, and a job's other datasets as they were written.
+
+    Attributes:
+        paths: The files and folders that make up each dataset.
+        highest_ids: The highest id of each table that this job or an earlier one has found.
+        unsearched: The paths that have not been searched for higher ids yet.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.paths = _table_paths(spark, SharedPath(spark, str(folder)).uri())
+        manifest = _read_manifest(spark, SharedPath(spark, str(folder)).uri())
+        self.paths: dict[str, list[str]] = manifest["datasets"]
+        self.highest_ids: dict[str, int] = manifest.get("highest_ids", dict.fromkeys(ID_HOLDERS, 0))
+        self.unsearched = manifest.get("unsearched", {table: self.paths[table] for table in ID_HOLDERS})
         self._frames: dict[str, DataFrame] = {}
         self._sizes: dict[str, int] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._frames:
-            paths = self.paths[table]
-            schema = schema_of(table) if table in TABLES else None
-            self._frames[table] = self.spark.read.load(paths, paths[0].rpartition(".")[2], schema)
+            self._frames[table] = self.read(table, self.paths[table])
         return self._frames[table]
 
     def __contains__(self, table: str) -> bool:
         return table in self.paths and SharedPath(self.spark, self.paths[table][0]).exists()
 
+    def read(self, table: str, paths: Sequence[str]) -> DataFrame:
+        """The rows of the table that lie under some of its paths."""
+        if table in TABLES:
+            return self.spark.read.schema(schema_of(table)).parquet(*paths)
+        return self.spark.read.load(list(paths), paths[0].rpartition(".")[2])
+
     def current(self, table: str) -> DataFrame:
         """The rows of a versioned table that have not been closed."""
         return self[table].where(CURRENT)
@@ -48,12 +74,47 @@ class Tables:
             self._sizes[table] = sum(SharedPath(self.spark, path).size() for path in self.paths[table])
         return self._sizes[table]
 
+    def with_rows(self, **stand_ins: DataFrame) -> Self:
+        """A view in which staged rows stand in for some tables. Highest ids are still those of the whole."""
+        view = copy.copy(self)
+        view.paths = self.paths | {table: list(map(path_of, rows.inputFiles())) for table, rows in stand_ins.items()}
+        view._frames = self._frames | stand_ins
+        view._sizes = {table: size for table, size in self._sizes.items() if table not in stand_ins}
+        return view
+
+    def paths_without(self, table: str, files: Collection[str]) -> list[str]:
+        """The table's paths less some files. A folder that holds none of them stays one path."""
+        kept = []
+        for path in self.paths[table] if table in self else []:
+            if any(file.startswith(f"{path}/") for file in files):
+                kept += sorted(set(map(path_of, self.read(table, [path]).inputFiles())).difference(files))
+            elif path not in files:
+                kept.append(path)
+        return kept
+
+    def highest_id(self, table: str) -> int:
+        """The highest id that the table's rows have or are known by; 0 if there is none.
+
+        Only files that no earlier job of the chain has searched are read.
+        """
+        ids = [
+            self.read(holder, found).select(*named(**ID_HOLDERS[holder]))
+            for holder, paths in self.unsearched.items()
+            if (found := [path for path in paths if SharedPath(self.spark, path).exists()])
+        ]
+        if ids:
+            together = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), ids)
+            for name, highest in zip(together.columns, together.groupBy().max().first()):
+                self.highest_ids[name] = max(self.highest_ids[name], highest or 0)
+        self.unsearched.clear()
+        return self.highest_ids[table]
+
 
-def _table_paths(spark: SparkSession, folder: str) -> dict[str, list[str]]:
+def _read_manifest(spark: SparkSession, folder: str) -> dict:
     manifest_file = SharedPath(spark, f"{folder}/{MANIFEST}")
     if not manifest_file.exists():
-        return {table: [f"{folder}/{table}.parquet"] for table in TABLES}
+        return {"datasets": {table: [f"{folder}/{table}.parquet"] for table in TABLES}}
     manifest = json.loads(manifest_file.read_text() or "{}")
     if not manifest.get("complete"):
         raise ValueError(f"the job that writes {folder} has not finished; run it again first")
-    return manifest["datasets"]
+    return manifest

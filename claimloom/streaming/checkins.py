@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.functions.dates import CURRENT
 from claimloom.functions.sql import columns, named
-from claimloom.operators.core.grouping import among, attach
+from claimloom.operators.core.grouping import attach
 from claimloom.rules import DEFAULT_RULES, Rules
 from claimloom.sources.outputs import JobOutput
 from claimloom.sources.tables import Tables
@@ -50,8 +50,8 @@ def stream_checkin_alerts(
             new = scans.selectExpr("*", f"{_SCAN_DAY} AS day", "1L AS scans").where("day IS NOT NULL")
             daily.write(batch_id, daily.merge(new))
             reach = f"explode(sequence(day - {rules.flag_days}, day + {rules.flag_days})) AS day"
-            nearby = daily.read(batch_id - 1, daily.shards_of(new.select("day").distinct().selectExpr(reach)))
-            earlier = among(nearby, new, "insuree_id")
+            nearby = daily.shards_of(new.select("day").distinct().selectExpr(reach))
+            earlier = daily.read(batch_id - 1, nearby, new.select("insuree_id"))
             alerts.write(batch_id, _changed_alerts(new, earlier, rules))
 
         drain(table_stream(tables, "checkins", job.folder, batches, *_SCAN), job.folder, raise_alerts)
@@ -78,10 +78,11 @@ def stream_claim_checkin_match(
             new_claims = arrivals.where("claim_id IS NOT NULL").select("claim_id", *_VISIT)
             new_proofs = _proofs_of(arrivals.dropna(subset=list(_SCAN)))
             proofs.write(batch_id, per_visit(new_proofs))
-            shards = proofs.shards_of(new_claims.select("date_from").union(new_proofs.select("date_from")))
-            proven_again = among(matches.read(batch_id - 1, shards), new_proofs, *_VISIT)
+            visits = new_claims.select(*_VISIT).union(new_proofs.select(*_VISIT))
+            shards = proofs.shards_of(visits)
+            proven_again = matches.read(batch_id - 1, shards, new_proofs.select(*_VISIT))
             claims = new_claims.unionByName(proven_again.select(new_claims.columns))
-            matches.write(batch_id, attach(claims, proofs.read(batch_id, shards), _VISIT).fillna(0, "scans"))
+            matches.write(batch_id, attach(claims, proofs.read(batch_id, shards, visits), _VISIT).fillna(0, "scans"))
 
         claims = table_stream(tables, "claims", job.folder, batches, "claim_id", *_VISIT, "validity_to")
         scans = table_stream(tables, "checkins", job.folder, batches, *_SCAN)

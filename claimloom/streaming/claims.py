@@ -38,7 +38,7 @@ def stream_claim_upserts(
 
         def upsert(versions: DataFrame, batch_id: int) -> None:
             arrived = versions.selectExpr(f"{LASTING_ID} AS lasting_id", f"{_VERSION} AS new")
-            held = mirror.read(batch_id - 1, mirror.shards_of(arrived))
+            held = mirror.read(batch_id - 1, mirror.shards_of(arrived), arrived.select("lasting_id"))
             newer = stage(
                 arrived.groupBy("lasting_id")
                 .agg(*named(new=f"max_by(new, {_recency('new')})"))

@@ -1,12 +1,13 @@
 """Where a streaming job's input arrives, and how the job is run."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import reduce
 from math import ceil
 
 from pyspark.sql import DataFrame
 
 from claimloom.sources.files import SharedPath
-from claimloom.sources.schemas import schema_of
+from claimloom.sources.schemas import TABLES, schema_of
 from claimloom.sources.tables import Tables
 
 _INBOX_FILE_BYTES = 128 * 1024 * 1024
@@ -21,29 +22,40 @@ _ARRIVAL_ORDER = {
 def table_stream(tables: Tables, table: str, folder: str, batches: int, *needed: str) -> DataFrame:
     """A table as a stream that takes what is stored in about ``batches`` steps, with the ``needed`` columns or all.
 
-    A table that is one folder of enough files is streamed in place. Any other is first cut by time of arrival
-    into ``<folder>/inbox/<table>``. Either way, files that are added there later reach the next run.
+    Each of the table's folders is streamed in place, even an empty one. Single files cannot be, so they are
+    first cut by time of arrival into ``<folder>/inbox/<table>``. Files that are added to any of these folders
+    later reach the next run.
     """
-    needed = needed or tuple(tables[table].columns)
-    paths, inbox = tables.paths[table], f"{folder}/inbox/{table}"
-    filled = SharedPath(tables.spark, f"{inbox}/_filled")
-    files = len(tables[table].inputFiles())
-    if len(paths) == 1 and files >= max(batches, 2) and not filled.exists():
-        inbox = paths[0]
-    else:
-        files = max(ceil(tables.size(table) / _INBOX_FILE_BYTES), batches)
-        if not filled.exists():
-            arrival = _ARRIVAL_ORDER[table]
-            stored = tables[table].select(*dict.fromkeys([*needed, *arrival]))
-            stored.repartitionByRange(files, *arrival).write.mode("overwrite").parquet(inbox)
-            filled.write_text("")
-    files_per_batch = min(ceil(files / batches), _MAX_FILES_PER_BATCH)
-    reader = tables.spark.readStream.schema(schema_of(table)).option("maxFilesPerTrigger", files_per_batch)
-    # By default Spark ignores a file that is a week older than the newest it has seen.
-    return reader.option("maxFileAge", "36500d").parquet(inbox).select(*needed)
+    needed = needed or tuple(TABLES[table])
+    is_file = {path: SharedPath(tables.spark, path).is_file() for path in tables.paths[table]}
+    folders = [path for path in is_file if not is_file[path]]
+    if files := [path for path in is_file if is_file[path]]:
+        folders.append(_filled_inbox(tables, table, files, f"{folder}/inbox/{table}", batches, needed))
+    return reduce(DataFrame.union, (_folder_stream(tables, table, path, batches) for path in folders)).select(*needed)
 
 
 def drain(stream: DataFrame, folder: str, apply_batch: Callable[[DataFrame, int], None]) -> None:
     """Apply every batch that has arrived since the progress saved in ``<folder>/progress``, then stop."""
     writer = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", f"{folder}/progress")
     writer.trigger(availableNow=True).start().awaitTermination()
+
+
+def _filled_inbox(
+    tables: Tables, table: str, files: Sequence[str], inbox: str, batches: int, needed: Sequence[str]
+) -> str:
+    filled = SharedPath(tables.spark, f"{inbox}/_filled")
+    if not filled.exists():
+        size = sum(SharedPath(tables.spark, file).size() for file in files)
+        arrival = _ARRIVAL_ORDER[table]
+        stored = tables.read(table, files).select(*dict.fromkeys([*needed, *arrival]))
+        cut = stored.repartitionByRange(max(ceil(size / _INBOX_FILE_BYTES), batches), *arrival)
+        cut.write.mode("overwrite").parquet(inbox)
+        filled.write_text("")
+    return inbox
+
+
+def _folder_stream(tables: Tables, table: str, folder: str, batches: int) -> DataFrame:
+    files_per_batch = min(ceil(len(tables.read(table, [folder]).inputFiles()) / batches) or 1, _MAX_FILES_PER_BATCH)
+    reader = tables.spark.readStream.schema(schema_of(table)).option("maxFilesPerTrigger", files_per_batch)
+    # By default Spark ignores a file that is a week older than the newest it has seen.
+    return reader.option("maxFileAge", "36500d").parquet(folder)

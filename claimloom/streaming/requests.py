@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.functions.sql import named
 from claimloom.functions.terms import REQUEST_TURN
-from claimloom.operators.core.grouping import among
 from claimloom.operators.core.requests import NAMED_UUIDS, named_in, read_requests
 from claimloom.operators.workflow.moves import MOVE_FACTS, replay_moves, status_moves
 from claimloom.rules import DEFAULT_RULES, Rules
@@ -81,7 +80,7 @@ def stream_status_changes(
         def apply_moves(deliveries: DataFrame, batch_id: int) -> None:
             log.write(batch_id, _moves_in(deliveries, tables, rules))
             new = log.added_by(batch_id)
-            moves = among(log.read(batch_id, log.shards_of(new)), new, "claim_id")
+            moves = log.read(batch_id, log.shards_of(new), new.select("claim_id"))
             statuses.write(batch_id, _final_statuses(replay_moves(stage(moves))))
 
         drain(table_stream(tables, "claim_requests", job.folder, batches), job.folder, apply_moves)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimloom.functions.sql import named
-from claimloom.operators.core.grouping import first_per
+from claimloom.operators.core.grouping import among, first_per
 from claimloom.sources.files import SharedPath
 
 Merge = Callable[[DataFrame], DataFrame]
@@ -64,13 +64,20 @@ class BatchTable:
         writer.partitionBy("shard").parquet(f"{self.folder}/batch={batch_id}")
         self._last_batch_file.write_text(str(batch_id))
 
-    def read(self, up_to: int | None = None, shards: Sequence[str] | None = None) -> DataFrame:
-        """The table, or some of its shards, as the batch ``up_to`` or else the last one left it."""
+    def read(
+        self, up_to: int | None = None, shards: Sequence[str] | None = None, keys: DataFrame | None = None
+    ) -> DataFrame:
+        """The table as the batch ``up_to``, or else the last one, left it.
+
+        Only the ``shards`` are read, if any are given, and only the rows that match one of the ``keys`` are merged.
+        """
         if up_to is None:
             up_to = int(self._last_batch_file.read_text()) if self._last_batch_file.exists() else -1
         rows = self._stored(up_to)
         if shards is not None:
             rows = rows.where(F.col("shard").isin(list(shards)))
+        if keys is not None:
+            rows = among(rows, keys, *keys.columns)
         return self._conform(self.merge(rows) if self.merge else rows)
 
     def added_by(self, batch_id: int) -> DataFrame:

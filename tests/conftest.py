@@ -26,8 +26,9 @@ _SETTINGS = {
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
-    session = build_session("claimloom-tests", _SETTINGS)
+def spark(tmp_path_factory) -> SparkSession:
+    scratch = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch"))}
+    session = build_session("claimloom-tests", _SETTINGS | scratch)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

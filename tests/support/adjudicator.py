@@ -284,6 +284,8 @@ class Adjudicator:
             entries, limit = self._list_entries(claim, line), line["limitation_value"] or 0
             listed = (entries and entries[0]["price_override"]) or self._billable(line).get("price") or 0
             price = _first(line["price_approved"], line["price_asked"] if line["price_origin"] == "claim" else listed)
+            if line["price_approved"] is None:
+                line["price_adjusted"] = price
             quantity = line["qty_approved"] or line["qty_provided"]
             amount = Decimal(max(int(quantity * price), 0))
             amount = min(amount, max(quantity, 0) * limit) if line["limitation"] == "F" and limit > 0 else amount
@@ -295,6 +297,7 @@ class Adjudicator:
             value = amount if exempt or ceiling is None else min(amount, ceiling - paid)
             deducted, under_cap, paid = deducted + own_share, under_cap + amount, paid + (0 if exempt else value)
             line["valued"] = (_cents(own_share), _cents(amount - value), _cents(value))
+            line["exact_value"] = value
         amounts = {"ded": _cents(deducted), "rem": _cents(paid)}
         posting = {"claim_id": claim["claim_id"], "policy_id": policy_id, "insuree_id": claim["insuree_id"]}
         return posting | {f"{side}_{limits}": amount for side, amount in amounts.items() for limits in ("g", care)}

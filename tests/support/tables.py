@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from claimloom.sources.schemas import TABLES, schema_of
+from claimloom.sources.schemas import SCHEME_TABLES, schema_of
 from claimloom.sources.tables import MANIFEST
 
-STORED_TABLES = [table for table in TABLES if table not in ("handled_requests", "submitted_reviews")]
+STORED_TABLES = list(SCHEME_TABLES)
 
 Rows = list[dict]
 

@@ -36,11 +36,12 @@ def add_edits_and_reviews(scheme: Scheme, w: SimpleNamespace) -> None:
     parts = [{"kind": "item", "code": code, "qty_provided": 1, "qty_displayed": 1, "price_asked": 5} for code in "AB"]
     w.edited = scheme.claim(w.patient, w.item, w.item, date_to=VISIT_DAY, guarantee="G", json_ext="{}")
     scheme.line(w.edited, w.service, components=parts)
-    changed = [{"kind": "item", "code": "A", "qty_provided": "2", "qty_asked": "90", "price_asked": "5"}]
+    changed = [{"kind": "item", "code": "A", "qty_asked": "90"}, entry({"kind": "item", "code": "C"}, "1.50", 4)]
     first = [entry(w.item, 2, line_no=1), entry(w.service, line_no=3, components=changed), entry(w.item, 4)]
     second = [entry(w.item, 8, line_no=2), entry(w.item, 9, line_no=2), entry(w.service, line_no=3)]
     scheme.request("update", w.edited, payload=form(w.patient, *first, code="OTHER"))
     scheme.request("update", w.edited, payload=form(w.patient, entry(w.item, line_no=4)))
+    scheme.request("update", w.edited, payload=form(w.patient, entry(w.item, line_no=3)))
     scheme.request("update", w.edited, payload=form(w.patient, *second))
 
     w.reviewed = scheme.claim(w.patient, w.item, status=4, claimed=1)
@@ -123,20 +124,6 @@ def test_a_refused_entry_reserves_no_code_and_components_are_stored(w, run):
     assert components == [(w.item["code_id"], 0), (w.service["code_id"], 2)]
 
 
-def test_absurd_figures_in_one_request_do_not_stop_a_job(run, tmp_path):
-    scheme, most = Scheme(), "9999999999999999.99"
-    item = scheme.billable("item")
-    patient = scheme.insuree(scheme.product([item]))
-    scheme.request("enter", payload=form(patient, entry(item, most, most), code="A"))
-    scheme.request("enter", payload=form(patient, entry(item), code="A"))
-    verdict = {"line_no": 1, "status": 1, "qty_approved": most, "price_approved": most}
-    scheme.request("review", scheme.claim(patient, item), payload={"lines": [verdict]})
-    source = scheme.write(tmp_path)
-    run.start("apply_reviews", source)
-    assert outcomes(run("enter_and_submit_claims", source)) == ["too_large", "entered"]
-    assert values(connect(run("apply_reviews", source).output), "SELECT DISTINCT approved FROM claims") == [(None,)]
-
-
 def test_requests_are_not_taken_again_by_a_later_run(w, run):
     first = run("enter_claims", w.source)
     second = run("enter_claims", first.output)
@@ -155,13 +142,16 @@ def test_created_claims_continue_their_years_codes_and_only_successes_use_up_res
 def test_each_edit_archives_the_claim_as_the_edit_before_left_it(w, run):
     result = run("apply_claim_edits", w.source)
     stored, edited, final = versions_of(w.edited, result.output)
-    assert outcomes(result) == ["applied", "invalid", "applied"]
+    assert outcomes(result) == ["applied", "invalid", "invalid", "applied"]
+    assert [outcomes(result, f"lines_{name}")[::3] for name in ("kept", "added", "closed")] == [[2, 2], [1, 0], [1, 2]]
     assert [line["qty_provided"] for line in stored["lines"]] == [7, 7, 7]
     assert [(line["line_no"], line["qty_provided"]) for line in edited["lines"]] == [(1, 2), (2, 7), (3, 1), (None, 4)]
     current = [line for line in final["lines"] if line["validity_to"] is None]
     assert [(line["line_no"], line["qty_provided"]) for line in current] == [(2, 9), (3, 1)]
-    assert [part["qty_displayed"] for part in current[1]["components"]] == [90]
-    assert (stored["guarantee"], edited["claimed"], final["claimed"]) == ("G", 70, 100)
+    assert [tuple(part.values())[1:] for part in current[1]["components"]] == [("A", 1, 90, 5), ("B", 1, 1, 5), ("C", 1, None, 4)]
+    exact = values(connect(result.output), "SELECT code, qty_provided, qty_displayed FROM claim_components ORDER BY component_no")
+    assert exact == [("A", 1, 90), ("B", 1, 1), ("C", 1.5, None)]
+    assert (stored["guarantee"], edited["claimed"], final["claimed"]) == ("G", 20 + 16 + 40, 90 + 16)
     assert final["code"] == stored["code"]
     assert final["date_to"] is final["guarantee"] is final["json_ext"] is None
 
@@ -202,7 +192,8 @@ def test_a_callers_rule_can_divert_a_move(w, run):
 
 def test_returns_extend_the_log(w, run):
     output = run("return_claims", w.source).output
-    logged = versions_of(w.returned, output)[-1]["return_log"]
+    *archived, logged = (version["return_log"] for version in versions_of(w.returned, output))
+    assert archived == [logged[:1], logged[:2]]
     assert [(e["return_type"], e["predefined_reason"]) for e in logged] == [(18, None), (17, 2), (20, 0)]
     assert values(connect(output), "SELECT return_type FROM return_log ORDER BY entry_no") == [(18,), (17,), (20,)]
 

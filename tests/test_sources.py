@@ -61,7 +61,7 @@ def test_a_job_does_not_write_over_its_source_or_over_foreign_files(spark, scram
 
 def test_scratch_lies_in_the_sessions_checkpoint_folder(spark):
     folder = scratch_folder(spark, "stage")
-    assert folder.startswith(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+    assert folder.startswith(spark.conf.get("spark.checkpoint.dir"))
     assert folder != scratch_folder(spark, "stage")
 
 

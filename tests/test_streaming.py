@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from claimloom.catalog import JOBS, sql_definition
-from claimloom.streaming.sinks import BatchTable, aggregated_per, latest_per
+from claimloom.streaming.sinks import BatchTable, aggregated_per, id_shard, latest_per
 from tests.support.tables import assert_same_rows, connect, query, read_tables, rows_of, write_rows, write_tables
 
 STREAMED = {
@@ -41,15 +41,16 @@ def test_late_rows_and_a_stop_in_mid_batch(name, spark, scrambled, tmp_path, mon
     assert_same_rows(rows_of(job(spark, source, output, batches=1)), query(connect(scrambled), sql_definition(job)))
 
 
-def test_a_folder_of_files_is_streamed_in_place(spark, scrambled, tmp_path):
+@pytest.mark.parametrize("files_at_first", [0, 1, 2])
+def test_a_folder_is_streamed_in_place_however_few_files_it_starts_with(files_at_first, spark, scrambled, tmp_path):
     job, scans, folder = JOBS["stream_checkin_alerts"], read_tables(scrambled)["checkins"], tmp_path / "source"
     (folder / "checkins.parquet").mkdir(parents=True)
-    for parts in ((0, 1), (2,)):
+    for parts in (range(files_at_first), range(files_at_first, 3)):
         for part in parts:
             file = folder / "checkins.parquet" / f"part-{part}.parquet"
             write_rows(file, "checkins", scans[part::3])
             os.utime(file, (0, 1e9 - part * 1e8))
-        alerts = job(spark, str(folder), str(tmp_path / "output"), batches=2)
+        alerts = job(spark, str(folder), str(tmp_path / "output"))
     assert not (tmp_path / "output" / "inbox").exists()
     assert_same_rows(rows_of(alerts), query(connect(scrambled), sql_definition(job)))
 
@@ -66,3 +67,32 @@ def test_compaction_and_replays_change_nothing(merge, expected, spark, tmp_path)
     assert dict(table.read().collect()) == expected
     assert dict(table.read(shards=["1"]).collect()) == {1: expected[1], 3: 0}
     assert dict(table.read(up_to=1).collect()) == dict.fromkeys(range(4), 0)
+
+
+def test_a_batch_reads_only_its_own_shards_and_merges_only_its_own_keys(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), "id BIGINT, n BIGINT", latest_per("id"), id_shard("id"))
+    table.write(0, spark.range(0, 2**24, 2**20).selectExpr("id", "1 AS n"))
+    wanted = spark.range(1)
+    shards = table.shards_of(wanted)
+    # Deliberately corrupted, so that reading any other shard fails.
+    foreign = [file for file in tmp_path.glob("batch=0/*/*.parquet") if file.parent.name != f"shard={shards[0]}"]
+    for file in foreign:
+        file.write_bytes(b"corrupted")
+    assert len(foreign) == 3 and rows_of(table.read(0, shards, wanted)) == [{"id": 0, "n": 1}]
+
+
+def test_every_request_lands_once_in_the_folder_of_its_date(run, scrambled):
+    landed = f"read_parquet('{run('stream_request_landing', scrambled).output}/landed/*/*/*.parquet')"
+    database = connect(scrambled)
+    assert_same_rows(
+        query(database, f"SELECT request_id, payload, shard::DATE AS day FROM {landed}"),
+        query(database, "SELECT DISTINCT request_id, payload, requested_at::DATE AS day FROM claim_requests"),
+    )
+
+
+def test_the_mirror_ends_with_every_current_claim(run, sample):
+    mirror = f"read_parquet('{run('stream_claim_upserts', sample).output}/mirror/*/*/*.parquet')"
+    current = "SELECT claim_id, status, claimed FROM {} WHERE validity_to IS NULL".format
+    database = connect(sample)
+    latest = f"(SELECT DISTINCT ON (lasting_id) * FROM {mirror} ORDER BY batch DESC)"
+    assert_same_rows(query(database, current(latest)), query(database, current("claims")))

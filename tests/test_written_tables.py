@@ -8,6 +8,7 @@ from tests.support.tables import assert_same_rows, connect, query, values
 ARCHIVING = {
     "apply_claim_edits": lambda row: row["outcome"] == "applied",
     "apply_reviews": lambda row: row["reviews"],
+    "apply_run_requests": lambda row: row["outcome"] != "unknown",
     "assign_feedback_officers": lambda row: row["outcome"] == "prompted",
     "change_claim_status": lambda row: row["outcome"] == "moved",
     "mark_claims": lambda row: row["marks"],
@@ -52,6 +53,14 @@ def test_ids_stay_unique_and_no_row_is_lost(name, run, scrambled):
     assert not values(database, "SELECT line_id FROM old_claim_lines SEMI JOIN new_claims USING (claim_id)")
 
 
+@pytest.mark.parametrize("name", WRITING)
+def test_no_written_row_ends_before_it_starts(name, run, scrambled):
+    database = before_and_after(run(name, scrambled))
+    for table in _KEYS:
+        reversed_spans = "SELECT validity_from, validity_to FROM {} WHERE validity_to < validity_from".format
+        assert not values(database, f"{reversed_spans(table)} EXCEPT {reversed_spans(f'old_{table}')}")
+
+
 @pytest.mark.parametrize("name", ARCHIVING)
 def test_every_change_leaves_an_archived_version(name, run, scrambled):
     result = run(name, scrambled)
