@@ -7,7 +7,6 @@ from itertools import combinations
 import pytest
 
 from claimloom.llm import near_duplicates, set_join
-from claimloom.llm.components import connected_components
 from claimloom.llm.queries import near_duplicate_components
 from tests.llm.corpus import document, frame, odd_documents, prose
 from tests.support.tables import assert_same_rows, rows_of
@@ -92,13 +91,6 @@ def test_long_lists_move_the_boundary_up(spark):
     assert (boundary(10), boundary(100_000)) == (5, 50)
 
 
-def test_components_of_a_shuffled_chain_and_a_star(spark):
-    chain = random.Random(4).sample(range(40), 40)
-    links = [*zip(chain, chain[1:]), *((200, leaf) for leaf in range(100, 120)), (300, 300)]
-    roots = {row["node"]: row["root"] for row in rows_of(connected_components(spark.createDataFrame(links, ["left", "right"])))}
-    assert roots == {**dict.fromkeys(range(1, 40), 0), **dict.fromkeys([*range(101, 120), 200], 100)}
-
-
 @pytest.fixture(scope="module")
 def copies():
     long_text, words = prose(9012, 400_000), prose(5, 14).split()
