@@ -112,7 +112,8 @@ def _sieve(wanted: DataFrame, n_wanted: int) -> np.ndarray:
 def _winnow_items(window: int, gram: int, texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
     words = split_words(texts, LOWER_BARE_WORDS)
     own_width = np.clip(words.counts(), 1, window)
-    return _fingerprints(words, np.unique(own_width).tolist(), gram, lambda width, owners, _: own_width[owners] == width)
+    widths = np.unique(own_width).tolist()
+    return _fingerprints(words, widths, gram, lambda width, owners, _: own_width[owners] == width)
 
 
 def _winnow_documents(

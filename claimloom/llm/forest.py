@@ -62,7 +62,7 @@ def fit_forest(examples: DataFrame, n_trees: int, depth: int, seed: int = 0) ->
     folder = scratch_folder(spark, "forest")
     model.save(folder)
     SharedPath(spark, folder).discard_at_exit()
-    saved = sorted(spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*").collect(), key=lambda row: row[:2])
+    saved = sorted(spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*").collect())
     places = {(row.treeID, row.id): place for place, row in enumerate(saved)}
     nodes = []
     for place, row in enumerate(saved):

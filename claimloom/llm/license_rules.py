@@ -103,7 +103,7 @@ SENTENCES = {
     "MitNotice": "the above copyright notice and this permission notice shall be included in all copies",
     "MitAsIs": "the software is provided as is without warranty of any kind",
     "NoLiability": "in no event (?:shall|will) .{1,120}? be (?:held )?liable for any",
-    "IscGrant": "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee",
+    "IscGrant": "permission to use copy modify and (?:or )?distribute this software for any purpose with or without",
     "IscAsIs": "the software is provided as is and .{1,60}? disclaims all warranties",
     "BsdGrant": "redistribution and use in source and binary forms with or without modification are permitted",
     "BsdSource": "redistributions of source code must retain the above copyright notice",

@@ -94,7 +94,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
 
 
 def _classes(rows: DataFrame) -> DataFrame:
-    return rows.where("n_shingles > 0").groupBy("digest").agg(*named(set_id="min(row)", first=f"min({_DOCUMENT_ORDER})"))
+    equal_sets = rows.where("n_shingles > 0").groupBy("digest")
+    return equal_sets.agg(*named(set_id="min(row)", first=f"min({_DOCUMENT_ORDER})"))
 
 
 def _shingle(docs: DataFrame, shingle_words: int, percent: int) -> tuple[DataFrame, DataFrame]:
@@ -103,13 +104,16 @@ def _shingle(docs: DataFrame, shingle_words: int, percent: int) -> tuple[DataFra
         raise ValueError("a shingle needs at least one word")
     texts = docs.select(*aliased(document_key()), "text")
     marked = look_up(texts, _linkable_texts(texts, shingle_words, percent), {"text_hash": F.col("text_hash")})
-    describe = text_function(partial(_describe, shingle_words), "n_shingles BIGINT, digest BINARY, elements ARRAY<BIGINT>")
+    describe = text_function(
+        partial(_describe, shingle_words), "n_shingles BIGINT, digest BINARY, elements ARRAY<BIGINT>"
+    )
     rows = stage(
         with_fields(marked, describe("text", F.col("linkable").isNotNull()))
         .drop("text", "linkable")
         .withColumn("row", F.monotonically_increasing_id())
     )
-    sets = rows.where("elements IS NOT NULL").groupBy("digest").agg(*named(set_id="min(row)", elements="first(elements)"))
+    equal_sets = rows.where("elements IS NOT NULL").groupBy("digest")
+    sets = equal_sets.agg(*named(set_id="min(row)", elements="first(elements)"))
     return rows.drop("elements"), stage(sets.drop("digest"))
 
 

@@ -127,9 +127,9 @@ def scan_secrets(docs: DataFrame, model: SecretFilter, path: str = "source", thr
     The preview is the first two characters, so the result does not spread what it found. A document without
     candidates has no row; odd rows are treated as in ``find_candidates``.
     """
-    return score_candidates(find_candidates(docs, path), model, threshold).select(
-        "doc_id", "path", "start", *named(length="length(candidate)", preview="left(candidate, 2)"), "score", "is_secret"
-    )
+    scored = score_candidates(find_candidates(docs, path), model, threshold)
+    masked = named(length="length(candidate)", preview="left(candidate, 2)")
+    return scored.select("doc_id", "path", "start", *masked, "score", "is_secret")
 
 
 def _with_features(candidates: DataFrame, dictionary: Sequence[str]) -> DataFrame:

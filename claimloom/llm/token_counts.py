@@ -73,7 +73,9 @@ class TokenRollup:
 
     def totals(self, as_of_batch: int | None = None) -> DataFrame:
         """``n_docs``, ``n_bytes`` and ``n_tokens`` per ``source``, ``lang`` and ``tokenizer``, now or after a batch."""
-        attempts = [name for batch, name in self._committed("commits").items() if as_of_batch is None or batch <= as_of_batch]
+        attempts = [
+            name for batch, name in self._committed("commits").items() if as_of_batch is None or batch <= as_of_batch
+        ]
         return self._read("totals", attempts[-1:], _TOTALS)
 
     def document_counts(self) -> DataFrame:

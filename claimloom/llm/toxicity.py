@@ -102,7 +102,8 @@ def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
 
 def _term_evidence(examples: DataFrame) -> DataFrame:
     """How many standard deviations the grades of the texts with a term lie above those of a random choice."""
-    total, mean, variance = examples.selectExpr("count(*)", "avg(grade)", "avg(grade * grade) - pow(avg(grade), 2)").first()
+    moments = examples.selectExpr("count(*)", "avg(grade)", "avg(grade * grade) - pow(avg(grade), 2)")
+    total, mean, variance = moments.first()
     by_chance = F.sqrt(F.lit(variance or 0.0) * (1 - F.col("texts") / max(total, 1)) / F.col("texts"))
     return (
         examples.selectExpr("grade", "explode(terms) AS term")

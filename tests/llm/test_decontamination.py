@@ -84,12 +84,16 @@ def test_ten_shared_words_drop_a_row_and_nine_do_not(spark):
 
 def test_empty_tables(spark):
     no_items = spark.createDataFrame([], ITEMS)
-    assert rows_of(shared_spans(frame(spark, [document(1, "a b")]), no_items)) == [{"doc_id": 1, "n_words": 2, "spans": []}]
+    assert rows_of(shared_spans(frame(spark, [document(1, "a b")]), no_items)) == [
+        {"doc_id": 1, "n_words": 2, "spans": []}
+    ]
     assert shared_spans(frame(spark, []), spark.createDataFrame([(1, "a b")], ITEMS)).count() == 0
 
 
 def test_the_overlap_report_equals_a_plain_search(spark, sample, sample_documents):
-    hits = plain_search([(row["item_id"], row["text"]) for row in pq.read_table(f"{sample}/benchmark.parquet").to_pylist()])
+    hits = plain_search(
+        [(row["item_id"], row["text"]) for row in pq.read_table(f"{sample}/benchmark.parquet").to_pylist()]
+    )
     expected = []
     for doc_id, row in sample_documents.items():
         found = hits(row["text"])

@@ -44,7 +44,9 @@ def test_profiles_and_predictions_equal_a_plain_computation(spark):
         document(3, "Мир сказал: İ x", None),
         document(4, "ξ", None),
     ]
-    expected = {lang: plain_profile(*(row["text"] for row in rows if row["lang"] == lang)) for lang in ("en", "hi", "ru")}
+    expected = {
+        lang: plain_profile(*(row["text"] for row in rows if row["lang"] == lang)) for lang in ("en", "hi", "ru")
+    }
     profiles = learn_profiles(frame(spark, rows), SIZE)
     assert profiles.grams == expected
     predicted = rows_of(identify_languages(frame(spark, rows), profiles))
@@ -61,7 +63,9 @@ def test_ties_go_to_the_first_language(spark):
 def test_nothing_is_learned_from_an_empty_table(spark):
     profiles = learn_profiles(frame(spark, []))
     assert identify_languages(frame(spark, []), profiles).count() == 0
-    assert identify_languages(frame(spark, [document(1, "text")]), profiles).select("lang_pred", "score").first() == ("und", 0)
+    assert identify_languages(
+        frame(spark, [document(1, "text")]), profiles
+    ).select("lang_pred", "score").first() == ("und", 0)
 
 
 def test_held_out_documents_are_recognised(spark, sample, sample_documents):

@@ -26,16 +26,21 @@ CASES = {
     GRANT + BINARY + SOURCE + AS_IS: ([], "unknown"),
     MIT_GRANT + MIT_NOTICE: (["MIT"], "permissive"),
     MIT_GRANT + "Commercial use needs a separate license. " + MIT_NOTICE: ([], "unknown"),
-    "# you can redistribute it and/or modify\n# it under the terms of the GNU Lesser General Public License as published by\n"
+    "# you can redistribute it and/or modify\n"
+    "# it under the terms of the GNU Lesser General Public License as published by\n"
     "# the Free Software Foundation; either version 2.1 of the License.": (["LGPL-2.1"], "weak_copyleft"),
     "This work is licenced under the GNU General Public Licence, version 3.": (["GPL-3.0"], "copyleft"),
     "Distributed under the GPL.": (["GPL"], "copyleft"),
     "// SPDX-License-Identifier: AGPL-3.0-only": (["AGPL-3.0"], "copyleft"),
-    "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0.": (["MPL-2.0"], "weak_copyleft"),
+    "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0.": (
+        ["MPL-2.0"], "weak_copyleft"
+    ),
     "Licensed under CC BY-NC-SA 4.0.": (["CC-BY-NC-SA-4.0"], "restricted"),
     "Available under a Creative Commons Attribution-ShareAlike licence.": (["CC-BY-SA"], "copyleft"),
     "RELEASED!! UNDER!! THE!! MIT!! LICENSE.!! Released under the MIT License.": (["MIT"], "permissive"),
-    "Licensed under the Apache License, Version 2.0\nAll rights reserved": (["All-Rights-Reserved", "Apache-2.0"], "proprietary"),
+    "Licensed under the Apache License, Version 2.0\nAll rights reserved": (
+        ["All-Rights-Reserved", "Apache-2.0"], "proprietary"
+    ),
     "This is not licensed under the MIT License.": ([], "unknown"),
     "We compared the MIT License with others.": ([], "unknown"),
     "Licensed under the Mitchell agreement.": ([], "unknown"),
@@ -70,4 +75,6 @@ def test_the_sample_is_scanned_without_python_or_a_shuffle(spark, sample, sample
     plan = capsys.readouterr().out
     assert not [step for step in ("Python", "Pandas", "Arrow", "Exchange") if step in plan]
     apache = {row["doc_id"] for row in rows_of(findings) if "Apache-2.0" in row["licenses"]}
-    assert apache >= {key for key, row in sample_documents.items() if "Apache License, Version 2.0" in row["text"]} != set()
+    assert apache >= {
+        key for key, row in sample_documents.items() if "Apache License, Version 2.0" in row["text"]
+    } != set()

@@ -34,7 +34,9 @@ def plain_targets(rows: list[dict], weights: dict, share: float, max_epochs: flo
 def test_every_beginning_of_the_mix_holds_the_target_proportions(spark):
     chooser = random.Random(1)
     sources = ["big"] * 300 + ["middle"] * 100 + ["small"] * 10 + ["unwanted"] * 10
-    rows = [document(number, prose(number, chooser.randint(1, 20)), source=source) for number, source in enumerate(sources)]
+    rows = [
+        document(number, prose(number, chooser.randint(1, 20)), source=source) for number, source in enumerate(sources)
+    ]
     weights = {"big": 1.0, "middle": 0.7, "small": 2.0}
     targets = plain_targets(rows, weights, 1.0, 2.5)
     mix = mixing.plan_mix(frame(spark, rows), spark.createDataFrame(weights.items(), WEIGHTS), max_epochs=2.5)
@@ -60,7 +62,9 @@ def test_odd_rows_are_mixed_alike_however_they_are_partitioned(spark):
         return rows_of(mixing.usage(mixing.plan_mix(docs, mixing.rotating_weights(docs, (3, 1, 2)), budget_share=3)))
 
     usage = used(frame(spark, rows))
-    assert Counter((row["doc_id"], row["size"]) for row in usage) == Counter((row["doc_id"], size_of(row)) for row in rows)
+    assert Counter((row["doc_id"], row["size"]) for row in usage) == Counter(
+        (row["doc_id"], size_of(row)) for row in rows
+    )
     assert all(row["taken"] == 2 * row["size"] and row["target"] == 2 * row["source_size"] for row in usage)
     assert_same_rows(used(frame(spark, reversed(rows)).repartition(5)), usage)
 

@@ -74,7 +74,9 @@ def test_the_join_finds_every_pair_at_any_boundary(spark, percent, boundary):
 def test_spanning_links_connect_the_same_sets(spark):
     sets = mutated_sets(3)
     found = rows_of(set_join.spanning_links(set_frame(spark, sets), 80, boundary=10))
-    assert groups_of(len(sets), [(row["left"], row["right"]) for row in found]) == groups_of(len(sets), all_links(sets, 80))
+    assert groups_of(len(sets), [(row["left"], row["right"]) for row in found]) == groups_of(
+        len(sets), all_links(sets, 80)
+    )
 
 
 def test_a_group_of_near_copies_costs_one_link_each(spark):
@@ -86,7 +88,9 @@ def test_a_group_of_near_copies_costs_one_link_each(spark):
 def test_long_lists_move_the_boundary_up(spark):
     def boundary(list_lengths):
         rows = [(size, list(range(size // 10 + 2)), list_lengths) for size in (5, 50, 500)]
-        return set_join.cheapest_boundary(spark.createDataFrame(rows, "size BIGINT, prefix ARRAY<BIGINT>, list_lengths BIGINT"))
+        return set_join.cheapest_boundary(
+            spark.createDataFrame(rows, "size BIGINT, prefix ARRAY<BIGINT>, list_lengths BIGINT")
+        )
 
     assert (boundary(10), boundary(100_000)) == (5, 50)
 

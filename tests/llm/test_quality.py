@@ -23,7 +23,9 @@ def plain_measures(text: str | None) -> dict:
         "word_chars": sum(map(len, words)),
         "n_symbols": len(re.findall(r"[#*$%&|<>]", text or "")),
         "n_dup_lines": len(lines) - len(set(lines)),
-        "n_repeat_words": len({at + step for at, window in enumerate(windows) if uses[window] > 1 for step in range(8)}),
+        "n_repeat_words": len(
+            {at + step for at, window in enumerate(windows) if uses[window] > 1 for step in range(8)}
+        ),
     }
 
 
@@ -34,7 +36,9 @@ def verdicts(docs) -> list[dict]:
 
 def test_odd_and_repetitive_texts_are_measured_whole(spark):
     chooser = random.Random(1)
-    noisy = ["".join(chooser.choices(["a ", "b ", "a\n", "# "], [9, 3, 2, 1], k=chooser.randrange(90))) for _ in range(60)]
+    noisy = [
+        "".join(chooser.choices(["a ", "b ", "a\n", "# "], [9, 3, 2, 1], k=chooser.randrange(90))) for _ in range(60)
+    ]
     rows = odd_documents() + [document(number, text) for number, text in enumerate(noisy)]
     judged = verdicts(frame(spark, rows))
     assert len(judged) == len(rows) and {row["_of_lang"] for row in judged} == {"extra"}
@@ -64,7 +68,9 @@ def test_an_empty_table_gives_no_rows(spark):
 def test_merged_sketches_equal_one_sketch_and_keep_their_error(spark):
     chooser = random.Random(2)
     values = sorted(chooser.lognormvariate(0, 3) for _ in range(2000))
-    rows = spark.createDataFrame([("k", place % 3, value) for place, value in enumerate(values)], "key STRING, part INT, v DOUBLE")
+    rows = spark.createDataFrame(
+        [("k", place % 3, value) for place, value in enumerate(values)], "key STRING, part INT, v DOUBLE"
+    )
     merged = sketches.merge(sketches.sketch(rows, ["key", "part"], "v"), ["key"])
     assert_same_rows(rows_of(merged), rows_of(sketches.sketch(rows, ["key"], "v")))
     shares = {"low": 0.01, "median": 0.5, "high": 0.99}
@@ -75,6 +81,10 @@ def test_merged_sketches_equal_one_sketch_and_keep_their_error(spark):
 
 def test_verdicts_agree_with_the_labels(spark, sample, sample_documents, sample_labels):
     judged = by_key(rows_of(quality_verdicts(spark, sample)), "doc_id")
-    assert all(plain_measures(row["text"]).items() <= judged[doc_id].items() for doc_id, row in sample_documents.items())
-    outcomes = Counter((row["quality"], judged[key]["kept"]) for key, row in sample_labels.items() if not judged[key]["base_failed"])
+    assert all(
+        plain_measures(row["text"]).items() <= judged[doc_id].items() for doc_id, row in sample_documents.items()
+    )
+    outcomes = Counter(
+        (row["quality"], judged[key]["kept"]) for key, row in sample_labels.items() if not judged[key]["base_failed"]
+    )
     assert outcomes[1, False] == 0 and outcomes[0, True] <= 0.05 * outcomes[0, False]

@@ -82,7 +82,9 @@ def test_the_sql_forest_equals_the_trained_one(spark):
     rows = [(point, point[0] + point[1] * chooser.random() > 0.7) for point in points]
     examples = spark.createDataFrame(rows, "features ARRAY<DOUBLE>, label BOOLEAN").coalesce(1)
     forest = fit_forest(examples, n_trees=5, depth=4)
-    vectors = examples.withColumns({"vector": array_to_vector(F.col("features")), "label": F.col("label").cast("double")})
+    vectors = examples.withColumns(
+        {"vector": array_to_vector(F.col("features")), "label": F.col("label").cast("double")}
+    )
     trainer = RandomForestClassifier(featuresCol="vector", numTrees=5, maxDepth=4, featureSubsetStrategy="0.5", seed=0)
     both = trainer.fit(vectors).transform(vectors)
     difference = F.abs(vector_to_array(F.col("probability"))[1] - forest.probability(F.col("features")))

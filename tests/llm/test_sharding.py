@@ -26,13 +26,21 @@ def assert_gapless(rows):
 
 
 def test_shards_fill_in_proportion_to_their_weights(spark):
-    layout = [Shard("a", "1", 0, 1), Shard("a", "1", 1, 2), Shard("a", "2", 2, 3), Shard("b", "1", 3, 4), Shard("c", "1", 4, 0)]
+    layout = [
+        Shard("a", "1", 0, 1),
+        Shard("a", "1", 1, 2),
+        Shard("a", "2", 2, 3),
+        Shard("b", "1", 3, 4),
+        Shard("c", "1", 4, 0),
+    ]
     counts = Counter(row["shard"] for row in places(spark, layout))
     assert [counts[shard.number] / KEYS for shard in layout] == pytest.approx([0.1, 0.2, 0.3, 0.4, 0], abs=0.01)
 
 
 def test_a_shard_in_a_new_region_takes_rows_only_into_itself(spark):
-    moved = [new for old, new in zip(places(spark, regular_layout(16)), places(spark, regular_layout(17))) if old != new]
+    moved = [
+        new for old, new in zip(places(spark, regular_layout(16)), places(spark, regular_layout(17))) if old != new
+    ]
     assert {row["shard"] for row in moved} == {16}
     assert len(moved) / KEYS == pytest.approx(1 / 17, abs=0.01)
 

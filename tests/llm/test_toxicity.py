@@ -18,7 +18,9 @@ INSULTS = ["", "grumpkin", "blörtface", "zarglespawn"]
 
 
 def test_gradients_equal_finite_differences():
-    scores, thresholds, grades = np.array([-1.0, 0.2, 0.7, 3.0, 1.0]), np.array([-0.5, 0.4, 2.0]), np.array([0, 1, 2, 3, 0])
+    scores, thresholds, grades = np.array(
+        [-1.0, 0.2, 0.7, 3.0, 1.0]
+    ), np.array([-0.5, 0.4, 2.0]), np.array([0, 1, 2, 3, 0])
 
     def loss(point):
         above = np.pad(ordinal.exceedance(point[:5], point[5:]), [(0, 0), (1, 1)], constant_values=(1, 0))
@@ -54,7 +56,9 @@ def test_odd_rows_are_harmless(spark, model):
 
 def test_without_labels_nothing_is_toxic(spark):
     docs = frame(spark, [document(1, INSULTS[3])])
-    model = toxicity.fit_severity(toxicity.grade_flags(toxicity.training_examples(docs, spark.createDataFrame([], LABELS))))
+    model = toxicity.fit_severity(
+        toxicity.grade_flags(toxicity.training_examples(docs, spark.createDataFrame([], LABELS)))
+    )
     assert toxicity.score_severity(docs, model).select("expected_severity", "toxic").collect() == [(0, False)]
 
 
