@@ -99,8 +99,9 @@ def json_contains(text: str, fragment: dict) -> Column:
     Types must agree, further keys do not matter, and a list must hold all entries of the fragment's list.
     """
     parsed = F.from_json(text, _fragment_type(fragment), _JSON_OPTIONS)
-    well_formed = F.from_json(text, "_corrupt STRING", _JSON_OPTIONS)["_corrupt"].isNull() & F.expr(_is_one_json_value(text))
-    return F.exists(F.array(parsed), lambda document: _has(document, fragment)) & well_formed
+    matches = F.exists(F.array(parsed), lambda document: _has(document, fragment))
+    is_object = F.from_json(text, "_corrupt STRING", _JSON_OPTIONS)["_corrupt"].isNull()
+    return matches & is_object & F.expr(_is_one_json_value(text))
 
 
 def _is_one_json_value(text: str) -> str:

@@ -185,12 +185,13 @@ def check_benefits(billed: DataFrame, visits: DataFrame, tables: Tables) -> Data
     on_day = ["insuree_id", "day"]
     # Adding months can bring up to four days at a month's end together, so any of the first four starts may be soonest.
     starts = "slice(sort_array(collect_list(struct(policy_start, policy_id))), 1, 4)"
+    cover = f"struct(product_id, sum(places) AS places, max(new_since) AS new_since, {starts} AS starts)"
     covers = (
         _join_insuree(days, memberships_of(visits, tables), _holds_day("day"))
         .groupBy(*on_day, "product_id", "policy_start")
         .agg(*named(places="count(*)", policy_id="min(policy_id)", new_since="max(place.new_since)"))
         .groupBy(*on_day, "product_id")
-        .agg(*named(cover=f"struct(product_id, sum(places) AS places, max(new_since) AS new_since, {starts} AS starts)"))
+        .agg(*named(cover=cover))
         .drop("product_id")
     )
     soonest = """array_min(transform(

@@ -49,7 +49,9 @@ def post_ledger(old_rows: DataFrame, postings: DataFrame, moments: DataFrame, us
     That happens at each claim's ``requested_at``, or when its last row began if that is later.
     """
     began = old_rows.where(CURRENT).groupBy("claim_id").agg(*named(began="max(validity_from)"))
-    posted = moments.join(began, "claim_id", "left").selectExpr("claim_id", "greatest(requested_at, began) AS posted_at")
+    posted = moments.join(began, "claim_id", "left").selectExpr(
+        "claim_id", "greatest(requested_at, began) AS posted_at"
+    )
     timed = old_rows.join(posted, "claim_id", "left")
     closed = as_table(timed, "claim_ledger", validity_to="coalesce(validity_to, posted_at)")
     return closed.unionByName(ledger_rows(postings.join(posted, "claim_id"), used_ids, "posted_at"))

@@ -60,7 +60,9 @@ def line_changes(lines: DataFrame, moments: DataFrame, with_values: str = "false
     changes = [
         *patches(**{name: name for name in (*VERDICT_COLUMNS, "price_adjusted")}),
         *patches(f"{PASSED} AND {NO_REASON}", **{name: name for name in ASSIGNMENT_COLUMNS}),
-        *patches(with_values, price_valuated=value, remunerated=value, deducted="deducted", ceiling_excess="over_ceiling"),
+        *patches(
+            with_values, price_valuated=value, remunerated=value, deducted="deducted", ceiling_excess="over_ceiling"
+        ),
     ]
     return lines.join(moments, "claim_id").select("kind", "line_id", *moments.columns, *changes)
 

@@ -16,7 +16,7 @@ from claimloom.codes import Status
 from claimloom.functions.dates import CURRENT
 from claimloom.functions.sql import columns, named
 from claimloom.operators.adjudication import recording
-from claimloom.operators.adjudication.context import visits_of, with_facility
+from claimloom.operators.adjudication.context import classify_claims, visits_of, with_facility
 from claimloom.operators.adjudication.decisions import Batch, adjudicate
 from claimloom.operators.adjudication.ledger import post_ledger
 from claimloom.operators.adjudication.limits import PAYABLE, with_product_version
@@ -94,28 +94,37 @@ def _with_circles(steps: DataFrame, policies: DataFrame) -> DataFrame:
 def _with_due(pending: DataFrame, rows: ClaimRows, tables: Tables) -> DataFrame:
     """Mark as ``due`` each circle's steps before the first one that a single batch would get wrong.
 
-    A batch takes a claim once. It counts its checked claims as history throughout and its other claims only
-    once they are accepted. That is wrong for a claim validated after a checked one is rejected, and for one
-    validated before the turn of a claim that is history as it stands.
+    A batch takes a claim once. It counts its checked claims as history throughout, as they are stored, and
+    its other claims only once they are accepted. That is wrong for a claim validated after a checked one has
+    changed, and for one validated before the turn of a claim that is history as it stands.
     """
     claims = rows.claims.join(pending, "claim_id", "left_semi")
-    lines = rows.claim_lines.where(CURRENT).join(with_facility(visits_of(claims.where(_IS_CHECKED)), tables), "claim_id")
-    payable = with_product_version(lines, tables).where(PAYABLE).selectExpr("claim_id", "true AS payable").distinct()
-    steps = stage(pending.join(claims.select("claim_id", "status"), "claim_id").join(payable, "claim_id", "left"))
+    foreseen = _foreseen(claims.where(_IS_CHECKED), rows.claim_lines, tables)
+    standing = claims.selectExpr("claim_id", "status", "coalesce(category, 'V') AS stored_category")
+    steps = stage(pending.join(standing, "claim_id").join(foreseen, "claim_id", "left"))
+    changes_history = f"payable IS NULL OR NOT {_IS_PROCESS} AND category <> stored_category"
     of_claim = steps.groupBy("claim_id").agg(*named(first_of_claim="min(turn)"))
     of_insuree = steps.groupBy("insuree_id").agg(
         *named(
             first_validated=f"min(turn) FILTER (WHERE NOT {_IS_CHECKED})",
-            first_lost=f"min(turn) FILTER (WHERE {_IS_CHECKED} AND payable IS NULL)",
+            first_changed=f"min(turn) FILTER (WHERE {_IS_CHECKED} AND ({changes_history}))",
         )
     )
     must_wait = f"""turn > first_of_claim
-        OR NOT {_IS_CHECKED} AND (turn > first_lost OR status > {Status.ENTERED} AND turn > first_validated)"""
+        OR NOT {_IS_CHECKED} AND (turn > first_changed OR status > {Status.ENTERED} AND turn > first_validated)"""
     waiting = attach(attach(steps, of_claim, ["claim_id"]), of_insuree, ["insuree_id"]).where(must_wait)
     cuts = waiting.groupBy("circle").agg(*named(cut="min(turn)"))
     return attach(pending, cuts, ["circle"]).selectExpr(*pending.columns, "cut IS NULL OR turn < cut AS due")
 
 
+def _foreseen(checked: DataFrame, lines: DataFrame, tables: Tables) -> DataFrame:
+    """Per checked claim: its derived ``category``, and ``payable`` unless it would be rejected."""
+    billed = lines.where(CURRENT).join(with_facility(visits_of(checked), tables), "claim_id")
+    payable = with_product_version(billed, tables).where(PAYABLE).selectExpr("claim_id", "true AS payable")
+    categories = classify_claims(checked, lines, tables).select("claim_id", "category")
+    return categories.join(payable.distinct(), "claim_id", "left")
+
+
 def _decide_wave(
     wave: DataFrame, rows: ClaimRows, world: Tables, rules: Rules
 ) -> tuple[ClaimRows, DataFrame, DataFrame]:
@@ -137,8 +146,5 @@ def _decide_wave(
     )
     requests = wave.select("claim_id", "request_id")
     verdicts = changes.join(requests, "claim_id").join(line_counts(decided.lines), "claim_id", "left")
-    return tuple(
-        side_by_side(
-            world.spark, revised.staged, lambda: stage(verdicts), lambda: stage(requests.join(decided.errors(), "claim_id"))
-        )
-    )
+    errors = requests.join(decided.errors(), "claim_id")
+    return tuple(side_by_side(world.spark, revised.staged, lambda: stage(verdicts), lambda: stage(errors)))

@@ -31,8 +31,8 @@ _MAX_NO = switch("category", {name: f"{benefit_of('offered_by')}.max_nos.{name}"
 
 
 def _caps(cap: str) -> str:
-    by_product = f"map_from_entries(transform(array_distinct(benefit_products), offered_by -> struct(offered_by, {cap})))"
-    return f"map_filter({by_product}, (offered_by, cap) -> cap >= 0)"
+    by_product = f"transform(array_distinct(benefit_products), offered_by -> struct(offered_by, {cap}))"
+    return f"map_filter(map_from_entries({by_product}), (offered_by, cap) -> cap >= 0)"
 
 
 # For a line with patient, category and benefits: the products that limit it, each with its limit.
@@ -139,7 +139,9 @@ def cap_quantities(billed: DataFrame, history: History, memberships: DataFrame,
 def cap_category_counts(billed: DataFrame, history: History, memberships: DataFrame, tables: Tables) -> DataFrame:
     """Per claim and candidate that caps its category: the claims counted so far, and the verdict."""
     capped = each_candidate(billed.where("kind = 'service'"), memberships, tables, _MAX_NO)
-    counted = _with_candidate_use(capped, "category", history, "claim_id", "membership_id", "category", "limit AS max_no")
+    counted = _with_candidate_use(
+        capped, "category", history, "claim_id", "membership_id", "category", "limit AS max_no"
+    )
     reason = f"IF(used < greatest(max_no, 1), {Reason.NONE}, {CATEGORY_REASON})"
     return counted.withColumns(columns(used="BIGINT(used)", reason=reason)).distinct()
 
@@ -182,7 +184,9 @@ def check_frequency_in_order(billed: DataFrame, history: History) -> DataFrame:
 def _with_candidate_use(candidates: DataFrame, subject: str, history: History, *fields: str) -> DataFrame:
     """Some SQL fields of each candidate, and how much of the subject was ``used`` in its cover period."""
     key = [*_SUBJECT, "cover_start", "cover_end"]
-    keyed = stage(candidates.selectExpr(*fields, "insuree_id", f"{subject} AS subject", "place.cover_start", "place.cover_end"))
+    keyed = stage(
+        candidates.selectExpr(*fields, "insuree_id", f"{subject} AS subject", "place.cover_start", "place.cover_end")
+    )
     return attach(keyed, _with_use(keyed.select(*key).distinct(), history.daily_uses()), key).drop(*key)
 
 

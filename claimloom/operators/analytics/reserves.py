@@ -24,7 +24,8 @@ def filing_triangle(claims: DataFrame, tables: Tables, as_of: date) -> DataFrame
 
     cell = named(care_month="trunc(date_from, 'MONTH')", age=months_to(last_day), lag=months_to("date_claimed"))
     return (
-        claims.where(f"status <> {Status.REJECTED} AND claimed > 0 AND date_from <= {last_day} AND date_claimed <= {last_day}")
+        claims.where(f"status <> {Status.REJECTED} AND claimed > 0")
+        .where(f"date_from <= {last_day} AND date_claimed <= {last_day}")
         .join(tables.lookup("facilities").select("facility_id", "location_id"), "facility_id", "left")
         .join(tables.lookup("locations").selectExpr("location_id", "parent_id AS region_id"), "location_id", "left")
         .groupBy("region_id", *cell)
@@ -36,15 +37,19 @@ def development_factors(triangle: DataFrame) -> DataFrame:
     """Per region and ``from_lag``: the ``factor`` by which one more month raised the bills of months that old."""
     longest = triangle.groupBy("region_id").agg(*named(lag="max(lag)")).where("lag > 0")
     lags = longest.selectExpr("region_id", "explode(sequence(0, lag - 1)) AS from_lag")
-    after, before = (f"DOUBLE(sum(filed) FILTER (WHERE age > from_lag AND lag <= from_lag + {step}))" for step in (1, 0))
+    after, before = (
+        f"DOUBLE(sum(filed) FILTER (WHERE age > from_lag AND lag <= from_lag + {step}))" for step in (1, 0)
+    )
     factor = named(factor=f"coalesce(try_divide({after}, {before}), 1)")
     return attach(triangle, lags, ["region_id"], "inner").groupBy("region_id", "from_lag").agg(*factor)
 
 
 def expected_bills(triangle: DataFrame, factors: DataFrame) -> DataFrame:
-    """Per region and month of care: the ``development`` still to come, the ``expected`` bill and its ``unfiled`` part."""
+    """Per region and month of care: the ``development`` to come, the ``expected`` bill and its ``unfiled`` part."""
     ladders = factors.groupBy("region_id").agg(*named(ladder="sort_array(collect_list(struct(from_lag, factor)))"))
-    months = triangle.groupBy("region_id", "care_month", "age").agg(*named(claim_count="sum(claim_count)", filed=total("filed")))
+    months = triangle.groupBy("region_id", "care_month", "age").agg(
+        *named(claim_count="sum(claim_count)", filed=total("filed"))
+    )
     development = "aggregate(ladder, 1D, (so_far, step) -> IF(step.from_lag >= age, so_far * step.factor, so_far))"
     return (
         attach(months, ladders, ["region_id"])

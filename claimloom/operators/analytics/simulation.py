@@ -22,7 +22,9 @@ def scaled_limits(products: DataFrame, factor: Decimal) -> DataFrame:
     """The products with every deductible, ceiling and absolute cap multiplied, up to the most that a table holds."""
     amounts = [f"{limit}_{part}_{scope}" for limit in ("ded", "max") for part in LIMIT_SETS for scope in LIMIT_SCOPES]
     amounts += [f"absolute_cap_{part}" for part in LIMIT_SETS]
-    scaled = {name: f"INT(sign({name})) * least(abs({name}) * {literal(factor)}, {_LARGEST_AMOUNT})" for name in amounts}
+    scaled = {
+        name: f"INT(sign({name})) * least(abs({name}) * {literal(factor)}, {_LARGEST_AMOUNT})" for name in amounts
+    }
     return products.withColumns(columns(**scaled))
 
 
@@ -36,7 +38,7 @@ def replayed_costs(batch: Batch, tables: Tables, rules: Rules) -> DataFrame:
 
 def compare_costs(base: DataFrame, proposed: DataFrame) -> DataFrame:
     """Both costs per claim and product; 0 under terms by which it is not payable."""
-    both = base.withColumnRenamed("cost", "base_cost").join(proposed.withColumnRenamed("cost", "proposed_cost"), _COST_KEY, "full")
+    both = base.toDF(*_COST_KEY, "base_cost").join(proposed.toDF(*_COST_KEY, "proposed_cost"), _COST_KEY, "full")
     return both.fillna(0, ["base_cost", "proposed_cost"])
 
 

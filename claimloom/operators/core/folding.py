@@ -93,7 +93,9 @@ def _fold_until_settled(rows: DataFrame, step: Step, schema: str) -> DataFrame:
     while True:
         passes.append(stage(_fold_blocks(stale, step, schema)).withColumns(columns(_pass=str(len(passes)))))
         latest = passes[-1].where("_statement IS NOT NULL").select(*block, "_pass", "_statement")
-        statements = latest if statements is None else stage(attach(statements, latest, block, "left_anti").union(latest))
+        if statements is not None:
+            latest = stage(attach(statements, latest, block, "left_anti").union(latest))
+        statements = latest
         corrections = stage(_corrected_openings(statements))
         if not (wrong := corrections.count()):
             return attach(reduce(DataFrame.union, passes), statements, [*block, "_pass"], "left_semi").drop("_pass")

@@ -26,7 +26,9 @@ def read_requests(
 ) -> DataFrame:
     """One row per request. Given a layout, ``body`` holds the payload, or null if that is unreadable."""
     requests = deliveries.drop("received_at").dropDuplicates(["request_id"])
-    return (requests if layout is None else with_document(requests, "payload", layout, "body", xml_root)).drop("payload")
+    if layout is not None:
+        requests = with_document(requests, "payload", layout, "body", xml_root)
+    return requests.drop("payload")
 
 
 def named_in(deliveries: DataFrame, claims: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from claimloom.functions.sql import named
+from claimloom.functions.sql import columns, named
 from claimloom.functions.terms import REQUEST_ORDER, REQUEST_TURN
 from claimloom.operators.core.grouping import attach
 from claimloom.operators.core.ordering import last_of, with_earlier
@@ -25,6 +25,7 @@ STORED_COMPONENTS = f"try_cast(components AS {TABLES['claim_lines']['components'
 
 _LINE = ["line_kind", "line_id"]
 _PART = [*_LINE, "kind", "code"]
+_FIRST_LISTED = "STRUCT<turn: STRUCT<requested_at: TIMESTAMP_NTZ, request_id: BIGINT>, place: INT>"
 
 
 def component_rows(lines: DataFrame, tables: Tables) -> DataFrame:
@@ -61,9 +62,12 @@ def revise_components(
         _parts(lines)
         .join(as_sent, [*_LINE, "component_no"], "left")
         .selectExpr(*_LINE, "part.kind", "part.code", "component_no", "coalesce(as_sent, part) AS stored")
+        .withColumns(columns(since=f"CAST(NULL AS {_FIRST_LISTED})"))
     )
-    added = attach(given.where(str(may_add)), slots, _PART, "left_anti").groupBy(*_PART)
-    slots = slots.unionByName(added.agg(*named(since=f"min(struct({REQUEST_TURN} AS turn, place))")), True)
+    if may_add:
+        first_listed = named(since=f"min(struct({REQUEST_TURN} AS turn, place))")
+        added = attach(given, slots, _PART, "left_anti").groupBy(*_PART).agg(*first_listed)
+        slots = slots.unionByName(added, allowMissingColumns=True)
 
     present = requests.drop("listed").join(slots, _LINE).where(f"since IS NULL OR since.turn <= {REQUEST_TURN}")
     earlier = {f"earlier_{name}": last_of(f"given.{name}") for name in figures}

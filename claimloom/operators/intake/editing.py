@@ -48,7 +48,9 @@ def judge_edits(forms: DataFrame, claims: DataFrame, lines: DataFrame, rules: Ru
         "not_editable": f"NOT {one_of('status', _EDITABLE)}",
         "invalid": " OR ".join(invalid),
     }
-    return attach(asked, misnumbered.distinct(), _EDIT_KEY).withColumns(columns(outcome=first_match(refusals, "applied")))
+    return attach(asked, misnumbered.distinct(), _EDIT_KEY).withColumns(
+        columns(outcome=first_match(refusals, "applied"))
+    )
 
 
 def sequence_edits(applied: DataFrame, tables: Tables) -> DataFrame:
@@ -61,9 +63,8 @@ def written_lines(edits: DataFrame, stored: DataFrame, exact_components: DataFra
     entries = edits.selectExpr(*_EDIT, "inline(lines)")
     # Of a form's entries for one line, the last stands.
     numbered = first_per(entries.where("line_no IS NOT NULL"), ["request_id", *_NUMBERED_LINE], "-position")
-    overwritten = stage(
-        numbered.join(stored.select(*_NUMBERED_LINE, "line_id"), _NUMBERED_LINE).withColumnRenamed("components", "listed")
-    )
+    targets = stored.select(*_NUMBERED_LINE, "line_id")
+    overwritten = stage(numbered.join(targets, _NUMBERED_LINE).withColumnRenamed("components", "listed"))
     merged = revise_components(overwritten, stored, exact_components, FIGURES, may_add=True)
     kept = overwritten.join(merged.select("request_id", *LINE_KEY, "components"), ["request_id", *LINE_KEY], "left")
     added = with_line_ids(entries.where("line_no IS NULL"), tables, "request_id")
@@ -120,7 +121,9 @@ def edited_lines(stored: DataFrame, written: DataFrame, closed: DataFrame, table
         *patches("components IS NOT NULL", components=STORED_COMPONENTS),
         *patches(validity_to="CAST(NULL AS TIMESTAMP_NTZ)"),
     )
-    changes = overwritten.unionByName(closed.select("*", *patches(validity_to="requested_at")), allowMissingColumns=True)
+    changes = overwritten.unionByName(
+        closed.select("*", *patches(validity_to="requested_at")), allowMissingColumns=True
+    )
     added = as_new_lines(written.where("NOT is_stored"))
     used_ids = F.greatest(highest_id(tables, "claim_lines"), added.selectExpr("max(line_id)").scalar())
     return revise_lines(stored.unionByName(added), changes, used_ids)

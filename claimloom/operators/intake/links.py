@@ -30,7 +30,9 @@ LINKS = {
         Link("diagnosis_id", "medical_codes", "'diagnosis'"),
         Link("legacy_id", "claims"),
     ],
-    "claim_lines": [Link("claim_id", "claims"), Link("billable_id", "medical_codes", "kind"), Link("product_id", "products")],
+    "claim_lines": [
+        Link("claim_id", "claims"), Link("billable_id", "medical_codes", "kind"), Link("product_id", "products")
+    ],
     "claim_ledger": [Link("claim_id", "claims"), Link("insuree_id", "insurees")],
     "policy_members": [Link("insuree_id", "insurees"), Link("product_id", "products")],
     "insurees": [Link("home_facility_id", "facilities"), Link("family_village_id", "locations")],

@@ -46,6 +46,8 @@ def remittance_lines(finished: DataFrame, lines: DataFrame) -> DataFrame:
 def remittance_totals(finished: DataFrame, explained: DataFrame) -> DataFrame:
     """Per statement: its claims, with lines or not, and the parts in cents. ``other_share`` takes up the rounding."""
     amounts = ("asked", *_PARTS)
-    rows = explained.select(*STATEMENT, *amounts).unionByName(finished.select(*STATEMENT, "claim_id"), True)
+    claims = finished.select(*STATEMENT, "claim_id")
+    rows = explained.select(*STATEMENT, *amounts).unionByName(claims, allowMissingColumns=True)
     sums = named(claim_count="count(claim_id)", **{name: total(name) for name in amounts})
-    return rows.groupBy(*STATEMENT).agg(*sums).selectExpr("* EXCEPT (paid)", f"{cents(_OTHER_SHARE)} AS other_share", "paid")
+    totals = rows.groupBy(*STATEMENT).agg(*sums)
+    return totals.selectExpr("* EXCEPT (paid)", f"{cents(_OTHER_SHARE)} AS other_share", "paid")

@@ -30,7 +30,7 @@ def judge_senders(deliveries: DataFrame, claims: DataFrame, tables: Tables) -> D
     logins = tables.current("staff").where("staff_role IN ('user', 'technical')")
     districts = tables.lookup("locations").where("location_type = 'D'").selectExpr("location_id", "code AS district")
 
-    in_scope = "IF(login.facility_id IS NULL, array_contains(login.location_codes, district), login.facility_id = facility_id)"
+    in_scope = "coalesce(login.facility_id = facility_id, array_contains(login.location_codes, district))"
     denied = (
         f"{one_of(status, _GUARDED_STATUSES)} AND NOT {holds(f'array_contains(login.statuses, {status})')}"
         for status in ("status", "asked_status")
@@ -58,7 +58,9 @@ def judge_senders(deliveries: DataFrame, claims: DataFrame, tables: Tables) -> D
 
 def allowed_requests(deliveries: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Each request of which anything is allowed, once, with its other uuids removed and the rest in their order."""
-    allowed = verdicts.where("outcome = 'allowed'").groupBy("request_id").agg(*named(allowed="collect_list(claim_uuid)"))
+    allowed = verdicts.where("outcome = 'allowed'").groupBy("request_id").agg(
+        *named(allowed="collect_list(claim_uuid)")
+    )
     requests = deliveries.dropDuplicates(["request_id"]).join(allowed, "request_id")
     return requests.withColumns(columns(claim_uuids=f"array_intersect({NAMED_UUIDS}, allowed)")).drop("allowed")
 
@@ -69,11 +71,12 @@ def _stated_in_payloads(deliveries: DataFrame, tables: Tables) -> DataFrame:
     def read(request_type: str, *layout: object) -> DataFrame:
         return read_requests(deliveries.where(one_of("request_type", [request_type])), *layout)
 
+    moves, forms = read("change_status", payloads.STATUS_CHANGE), read("enter", payloads.CLAIM_FORM)
+    xml_claims = read("xml", payloads.XML_CLAIM, payloads.XML_ROOT)
     stated = (
-        read("change_status", payloads.STATUS_CHANGE)
-        .selectExpr("request_id", "STRING(NULL) AS code", "body.status AS asked_status")
-        .union(read("enter", payloads.CLAIM_FORM).selectExpr("request_id", "body.facility_code", "NULL"))
-        .union(read("xml", payloads.XML_CLAIM, payloads.XML_ROOT).selectExpr("request_id", "body.Details.HFCode", "NULL"))
+        moves.selectExpr("request_id", "STRING(NULL) AS code", "body.status AS asked_status")
+        .union(forms.selectExpr("request_id", "body.facility_code", "NULL"))
+        .union(xml_claims.selectExpr("request_id", "body.Details.HFCode", "NULL"))
     )
     facilities = tables.current("facilities").groupBy("code").agg(*named(stated_facility_id="min(facility_id)"))
     return attach(stated, facilities.dropna(), ["code"]).drop("code")

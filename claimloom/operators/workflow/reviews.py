@@ -26,10 +26,11 @@ def reviewed_lines(reviews: DataFrame, lines: DataFrame, stored_components: Data
     """
     numbered = ["request_id", "claim_id", "line_no"]
     last_given = {name: f"max_by(entry.{name}, place) FILTER (WHERE entry.{name} IS NOT NULL)" for name in _REVIEWED}
+    all_listed = "flatten(sort_array(collect_list(struct(place, entry.components))).components)"
     entries = (
         reviews.selectExpr("request_id", "claim_id", "posexplode(body.lines) AS (place, entry)")
         .groupBy("request_id", "claim_id", "entry.line_no")
-        .agg(*named(**last_given, listed="flatten(sort_array(collect_list(struct(place, entry.components))).components)"))
+        .agg(*named(**last_given, listed=all_listed))
         .withColumns(columns(listed=exact_components("listed")))
     )
     current = lines.where(CURRENT).select("claim_id", *LINE_KEY, "line_no")

@@ -66,6 +66,10 @@ _VERDICT = (
     "deducted",
     "paid AS covered",
 )
+_SENDERS = {
+    "submitted_by": "IF(request_type = 'submit', staff_id, NULL)",
+    "processed_by": "IF(request_type = 'process', staff_id, NULL)",
+}
 
 
 def validate_claims(
@@ -231,9 +235,10 @@ def apply_run_requests(
         accepted = verdicts.where(recording.ACCEPTED).withColumnRenamed("new_status", "status")
         every_request = accepted.unionByName(job.requests().select("request_id"), allowMissingColumns=True)
         job.replace("run_statistics", sum_up_runs(every_request, "request_id"))
-        sender = "IF(request_type = '{}', staff_id, NULL)".format
-        job.extend("claim_runs", as_table(steps, "claim_runs", submitted_by=sender("submit"), processed_by=sender("process")))
-    outcomes = {"unknown": "claim_id IS NULL", "rejected": f"NOT {recording.ACCEPTED}", "submitted": "request_type = 'submit'"}
+        job.extend("claim_runs", as_table(steps, "claim_runs", **_SENDERS))
+    outcomes = {
+        "unknown": "claim_id IS NULL", "rejected": f"NOT {recording.ACCEPTED}", "submitted": "request_type = 'submit'"
+    }
     return asked.join(verdicts.drop("request_type"), ["request_id", "claim_id"], "left").select(
         "request_id",
         "claim_uuid",

@@ -5,7 +5,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.functions.documents import Layout
-from claimloom.functions.sql import columns, first_match
+from claimloom.functions.sql import first_match
 from claimloom.operators.core.requests import NAMED_UUIDS, named_in, pending_deliveries, read_requests, with_raw_request
 from claimloom.sources.outputs import JobOutput
 from claimloom.sources.scratch import stage
@@ -57,5 +57,6 @@ class RequestJob(JobOutput):
         if "claim_uuid" in refused.columns:
             aimless = read_requests(self._deliveries.where(f"coalesce(array_size({NAMED_UUIDS}), 0) = 0"), self._layout)
             outcome = first_match({"unreadable": "body IS NULL" if self._layout else "false"}, "no_claim")
-            refused = refused.unionByName(aimless.withColumns(columns(outcome=outcome))["request_id", "outcome"], True)
+            unnamed = aimless.selectExpr("request_id", f"{outcome} AS outcome")
+            refused = refused.unionByName(unnamed, allowMissingColumns=True)
         self.replace("quarantine", with_raw_request(refused, self._deliveries))

@@ -67,7 +67,8 @@ def test_readable_xml(spark):
         | {"Day": date(2020, 1, 9)},
         "<Doc><Code>a</Code><Parts><Part/><Part><Price>3</Price></Part></Parts></Doc>": bare
         | {"Parts": {"Part": [{"Price": 3}]}},
-        "<Doc><Code>a</Code><Parts><Part></Part><Part>\n<A><B>1</B></A><Price>4</Price><C/><C>2</C></Part></Parts></Doc>": bare
+        "<Doc><Code>a</Code><Parts><Part></Part>"
+        "<Part>\n<A><B>1</B></A><Price>4</Price><C/><C>2</C></Part></Parts></Doc>": bare
         | {"Parts": {"Part": [{"Price": 4}]}},
     }
     assert read(spark, expected, _XML, "Doc") == expected

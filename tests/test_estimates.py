@@ -95,9 +95,13 @@ def test_twins_of_every_size_at_and_just_below_the_threshold(spark):
 def test_a_standard_panel_does_not_pair_up_all_bills(spark, monkeypatch):
     panel, compared, verify = [f"lab:{n}" for n in range(14)], [], twin_search._verified
     bills = [
-        {"claim_id": n, "facility_id": 1, "insuree_id": n, "basket": [f"item:{n}", *panel, f"service:{n}"]} for n in range(1000)
+        {
+            "claim_id": n, "facility_id": 1, "insuree_id": n, "basket": [f"item:{n}", *panel, f"service:{n}"]
+        } for n in range(1000)
     ]
-    monkeypatch.setattr(twin_search, "_verified", lambda pairs, rows: compared.append(pairs.count()) or verify(pairs, rows))
+    monkeypatch.setattr(
+        twin_search, "_verified", lambda pairs, rows: compared.append(pairs.count()) or verify(pairs, rows)
+    )
     assert find_twins(spark.createDataFrame(pa.Table.from_pylist(bills))).isEmpty()
     assert sum(compared) <= 20 * len(bills)
 

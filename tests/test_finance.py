@@ -29,7 +29,9 @@ def test_a_statement_explains_the_whole_gap(run, tmp_path):
 def test_young_months_develop_as_older_ones_did(run, tmp_path):
     scheme = Scheme()
     patient = scheme.insuree()
-    for care, filed, claimed in [(4, 4, 100), (4, 5, 50), (4, 6, 30), (5, 4, 200), (5, 6, 250), (6, 6, 10), (6, 7, 999)]:
+    for care, filed, claimed in [
+        (4, 4, 100), (4, 5, 50), (4, 6, 30), (5, 4, 200), (5, 6, 250), (6, 6, 10), (6, 7, 999)
+    ]:
         scheme.claim(patient, day=date(2025, care, 28), date_claimed=date(2025, filed, 30), claimed=claimed)
     result = run("reserve_unfiled_claims", scheme.write(tmp_path), as_of=date(2025, 6, 1))
     expected = {row["care_month"].month: row["expected"] for row in result.rows}
@@ -44,7 +46,9 @@ def replayed_one_by_one(source: str, factor: int) -> dict:
             if amount and (name.endswith(("_treatment", "_insuree", "_policy")) or name.startswith("absolute_cap")):
                 product[name] = amount * factor
     adjudicator = Adjudicator(tables)
-    for claim in by_target_date([claim for claim in tables["claims"] if is_current(claim) and claim["status"] in (8, 16, 23)]):
+    for claim in by_target_date(
+        [claim for claim in tables["claims"] if is_current(claim) and claim["status"] in (8, 16, 23)]
+    ):
         adjudicator.submit(claim | {"status": 4})
         for line in adjudicator.lines[claim["claim_id"]]:
             if "exact_value" in line:
@@ -56,8 +60,12 @@ def test_simulated_costs_are_those_of_a_replay(run, scrambled):
     run.start("simulate_benefit_change", scrambled)
     base, proposed = replayed_one_by_one(scrambled, 1), replayed_one_by_one(scrambled, 2)
     result = run("simulate_benefit_change", scrambled)
-    written = values(connect(result.output), "SELECT claim_id, product_id, care_year, base_cost, proposed_cost FROM claim_costs")
+    written = values(
+        connect(result.output), "SELECT claim_id, product_id, care_year, base_cost, proposed_cost FROM claim_costs"
+    )
     assert sorted(written) == sorted((*key, base[key], proposed[key]) for key in base)
-    totals = [sum(row[name] for row in result.rows) for name in ("claim_count", "base_cost", "claims_up", "claims_down")]
+    totals = [
+        sum(row[name] for row in result.rows) for name in ("claim_count", "base_cost", "claims_up", "claims_down")
+    ]
     moves = [sum(proposed[key] > base[key] for key in base), sum(proposed[key] < base[key] for key in base)]
     assert all(moves) and totals == [len(base), sum(base.values()), *moves]

@@ -148,8 +148,12 @@ def test_each_edit_archives_the_claim_as_the_edit_before_left_it(w, run):
     assert [(line["line_no"], line["qty_provided"]) for line in edited["lines"]] == [(1, 2), (2, 7), (3, 1), (None, 4)]
     current = [line for line in final["lines"] if line["validity_to"] is None]
     assert [(line["line_no"], line["qty_provided"]) for line in current] == [(2, 9), (3, 1)]
-    assert [tuple(part.values())[1:] for part in current[1]["components"]] == [("A", 1, 90, 5), ("B", 1, 1, 5), ("C", 1, None, 4)]
-    exact = values(connect(result.output), "SELECT code, qty_provided, qty_displayed FROM claim_components ORDER BY component_no")
+    assert [tuple(part.values())[1:] for part in current[1]["components"]] == [
+        ("A", 1, 90, 5), ("B", 1, 1, 5), ("C", 1, None, 4)
+    ]
+    exact = values(
+        connect(result.output), "SELECT code, qty_provided, qty_displayed FROM claim_components ORDER BY component_no"
+    )
     assert exact == [("A", 1, 90), ("B", 1, 1), ("C", 1.5, None)]
     assert (stored["guarantee"], edited["claimed"], final["claimed"]) == ("G", 20 + 16 + 40, 90 + 16)
     assert final["code"] == stored["code"]

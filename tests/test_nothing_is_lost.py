@@ -20,10 +20,14 @@ def w(run, tmp_path_factory):
         "HUGE": form(patient, entry(item, "99999999999999", 1000)),
         "LARGEST": form(patient, entry(item, _LARGEST, _LARGEST)),
         "MANY": form(patient, entry(item, 1_000_001, "0.01")),
-        "PACKAGE": form(patient, entry(service, components=parts), extra_diagnoses=["DX1", "none", "DX1", "DX1", "DX1"]),
+        "PACKAGE": form(
+            patient, entry(service, components=parts), extra_diagnoses=["DX1", "none", "DX1", "DX1", "DX1"]
+        ),
         "COSTLY": form(patient, entry(item, "9999999999999", 900)),
     }
-    world.requests = {code: scheme.request("enter", payload=sent | {"code": code})["request_id"] for code, sent in forms.items()}
+    world.requests = {
+        code: scheme.request("enter", payload=sent | {"code": code})["request_id"] for code, sent in forms.items()
+    }
 
     verdict = {"line_no": 1, "status": 1, "qty_approved": _LARGEST, "price_approved": _LARGEST}
     scheme.request("review", scheme.claim(patient, item, status=19), payload={"lines": [verdict]})
@@ -39,14 +43,19 @@ def w(run, tmp_path_factory):
     world.closings = [scheme.request("skip_feedback", asked[0]), scheme.request("feedback", asked[1], payload={})]
     world.scheme, world.item = scheme, item
     world.source = scheme.write(tmp_path_factory.mktemp("awkward"))
-    run.start_all(["enter_and_submit_claims", "enter_claims", "apply_reviews", "assign_feedback_officers"], world.source)
+    run.start_all(
+        ["enter_and_submit_claims", "enter_claims", "apply_reviews", "assign_feedback_officers"], world.source
+    )
     return world
 
 
 def test_a_claim_too_large_to_store_is_listed_and_stops_no_other(w, run):
     result = run("enter_and_submit_claims", w.source)
     decided = by_key(result.rows, "request_id")
-    verdicts = {code: (decided[key]["outcome"], decided[key]["rejection_reason"], decided[key]["covered"]) for code, key in w.requests.items()}
+    verdicts = {
+        code: (decided[key]["outcome"], decided[key]["rejection_reason"], decided[key]["covered"])
+        for code, key in w.requests.items()
+    }
     assert verdicts == {
         "HUGE": ("entered", 20, None),
         "LARGEST": ("entered", 20, None),
@@ -62,26 +71,33 @@ def test_a_claim_too_large_to_store_is_listed_and_stops_no_other(w, run):
 
 def test_what_a_claim_cannot_hold_is_kept_beside_it(w, run):
     database = connect(run("enter_claims", w.source).output)
-    kept = "SELECT code, field, value FROM unstored_values JOIN claims USING (claim_id) WHERE code <> 'LARGEST' ORDER BY ALL"
-    assert values(database, kept) == [
+    kept = "SELECT code, field, value FROM unstored_values JOIN claims USING (claim_id) WHERE code <> 'LARGEST'"
+    assert sorted(values(database, kept)) == [
         ("HUGE", "claimed", "99999999999999000.00"),
         ("PACKAGE", "extra_diagnoses", "DX1"),
         ("PACKAGE", "extra_diagnoses", "none"),
     ]
     quantities = "SELECT qty_provided, qty_displayed FROM claim_components ORDER BY component_no"
     assert values(database, quantities) == [(1.5, 2.5), (0.25, None)]
-    assert values(connect(run("apply_reviews", w.source).output), "SELECT field FROM unstored_values") == [("approved",)]
+    assert values(
+        connect(run("apply_reviews", w.source).output), "SELECT field FROM unstored_values"
+    ) == [("approved",)]
 
 
 @pytest.mark.parametrize("name", ["apply_reviews", "deliver_feedback"])
 def test_a_request_that_names_no_claim_is_quarantined(name, w, run):
-    quarantined = values(connect(run(name, w.source).output), "SELECT outcome, payload FROM quarantine ORDER BY request_id")
+    quarantined = values(
+        connect(run(name, w.source).output), "SELECT outcome, payload FROM quarantine ORDER BY request_id"
+    )
     assert quarantined == [("unreadable", '{"lines": ['), ("no_claim", "{}")]
 
 
 def test_ledger_rows_from_after_the_clock_do_not_end_before_they_begin(w, run):
     database = connect(run("process_claims", run("enter_and_submit_claims", w.source).output).output)
-    closed, renewed = (f"SELECT claim_id, validity_from FROM claim_ledger WHERE {test} ORDER BY 1" for test in ("validity_to = validity_from", "validity_to IS NULL"))
+    closed, renewed = (
+        f"SELECT claim_id, validity_from FROM claim_ledger WHERE {test} ORDER BY 1"
+        for test in ("validity_to = validity_from", "validity_to IS NULL")
+    )
     assert len(values(database, closed)) == 3 and values(database, closed) == values(database, renewed)
 
 

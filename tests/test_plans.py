@@ -47,7 +47,9 @@ def test_a_batch_condition_reaches_the_scan(as_if_large, sample, capsys):
     assert any("EqualTo(status,4)" in filters and "IsNull(validity_to)" in filters for filters in pushed)
 
 
-@pytest.mark.parametrize(("name", "aggregate"), [("operational_indicators_report", "usable_items"), ("run_statistics", "labs_passed")])
+@pytest.mark.parametrize(
+    ("name", "aggregate"), [("operational_indicators_report", "usable_items"), ("run_statistics", "labs_passed")]
+)
 def test_lines_are_cut_down_to_the_wanted_claims_before_they_are_aggregated(name, aggregate, as_if_large, sample):
     plan = JOBS[name](as_if_large, sample)._jdf.queryExecution().optimizedPlan().toString()
     beneath = plan[plan.rindex(f"AS {aggregate}") :]

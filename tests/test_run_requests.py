@@ -56,7 +56,12 @@ def carry_out(adjudicator: Adjudicator, claim: dict, request_type: str) -> dict:
         claim.update(status=8 if result["relative"] else 16, category=category)
         outcome, approved = "processed", result["paid"]
     else:
-        passed = [line for line in adjudicator.lines[claim["claim_id"]] if line["status"] == 1 and not line["rejection_reason"]]
+        adjudicator.accept(claim)
+        passed = [
+            line
+            for line in adjudicator.lines[claim["claim_id"]]
+            if line["status"] == 1 and not line["rejection_reason"]
+        ]
         outcome, approved = "submitted", sum(map(approved_value, passed)).quantize(Decimal("0.01"), ROUND_HALF_UP)
     amounts = {"approved": approved, "deducted": result["deducted"], "covered": result["paid"]}
     return {"outcome": outcome, "from_status": status, "to_status": claim["status"]} | amounts
@@ -88,12 +93,14 @@ def test_waves_give_what_single_steps_give(dataset, request, run):
 def test_senders_statistics_and_unknown_uuids_are_written(rivals, run):
     result = run("apply_run_requests", rivals)
     database = connect(result.output)
-    senders = "SELECT submitted_by, processed_by, count(*) FROM claim_runs GROUP BY request_id, 1, 2 ORDER BY request_id"
-    assert values(database, senders) == [(0, None, 35), (None, 1, 35), (2, None, 35)]
+    senders = "SELECT submitted_by, processed_by, count(*) FROM claim_runs GROUP BY request_id, 1, 2"
+    assert values(database, f"{senders} ORDER BY request_id") == [(0, None, 35), (None, 1, 35), (2, None, 35)]
     assert values(database, "SELECT claim_uuid, count(*) FROM quarantine GROUP BY 1") == [("nobody's", 3)]
     for request_id, counted in values(database, "SELECT request_id, submitted FROM run_statistics"):
         assert counted == sum(row["request_id"] == request_id and row["reason"] == 0 for row in result.rows)
-    assert not values(database, "FROM claim_ledger l JOIN claims c USING (claim_id) WHERE l.validity_to IS NULL AND status = 1")
+    assert not values(
+        database, "FROM claim_ledger l JOIN claims c USING (claim_id) WHERE l.validity_to IS NULL AND status = 1"
+    )
 
 
 def test_senders_are_held_to_their_scope_and_statuses(run, tmp_path):
@@ -105,9 +112,17 @@ def test_senders_are_held_to_their_scope_and_statuses(run, tmp_path):
     def login(role="user", **columns):
         return scheme.add("staff", "staff_id", staff_role=role, statuses=[2, None, 19], **columns)["staff_id"]
 
-    clerk, district, technical = login(facility_id=scheme.clinic["facility_id"]), login(location_codes=["D1"]), login("technical")
+    clerk, district, technical = login(
+        facility_id=scheme.clinic["facility_id"]
+    ), login(location_codes=["D1"]), login("technical")
     cases = [
-        (["allowed", "status_denied", "out_of_scope", "unknown"], clerk, "change_status", [own, paid, foreign, {"claim_uuid": "x"}], {"status": 19}),
+        (
+            ["allowed", "status_denied", "out_of_scope", "unknown"],
+            clerk,
+            "change_status",
+            [own, paid, foreign, {"claim_uuid": "x"}],
+            {"status": 19},
+        ),
         (["status_denied"], clerk, "change_status", [own], {"status": 4}),
         (["allowed", "out_of_scope"], district, "attach", [paid, foreign], None),
         (["allowed", "status_denied"], technical, "submit", [foreign, paid], None),
@@ -122,10 +137,15 @@ def test_senders_are_held_to_their_scope_and_statuses(run, tmp_path):
     expected = {}
     for outcomes, sender, request_type, claims, payload in cases:
         request_id = scheme.request(request_type, *claims, payload=payload, staff_id=sender)["request_id"]
-        expected |= {(request_id, claim["claim_uuid"]): outcome for claim, outcome in zip(claims or [{"claim_uuid": ""}], outcomes)}
+        expected |= {
+            (request_id, claim["claim_uuid"]): outcome
+            for claim, outcome in zip(claims or [{"claim_uuid": ""}], outcomes)
+        }
 
     result = run("authorize_requests", scheme.write(tmp_path))
     assert {key: row["outcome"] for key, row in by_key(result.rows, "request_id", "claim_uuid").items()} == expected
     refused = values(connect(result.output), "SELECT count(staff_id) FROM quarantine")
     assert refused == [(sum(outcome != "allowed" for outcome in expected.values()),)]
-    assert [(row["claim_uuid"], row["to_status"]) for row in run("change_claim_status", result.output).rows] == [(own["claim_uuid"], 19)]
+    assert [
+        (row["claim_uuid"], row["to_status"]) for row in run("change_claim_status", result.output).rows
+    ] == [(own["claim_uuid"], 19)]

@@ -17,8 +17,12 @@ def store(spark, scrambled, tmp_path_factory):
     """The damaged tables in many files, with the lines loaded from one extract per kind."""
     folder, lines = tmp_path_factory.mktemp("a store"), Tables(spark, scrambled)["claim_lines"]
     lines.write.partitionBy("kind").parquet(f"{folder}/lines")
-    extracts = [Extract(str(path), constants={"kind": path.name.removeprefix("kind=")}) for path in folder.glob("lines/kind=*")]
-    summary = load_scheme_tables(with_small_tasks(spark, 100_000), scrambled, f"{folder}/store", extracts={"claim_lines": extracts})
+    extracts = [
+        Extract(str(path), constants={"kind": path.name.removeprefix("kind=")}) for path in folder.glob("lines/kind=*")
+    ]
+    summary = load_scheme_tables(
+        with_small_tasks(spark, 100_000), scrambled, f"{folder}/store", extracts={"claim_lines": extracts}
+    )
     return f"{folder}/store", rows_of(summary)
 
 
@@ -28,7 +32,9 @@ def test_every_row_is_loaded_unchanged_and_broken_links_are_listed(store, scramb
     for table, rows in read_tables(scrambled).items():
         assert_same_rows(loaded[table], rows)
     listed = values(connect(folder), "SELECT table_name, column_name, count(*) FROM broken_links GROUP BY ALL")
-    assert listed and sorted(listed) == sorted((row["table_name"], row["column_name"], row["broken"]) for row in summary if row["broken"])
+    assert listed and sorted(listed) == sorted(
+        (row["table_name"], row["column_name"], row["broken"]) for row in summary if row["broken"]
+    )
 
 
 def test_empty_tables_still_report_every_link(spark, tmp_path):
@@ -41,7 +47,9 @@ def test_submitting_one_claim_rewrites_only_the_files_that_hold_it(store, scramb
     with_lines = "FROM claims SEMI JOIN claim_lines USING (claim_id) WHERE status = 2 AND validity_to IS NULL"
     ((claim_id,),) = values(connect(folder), f"SELECT max(claim_id) {with_lines}")
     run.start("submit_claims", scrambled, batch=f"claim_id = {claim_id}")
-    on_store, on_source = (run("submit_claims", source, batch=f"claim_id = {claim_id}") for source in (folder, scrambled))
+    on_store, on_source = (
+        run("submit_claims", source, batch=f"claim_id = {claim_id}") for source in (folder, scrambled)
+    )
 
     before, after = Tables(spark, folder), Tables(spark, on_store.output)
     written, expected = read_tables(on_store.output), read_tables(on_source.output)
