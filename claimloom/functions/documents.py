@@ -37,6 +37,7 @@ JSON_TEXT = Value(
     "IF(schema_of_variant($raw) = 'STRING', CAST($raw AS STRING), NULL)",
     absent="($raw IS NULL OR is_variant_null($raw))",
 )
+JSON_OBJECT = replace(JSON_TEXT, convert="IF(schema_of_variant($raw) LIKE 'OBJECT%', to_json($raw), NULL)")
 JSON_DATE = Value("STRING", r"IF($raw RLIKE r'^(?!0000)\d{4}-\d\d-\d\d\z', try_cast($raw AS DATE), NULL)")
 JSON_DECIMAL = Value("STRING", _DECIMAL)
 JSON_DECIMAL_OR_NAN = Value("STRING", f"IF($raw = 'NaN', 0, {_DECIMAL})")

@@ -27,6 +27,11 @@ def patches(when: str = "true", **values: str) -> list[Column]:
     return named(**{_PATCH + name: f"IF({when}, struct({value} AS value), NULL)" for name, value in values.items()})
 
 
+def given_patches(**values: str) -> list[Column]:
+    """Columns that set each named column to its SQL value, unless that is null."""
+    return [patches(f"{value} IS NOT NULL", **{name: value})[0] for name, value in values.items()]
+
+
 def after_change(name: str, patch_prefix: str = _PATCH) -> str:
     """The value of a column once the patch beside it has been applied."""
     return f"IF({patch_prefix}{name} IS NULL, {name}, {patch_prefix}{name}.value)"

@@ -14,8 +14,10 @@ from claimloom.operators.core.requests import unstored_values
 from claimloom.operators.intake.components import STORED_COMPONENTS
 from claimloom.operators.intake.forms import (
     EXTRA_DIAGNOSES,
+    REFERRAL_CODES,
     UNKNOWN_CODE,
     UNREADABLE,
+    is_detailed,
     lacks_explanation,
     too_many_diagnoses,
 )
@@ -114,11 +116,17 @@ def new_claims(judged: DataFrame) -> DataFrame:
 def left_out_of_claims(forms: DataFrame) -> DataFrame:
     """What stored forms say that their claims cannot hold: too large a total, surplus or unknown optional codes."""
     stored = f"get(array({', '.join(EXTRA_DIAGNOSES)}), place) IS NOT NULL"
+    optional_codes = {"admin_id": "body.admin_code"}
+    if is_detailed(forms):
+        optional_codes |= {name: code for name, (_table, _kind, code) in REFERRAL_CODES.items()}
     return unstored_values(
         forms,
         claimed=f"array({unstorable('claimed')})",
         extra_diagnoses=f"filter(body.extra_diagnoses, (code, place) -> NOT {stored})",
-        admin_code="array(IF(admin_id IS NULL, body.admin_code, NULL))",
+        **{
+            code.removeprefix("body."): f"array(IF({name} IS NULL, {code}, NULL))"
+            for name, code in optional_codes.items()
+        },
     )
 
 

@@ -2,52 +2,57 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimloom.functions.dates import CURRENT
 from claimloom.functions.sql import columns, first_match, holds, named
 from claimloom.functions.terms import REQUEST_ORDER, REQUEST_TURN
 from claimloom.functions.text import is_base64, url_host
 from claimloom.operators.core.grouping import attach
 from claimloom.operators.core.ordering import number_within
-from claimloom.operators.core.versions import all_versions, patches
+from claimloom.operators.core.versions import all_versions, given_patches
 from claimloom.sources.schemas import as_table
 
 # What a request needs to know about the attachments of the claim that it names.
 HIGHEST_NUMBER = "coalesce(array_max(attachments.attachment_no), 0) AS highest_no"
 OPEN_NUMBERS = "transform(attachments, a -> IF(a.validity_to IS NULL, a.attachment_no, NULL)) AS open_nos"
+GENERAL_TYPES = "attachments.general_type AS general_types"
 
 _ATTACHMENT_KEY = ["claim_id", "position"]
 _ENTRY = "struct(attachment_no, general_type, title, filename, mime, url, attached_on, validity_to)"
+_FOLDER = "concat(date_format(CAST(requested_at AS DATE), 'yyyy/MM/dd'), '/', claim_id)"
 
 
-def judge_uploads(uploads: DataFrame, allowed_domains: Sequence[str], known_types: Sequence[str]) -> DataFrame:
+def judge_uploads(
+    uploads: DataFrame, allowed_domains: Sequence[str], known_types: Sequence[str] | DataFrame
+) -> DataFrame:
     """The ``outcome`` of each upload for a claim, with the ``host`` of a link or the ``folder`` of a file.
 
     A link must lie in one of the allowed domains or a subdomain. With none given, any host is allowed.
+    The known types are names, or a table whose current rows give each ``predefined_type`` a ``general_type``.
     """
-    host = F.col("host")
-    allowed = host.isNotNull()
-    if allowed_domains:
-        domains = F.lit([domain.lower() for domain in allowed_domains])
-        allowed &= F.exists(domains, lambda domain: (host == domain) | host.endswith(F.concat(F.lit("."), domain)))
+    uploads = uploads.selectExpr("* EXCEPT (body)", "body.*", f"{url_host('body.url')} AS host")
+    if isinstance(known_types, DataFrame):
+        key = ["predefined_type", "general_type"]
+        uploads = attach(uploads, known_types.where(CURRENT).selectExpr(*key, "true AS known_type").distinct(), key)
+    else:
+        uploads = uploads.withColumn("known_type", F.col("predefined_type").isin(list(known_types)))
     refusals = {
         "unreadable": "general_type IS NULL",
         "unknown": "claim_id IS NULL",
         "bad_general_type": "general_type NOT IN ('URL', 'FILE')",
         "domain_refused": "general_type = 'URL' AND NOT allowed",
         "bad_document": f"general_type = 'FILE' AND NOT {holds(is_base64('document'))}",
-        "unknown_type": "NOT known_type",
+        "unknown_type": "known_type IS NOT TRUE",
     }
-    folder = "concat(date_format(CAST(requested_at AS DATE), 'yyyy/MM/dd'), '/', claim_id)"
     return (
-        uploads.selectExpr("* EXCEPT (body)", "body.*", f"{url_host('body.url')} AS host")
-        .withColumns({"allowed": allowed, "known_type": F.col("predefined_type").isin(list(known_types))})
+        uploads.withColumn("allowed", _is_allowed(F.col("host"), allowed_domains))
         .withColumns(columns(outcome=first_match(refusals, "stored")))
         .withColumns(
             columns(
                 host="IF(outcome = 'stored' AND general_type = 'URL', host, NULL)",
-                folder=f"IF(outcome = 'stored' AND general_type = 'FILE', {folder}, NULL)",
+                folder=f"IF(outcome = 'stored' AND general_type = 'FILE', {_FOLDER}, NULL)",
             )
         )
         .withColumns(columns(path="concat(folder, '/', request_id)"))
@@ -83,26 +88,45 @@ def stored_attachments(claims: DataFrame) -> DataFrame:
 
 
 def target_revisions(requests: DataFrame) -> DataFrame:
-    """Add the ``position`` of the open attachment that each update or deletion means, and whether it ``deletes``."""
+    """Add the ``position`` of the open attachment that each update or deletion means, and whether it ``deletes``.
+
+    An update's new ``url`` or ``document`` is null unless the requests were read with these.
+    """
+    read = requests.schema["body"].dataType.names
+    content = {
+        name: f"IF(deletes, NULL, body.{name})" if name in read else "STRING(NULL)" for name in ("url", "document")
+    }
     return requests.withColumns(
         columns(
             position="CAST(nullif(array_position(open_nos, body.attachment_no), 0) - 1 AS INT)",
             deletes="request_type = 'delete_attachment'",
+            **content,
         )
     ).drop("open_nos")
 
 
-def judge_revisions(targeted: DataFrame) -> DataFrame:
-    """Add the ``outcome``: a revision is applied unless it has no target or follows that target's deletion."""
+def judge_revisions(targeted: DataFrame, allowed_domains: Sequence[str]) -> DataFrame:
+    """Add the ``outcome``, and the ``path`` of a new document.
+
+    A revision is applied unless it has no target, follows that target's deletion, or brings a link or a
+    document that the target could not have been uploaded with.
+    """
     deletions = targeted.where("deletes").groupBy(*_ATTACHMENT_KEY).agg(*named(deleted=f"min({REQUEST_TURN})"))
     refusals = {
         "unreadable": "body IS NULL",
         "unknown": "claim_id IS NULL",
         "no_attachment": "position IS NULL",
         "already_deleted": f"deleted < {REQUEST_TURN}",
+        "bad_general_type": """url IS NOT NULL AND NOT general_types[position] <=> 'URL'
+            OR document IS NOT NULL AND NOT general_types[position] <=> 'FILE'""",
+        "domain_refused": "url IS NOT NULL AND NOT allowed",
+        "bad_document": f"NOT ({is_base64('document')})",
     }
-    return attach(targeted, deletions, _ATTACHMENT_KEY).selectExpr(
-        *targeted.columns, f"{first_match(refusals, 'applied')} AS outcome"
+    path = f"IF(outcome = 'applied' AND document IS NOT NULL, concat({_FOLDER}, '/', request_id), NULL)"
+    return (
+        attach(targeted, deletions, _ATTACHMENT_KEY)
+        .withColumn("allowed", _is_allowed(F.expr(url_host("url")), allowed_domains))
+        .selectExpr(*targeted.columns, f"{first_match(refusals, 'applied')} AS outcome", f"{path} AS path")
     )
 
 
@@ -114,8 +138,7 @@ def revised_attachments(attachments: DataFrame, applied: DataFrame) -> DataFrame
     updates = applied.where("NOT deletes").select(
         *_ATTACHMENT_KEY,
         *REQUEST_ORDER,
-        *patches("body.title IS NOT NULL", title="body.title"),
-        *patches("body.filename IS NOT NULL", filename="body.filename"),
+        *given_patches(title="body.title", filename="body.filename", url="url"),
     )
     counts = applied.groupBy(*_ATTACHMENT_KEY).agg(
         *named(updates="CAST(count_if(NOT deletes) AS INT)", deleted_at="min(requested_at) FILTER (WHERE deletes)")
@@ -135,3 +158,12 @@ def with_revisions(claims: DataFrame, revised: DataFrame) -> DataFrame:
     )
     replaced = "transform(attachments, (entry, place) -> coalesce(try_element_at(revised, place), entry))"
     return as_table(claims.join(entries, "claim_id", "left"), "claims", attachments=replaced)
+
+
+def _is_allowed(host: Column, allowed_domains: Sequence[str]) -> Column:
+    if not allowed_domains:
+        return host.isNotNull()
+    domains = F.lit([domain.lower() for domain in allowed_domains])
+    return host.isNotNull() & F.exists(
+        domains, lambda domain: (host == domain) | host.endswith(F.concat(F.lit("."), domain))
+    )

@@ -16,13 +16,15 @@ from claimloom.operators.core.grouping import attach, first_per
 from claimloom.operators.core.identifiers import highest_id
 from claimloom.operators.core.ordering import last_of, with_earlier
 from claimloom.operators.core.requests import name_claims
-from claimloom.operators.core.versions import LINE_KEY, patches, revise_lines, with_archive_ids
+from claimloom.operators.core.versions import LINE_KEY, given_patches, patches, revise_lines, with_archive_ids
 from claimloom.operators.intake.admission import FORM_FIELDS, as_new_lines, with_line_ids
 from claimloom.operators.intake.components import FIGURES, STORED_COMPONENTS, revise_components
 from claimloom.operators.intake.forms import (
     EXTRA_DIAGNOSES,
+    REFERRAL_CODES,
     UNKNOWN_CODE,
     UNREADABLE,
+    is_detailed,
     lacks_explanation,
     too_many_diagnoses,
 )
@@ -96,7 +98,11 @@ def with_line_totals(edits: DataFrame, written: DataFrame, closed: DataFrame) ->
 
 
 def claim_changes(edits: DataFrame) -> DataFrame:
-    """What each edit sets on its claim. What the form omits becomes null, except administrator and visit type."""
+    """What each edit sets on its claim.
+
+    What the form omits becomes null, except the administrator, referrals, and the type and authorisation of care.
+    """
+    details = (*REFERRAL_CODES, "care_type", "pre_authorization") if is_detailed(edits) else ()
     resolved = ("insuree_id", "facility_id", "diagnosis_id", *EXTRA_DIAGNOSES)
     return edits.select(
         *_EDIT,
@@ -104,11 +110,10 @@ def claim_changes(edits: DataFrame) -> DataFrame:
             **{name: name for name in resolved},
             **{name: f"body.{name}" for name in FORM_FIELDS if name != "visit_type"},
             adjustment="STRING(NULL)",
-            json_ext="STRING(NULL)",
+            json_ext="json_ext" if details else "STRING(NULL)",
             claimed=storable("claimed"),
         ),
-        *patches("admin_id IS NOT NULL", admin_id="admin_id"),
-        *patches("body.visit_type IS NOT NULL", visit_type="body.visit_type"),
+        *given_patches(admin_id="admin_id", visit_type="body.visit_type", **{name: name for name in details}),
     )
 
 
@@ -118,7 +123,8 @@ def edited_lines(stored: DataFrame, written: DataFrame, closed: DataFrame, table
         *_EDIT,
         *LINE_KEY,
         *patches(**{name: name for name in ("billable_id", "qty_provided", "price_asked", "explanation")}),
-        *patches("components IS NOT NULL", components=STORED_COMPONENTS),
+        *given_patches(components=STORED_COMPONENTS),
+        *(given_patches(lab="lab") if "lab" in written.columns else ()),
         *patches(validity_to="CAST(NULL AS TIMESTAMP_NTZ)"),
     )
     changes = overwritten.unionByName(

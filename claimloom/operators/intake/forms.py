@@ -1,6 +1,6 @@
 """Claim forms, whether sent as JSON or XML: resolving their codes and checking the entry rules.
 
-A *form* is a request whose ``body`` has the layout ``payloads.CLAIM_FORM``.
+A *form* is a request whose ``body`` has the layout ``payloads.CLAIM_FORM`` or its detailed variant.
 """
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,7 @@ from claimloom.functions.sql import columns, named
 from claimloom.functions.terms import ASKED_VALUE, claimed_value
 from claimloom.operators.core.grouping import attach, first_per
 from claimloom.rules import Rules
-from claimloom.sources.payloads import XML_LINE_TAGS
+from claimloom.sources.payloads import CLAIM_DETAILS, LAB_DETAILS, XML_LINE_TAGS
 from claimloom.sources.tables import Tables
 
 EXTRA_DIAGNOSES = tuple(f"diagnosis_{number}_id" for number in range(1, 5))
@@ -31,7 +31,12 @@ _HEADING_CODES = {
         for place, name in enumerate(EXTRA_DIAGNOSES)
     },
 }
+REFERRAL_CODES = {
+    "refer_from_id": ("facilities", "facility", "body.refer_from_code"),
+    "refer_to_id": ("facilities", "facility", "body.refer_to_code"),
+}
 
+_HAS_LAB_DETAILS = " OR ".join(f"{name} IS NOT NULL" for name in LAB_DETAILS)
 _NO_COMPONENTS = """CAST(array() AS ARRAY<STRUCT<kind: STRING, code: STRING,
     qty_provided: DECIMAL(18,2), qty_asked: DECIMAL(18,2), price_asked: DECIMAL(18,2)>>)"""
 
@@ -42,6 +47,11 @@ def exact_components(listed: str) -> str:
     return f"IF(size({listed}) = 0, NULL, transform({listed}, c -> {part}))"
 
 
+def is_detailed(forms: DataFrame) -> bool:
+    """Whether the forms were read with the detailed layout."""
+    return set(CLAIM_DETAILS) <= set(forms.schema["body"].dataType.names)
+
+
 def too_many_diagnoses(rules: Rules) -> str:
     """Whether a form gives more extra diagnoses than the scheme allows."""
     return f"size(body.extra_diagnoses) > {rules.max_extra_diagnoses}"
@@ -79,7 +89,8 @@ def resolve_forms(forms: DataFrame, tables: Tables) -> DataFrame:
     """Add the ids that a form's codes stand for, null where one has no current row.
 
     The form's lines move to ``lines``, with their ``billable_id``. They also give ``claimed``,
-    the ``unknown_kinds`` that have an unresolved line, and whether a line is ``over_maximum``.
+    the ``unknown_kinds`` that have an unresolved line, and whether a line is ``over_maximum``. What a
+    detailed form has besides is added under the names of the claim's and the line's columns.
     """
     insurees = (
         tables.current("insurees")
@@ -87,7 +98,8 @@ def resolve_forms(forms: DataFrame, tables: Tables) -> DataFrame:
         .groupBy("insuree_number")
         .agg(*named(insuree_id="min(insuree_id)"))
     )
-    numbered = _resolve_codes(forms, tables).selectExpr("*", "body.insuree_number")
+    details = [f"body.{name}" for name in CLAIM_DETAILS] if is_detailed(forms) else []
+    numbered = _resolve_codes(forms, tables).selectExpr("*", "body.insuree_number", *details)
     return attach(numbered, insurees, ["insuree_number"]).drop("insuree_number")
 
 
@@ -105,9 +117,13 @@ def current_codes(tables: Tables) -> DataFrame:
 
 def _resolve_codes(forms: DataFrame, tables: Tables) -> DataFrame:
     """Spread every form into one row per code, in its heading or its lines, so that one join resolves all."""
+    heading, line_details = _HEADING_CODES, ""
+    if is_detailed(forms):
+        heading = heading | REFERRAL_CODES
+        line_details = f", IF({_HAS_LAB_DETAILS}, struct({', '.join(LAB_DETAILS)}), NULL) AS lab"
     heading_codes = ", ".join(
         f"struct('{table}' AS code_table, '{kind}' AS kind, {code} AS code, NULL AS line)"
-        for table, kind, code in _HEADING_CODES.values()
+        for table, kind, code in heading.values()
     )
     line_codes = "transform(body.lines, l -> struct('medical_codes' AS code_table, l.kind, l.code, l AS line))"
     codes = f"concat(array({heading_codes}), coalesce({line_codes}, array()))"
@@ -116,11 +132,11 @@ def _resolve_codes(forms: DataFrame, tables: Tables) -> DataFrame:
         *(name for name in forms.columns if name not in ("request_id", "body")),
         F.col("body").dropFields("lines").alias("body"),
     )
-    line = f"""struct(place - {len(_HEADING_CODES)} AS position, kind, code_id AS billable_id,
+    line = f"""struct(place - {len(heading)} AS position, kind, code_id AS billable_id,
         line_no, qty_provided, price_asked, explanation, {exact_components("components")} AS components,
-        manual_price, catalogue_price)"""
+        manual_price, catalogue_price{line_details})"""
     summary = {
-        **{name: f"max(code_id) FILTER (WHERE place = {place})" for place, name in enumerate(_HEADING_CODES)},
+        **{name: f"max(code_id) FILTER (WHERE place = {place})" for place, name in enumerate(heading)},
         "lines": "sort_array(collect_list(stored_line))",
         "claimed": total(claimed_value(ASKED_VALUE), where="stored_line IS NOT NULL"),
         "unknown_kinds": "collect_set(IF(code_id IS NULL, stored_line.kind, NULL))",
@@ -133,7 +149,7 @@ def _resolve_codes(forms: DataFrame, tables: Tables) -> DataFrame:
             "coded.* EXCEPT (line)", "coded.line.* EXCEPT (kind, code)",
         )
         .join(current_codes(tables), _CODE_KEY, "left")
-        .selectExpr("*", f"IF(place < {len(_HEADING_CODES)}, NULL, {line}) AS stored_line")
+        .selectExpr("*", f"IF(place < {len(heading)}, NULL, {line}) AS stored_line")
         .groupBy("request_id")
         .agg(*named(form="any_value(form, true)", **summary))
         .selectExpr("request_id", "form.*", *summary)

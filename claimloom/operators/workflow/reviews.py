@@ -9,7 +9,7 @@ from claimloom.functions.sql import columns, named
 from claimloom.functions.terms import APPROVED_VALUE, NO_REASON, PASSED, REQUEST_ORDER, REQUEST_TURN
 from claimloom.operators.core.ordering import last_of, with_earlier
 from claimloom.operators.core.requests import unstored_values
-from claimloom.operators.core.versions import LINE_KEY, after_change, all_versions, patches
+from claimloom.operators.core.versions import LINE_KEY, after_change, all_versions, given_patches, patches
 from claimloom.operators.intake.components import QUANTITIES, STORED_COMPONENTS, revise_components
 from claimloom.operators.intake.forms import exact_components
 from claimloom.sources.scratch import stage
@@ -41,8 +41,7 @@ def reviewed_lines(reviews: DataFrame, lines: DataFrame, stored_components: Data
 
 def line_changes(reviewed: DataFrame) -> DataFrame:
     """The reviewed lines as changes. ``listed_value`` is what the components that one touches are now claimed at."""
-    values = {name: name for name in _REVIEWED} | {"components": STORED_COMPONENTS}
-    overlay = [patches(f"{name} IS NOT NULL", **{name: value})[0] for name, value in values.items()]
+    overlay = given_patches(**{name: name for name in _REVIEWED}, components=STORED_COMPONENTS)
     return reviewed.select(*_REVIEW, *LINE_KEY, "listed_value", *overlay)
 
 

@@ -188,7 +188,7 @@ def enter_and_submit_claims(
     """
     with RequestJob(spark, source, output, "enter_and_submit_claims", "enter") as job:
         tables = job.tables
-        forms = resolve_forms(job.requests(payloads.CLAIM_FORM), tables)
+        forms = resolve_forms(job.requests(payloads.claim_form(rules)), tables)
         judged = stage(admission.judge_entries(forms, tables, rules))
         job.quarantine(judged.where("NOT accepted"))
         job.extend("unstored_values", admission.left_out_of_claims(judged.where("accepted")))

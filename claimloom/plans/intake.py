@@ -132,7 +132,7 @@ def enter_claims(
     Adds to ``claims``, ``claim_lines`` and ``claim_components``. Returns each request's outcome.
     """
     with RequestJob(spark, source, output, "enter_claims", "enter") as job:
-        forms = resolve_forms(job.requests(payloads.CLAIM_FORM), job.tables)
+        forms = resolve_forms(job.requests(payloads.claim_form(rules)), job.tables)
         judged = _store_accepted(job, admission.judge_entries(forms, job.tables, rules))
     return judged.select(
         "request_id",
@@ -158,7 +158,7 @@ def create_claims(
     Adds to ``claims``, ``claim_lines`` and ``claim_components``. Returns each request's outcome and code.
     """
     with RequestJob(spark, source, output, "create_claims", "create") as job:
-        forms = resolve_forms(job.requests(payloads.CLAIM_FORM), job.tables)
+        forms = resolve_forms(job.requests(payloads.claim_form(rules)), job.tables)
         judged = _store_accepted(job, admission.judge_creations(forms, job.tables, rules, code_prefix))
     return judged.select("request_id", "outcome", "code")
 
@@ -200,7 +200,7 @@ def apply_claim_edits(
     with RequestJob(spark, source, output, "apply_claim_edits", "update") as job:
         tables, claims = job.tables, job.take_out_named_claims()
         lines, parts = job.take_out_lines(claims)
-        forms = resolve_forms(job.requests(payloads.CLAIM_FORM), tables)
+        forms = resolve_forms(job.requests(payloads.claim_form(rules)), tables)
         judged = stage(editing.judge_edits(forms, claims, lines, rules))
         refused = judged.where("outcome <> 'applied'")
         job.quarantine(refused)
@@ -223,36 +223,49 @@ def ingest_attachments(
     output: str | None = None,
     *,
     allowed_domains: Sequence[str] = ALLOWED_DOMAINS,
-    known_types: Sequence[str] = ("default",),
+    known_types: Sequence[str] | DataFrame = ("default",),
 ) -> DataFrame:
     """Check uploaded attachments, decode the files, and add what is stored to its claim. No URL is fetched.
 
     Files go to ``files/<year>/<month>/<day>/<claim id>/<request id>``, and ``uploads`` holds the metadata
-    with each file's place. Returns the outcome per request and claim.
+    with each file's place. ``known_types`` are names, or a table of ``predefined_type``, ``general_type``
+    and ``validity_to``. Returns the outcome per request and claim.
     """
     with RequestJob(spark, source, output, "ingest_attachments", "attach") as job:
         claims = job.take_out_named_claims()
         asked = name_claims(job.requests(payloads.UPLOAD), claims, attachments.HIGHEST_NUMBER)
         judged = stage(attachments.judge_uploads(asked, allowed_domains, known_types))
         job.quarantine(judged.where("outcome <> 'stored'"))
-        files = judged.where("path IS NOT NULL").selectExpr("path", "unbase64(document) AS content")
         uploads = attachments.number_uploads(judged.where("outcome = 'stored'"))
-        job.extend("uploads", uploads.join(write_files(files, f"{job.folder}/files"), "path", "left"))
+        job.extend("uploads", uploads.join(_write_documents(job, judged), "path", "left"))
         job.put_back("claims", attachments.with_uploads(claims, uploads))
     return judged.join(job.read("uploads").select("path", "size_bytes", "sha256"), "path", "left").select(
         "request_id", "claim_uuid", "outcome", "host", "folder", "size_bytes", "sha256"
     )
 
 
-def revise_attachments(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def revise_attachments(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    replace_content: bool = False,
+    allowed_domains: Sequence[str] = ALLOWED_DOMAINS,
+) -> DataFrame:
     """Apply attachment updates and deletions to ``claims``, and write all versions to ``attachments``.
 
+    With ``replace_content``, an update may also bring a new link or document, which is checked and stored as
+    by ``ingest_attachments``; new documents are listed in ``replaced_documents``.
     Returns each attachment that changed, as it stands at the end.
     """
     with RequestJob(spark, source, output, "revise_attachments", "update_attachment", "delete_attachment") as job:
         claims = job.take_out_named_claims()
-        asked = name_claims(job.requests(payloads.ATTACHMENT_CHANGE), claims, attachments.OPEN_NUMBERS)
-        judged = attachments.judge_revisions(stage(attachments.target_revisions(asked)))
+        requests = job.requests(payloads.ATTACHMENT_REPLACEMENT if replace_content else payloads.ATTACHMENT_CHANGE)
+        asked = name_claims(requests, claims, attachments.OPEN_NUMBERS, attachments.GENERAL_TYPES)
+        judged = attachments.judge_revisions(stage(attachments.target_revisions(asked)), allowed_domains)
+        if replace_content:
+            replaced = judged.select("claim_id", "body.attachment_no", "request_id", "requested_at", "path")
+            job.extend("replaced_documents", replaced.join(_write_documents(job, judged), "path"))
         job.quarantine(judged.where("outcome <> 'applied'"))
         stored, applied = attachments.stored_attachments(job.tables["claims"]), judged.where("outcome = 'applied'")
         job.replace("attachments", attachments.revised_attachments(stored, applied))
@@ -282,5 +295,10 @@ def _store_accepted(job: RequestJob, judged: DataFrame) -> DataFrame:
     return judged
 
 
+def _write_documents(job: RequestJob, judged: DataFrame) -> DataFrame:
+    files = judged.where("path IS NOT NULL").selectExpr("path", "unbase64(document) AS content")
+    return write_files(files, f"{job.folder}/files")
+
+
 def _if_accepted(**values: str) -> list[Column]:
     return named(**{name: f"IF(accepted, {value}, NULL)" for name, value in values.items()})

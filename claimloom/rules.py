@@ -11,6 +11,8 @@ class Rules:
     Attributes:
         max_code_length: Longest claim code that a sender may supply.
         max_extra_diagnoses: Most diagnoses that a form may give besides the main one.
+        detailed_forms: Whether JSON forms may also give referrals, care type, pre-authorisation, a JSON
+            extension and lab results. Otherwise these are ignored like any further field.
         explain_lab_quantities: Whether lab tests, like services, need an explanation above quantity 1.
         max_restores: How often one rejected claim may be restored; None is no limit.
         code_digits: Width of the sequence number in generated claim codes.
@@ -25,6 +27,7 @@ class Rules:
 
     max_code_length: int = 20
     max_extra_diagnoses: int = 4
+    detailed_forms: bool = False
     explain_lab_quantities: bool = False
     max_restores: int | None = None
     code_digits: int = 9

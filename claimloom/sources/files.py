@@ -40,6 +40,10 @@ class SharedPath:
         """The bytes in the file, or in all files below the folder."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def discard(self) -> None:
+        """Remove the path. Only for what this run has created."""
+        self._files.delete(self._path, True)
+
     def discard_at_exit(self) -> None:
         """Remove the path when the application ends. Only for what this run has just created."""
         self._files.deleteOnExit(self._path)

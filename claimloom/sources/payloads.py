@@ -6,12 +6,15 @@ from claimloom.functions.documents import (
     JSON_DECIMAL,
     JSON_DECIMAL_OR_NAN,
     JSON_INT,
+    JSON_OBJECT,
     JSON_TEXT,
     XML_DATE,
     XML_DECIMAL,
     XML_TEXT,
+    Layout,
     required,
 )
+from claimloom.rules import Rules
 
 _COMPONENT = {
     "kind": JSON_TEXT,
@@ -48,6 +51,18 @@ CLAIM_FORM = {
     ],
 }
 
+CLAIM_DETAILS = {"care_type": JSON_TEXT, "pre_authorization": JSON_BOOLEAN, "json_ext": JSON_OBJECT}
+LAB_DETAILS = {
+    "specimen_type": JSON_TEXT, "lab_result": JSON_TEXT, "collection_date": JSON_DATE, "result_date": JSON_DATE
+}
+DETAILED_CLAIM_FORM = {
+    **CLAIM_FORM,
+    **CLAIM_DETAILS,
+    "refer_from_code": JSON_TEXT,
+    "refer_to_code": JSON_TEXT,
+    "lines": [CLAIM_FORM["lines"][0] | LAB_DETAILS],
+}
+
 STATUS_CHANGE = {"status": required(JSON_INT), "rejection_code": JSON_INT, "rejection_note": JSON_TEXT}
 
 RETURN = {"status": required(JSON_INT), "predefined_reason": JSON_INT, "reason": JSON_TEXT}
@@ -88,6 +103,7 @@ UPLOAD = {
 }
 
 ATTACHMENT_CHANGE = {"attachment_no": required(JSON_INT), "title": JSON_TEXT, "filename": JSON_TEXT}
+ATTACHMENT_REPLACEMENT = ATTACHMENT_CHANGE | {"url": JSON_TEXT, "document": JSON_TEXT}
 
 # The element names of the XML claim format. Each kind of line has its element inside a list in the plural.
 XML_ROOT = "Claim"
@@ -124,3 +140,8 @@ XML_CLAIM = {
         for tag in XML_LINE_TAGS.values()
     },
 }
+
+
+def claim_form(rules: Rules) -> dict[str, Layout]:
+    """The layout of a scheme's JSON forms."""
+    return DETAILED_CLAIM_FORM if rules.detailed_forms else CLAIM_FORM

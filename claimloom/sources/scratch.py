@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark import inheritable_thread_target
@@ -13,6 +15,8 @@ from claimloom.sources.files import SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_short_lived: ContextVar[list[SharedPath] | None] = ContextVar("short_lived", default=None)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The name of a new folder below the cluster's checkpoint folder."""
@@ -29,10 +33,26 @@ def stage(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_folder(spark, "stage")
     rows.write.parquet(path)
-    SharedPath(spark, path).discard_at_exit()
+    if (short_lived := _short_lived.get()) is None:
+        SharedPath(spark, path).discard_at_exit()
+    else:
+        short_lived.append(SharedPath(spark, path))
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def short_lived_stages() -> Iterator[None]:
+    """Let what this thread stages last only to the end of the block, so that a long run does not pile it up."""
+    folders = []
+    token = _short_lived.set(folders)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for folder in folders:
+            folder.discard()
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """The results of steps that do not depend on each other, whose Spark jobs run at the same time."""
     with ThreadPoolExecutor(len(steps)) as pool:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from claimloom.sources.files import SharedPath
 from claimloom.sources.schemas import TABLES, schema_of
+from claimloom.sources.scratch import short_lived_stages
 from claimloom.sources.tables import Tables
 
 _INBOX_FILE_BYTES = 128 * 1024 * 1024
@@ -36,7 +37,12 @@ def table_stream(tables: Tables, table: str, folder: str, batches: int, *needed:
 
 def drain(stream: DataFrame, folder: str, apply_batch: Callable[[DataFrame, int], None]) -> None:
     """Apply every batch that has arrived since the progress saved in ``<folder>/progress``, then stop."""
-    writer = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", f"{folder}/progress")
+
+    def apply_and_tidy(rows: DataFrame, batch_id: int) -> None:
+        with short_lived_stages():
+            apply_batch(rows, batch_id)
+
+    writer = stream.writeStream.foreachBatch(apply_and_tidy).option("checkpointLocation", f"{folder}/progress")
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
