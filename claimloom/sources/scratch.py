@@ -32,7 +32,7 @@ def stage(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "stage")
-    rows.write.parquet(path)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     if (short_lived := _short_lived.get()) is None:
         SharedPath(spark, path).discard_at_exit()
     else:
