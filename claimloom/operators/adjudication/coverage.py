@@ -31,7 +31,10 @@ _IS_PLACE = f"family_id = own_family_id AND {CURRENT} AND {_IN_FORCE}"
 # same of those visits, so only the one with the least room left matters to them.
 _PERIOD = f"concat(unix_date(greatest(member_start, first_visit)), '/', unix_date(least({_LAST_DAY}, last_visit)))"
 _PLACE = f"""struct(product_id, {_FIRST_DAY} AS first_day, member_start AS cover_start, {_LAST_DAY} AS cover_end,
-    {_PERIOD} AS period, IF(policy_stage = 'N' OR member_start > policy_start, member_start, NULL) AS new_since)"""
+    period, IF(policy_stage = 'N' OR member_start > policy_start, member_start, NULL) AS new_since)"""
+
+# Days are dealt to lanes by their week. With the lane in the join key, a busy insuree is spread over many tasks.
+_LANES = 64
 
 # Items are judged on the first day of a stay, everything else on the last.
 BENEFIT_DAY = "IF(kind = 'item', date_from, target_date)"
@@ -52,6 +55,10 @@ def term_of(product_id: str, term: str) -> str:
     return by_age(benefit_of(product_id), f"{term}_{{age}}", BENEFIT_DAY)
 
 
+def _lane(day: str) -> str:
+    return f"INT(pmod(unix_date({day}) DIV 7, {_LANES}))"
+
+
 def _holds_day(day: str) -> str:
     return f"{day} BETWEEN place.first_day AND place.cover_end"
 
@@ -65,14 +72,22 @@ WAITING = holds(
 )
 
 
-def memberships_of(visits: DataFrame, tables: Tables) -> DataFrame:
-    """The membership rows that can matter to the visits, with ``place`` set on those that are one."""
-    days = named(first_visit="min(least(date_from, target_date))", last_visit="max(greatest(date_from, target_date))")
+def memberships_of(visits: DataFrame, tables: Tables, in_order: bool = False) -> DataFrame:
+    """The membership rows that can matter to the visits, with ``place`` set on those that are one.
+
+    Periods need names of their own only if the visits are taken ``in_order`` and count against each other.
+    """
+    days = named(
+        first_visit="min(least(date_from, target_date))",
+        last_visit="max(greatest(date_from, target_date))",
+        lanes=f"bit_or(shiftleft(1L, {_lane('date_from')}) | shiftleft(1L, {_lane('target_date')}))",
+    )
     families = tables.current("insurees").selectExpr("insuree_id", "family_id AS own_family_id")
     patients = visits.groupBy("insuree_id").agg(*days).join(families, "insuree_id", "left")
     return (
         attach(tables["policy_members"], patients, ["insuree_id"], "inner")
         .where("member_start <= last_visit AND member_expiry >= first_visit")
+        .withColumns(columns(period=_PERIOD if in_order else "''"))
         .selectExpr("*", f"IF({_IS_PLACE}, {_PLACE}, NULL) AS place")
     )
 
@@ -89,7 +104,7 @@ def with_cover(visits: DataFrame, memberships: DataFrame) -> DataFrame:
     stay = ["insuree_id", "date_from", "target_date"]
     terms = (
         memberships.withColumns(columns(current=CURRENT, recorded=_RECORDED))
-        .groupBy("insuree_id", "product_id", "member_start", "member_expiry", "current", "recorded", "place")
+        .groupBy("insuree_id", "lanes", "product_id", "member_start", "member_expiry", "current", "recorded", "place")
         .agg(*named(policy_id="min(policy_id)"))
     )
 
@@ -113,7 +128,7 @@ def with_cover(visits: DataFrame, memberships: DataFrame) -> DataFrame:
         periods="array_distinct(flatten(collect_list(periods)))",
     )
     cover = (
-        _join_insuree(visits.select(*stay).distinct(), terms, overlaps)
+        _join_in_lanes(visits.select(*stay).distinct(), "target_date", terms, overlaps)
         .groupBy(*stay, "product_id")
         .agg(*per_product)
         .groupBy(*stay)
@@ -175,8 +190,8 @@ def each_candidate(billed: DataFrame, memberships: DataFrame, tables: Tables, li
         .selectExpr("* EXCEPT (benefits, benefit_products)", f"{limit} AS limit")
         .where("limit >= 0")
     )
-    places = memberships.select("insuree_id", "membership_id", "place")
-    return _join_insuree(offered, places, f"offered_by = place.product_id AND {_holds_day(BENEFIT_DAY)}")
+    places = memberships.select("insuree_id", "lanes", "membership_id", "place")
+    return _join_in_lanes(offered, BENEFIT_DAY, places, f"offered_by = place.product_id AND {_holds_day(BENEFIT_DAY)}")
 
 
 def check_benefits(billed: DataFrame, visits: DataFrame, tables: Tables) -> DataFrame:
@@ -187,7 +202,7 @@ def check_benefits(billed: DataFrame, visits: DataFrame, tables: Tables) -> Data
     starts = "slice(sort_array(collect_list(struct(policy_start, policy_id))), 1, 4)"
     cover = f"struct(product_id, sum(places) AS places, max(new_since) AS new_since, {starts} AS starts)"
     covers = (
-        _join_insuree(days, memberships_of(visits, tables), _holds_day("day"))
+        _join_in_lanes(days, "day", memberships_of(visits, tables), _holds_day("day"))
         .groupBy(*on_day, "product_id", "policy_start")
         .agg(*named(places="count(*)", policy_id="min(policy_id)", new_since="max(place.new_since)"))
         .groupBy(*on_day, "product_id")
@@ -220,6 +235,12 @@ def check_benefits(billed: DataFrame, visits: DataFrame, tables: Tables) -> Data
     )
 
 
+def _join_in_lanes(rows: DataFrame, day: str, memberships: DataFrame, condition: str) -> DataFrame:
+    """Pair rows with their insuree's memberships, which are copied to each lane in which the insuree has a visit."""
+    lanes = f"explode(filter(sequence(0, {_LANES - 1}), lane -> bit_get(lanes, lane) = 1)) AS lane"
+    return _join_insuree(rows, memberships.selectExpr("*", lanes), f"{_lane(day)} = lane AND {condition}")
+
+
 def _join_insuree(rows: DataFrame, memberships: DataFrame, condition: str) -> DataFrame:
     renamed = memberships.withColumnRenamed("insuree_id", "member_id")
     return rows.join(renamed, F.expr(f"insuree_id = member_id AND {condition}"))

@@ -56,6 +56,7 @@ _NO_ERRORS = "CAST(array() AS ARRAY<INT>)"
 
 # What a line carries through validation, and what it needs besides if it is to be valued afterwards.
 _LINE = ("claim_id", "kind", "line_id", *VERDICT_COLUMNS, "turn", "category")
+_RULE_FACTS = ("date_from", *RULE_INPUTS)
 _PRICED_LINE = (
     *_LINE, *GROUP_FACTS, *ASSIGNMENT_COLUMNS,
     "price_asked", "price_adjusted", "price_approved", "unit_price", "magnitude", "category_cap", "exempt",
@@ -126,7 +127,8 @@ def select_batch(tables: Tables, selection: Selection) -> Batch:
 
 def validate_batch(batch: Batch, tables: Tables, rules: Rules, in_order: bool) -> Decisions:
     """Run the rejection rules only. A claim that is left without a passing line is rejected."""
-    visits, *inputs = _prepare(batch, "true", tables, rules, lambda lines: lines, *_LINE, "insuree_id", "target_date")
+    facts = (*_LINE, "insuree_id", "target_date", *_RULE_FACTS)
+    visits, *inputs = _prepare(batch, "true", tables, rules, in_order, lambda lines: lines.select(*facts))
     validated = validate_lines(*inputs, rules, in_order)
     lines = stage(validated.selectExpr("claim_id", "kind", "line_id", *VERDICT_COLUMNS))
     passing = lines.where(_PASSING).groupBy("claim_id").agg(*named(lines_passed="count(*)"))
@@ -198,9 +200,11 @@ def _as_stored(claims: DataFrame, lines: DataFrame, tables: Tables, rules: Rules
 
 def _validated_and_assigned(batch: Batch, judged: str, tables: Tables, rules: Rules) -> tuple[DataFrame, DataFrame]:
     """The judged claims' visits, and their lines with verdict and product. A line that finds none stops its claim."""
-    visits, *inputs = _prepare(
-        batch, judged, tables, rules, lambda lines: _priced(assign_products(lines), tables, rules), *_PRICED_LINE
-    )
+
+    def offered(lines: DataFrame) -> DataFrame:
+        return _priced(assign_products(lines), tables, rules).select(*_PRICED_LINE, *_RULE_FACTS)
+
+    visits, *inputs = _prepare(batch, judged, tables, rules, in_order=True, finish=offered)
     assignable = f"policy_id IS NOT NULL AND magnitude <= {MAX_MAGNITUDE}"
     validated = validate_lines(*inputs, rules, in_order=True, assignable=assignable, payable="version_id IS NOT NULL")
     unassigned = f"({_PASSING} AND policy_id IS NULL)"
@@ -243,9 +247,9 @@ def _decide_claims(claims: DataFrame, lines: DataFrame, postings: DataFrame) ->
 
 
 def _prepare(
-    batch: Batch, judged: str, tables: Tables, rules: Rules, enrich: Callable[[DataFrame], DataFrame], *kept: str
+    batch: Batch, judged: str, tables: Tables, rules: Rules, in_order: bool, finish: Callable[[DataFrame], DataFrame]
 ) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    """Stage what validating the ``judged`` claims needs: visits, enriched lines, uses in history and memberships.
+    """Stage what validating the ``judged`` claims needs: visits, finished lines, uses in history and memberships.
 
     Each is cut down to the batch's claims or insurees first, and built once.
     """
@@ -253,13 +257,12 @@ def _prepare(
     plain = visits_of(batch.claims.where(judged), "turn", _STORED, kept_category)
 
     def stage_lines() -> tuple[DataFrame, DataFrame, DataFrame]:
-        memberships = stage(memberships_of(plain, tables))
+        memberships = stage(memberships_of(plain, tables, in_order))
         visits = with_claim_errors(with_patient(with_cover(plain, memberships), tables["insurees"]))
         if not rules.validate:
             visits = visits.withColumns(columns(claim_errors=_NO_ERRORS, line_reason="INT(NULL)"))
         visits = stage(visits)
-        lines = enrich(with_rule_inputs(_billed(visits, batch.lines, tables)))
-        return memberships, visits, stage(lines.selectExpr(*kept, "date_from", *RULE_INPUTS))
+        return memberships, visits, stage(finish(with_rule_inputs(_billed(visits, batch.lines, tables))))
 
     history = batch.history(tables, judged).of_insurees(plain)
     (memberships, visits, lines), uses = side_by_side(tables.spark, stage_lines, history.daily_uses)

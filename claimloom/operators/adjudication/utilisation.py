@@ -91,17 +91,7 @@ def with_utilisation(lines: DataFrame, uses: DataFrame, memberships: DataFrame)
     ``quantity_room`` and ``count_room`` the least of it; null without a limit.
     """
     lines = lines.withColumns(columns(day=BENEFIT_DAY, billable=BILLABLE_SUBJECT))
-    limited = "array(IF(size(quantity_caps) > 0, billable, NULL), IF(size(count_caps) > 0, category, NULL))"
-    asked = lines.selectExpr("insuree_id", "day", f"explode(array_compact({limited})) AS subject").distinct()
-    places = memberships.selectExpr("insuree_id", "place.* EXCEPT (new_since)").where("period IS NOT NULL")
-    used = stage(
-        asked.join(_with_use(asked.select(*_SUBJECT).distinct().join(places.distinct(), "insuree_id"), uses), _SUBJECT)
-        .where("day BETWEEN first_day AND cover_end")
-        .groupBy(*_SUBJECT, "day", "product_id", "period")
-        .agg(*named(used="max(used)"))
-        .groupBy(*_SUBJECT, "day")
-        .agg(*named(used="collect_list(struct(product_id, period, used))"))
-    )
+    used = stage(_use_by_day(lines, uses, memberships))
     passed = uses.where("passed").groupBy(*_SUBJECT).agg(*named(days="collect_list(day)"))
     for summary in (
         passed.toDF("insuree_id", "billable", "passed_days"),
@@ -181,6 +171,40 @@ def check_frequency_in_order(billed: DataFrame, history: History) -> DataFrame:
     )
 
 
+def _use_by_day(lines: DataFrame, uses: DataFrame, memberships: DataFrame) -> DataFrame:
+    """Per insuree, limited subject and day of a line: what each product's periods that hold the day have ``used``.
+
+    Where a product's fullest period is over every cap, no other is listed: the line is rejected whatever the
+    batch adds. That holds unless the batch bills a negative quantity, which gives units back.
+    """
+    highest = "array_max(map_values({}))".format
+    stakes = f"stack(2, billable, {highest('quantity_caps')}, {QUANTITY} < 0, category, {highest('count_caps')}, false)"
+    asked = (
+        lines.selectExpr("insuree_id", "day", f"{stakes} AS (subject, cap, gives_back)")
+        .groupBy(*_SUBJECT)
+        .agg(
+            *named(
+                days="collect_set(IF(cap IS NULL, NULL, day))", cap="IF(any(gives_back), NULL, greatest(max(cap), 1))"
+            )
+        )
+        .where("size(days) > 0")
+    )
+    places = memberships.selectExpr("insuree_id", "place.* EXCEPT (new_since)").where("period IS NOT NULL")
+    periods = _with_use(asked.select(*_SUBJECT).join(places.distinct(), "insuree_id"), uses)
+    use = "struct(used, product_id, period)"
+    return (
+        asked.selectExpr(*_SUBJECT, "cap", "explode(days) AS day")
+        .join(periods, _SUBJECT)
+        .where("day BETWEEN first_day AND cover_end")
+        .groupBy(*_SUBJECT, "cap", "day", "product_id", "period")
+        .agg(*named(used="max(used)"))
+        .groupBy(*_SUBJECT, "cap", "day", "product_id")
+        .agg(*named(used=f"IF(max(used) > cap, array(max({use})), collect_list({use}))"))
+        .groupBy(*_SUBJECT, "day")
+        .agg(*named(used="flatten(collect_list(used))"))
+    )
+
+
 def _with_candidate_use(candidates: DataFrame, subject: str, history: History, *fields: str) -> DataFrame:
     """Some SQL fields of each candidate, and how much of the subject was ``used`` in its cover period."""
     key = [*_SUBJECT, "cover_start", "cover_end"]

@@ -17,6 +17,8 @@ _SETTINGS = {
     "spark.master": "local[*]",
     "spark.sql.shuffle.partitions": "8",
     "spark.driver.memory": "6g",
+    # Tests run thousands of tiny stages, whose generated code is not worth optimising.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     "spark.ui.showConsoleProgress": "false",
     # Any join that would pair all rows with all rows fails the test that runs it.
     "spark.sql.crossJoin.enabled": "false",

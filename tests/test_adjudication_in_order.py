@@ -1,9 +1,13 @@
 """Deciding a whole batch at once gives what deciding its claims one by one gives."""
 
+import random
+from datetime import timedelta
+
 import pytest
 
 from claimloom.rules import Rules
 from tests.support.adjudicator import Adjudicator, by_target_date, is_current
+from tests.support.scheme import COVER_START, Scheme
 from tests.support.tables import Rows, assert_same_rows, by_key, read_tables
 
 _LINE_VERDICT = ("kind", "line_id", "status", "rejection_reason", "qty_provided", "qty_approved")
@@ -84,6 +88,34 @@ def test_submitting(run, scrambled):
     assert_same_lines(result.output, tables, batch, *_LINE_VERDICT, *_ASSIGNMENT)
 
 
+def test_submitting_under_many_overlapping_cover_periods(run, tmp_path):
+    scheme, chooser = Scheme(), random.Random(1)
+    billables = [scheme.billable("item"), scheme.billable(category="C"), scheme.billable()]
+    products = [scheme.product(billables, {"max_qty_adult": units}, max_no_c=units // 8) for units in (60, 90)]
+    patient = scheme.insuree()
+    for policy_id in range(60):
+        start = COVER_START + timedelta(chooser.randrange(300))
+        dates = {
+            "policy_start": start, "member_start": start, "member_expiry": start + timedelta(chooser.randrange(70))
+        }
+        scheme.member(patient, chooser.choice(products), policy_id).update(dates)
+    for status, days in [(16, range(365))] * 30 + [(2, range(100, 220))] * 50:
+        day = COVER_START + timedelta(chooser.choice(days))
+        scheme.claim(
+            patient,
+            *chooser.sample(billables, 2),
+            day=day,
+            date_to=day + timedelta(chooser.choice([0, 0, 9])),
+            status=status,
+        )
+    source = scheme.write(tmp_path)
+
+    result, tables = run("submit_claims", source), read_tables(source)
+    batch = in_status(tables, 2)
+    assert_same_verdicts(result.rows, list(map(Adjudicator(tables).submit, batch)))
+    assert_same_lines(result.output, tables, batch, *_LINE_VERDICT, *_ASSIGNMENT)
+
+
 @pytest.mark.parametrize(("strict", "max_rows"), _VALIDATIONS)
 def test_validating_in_order(strict, max_rows, run, scrambled):
     result = run("validate_claims_in_order", scrambled, max_rows, rules=Rules(strict_category_counts=strict))
