@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.llm.frames import aliased, document_key, look_up
+from claimloom.llm.frames import aliased, document_key, look_up, unused_name
 from claimloom.operators.core.grouping import attach
 from claimloom.operators.core.ordering import number_all, sum_of, with_earlier_in_slices
 from claimloom.sources.scratch import stage
@@ -21,6 +21,8 @@ from claimloom.sources.scratch import stage
 WORD_COUNT = r"regexp_count(text, r'[^\x20\x09-\x0D]+')"
 
 _ENTRY = ("doc_id", "text_hash", "source")
+# The order of a source's queue.
+_PLACE = ("epoch", "shuffle", "doc_id", "text_hash")
 
 
 class Mix(NamedTuple):
@@ -30,11 +32,13 @@ class Mix(NamedTuple):
         sizes: The ``size`` of every input row.
         targets: The ``source_size`` and ``target`` of every ``source``.
         turns: One row each time a document is taken, with its ``epoch`` and the tokens before it, ``mix_offset``.
+        seed: What chose the shuffles.
     """
 
     sizes: DataFrame
     targets: DataFrame
     turns: DataFrame
+    seed: int
 
 
 def plan_mix(
@@ -73,21 +77,20 @@ def plan_mix(
     queued = (
         look_up(entries, targets.where("target > 0"), {"source": F.col("source")}, "inner")
         .withColumn("epoch", F.explode(F.expr(f"sequence(0, {last_epoch})")))
-        .withColumn("shuffle", F.xxhash64(F.lit(seed), "epoch", "doc_id", "text_hash"))
+        .withColumn("shuffle", _shuffle(seed, F.col("epoch"), F.col("doc_id"), F.col("text_hash")))
     )
-    place = ["epoch", "shuffle", "doc_id", "text_hash"]
     timed = (
-        with_earlier_in_slices(queued, ["source"], place, served=sum_of("tokens"))
+        with_earlier_in_slices(queued, ["source"], _PLACE, served=sum_of("tokens"))
         .withColumn("served", F.expr("coalesce(served, 0) + tokens"))
         .where(F.col("served") <= max_epochs * F.col("source_size"))
-        .selectExpr("source", *place, "tokens", "served / target AS finish")
+        .selectExpr("source", *_PLACE, "tokens", "served / target AS finish")
     )
     turns = (
-        with_earlier_in_slices(timed, [], ["finish", "source", *place], mix_offset=sum_of("tokens"))
+        with_earlier_in_slices(timed, [], ["finish", "source", *_PLACE], mix_offset=sum_of("tokens"))
         .fillna({"mix_offset": 0})
         .where(F.col("mix_offset") + F.col("tokens") <= budget)
     )
-    return Mix(sizes, targets, stage(turns.select(*_ENTRY, "epoch", "mix_offset")))
+    return Mix(sizes, targets, stage(turns.select(*_ENTRY, "epoch", "shuffle", "mix_offset")), seed)
 
 
 def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
@@ -95,6 +98,24 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     return look_up(docs, mix.turns, _entry_key(), "inner")
 
 
+def selected_documents(docs: DataFrame, mix: Mix) -> DataFrame:
+    """Each row as often as the mix takes it, with its ``epoch`` but without its place in the mix.
+
+    The mix takes each queue up to some point, and a row's place in its queue follows from the row alone. So
+    the texts only meet one cut-off per source, rather than being shuffled to their turns.
+    """
+    last = unused_name(docs, "last")
+    cut_offs = stage(mix.turns.groupBy("source").agg(F.max(F.struct(*_PLACE)).alias(last)))
+    epoch, key = F.col("epoch"), document_key()
+    place = F.struct(epoch, _shuffle(mix.seed, epoch, *key.values()).alias("shuffle"), *aliased(key))
+    return (
+        look_up(docs, cut_offs, {"source": F.col("source")}, "inner")
+        .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col(last)["epoch"])))
+        .where(place <= F.col(last))
+        .drop(last)
+    )
+
+
 def usage(mix: Mix) -> DataFrame:
     """For each input row: its ``size``, its source's ``source_size`` and ``target``, and the tokens ``taken``."""
     uses = mix.turns.groupBy(*_ENTRY).agg(F.count("*").alias("uses"), F.min("mix_offset").alias("first_offset"))
@@ -110,6 +131,10 @@ def rotating_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     return numbered.select("source", weight.alias("weight"))
 
 
+def _shuffle(seed: int, epoch: Column, doc_id: Column, text_hash: Column) -> Column:
+    return F.xxhash64(F.lit(seed), epoch, doc_id, text_hash)
+
+
 def _entry_key() -> dict[str, Column]:
     return {**document_key(), "source": F.col("source")}
 

@@ -43,6 +43,10 @@ def test_every_beginning_of_the_mix_holds_the_target_proportions(spark):
     assert dict(mix.targets.select("source", "target").collect()) == pytest.approx(targets)
 
     mixed = rows_of(mixing.mixed_documents(frame(spark, rows), mix).orderBy("mix_offset"))
+    selected = rows_of(mixing.selected_documents(frame(spark, rows), mix))
+    assert sorted((row["doc_id"], row["epoch"]) for row in selected) == sorted(
+        (row["doc_id"], row["epoch"]) for row in mixed
+    )
     taken, finish_times = Counter(), []
     for row in mixed:
         assert row["mix_offset"] == taken.total()
