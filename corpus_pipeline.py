@@ -36,7 +36,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return each row as often as the production mix takes it: not at all, once or twice."""
     docs = _documents(docs)
-    return _documents(mixing.mixed_documents(docs, production_mix(docs)))
+    return _documents(mixing.selected_documents(docs, production_mix(docs)))
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
