@@ -17,6 +17,7 @@ from claimloom.llm.words import slices
 
 MAX_BROADCAST_BYTES = 16 * 2**20
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Turns an array of texts, and any further arrays of the same length, into named arrays of that length.
@@ -56,6 +57,21 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     return extended.drop(*names).select("*", f"{result}.*").drop(result)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Send texts to Python in small batches, unless the session has chosen a size.
+
+    Spark's default is sixteen times as much, and a task holds several copies of a batch outside its heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
+def with_text_results(rows: DataFrame, kernel: Kernel, schema: str, *further: Column) -> DataFrame:
+    """Add a kernel's results for each row's ``text`` and any further values."""
+    limit_batches(rows.sparkSession)
+    return with_fields(rows, text_function(kernel, schema)("text", *further))
+
+
 def text_function(kernel: Kernel, schema: str) -> Callable[..., Column]:
     """A kernel as a function of columns, the first of them the texts, that returns a struct."""
     result_type = StructType.fromDDL(schema)
@@ -70,6 +86,7 @@ def text_function(kernel: Kernel, schema: str) -> Callable[..., Column]:
 
 def replace_texts(rows: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
     """Replace ``text`` by a kernel's results, which are passed on slice by slice and may therefore be large."""
+    limit_batches(rows.sparkSession)
     result_type = StructType.fromDDL(schema)
     arrow_type = to_arrow_type(result_type)
 

@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimloom.llm.frames import text_function, with_fields
+from claimloom.llm.frames import limit_batches, with_text_results
 from claimloom.llm.words import changes, slices
 
 UNDETERMINED = "und"
@@ -45,6 +45,7 @@ def learn_profiles(labelled: DataFrame, size: int = 400, max_languages: int = 10
     tie are ranked by code point. The profiles are held in memory, so more than ``max_languages`` languages
     are an error.
     """
+    limit_batches(labelled.sparkSession)
     counts = (
         labelled.where("lang IS NOT NULL")
         .select(F.col("lang").cast("string"), "text")
@@ -77,7 +78,7 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
     numbers = [[_number(gram) for gram in profiles.grams[language]] for language in languages]
     shared = docs.sparkSession.sparkContext.broadcast([np.array(own, np.int64) for own in numbers])
     kernel = partial(_nearest_language, languages, shared, profiles.size)
-    return with_fields(docs, text_function(kernel, "lang_pred STRING, score DOUBLE")("text"))
+    return with_text_results(docs, kernel, "lang_pred STRING, score DOUBLE")
 
 
 def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

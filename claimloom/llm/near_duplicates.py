@@ -26,9 +26,8 @@ from claimloom.llm.frames import (
     look_up,
     releasing_shuffles,
     replace_texts,
-    text_function,
     unused_name,
-    with_fields,
+    with_text_results,
 )
 from claimloom.llm.words import LOWER_SPACED_WORDS, distinct_per_text, gram_hashes, split_words
 from claimloom.operators.core.graphs import connected_components
@@ -104,11 +103,9 @@ def _shingle(docs: DataFrame, shingle_words: int, percent: int) -> tuple[DataFra
         raise ValueError("a shingle needs at least one word")
     texts = docs.select(*aliased(document_key()), "text")
     marked = look_up(texts, _linkable_texts(texts, shingle_words, percent), {"text_hash": F.col("text_hash")})
-    describe = text_function(
-        partial(_describe, shingle_words), "n_shingles BIGINT, digest BINARY, elements ARRAY<BIGINT>"
-    )
+    schema = "n_shingles BIGINT, digest BINARY, elements ARRAY<BIGINT>"
     rows = stage(
-        with_fields(marked, describe("text", F.col("linkable").isNotNull()))
+        with_text_results(marked, partial(_describe, shingle_words), schema, F.col("linkable").isNotNull())
         .drop("text", "linkable")
         .withColumn("row", F.monotonically_increasing_id())
     )

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.llm import sketches
-from claimloom.llm.frames import look_up, text_function, unused_name, with_fields
+from claimloom.llm.frames import look_up, unused_name, with_text_results
 from claimloom.llm.words import (
     LINES,
     SPACED_WORDS,
@@ -101,7 +101,7 @@ def measure(docs: DataFrame) -> DataFrame:
     All cover the whole text, however long, and are 0 for a null or empty one.
     """
     schema = ", ".join(f"{name} BIGINT" for name in (*_WORD_MEASURES, *_COUNTED_BYTES))
-    return with_fields(docs, text_function(_measure_texts, schema)("text"))
+    return with_text_results(docs, _measure_texts, schema)
 
 
 def sketch_signals(measured: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:

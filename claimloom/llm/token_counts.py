@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.functions.sql import named
-from claimloom.llm.frames import broadcast_if_small
+from claimloom.llm.frames import broadcast_if_small, limit_batches
 from claimloom.llm.tokenization import Tokenizer
 from claimloom.sources.files import SharedPath
 from claimloom.sources.scratch import stage
@@ -91,6 +91,7 @@ class TokenRollup:
 
     def _count_latest(self, changes: DataFrame) -> DataFrame:
         """The change that counts for each document. Texts are tokenized first, so that they are not shuffled."""
+        limit_batches(changes.sparkSession)
         deleted = F.col("deleted").eqNullSafe(True)
         text = F.when(~deleted, F.col("text"))
         counts = (

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.sql import named
 from claimloom.llm import ordinal
-from claimloom.llm.frames import constant_array, replace_texts, text_function, with_fields
+from claimloom.llm.frames import constant_array, replace_texts, with_text_results
 from claimloom.llm.words import LOWER_BARE_WORDS, distinct_per_text, split_words
 from claimloom.sources.scratch import stage
 
@@ -97,7 +97,7 @@ def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     row is handled on its own, so repeated rows and empty tables need no care, and nothing is shuffled.
     """
     schema = "expected_severity DOUBLE, severity INT, p_toxic DOUBLE, toxic BOOLEAN"
-    return with_fields(docs, text_function(partial(_score, model), schema)("text"))
+    return with_text_results(docs, partial(_score, model), schema)
 
 
 def _term_evidence(examples: DataFrame) -> DataFrame:
