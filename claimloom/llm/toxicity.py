@@ -2,7 +2,8 @@
 
 Grade 0 is harmless and each further grade is worse. A text's features are its distinct *terms*: its
 lower-cased words and their stems, through which rare forms of an insult share their evidence. A term weighs
-as much at the end of a long text as in a short one, and no amount of harmless text can outweigh it.
+as much at the end of a long text as at its start, and no harmless word counts against it. Further terms say
+that a text is short, since fewer insults are then needed to make it toxic.
 """
 
 from collections.abc import Mapping, Sequence
@@ -24,6 +25,9 @@ from claimloom.sources.scratch import stage
 MAX_GRADE = 100
 STEM_LENGTH = 5
 
+# The terms that a text gets for having fewer than so many others.
+_BREVITY_TERMS = {f"<{count}": count for count in (100, 200, 400, 800)}
+
 # A term's evidence is in standard deviations. A feature needs some; a marker of toxicity needs more, and
 # at least this share of the texts that hold it must be flagged.
 _FEATURE_EVIDENCE = 4
@@ -40,7 +44,7 @@ class SeverityModel:
 
 
 def training_examples(docs: DataFrame, labels: DataFrame, grade: str = "grade", max_rows: int = 20_000) -> DataFrame:
-    """The ``grade`` and the ``terms`` of at most ``max_rows`` labelled documents, chosen by a hash of their id.
+    """The ``grade`` and the ``terms`` of at most ``max_rows`` labelled documents, chosen by a hash.
 
     Labels without an id or with a null or negative grade are skipped. A document with several labels takes
     the highest, and one whose id is repeated gives one example. Texts with the same terms and grade count once.
@@ -58,7 +62,7 @@ def grade_flags(examples: DataFrame, marker_counts: Sequence[int] = (4, 7), max_
     Markers are the terms that occur almost only in flagged texts. A flagged text rises by one grade for
     each of the ``marker_counts`` that its number of different markers reaches.
     """
-    evidence = _term_evidence(examples).where(f"evidence >= {_MARKER_EVIDENCE} AND mean_grade >= {_MARKER_PRECISION}")
+    evidence = _term_evidence(examples).where(f"evidence >= {_MARKER_EVIDENCE} AND flagged >= {_MARKER_PRECISION}")
     n_markers = F.size(F.array_intersect("terms", constant_array(_strongest(evidence, max_markers), "STRING")))
     steps = sum((F.col("n_markers") >= count).cast("int") for count in marker_counts)
     grade = F.when(F.col("grade") > 0, 1 + steps).otherwise(0)
@@ -68,13 +72,14 @@ def grade_flags(examples: DataFrame, marker_counts: Sequence[int] = (4, 7), max_
 def fit_severity(
     examples: DataFrame, max_terms: int = 2048, penalties: Sequence[float] = (1.0, 0.3, 0.1), steps: int = 1000
 ) -> SeverityModel:
-    """Fit the model on the ``max_terms`` terms that most clearly go with higher grades.
+    """Fit the model on the ``max_terms`` terms that most clearly go with a grade above 0.
 
     Spark ranks the terms. The examples' few bits for them are then fitted in memory, so the examples must be
     bounded, as those of ``training_examples`` are. The L1 penalty is chosen by validation within the examples.
     Without any grade above 0 the model finds nothing toxic.
     """
-    vocabulary = _strongest(_term_evidence(examples).where(f"evidence >= {_FEATURE_EVIDENCE}"), max_terms)
+    telling = _term_evidence(examples).where(f"evidence >= {_FEATURE_EVIDENCE}")
+    vocabulary = list(dict.fromkeys([*_strongest(telling, max_terms), *_BREVITY_TERMS]))
     known = F.array_intersect("terms", constant_array(vocabulary, "STRING")).alias("known")
     table = examples.select("grade", known, F.xxhash64("grade", "terms").alias("order")).toArrow().sort_by("order")
     grades, present = table["grade"].to_numpy(), table["known"].combine_chunks()
@@ -101,16 +106,15 @@ def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
 
 
 def _term_evidence(examples: DataFrame) -> DataFrame:
-    """How many standard deviations the grades of the texts with a term lie above those of a random choice."""
-    moments = examples.selectExpr("count(*)", "avg(grade)", "avg(grade * grade) - pow(avg(grade), 2)")
-    total, mean, variance = moments.first()
-    by_chance = F.sqrt(F.lit(variance or 0.0) * (1 - F.col("texts") / max(total, 1)) / F.col("texts"))
+    """Per term, the share of its texts above grade 0, and by how many standard deviations that exceeds chance."""
+    total, by_chance = examples.selectExpr("greatest(count(*), 1)", "coalesce(avg(int(grade > 0)), 0)").first()
+    deviation = F.sqrt(by_chance * (1 - by_chance) * (1 - F.col("texts") / total) / F.col("texts"))
     return (
         examples.selectExpr("grade", "explode(terms) AS term")
         .groupBy("term")
-        .agg(*named(texts="count(*)", mean_grade="avg(grade)"))
+        .agg(*named(texts="count(*)", flagged="avg(int(grade > 0))"))
         .where("texts > 1")
-        .withColumn("evidence", F.try_divide(F.col("mean_grade") - (mean or 0.0), by_chance))
+        .withColumn("evidence", F.try_divide(F.col("flagged") - by_chance, deviation))
     )
 
 
@@ -125,7 +129,13 @@ def _distinct_terms(texts: pa.Array) -> tuple[pa.Array, pa.ListArray]:
     spelled = words.vocabulary.cast(pa.string())
     stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(spelled, 0, STEM_LENGTH), "*", "").dictionary_encode()
     places = np.column_stack([words.ids, len(spelled) + stems.indices.to_numpy()[words.ids]]).ravel()
-    return pa.concat_arrays([spelled, stems.dictionary]), distinct_per_text(places, words.owners.repeat(2), len(texts))
+    own = distinct_per_text(places, words.owners.repeat(2), len(texts))
+
+    terms = pa.concat_arrays([spelled, stems.dictionary, pa.array(list(_BREVITY_TERMS))])
+    bounds = own.offsets.to_numpy()
+    short_texts, brevity = np.nonzero(np.less.outer(np.diff(bounds), list(_BREVITY_TERMS.values())))
+    places = np.insert(own.values.to_numpy(), bounds[short_texts + 1], len(terms) - len(_BREVITY_TERMS) + brevity)
+    return terms, pa.ListArray.from_arrays(bounds + np.searchsorted(short_texts, np.arange(len(bounds))), places)
 
 
 def _term_lists(texts: pa.Array) -> dict[str, pa.Array]:
