@@ -33,7 +33,8 @@ def folder(tmp_path_factory):
 def test_only_clean_documents_reach_the_shards_in_the_mixed_proportions(spark, folder):
     rows = rows_of(corpus_pipeline.run(spark, folder))
     assert {row["doc_id"] for row in rows} <= set(range(60))
-    assert Counter(row["source"] for row in rows) == {"source-0": 40, "source-1": 10, "source-2": 40}
+    # Of 90 places the first source can fill only 40, and the others share the remaining 50 as one to two.
+    assert Counter(row["source"] for row in rows) == {"source-0": 40, "source-1": 17, "source-2": 33}
     assert len({(row["shard"], row["slot"]) for row in rows}) == len(rows)
 
 
