@@ -7,6 +7,7 @@ import pytest
 
 from claimloom.rules import Rules
 from tests.support.adjudicator import Adjudicator, by_target_date, is_current
+from tests.support.run_requests import assert_carried_out_one_by_one
 from tests.support.scheme import COVER_START, Scheme
 from tests.support.tables import Rows, assert_same_rows, by_key, read_tables
 
@@ -18,6 +19,7 @@ _VALIDATIONS = [(True, None), (False, 60)]
 
 @pytest.fixture(scope="module", autouse=True)
 def start_jobs(run, sample, scrambled):
+    run.start("apply_run_requests", scrambled)
     run.start("process_claims", sample)
     run.start("process_claims", scrambled, _POLICY_BLOCK)
     run.start_all(["process_claims", "submit_claims", "enter_and_submit_claims", "deliver_reviews"], scrambled)
@@ -154,3 +156,7 @@ def test_delivering_reviews(run, scrambled):
     for claim_id, row in delivered.items():
         assert written[claim_id]["review_status"] == 8
         assert written[claim_id]["status"] == (1 if row["rejection_reason"] else stored_status[claim_id])
+
+
+def test_run_requests_that_name_a_claim_again_and_again(run, scrambled):
+    assert_carried_out_one_by_one(run("apply_run_requests", scrambled))
