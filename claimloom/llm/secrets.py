@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from claimloom.functions.sql import named, one_of
 from claimloom.llm.forest import Forest, fit_forest
 from claimloom.llm.frames import aliased, document_key, with_fields
+from claimloom.llm.sampling import bounded_sample
 from claimloom.sources.scratch import stage
 
 CONTEXT_CHARS = 40
@@ -110,7 +111,7 @@ def fit_secret_filter(
     """
     words = sorted({word.lower() for word in dictionary if re.fullmatch(_WORD, word.lower())})
     labelled = findings.select("candidate", "path", "before", "after", F.col("is_secret").alias("label"))
-    chosen = stage(labelled.where("label IS NOT NULL").orderBy(F.xxhash64(*labelled.columns)).limit(max_rows))
+    chosen = stage(bounded_sample(labelled.where("label IS NOT NULL"), max_rows))
     return SecretFilter(fit_forest(stage(_with_features(chosen, words)), n_trees, depth), words)
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from claimloom.functions.sql import named
 from claimloom.llm import ordinal
 from claimloom.llm.frames import constant_array, replace_texts, with_text_results
+from claimloom.llm.sampling import bounded_sample
 from claimloom.llm.words import LOWER_BARE_WORDS, distinct_per_text, split_words
 from claimloom.sources.scratch import stage
 
@@ -50,7 +51,7 @@ def training_examples(docs: DataFrame, labels: DataFrame, grade: str = "grade",
     the highest, and one whose id is repeated gives one example. Texts with the same terms and grade count once.
     """
     graded = labels.select("doc_id", F.col(grade).cast("int").alias("grade")).where("doc_id IS NOT NULL AND grade >= 0")
-    chosen = graded.groupBy("doc_id").agg(F.max("grade").alias("grade")).orderBy(F.xxhash64("doc_id")).limit(max_rows)
+    chosen = stage(bounded_sample(graded.groupBy("doc_id").agg(F.max("grade").alias("grade")), max_rows))
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     examples = replace_texts(texts, _term_lists, "terms ARRAY<STRING>").groupBy("doc_id", "grade")
     return stage(examples.agg(F.max(F.sort_array("terms")).alias("terms")).drop("doc_id").distinct())
