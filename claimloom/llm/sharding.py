@@ -62,19 +62,25 @@ def placement(key: Column, layout: Sequence[Shard]) -> Column:
     return constant_array(leaves, "STRUCT<region STRING, rack STRING, shard INT>")[node]
 
 
-def assign_shards(docs: DataFrame, layout: Sequence[Shard], key: str = "doc_id") -> DataFrame:
+def assign_shards(docs: DataFrame, layout: Sequence[Shard], key: str = "doc_id", passes: int = 1) -> DataFrame:
     """Add each row's ``region``, ``rack`` and ``shard``, and its ``slot`` there, counted from 0 without gaps.
 
     Rows with the same key share a shard, also if the key is null. The text plays no part, so it may be
     null, empty or of any length. Slots follow a hash of ``doc_id``; rows that tie on it are ordered by a
     hash of their text, and repeated rows each get a slot. An empty table gives an empty result.
 
+    Repeats of a document are neighbours in that order, and a trainer would see them in one batch. With several
+    ``passes``, each shard's rows are dealt like cards into that many runs of slots. No run then holds a document
+    twice, unless it occurs more often than there are passes.
+
     The rows are shuffled once. Ranges of the slot order are counted beforehand, from the key and id alone,
     and dealt to tasks in equal parts, so a shard of any size is numbered by many tasks.
     """
+    if passes < 1:
+        raise ValueError("there must be at least one pass")
     spark = docs.sparkSession
     n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    slot_range, first_slot, task = (unused_name(docs, name) for name in ("range", "first_slot", "task"))
+    slot_range, first_slot, total, task = (unused_name(docs, name) for name in ("range", "first_slot", "total", "task"))
     order = F.xxhash64(F.lit("slot"), "doc_id")
     placed = with_fields(docs, placement(F.col(key), layout))
     range_bits = math.ceil(_RANGES_PER_PARTITION * n_tasks / len(layout)).bit_length()
@@ -84,19 +90,24 @@ def assign_shards(docs: DataFrame, layout: Sequence[Shard], key: str = "doc_id")
     counts = placed.groupBy("shard", slot_range).count().toArrow()
     counts = counts.sort_by([("shard", "ascending"), (slot_range, "ascending")])
     sizes, shards = counts["count"].to_numpy(), counts["shard"].to_numpy()
-    before = np.cumsum(sizes) - sizes
+    bounds = np.append(0, np.cumsum(sizes))
+    before = bounds[:-1]
+    shard_start, shard_end = (bounds[np.searchsorted(shards, shards, side)] for side in ("left", "right"))
     ranges = (
         counts.drop_columns("count")
-        .append_column(first_slot, pa.array(before - before[np.searchsorted(shards, shards)]))
+        .append_column(first_slot, pa.array(before - shard_start))
+        .append_column(total, pa.array(shard_end - shard_start))
         .append_column(task, pa.array(before * n_tasks // max(sizes.sum(), 1), pa.int32()))
     )
 
     in_range = Window.partitionBy(task, "shard", slot_range).orderBy(order, "doc_id", F.xxhash64("text"))
+    in_earlier_runs = f"slot % {passes} * ({total} DIV {passes}) + least(slot % {passes}, {total} % {passes})"
     return (
         placed.join(F.broadcast(spark.createDataFrame(ranges)), ["shard", slot_range])
         .repartitionById(n_tasks, task)
         .withColumn("slot", F.col(first_slot) + F.row_number().over(in_range) - 1)
-        .drop(slot_range, first_slot, task)
+        .withColumn("slot", F.expr(f"{in_earlier_runs} + slot DIV {passes}"))
+        .drop(slot_range, first_slot, total, task)
     )
 
 

@@ -2,6 +2,7 @@
 
 import zlib
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -66,6 +67,18 @@ def test_odd_rows_each_get_a_slot_however_they_are_partitioned(spark, key):
     assert_same_rows(rows_of(assign_shards(docs.repartition(7), regular_layout(5), key)), placed)
 
 
+@pytest.mark.parametrize("passes", [2, 3])
+def test_passes_keep_the_repeats_of_a_document_apart(spark, passes):
+    docs = [document(number, "text") for number in range(200) for _ in range(1 + number % passes)]
+    placed = rows_of(assign_shards(frame(spark, docs), regular_layout(5), passes=passes).orderBy("doc_id", "slot"))
+    sizes = Counter(row["shard"] for row in placed)
+    assert len(placed) == len(docs) and any(size % passes for size in sizes.values())
+    assert_gapless(placed)
+    for row, following in pairwise(placed):
+        if row["doc_id"] == following["doc_id"]:
+            assert following["slot"] - row["slot"] >= sizes[row["shard"]] // passes - 1
+
+
 def test_an_empty_table_gives_empty_shards(spark, tmp_path):
     assert write_shards(frame(spark, []), regular_layout(4), str(tmp_path / "shards")).count() == 0
 
