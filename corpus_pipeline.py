@@ -9,7 +9,7 @@ language or source is a value like any other, and texts of any length are handle
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.llm import decontamination, mixing, near_duplicates, quality, sharding
-from claimloom.llm.queries import N_SHARDS, production_mix, read_table
+from claimloom.llm.queries import MAX_EPOCHS, N_SHARDS, production_mix, read_table
 from claimloom.sources.scratch import stage
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -40,8 +40,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's ``region``, ``rack``, ``shard`` and ``slot``. A document taken twice fills two slots."""
-    return sharding.assign_shards(_documents(docs), sharding.regular_layout(N_SHARDS))
+    """Add each row's ``region``, ``rack``, ``shard`` and ``slot``.
+
+    A document that was taken twice fills a slot in each half of its shard.
+    """
+    return sharding.assign_shards(_documents(docs), sharding.regular_layout(N_SHARDS), passes=MAX_EPOCHS)
 
 
 STAGES = [
