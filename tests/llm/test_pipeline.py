@@ -38,6 +38,13 @@ def test_only_clean_documents_reach_the_shards_in_the_mixed_proportions(spark, f
     assert len({(row["shard"], row["slot"]) for row in rows}) == len(rows)
 
 
+def test_a_document_taken_twice_comes_once_in_each_half_of_its_shard(spark, folder):
+    twice = frame(spark, [document(number, "text") for number in range(100)] * 2)
+    rows = rows_of(corpus_pipeline.shard(spark, twice, folder))
+    sizes = Counter(row["shard"] for row in rows)
+    assert sorted(row["doc_id"] for row in rows if 2 * row["slot"] < sizes[row["shard"]]) == list(range(100))
+
+
 @pytest.mark.parametrize(("name", "n_rows"), [
     ("quality_rules", 7), ("near_duplicates", 13), ("decontamination", 14), ("source_mixing", None), ("sharding", 14),
 ])
