@@ -1,5 +1,6 @@
 """Parquet tables that ``foreachBatch`` can merge into exactly once."""
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -12,6 +13,8 @@ from claimloom.operators.core.grouping import among, first_per
 from claimloom.sources.files import SharedPath
 
 Merge = Callable[[DataFrame], DataFrame]
+# For each shard, the batches whose folders hold its rows.
+Parts = dict[str, list[int]]
 
 
 def latest_per(*keys: str) -> Merge:
@@ -38,13 +41,17 @@ def day_shard(day: str) -> str:
 class BatchTable:
     """A table to which each batch writes a folder of its own, so that a replayed batch changes nothing.
 
+    Each batch also lists the parts of every shard. Reading and compacting a shard therefore touch only its own
+    folders, however many other shards and batches there are.
+
     Attributes:
         spark: The session to read with.
         folder: Where the table lies.
         schema: The DDL of its rows.
-        merge: Combines the rows of several batches when they are read. None simply appends them.
-        shard: The SQL value by which rows are laid out. It must be the same for all rows of a key.
-        compact_every: Each batch of this many writes the merged table, and reading starts from there.
+        merge: Combines the rows of one or more batches. None simply appends them.
+        shard: The SQL number or date by which rows are laid out. It must be the same for all rows of a key.
+        compact_every: Once a shard has this many parts, the next batch merges them into one. Rows that are
+            only appended are never written again.
     """
 
     spark: SparkSession
@@ -56,12 +63,19 @@ class BatchTable:
 
     def write(self, batch_id: int, rows: DataFrame) -> None:
         """Merge one batch's rows into the table."""
-        if self.merge and batch_id > 0 and batch_id % self.compact_every == 0:
-            new = self._conform(rows).withColumn("batch", F.lit(batch_id))
-            rows = self.merge(self._stored(batch_id - 1).drop("shard").unionByName(new))
+        parts = self._parts(batch_id - 1)
+        crowded = [shard for shard, batches in parts.items() if len(batches) >= self.compact_every]
+        if self.merge and crowded:
+            stored = self._read_parts({shard: parts.pop(shard) for shard in crowded}).drop("shard")
+            rows = self.merge(stored.unionByName(self._conform(rows).withColumn("batch", F.lit(batch_id))))
+        folder = self._batch_folder(batch_id)
         sharded = self._conform(rows).selectExpr("*", f"{self._shard_name} AS shard").hint("rebalance", "shard")
-        writer = sharded.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy("shard").parquet(f"{self.folder}/batch={batch_id}")
+        sharded.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("shard").parquet(folder)
+
+        for name in SharedPath(self.spark, folder).names():
+            if name.startswith("shard="):
+                parts.setdefault(name.removeprefix("shard="), []).append(batch_id)
+        self._parts_file(batch_id).write_text(json.dumps(parts))
         self._last_batch_file.write_text(str(batch_id))
 
     def read(
@@ -73,16 +87,16 @@ class BatchTable:
         """
         if up_to is None:
             up_to = int(self._last_batch_file.read_text()) if self._last_batch_file.exists() else -1
-        rows = self._stored(up_to)
-        if shards is not None:
-            rows = rows.where(F.col("shard").isin(list(shards)))
+        parts = self._parts(up_to)
+        rows = self._read_parts(parts if shards is None else {shard: parts.get(shard, []) for shard in shards})
         if keys is not None:
             rows = among(rows, keys, *keys.columns)
         return self._conform(self.merge(rows) if self.merge else rows)
 
     def added_by(self, batch_id: int) -> DataFrame:
-        """The rows that one batch wrote: its own, or the whole table if it compacted."""
-        return self._conform(self._read_batches([batch_id]))
+        """The rows that one batch wrote: its own, merged with those of any shard that it compacted."""
+        own = {shard: [batch_id] for shard, batches in self._parts(batch_id).items() if batch_id in batches}
+        return self._conform(self._read_parts(own))
 
     def shards_of(self, rows: DataFrame) -> list[str]:
         """The shards in which the rows belong."""
@@ -90,21 +104,26 @@ class BatchTable:
 
     @property
     def _shard_name(self) -> str:
-        return f"CAST({self.shard} AS STRING)"
+        return f"coalesce(CAST({self.shard} AS STRING), 'none')"
 
     @property
     def _last_batch_file(self) -> SharedPath:
         return SharedPath(self.spark, f"{self.folder}/_last_batch")
 
-    def _stored(self, up_to: int) -> DataFrame:
-        first = max(up_to - up_to % self.compact_every, 0) if self.merge else 0
-        return self._read_batches(range(first, up_to + 1))
+    def _batch_folder(self, batch_id: int) -> str:
+        return f"{self.folder}/batch={batch_id}"
+
+    def _parts_file(self, batch_id: int) -> SharedPath:
+        return SharedPath(self.spark, f"{self._batch_folder(batch_id)}/_parts.json")
+
+    def _parts(self, up_to: int) -> Parts:
+        return json.loads(self._parts_file(up_to).read_text()) if up_to >= 0 else {}
 
-    def _read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
+    def _read_parts(self, parts: Parts) -> DataFrame:
         schema = StructType.fromDDL(f"{self.schema}, batch INT, shard STRING")
-        if not batch_ids:
+        paths = [f"{self._batch_folder(batch)}/shard={shard}" for shard, batches in parts.items() for batch in batches]
+        if not paths:
             return self.spark.range(0).limit(0).select().to(schema)
-        paths = [f"{self.folder}/batch={batch_id}" for batch_id in batch_ids]
         return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*paths)
 
     def _conform(self, rows: DataFrame) -> DataFrame:

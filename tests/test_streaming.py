@@ -81,6 +81,24 @@ def test_a_batch_reads_only_its_own_shards_and_merges_only_its_own_keys(spark, t
     assert len(foreign) == 3 and rows_of(table.read(0, shards, wanted)) == [{"id": 0, "n": 1}]
 
 
+def test_only_a_crowded_shard_is_compacted(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), "id BIGINT, n BIGINT", aggregated_per("id", n="sum(n)"), "id", 2)
+    for batch_id, ids in enumerate(["0, 1, NULL", "0", "2"]):
+        table.write(batch_id, spark.sql(f"SELECT explode(array({ids})) AS id, 1 AS n"))
+    assert dict(table.added_by(2).collect()) == {0: 2, 2: 1}
+    assert dict(table.read().collect()) == {0: 2, 1: 1, 2: 1, None: 1}
+    assert dict(table.read(shards=table.shards_of(spark.sql("SELECT NULL AS id"))).collect()) == {None: 1}
+    assert [Path(file).parts[-3:-1] for file in table.read(shards=["0"]).inputFiles()] == [("batch=2", "shard=0")]
+
+
+def test_appended_rows_are_found_without_listing_other_batches(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), "id BIGINT", shard="id", compact_every=1)
+    for batch_id in range(3):
+        table.write(batch_id, spark.range(batch_id, batch_id + 1))
+    assert len(list(tmp_path.glob("*/*/*.parquet"))) == 3
+    assert [Path(file).parts[-3] for file in table.read(shards=["1", "7"]).inputFiles()] == ["batch=1"]
+
+
 def test_every_request_lands_once_in_the_folder_of_its_date(run, scrambled):
     landed = f"read_parquet('{run('stream_request_landing', scrambled).output}/landed/*/*/*.parquet')"
     database = connect(scrambled)
