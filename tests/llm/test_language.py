@@ -63,9 +63,8 @@ def test_ties_go_to_the_first_language(spark):
 def test_nothing_is_learned_from_an_empty_table(spark):
     profiles = learn_profiles(frame(spark, []))
     assert identify_languages(frame(spark, []), profiles).count() == 0
-    assert identify_languages(
-        frame(spark, [document(1, "text")]), profiles
-    ).select("lang_pred", "score").first() == ("und", 0)
+    guessed = identify_languages(frame(spark, [document(1, "text")]), profiles)
+    assert guessed.select("lang_pred", "score").first() == ("und", 0)
 
 
 def test_held_out_documents_are_recognised(spark, sample, sample_documents):

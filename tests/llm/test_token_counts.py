@@ -28,9 +28,8 @@ def plain_encoder(name: str):
         return sentencepiece.SentencePieceProcessor(model_file=vocabulary(name)).encode
     lines = Path(vocabulary(name)).with_suffix(".tiktoken").read_bytes().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(
-        "plain", pat_str=BYTE_BPE_PATTERN, mergeable_ranks=ranks, special_tokens={}
-    ).encode_ordinary
+    encoding = tiktoken.Encoding("plain", pat_str=BYTE_BPE_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return encoding.encode_ordinary
 
 
 def changes(spark, rows, deleted=False, revision=0):

@@ -18,9 +18,8 @@ INSULTS = ["", "grumpkin", "blörtface", "zarglespawn"]
 
 
 def test_gradients_equal_finite_differences():
-    scores, thresholds, grades = np.array(
-        [-1.0, 0.2, 0.7, 3.0, 1.0]
-    ), np.array([-0.5, 0.4, 2.0]), np.array([0, 1, 2, 3, 0])
+    scores, grades = np.array([-1.0, 0.2, 0.7, 3.0, 1.0]), np.array([0, 1, 2, 3, 0])
+    thresholds = np.array([-0.5, 0.4, 2.0])
 
     def loss(point):
         above = np.pad(ordinal.exceedance(point[:5], point[5:]), [(0, 0), (1, 1)], constant_values=(1, 0))
