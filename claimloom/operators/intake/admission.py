@@ -144,11 +144,8 @@ def with_line_ids(entries: DataFrame, tables: Tables, *form_key: str) -> DataFra
 
 def as_new_lines(entries: DataFrame) -> DataFrame:
     """Rows of the line table for entries that have their ids."""
-    return as_table(
-        entries, "claim_lines", status=str(
-            LineStatus.PASSED
-        ), components=STORED_COMPONENTS, validity_from="requested_at"
-    )
+    passed = str(LineStatus.PASSED)
+    return as_table(entries, "claim_lines", status=passed, components=STORED_COMPONENTS, validity_from="requested_at")
 
 
 def _judge_with_own_code(

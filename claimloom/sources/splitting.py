@@ -33,9 +33,8 @@ class ClaimSplitter:
         """For each of some tables, as read from storage, the files that hold rows of the claims."""
         files = {table: set() for table in tables}
         located = [
-            rows.select(
-                "claim_id", F.lit(table).alias("table"), "_metadata.file_path"
-            ) for table, rows in tables.items()
+            rows.select("claim_id", F.lit(table).alias("table"), "_metadata.file_path")
+            for table, rows in tables.items()
         ]
         if located:
             for table, file in self.pick(reduce(DataFrame.union, located)).drop("claim_id").distinct().collect():

@@ -79,9 +79,8 @@ def test_what_a_claim_cannot_hold_is_kept_beside_it(w, run):
     ]
     quantities = "SELECT qty_provided, qty_displayed FROM claim_components ORDER BY component_no"
     assert values(database, quantities) == [(1.5, 2.5), (0.25, None)]
-    assert values(
-        connect(run("apply_reviews", w.source).output), "SELECT field FROM unstored_values"
-    ) == [("approved",)]
+    reviewed = connect(run("apply_reviews", w.source).output)
+    assert values(reviewed, "SELECT field FROM unstored_values") == [("approved",)]
 
 
 @pytest.mark.parametrize("name", ["apply_reviews", "deliver_feedback"])

@@ -57,9 +57,8 @@ def test_senders_are_held_to_their_scope_and_statuses(run, tmp_path):
     def login(role="user", **columns):
         return scheme.add("staff", "staff_id", staff_role=role, statuses=[2, None, 19], **columns)["staff_id"]
 
-    clerk, district, technical = login(
-        facility_id=scheme.clinic["facility_id"]
-    ), login(location_codes=["D1"]), login("technical")
+    clerk = login(facility_id=scheme.clinic["facility_id"])
+    district, technical = login(location_codes=["D1"]), login("technical")
     cases = [
         (
             ["allowed", "status_denied", "out_of_scope", "unknown"],
