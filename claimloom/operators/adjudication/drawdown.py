@@ -28,7 +28,9 @@ _ROOMS = [f"{limit}_room" for limit in LIMITS]
 _HAS_SHARED_LIMIT = " OR ".join(f"{limit} > 0 AND {limit}_scope NOT LIKE '%treatment'" for limit in LIMITS)
 
 
-def rooms_in_order(charges: DataFrame, ledger: DataFrame, turns: DataFrame, tables: Tables) -> DataFrame:
+def rooms_in_order(
+    charges: DataFrame, ledger: DataFrame, turns: DataFrame, tables: Tables, withdrawals: DataFrame | None = None
+) -> DataFrame:
     """Per claim, policy and product: the ``deductible_room`` and ``ceiling_room`` that earlier claims left.
 
     Args:
@@ -36,6 +38,7 @@ def rooms_in_order(charges: DataFrame, ledger: DataFrame, turns: DataFrame, tabl
         ledger: The current ledger rows.
         turns: The ``turn`` of every claim in the batch, since rejected ones also give up their rows.
         tables: The source of memberships and products.
+        withdrawals: The claims that give up again what they took in this batch, each with that later ``turn``.
     """
     draws, stored = side_by_side(
         tables.spark,
@@ -52,6 +55,9 @@ def rooms_in_order(charges: DataFrame, ledger: DataFrame, turns: DataFrame, tabl
     schema = ", ".join([*(f"{name} BIGINT" for name in GROUP_KEY), *(f"{room} {HUNDREDTHS}" for room in _ROOMS)])
     # A stored row is booked at most twice: when the balances open and when its claim gives it up.
     sized_by = claimants.select("policy_id").union(stored.select("policy_id"))
+    if withdrawals is not None:
+        steps = steps.unionByName(_refunds(draws_in_turn, withdrawals), allowMissingColumns=True)
+        sized_by = sized_by.union(draws.select("policy_id"))
     return (
         fold_in_order(steps, "policy_id", _draw_down, schema, sized_by)
         .unionByName(_uncontested_rooms(attach(draws, contested, ["policy_id"], "left_anti"), stored))
@@ -90,6 +96,12 @@ def _bookings(stored: DataFrame) -> DataFrame:
     )
 
 
+def _refunds(draws: DataFrame, withdrawals: DataFrame) -> DataFrame:
+    """One row per withdrawn claim and policy that it drew on, ahead of the draws of that turn."""
+    drawn = draws.select("policy_id", "claim_id", "insuree_id").join(withdrawals, "claim_id").distinct()
+    return drawn.withColumns(columns(refund="true", turn="struct(turn AS claim_turn, 0 AS phase, insuree_id)"))
+
+
 def _draws(charges: DataFrame, tables: Tables) -> DataFrame:
     """One row per claim, policy and product, with its limits and its ordered lines."""
     charged = to_hundredths(f"coalesce(charged, 0) * {_CHARGE_UNITS}")
@@ -129,6 +141,11 @@ def _draw_down(step: dict, used: Balances) -> list[dict]:
             book(column, amount)
         return []
 
+    if step.get("refund"):
+        for column in LEDGER_AMOUNTS:
+            book(column, -used[f"{column}_claim {step['claim_id']}"])
+        return []
+
     # A claim never counts against itself, so all its draws look before any of them takes.
     found = [
         {
@@ -143,8 +160,10 @@ def _draw_down(step: dict, used: Balances) -> list[dict]:
     for draw, rooms in zip(step["draws"], found):
         deducted, paid = _taken(draw, rooms["deductible_room"], rooms["ceiling_room"])
         for limit_set in ("g", draw["care"]):
-            book(f"ded_{limit_set}", deducted)
-            book(f"rem_{limit_set}", paid)
+            for column, amount in ((f"ded_{limit_set}", deducted), (f"rem_{limit_set}", paid)):
+                book(column, amount)
+                if "refund" in step:
+                    used.add(f"{column}_claim {step['claim_id']}", amount)
     return found
 
 

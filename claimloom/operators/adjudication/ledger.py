@@ -11,8 +11,10 @@ from claimloom.functions.sql import columns, first_match, literal, named, one_of
 from claimloom.functions.terms import LIVE, PASSED
 from claimloom.operators.adjudication.context import visits_of, with_facility
 from claimloom.operators.adjudication.limits import CATEGORY_CAP, GROUP_KEY, with_product_version
+from claimloom.operators.core.grouping import attach
 from claimloom.operators.core.identifiers import highest_id, with_new_ids
 from claimloom.sources.schemas import as_table
+from claimloom.sources.scratch import stage
 from claimloom.sources.tables import Tables
 
 CORRECTION_COLUMNS = (
@@ -57,6 +59,25 @@ def post_ledger(old_rows: DataFrame, postings: DataFrame, moments: DataFrame, us
     return closed.unionByName(ledger_rows(postings.join(posted, "claim_id"), used_ids, "posted_at"))
 
 
+def post_steps(old_rows: DataFrame, postings: DataFrame, steps: DataFrame, used_ids: Column) -> DataFrame:
+    """Like ``post_ledger``, for claims that post at several steps: each closes the rows of the one before.
+
+    ``steps`` are those of a ``Batch``, with ``requested_at`` and what each ``paid``; null if it posted nothing.
+    """
+    began = old_rows.where(CURRENT).groupBy("claim_id").agg(*named(began="max(validity_from)"))
+    cleared = steps.where("paid IS NULL").groupBy("claim_id").agg(*named(cleared="min(turn)"))
+    # A late start of the stored rows passes from posting to posting, until a step leaves the claim without any.
+    posted_at = "greatest(requested_at, IF(turn > cleared, NULL, began)) AS requested_at"
+    timed = attach(attach(steps, began, ["claim_id"]), cleared, ["claim_id"])
+    moments = stage(timed.selectExpr("claim_id AS posted_by", "step_id AS claim_id", "previous_step", posted_at))
+    ends = moments.selectExpr("previous_step AS claim_id", "requested_at AS ended")
+    spans = moments.select("claim_id", "posted_by").join(ends, "claim_id", "left")
+    rows = post_ledger(old_rows, postings, moments, used_ids).join(spans, "claim_id", "left")
+    return as_table(
+        rows, "claim_ledger", claim_id="coalesce(posted_by, claim_id)", validity_to="coalesce(validity_to, ended)"
+    )
+
+
 def find_corrections(claims: DataFrame, lines: DataFrame, ledger: DataFrame) -> DataFrame:
     """Per finished claim and policy whose postings disagree with its lines: the ``CORRECTION_COLUMNS``."""
     finished = visits_of(

@@ -1,28 +1,21 @@
 """Submit and process requests, carried out in order although a claim may be named again and again.
 
-A *step* is one request's turn at one claim. Steps can only affect each other within a *circle* of insurees
-that are connected by policies, usually a family. Each circle's steps are cut into *waves* that
-``adjudicate`` can decide as one batch, and the waves of all circles run together. The number of waves thus
-follows how often one family's claims are named again, not the number of requests.
+A *step* is one request's turn at one claim. All steps are adjudicated as one batch, each like a claim of its own,
+and their results are then strung together as the versions of the named claims. The number of Spark jobs thus
+depends neither on the number of requests nor on how often they name one claim or family.
 """
 
-from dataclasses import dataclass, replace
-from functools import reduce
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.codes import Status
-from claimloom.functions.dates import CURRENT
-from claimloom.functions.sql import columns, named
+from claimloom.functions.sql import columns
 from claimloom.operators.adjudication import recording
-from claimloom.operators.adjudication.context import classify_claims, visits_of, with_facility
 from claimloom.operators.adjudication.decisions import Batch, adjudicate
-from claimloom.operators.adjudication.ledger import post_ledger
-from claimloom.operators.adjudication.limits import PAYABLE, with_product_version
-from claimloom.operators.core.graphs import connected_components
-from claimloom.operators.core.grouping import among, attach
+from claimloom.operators.adjudication.ledger import post_steps
 from claimloom.operators.core.identifiers import highest_id
+from claimloom.operators.core.ordering import last_of, sum_of, with_earlier
 from claimloom.operators.core.versions import revise_claims, revise_lines, with_archive_ids
 from claimloom.operators.workflow.runs import line_counts
 from claimloom.rules import Rules
@@ -30,9 +23,6 @@ from claimloom.sources.scratch import side_by_side, stage
 from claimloom.sources.splitting import ClaimSplitter
 from claimloom.sources.tables import Tables
 
-_IS_PROCESS = "request_type = 'process'"
-_IS_CHECKED = f"status = {Status.CHECKED}"
-
 
 @dataclass(frozen=True)
 class ClaimRows:
@@ -54,97 +44,59 @@ def replay_runs(
 
     ``steps`` has ``request_id``, ``request_type``, ``requested_at``, ``claim_id``, its ``insuree_id`` and a ``turn``.
     """
-    rows = named_rows.staged()
-    policies = _policies_of(rows, tables)
-    others = _surroundings(rows, policies, tables)
-    pending = stage(with_archive_ids(_with_circles(steps, policies), tables))
-    verdicts, errors = [], []
-    while not verdicts or not pending.isEmpty():
-        marked = stage(_with_due(pending, rows, tables))
-        world = tables.with_rows(**{name: own.unionByName(vars(others)[name]) for name, own in vars(rows).items()})
-        rows, wave_verdicts, wave_errors = _decide_wave(marked.where("due"), rows, world, rules)
-        verdicts.append(wave_verdicts)
-        errors.append(wave_errors)
-        pending = marked.where("NOT due").drop("due")
-    return rows, reduce(DataFrame.unionByName, verdicts), reduce(DataFrame.unionByName, errors)
-
-
-def _policies_of(rows: ClaimRows, tables: Tables) -> DataFrame:
-    """Per named insuree, every policy that one of their claims draws on or could come to draw on."""
-    drawn = rows.claim_lines.select("claim_id", "policy_id").union(rows.claim_ledger.select("claim_id", "policy_id"))
-    held = among(tables["policy_members"], rows.claims, "insuree_id").select("insuree_id", "policy_id")
-    return stage(held.union(drawn.join(rows.claims, "claim_id").select(held.columns)).dropna().distinct())
-
-
-def _surroundings(rows: ClaimRows, policies: DataFrame, tables: Tables) -> ClaimRows:
-    """The rows of other claims that any step is weighed against. No wave reads the whole tables again."""
-    claims = among(tables["claims"], rows.claims, "insuree_id").join(rows.claims, "claim_id", "left_anti")
-    ledger = among(tables.current("claim_ledger"), policies, "policy_id").join(rows.claims, "claim_id", "left_anti")
-    return ClaimRows(claims, ClaimSplitter(claims).pick(tables.current("claim_lines")), ledger).staged()
-
-
-def _with_circles(steps: DataFrame, policies: DataFrame) -> DataFrame:
-    """A circle is named by a hash. Should two collide, they are merely treated as one."""
-    insuree = "xxhash64('insuree', insuree_id)"
-    roots = connected_components(policies.select(*named(left=insuree, right="xxhash64('policy', policy_id)")))
-    rooted = steps.withColumns(columns(node=insuree)).join(roots, "node", "left")
-    return rooted.selectExpr(*steps.columns, "coalesce(root, node) AS circle")
-
-
-def _with_due(pending: DataFrame, rows: ClaimRows, tables: Tables) -> DataFrame:
-    """Mark as ``due`` each circle's steps before the first one that a single batch would get wrong.
-
-    A batch takes a claim once. It counts its checked claims as history throughout, as they are stored, and
-    its other claims only once they are accepted. That is wrong for a claim validated after a checked one has
-    changed, and for one validated before the turn of a claim that is history as it stands.
-    """
-    claims = rows.claims.join(pending, "claim_id", "left_semi")
-    foreseen = _foreseen(claims.where(_IS_CHECKED), rows.claim_lines, tables)
-    standing = claims.selectExpr("claim_id", "status", "coalesce(category, 'V') AS stored_category")
-    steps = stage(pending.join(standing, "claim_id").join(foreseen, "claim_id", "left"))
-    changes_history = f"payable IS NULL OR NOT {_IS_PROCESS} AND category <> stored_category"
-    of_claim = steps.groupBy("claim_id").agg(*named(first_of_claim="min(turn)"))
-    of_insuree = steps.groupBy("insuree_id").agg(
-        *named(
-            first_validated=f"min(turn) FILTER (WHERE NOT {_IS_CHECKED})",
-            first_changed=f"min(turn) FILTER (WHERE {_IS_CHECKED} AND ({changes_history}))",
-        )
+    rows, linked = side_by_side(tables.spark, named_rows.staged, lambda: stage(_linked(steps, tables)))
+    firsts = linked.where("previous_step IS NULL")
+    _named, others = ClaimSplitter(firsts).split(tables["claims"])
+    batch = Batch(
+        claims=rows.claims.join(firsts.select("claim_id", "turn"), "claim_id"),
+        lines=rows.claim_lines,
+        stored=others.selectExpr("*", "false AS in_batch"),
+        steps=linked.select("claim_id", "insuree_id", "step_id", "previous_step", "turn", "finishes"),
+    )
+    decided = adjudicate(batch, tables, rules)
+    outcomes = stage(_by_step(decided.claims).join(linked.drop("insuree_id"), "step_id"))
+    changes = stage(_recorded(_with_status_found(outcomes)))
+
+    moments = linked.selectExpr("step_id AS claim_id", "request_id", "requested_at", "archive_id", "finishes")
+    line_changes = recording.line_changes(decided.lines, moments, "finishes")
+    revised = side_by_side(
+        tables.spark,
+        lambda: revise_claims(rows.claims, changes, tables),
+        lambda: revise_lines(rows.claim_lines, line_changes, highest_id(tables, "claim_lines")),
+        lambda: post_steps(rows.claim_ledger, decided.postings, outcomes, highest_id(tables, "claim_ledger")),
+    )
+    verdicts = changes.join(_by_step(line_counts(decided.lines)), "step_id", "left")
+    errors = linked.select("step_id", "claim_id", "request_id").join(_by_step(decided.errors()), "step_id")
+    return ClaimRows(*revised), verdicts, errors.drop("step_id")
+
+
+def _linked(steps: DataFrame, tables: Tables) -> DataFrame:
+    """The steps as a ``Batch`` takes them. All but a claim's first go by their ``archive_id``, which no claim has."""
+    own = steps.select("request_id", "request_type", "requested_at", "claim_id", "insuree_id", "turn")
+    ordered = with_earlier(
+        with_archive_ids(own, tables), ["claim_id"], ["turn"], earlier=sum_of("1"), previous_step=last_of("archive_id")
+    )
+    links = columns(
+        step_id="IF(earlier IS NULL, claim_id, archive_id)",
+        previous_step="IF(earlier = 1, claim_id, previous_step)",
+        finishes="request_type = 'process'",
     )
-    must_wait = f"""turn > first_of_claim
-        OR NOT {_IS_CHECKED} AND (turn > first_changed OR status > {Status.ENTERED} AND turn > first_validated)"""
-    waiting = attach(attach(steps, of_claim, ["claim_id"]), of_insuree, ["insuree_id"]).where(must_wait)
-    cuts = waiting.groupBy("circle").agg(*named(cut="min(turn)"))
-    return attach(pending, cuts, ["circle"]).selectExpr(*pending.columns, "cut IS NULL OR turn < cut AS due")
+    return ordered.withColumns(links).drop("earlier")
 
 
-def _foreseen(checked: DataFrame, lines: DataFrame, tables: Tables) -> DataFrame:
-    """Per checked claim: its derived ``category``, and ``payable`` unless it would be rejected."""
-    billed = lines.where(CURRENT).join(with_facility(visits_of(checked), tables), "claim_id")
-    payable = with_product_version(billed, tables).where(PAYABLE).selectExpr("claim_id", "true AS payable")
-    categories = classify_claims(checked, lines, tables).select("claim_id", "category")
-    return categories.join(payable.distinct(), "claim_id", "left")
+def _by_step(decided: DataFrame) -> DataFrame:
+    return decided.withColumnRenamed("claim_id", "step_id")
 
 
-def _decide_wave(
-    wave: DataFrame, rows: ClaimRows, world: Tables, rules: Rules
-) -> tuple[ClaimRows, DataFrame, DataFrame]:
-    stored = world["claims"].join(wave.selectExpr("claim_id", "true AS in_batch"), "claim_id", "left")
-    claims = rows.claims.join(wave.select("claim_id", "request_type", "turn"), "claim_id")
-    decided = adjudicate(Batch(claims, rows.claim_lines, stored, keeps_category=_IS_PROCESS), world, rules)
-    moments = wave.select("claim_id", "requested_at", "archive_id", "request_type")
-    decided = replace(decided, claims=stage(decided.claims.join(moments, "claim_id")))
-    changes = recording.submission(decided.claims.where(f"NOT {_IS_PROCESS}")).unionByName(
-        recording.processing(decided.claims.where(_IS_PROCESS)), allowMissingColumns=True
-    )
+def _with_status_found(outcomes: DataFrame) -> DataFrame:
+    """Let each step's ``stored.status`` be the one in which the step before left the claim."""
+    left = _recorded(outcomes).selectExpr("step_id AS previous_step", "new_status AS status_left")
+    stored = F.col("stored").withField("status", F.coalesce("status_left", "stored.status"))
+    later = outcomes.join(left, "previous_step").withColumn("stored", stored).drop("status_left")
+    return outcomes.where("previous_step IS NULL").unionByName(later)
+
 
-    line_ids = F.greatest(highest_id(world, "claim_lines"), rows.claim_lines.selectExpr("max(line_id)").scalar())
-    ledger_ids = F.greatest(highest_id(world, "claim_ledger"), rows.claim_ledger.selectExpr("max(ledger_id)").scalar())
-    revised = ClaimRows(
-        revise_claims(rows.claims, changes, world),
-        revise_lines(rows.claim_lines, recording.line_changes(decided.lines, moments, _IS_PROCESS), line_ids),
-        post_ledger(rows.claim_ledger, decided.postings, moments, ledger_ids),
+def _recorded(outcomes: DataFrame) -> DataFrame:
+    return recording.submission(outcomes.where("NOT finishes")).unionByName(
+        recording.processing(outcomes.where("finishes")), allowMissingColumns=True
     )
-    requests = wave.select("claim_id", "request_id")
-    verdicts = changes.join(requests, "claim_id").join(line_counts(decided.lines), "claim_id", "left")
-    errors = requests.join(decided.errors(), "claim_id")
-    return tuple(side_by_side(world.spark, revised.staged, lambda: stage(verdicts), lambda: stage(errors)))

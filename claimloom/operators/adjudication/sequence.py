@@ -17,6 +17,11 @@ from claimloom.operators.core.grouping import among, attach
 
 _UNIX_EPOCH_ORDINAL = date(1970, 1, 1).toordinal()
 
+LIMITS_IN_HUNDREDTHS = ", ".join(
+    f"transform({name}, l -> struct(l.period, {to_hundredths('l.room')} AS room)) AS {name}"
+    for name in ("quantity_limits", "count_limits")
+)
+
 
 def utilisation_in_order(lines: DataFrame, strict_counts: bool) -> DataFrame:
     """Tighten ``repeated``, ``quantity_room`` and ``count_room`` by the insuree's earlier accepted claims.
@@ -26,16 +31,12 @@ def utilisation_in_order(lines: DataFrame, strict_counts: bool) -> DataFrame:
     offers to pay it) and ``payable``. A claim is accepted if it has a passing line that is payable and none
     that is not assignable. It then counts under its ``kept_category``, or else its derived one.
     """
-    limits = ", ".join(
-        f"transform({name}, l -> struct(l.period, {to_hundredths('l.room')} AS room)) AS {name}"
-        for name in ("quantity_limits", "count_limits")
-    )
     line = f"""struct(
         kind, line_id, billable, greatest(frequency, 0) AS frequency, {to_hundredths(QUANTITY)} AS quantity,
-        sound, waiting, repeated, assignable, payable, {limits})"""
+        sound, waiting, repeated, assignable, payable, {LIMITS_IN_HUNDREDTHS})"""
     weighed = lines.where("sound OR frequency > 0")
     steps = (
-        among(weighed, _rival_claims(weighed), "claim_id")
+        among(weighed, rival_claims(weighed), "claim_id")
         .groupBy("insuree_id", "turn", "target_date", "category", "kept_category")
         .agg(*named(periods="any_value(periods)", lines=f"collect_list({line})"))
         .selectExpr(
@@ -55,7 +56,7 @@ def utilisation_in_order(lines: DataFrame, strict_counts: bool) -> DataFrame:
     return lines.join(findings, ["kind", "line_id"], "left").withColumns(tightened).drop("now")
 
 
-def _rival_claims(lines: DataFrame) -> DataFrame:
+def rival_claims(lines: DataFrame) -> DataFrame:
     """The claims with a billable or category that another claim of the insuree has too, and that limits either."""
     stakes = lines.selectExpr(
         "insuree_id",

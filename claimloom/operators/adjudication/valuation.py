@@ -26,9 +26,11 @@ CHARGE_COLUMNS = [
     "category_cap", "exempt", "kind_rank", "charged", "covered_percent",
 ]
 
+GREATEST_SHARE = "greatest(IF(limitation = 'C', limitation_value / 100, 1), 1)"
+
 # A bound on every amount that valuing a line with a ``unit_price`` can give, and the most that tables hold.
 MAGNITUDE = f"""greatest(abs(DOUBLE({APPROVED_VALUE})),
-    abs(DOUBLE({PAID_QUANTITY}) * unit_price) * greatest(IF(limitation = 'C', limitation_value / 100, 1), 1))"""
+    abs(DOUBLE({PAID_QUANTITY}) * unit_price) * {GREATEST_SHARE})"""
 MAX_MAGNITUDE = "9.999999999999E15"
 
 _UNDER_CEILING = "IF(exempt, 0, within_category)"

@@ -1,5 +1,6 @@
 """What all jobs that act on requests have in common."""
 
+from collections.abc import Sequence
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,10 +33,13 @@ class RequestJob(JobOutput):
         self._layout = layout
         return read_requests(self._deliveries, layout, xml_root)
 
-    def named_claims(self, closed_too: bool = False) -> DataFrame:
-        """The current claims, or all claim rows, that any of the requests names."""
+    def named_claims(self, closed_too: bool = False, only: Sequence[str] = ("*",)) -> DataFrame:
+        """The current claims, or all claim rows, that any of the requests names.
+
+        Finding very many shuffles the whole table, which is much cheaper with ``only`` a few of its columns.
+        """
         claims = self.tables["claims"] if closed_too else self.tables.current("claims")
-        return stage(named_in(self._deliveries, claims))
+        return stage(named_in(self._deliveries, claims).select(*only))
 
     def take_out_named_claims(self, closed_too: bool = False) -> DataFrame:
         """Take the named claims out of ``claims``."""

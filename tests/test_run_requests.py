@@ -5,6 +5,7 @@ from datetime import timedelta
 
 import pytest
 
+from claimloom.operators.adjudication import replay
 from tests.support.run_requests import assert_carried_out_one_by_one
 from tests.support.scheme import LONG_AGO, VISIT_DAY, Scheme, form
 from tests.support.tables import by_key, connect, values
@@ -35,6 +36,53 @@ def test_waves_give_what_single_steps_give(rivals, run):
     assert_carried_out_one_by_one(run("apply_run_requests", rivals))
 
 
+@pytest.fixture(scope="module")
+def regulars(tmp_path_factory) -> str:
+    """Competing claims that are named many times, and whose best product changes once they have been priced."""
+    scheme, chooser = Scheme(), random.Random(2)
+    billables = [scheme.billable("item"), scheme.billable("item", frequency=5), scheme.billable(category="C")]
+    terms = {"max_qty_adult": 16, "limit_adult_o": 80}
+    shared = scheme.product(billables, terms, max_no_c=2, ded_g_insuree=300, max_g_policy=1500)
+    fixed = [
+        scheme.product(billables, {"limitation_o": "F", "limit_adult_o": 50, "price_origin": origin}, max_g_policy=900)
+        for origin in ("list", "claim", "relative")
+    ]
+    claims = []
+    for _ in range(20):
+        patient = scheme.insuree(chooser.choice(fixed), shared)
+        for _ in range(4):
+            day, status = VISIT_DAY + timedelta(chooser.randrange(14)), chooser.choice([1, 2, 2, 4, 4, 16])
+            billed = chooser.sample(billables, chooser.randrange(4))
+            claims.append(scheme.claim(patient, *billed, day=day, status=status))
+            for line in claims[-1]["lines"] if status > 2 and chooser.random() < 0.7 else []:
+                line.update(policy_id=patient["policy_id"], product_id=shared["product_id"])
+    for _ in range(24):
+        scheme.request(chooser.choice(["submit", "process"]), claims[1], *chooser.sample(claims, 25))
+    return scheme.write(tmp_path_factory.mktemp("regulars"))
+
+
+def test_claims_named_many_times_take_one_adjudication(regulars, run, monkeypatch):
+    allowed = [replay.adjudicate]
+
+    def only_once(*arguments):
+        assert allowed, "the requests needed a second adjudication"
+        return allowed.pop()(*arguments)
+
+    monkeypatch.setattr(replay, "adjudicate", only_once)
+    result = run("apply_run_requests", regulars)
+    assert not allowed
+    assert_carried_out_one_by_one(result)
+
+    database = connect(result.output)
+    last = {row["claim_uuid"]: row for row in sorted(result.rows, key=lambda row: row["request_id"])}
+    standing = """SELECT claim_uuid, status, sum(rem_g) FROM claims c
+        LEFT JOIN claim_ledger l ON l.claim_id = c.claim_id AND l.validity_to IS NULL
+        WHERE c.validity_to IS NULL GROUP BY ALL"""
+    assert set(values(database, standing)) == {(uuid, row["to_status"], row["covered"]) for uuid, row in last.items()}
+    archived = values(database, "SELECT status FROM claims WHERE legacy_id IS NOT NULL")
+    assert sorted(archived) == sorted((row["from_status"],) for row in result.rows)
+
+
 def test_senders_statistics_and_unknown_uuids_are_written(rivals, run):
     result = run("apply_run_requests", rivals)
     database = connect(result.output)
