Count a text's n-grams from one sort of its three-letter windows

Symptom: language_predictions took 462 CPU seconds per GB of documents, 436 of them in Python.
Evidence: In a profile, 90% or more of both passes went to counting n-grams, which built, hashed and sorted up to three 64-bit codes per character.
Fix: Sort one window per character, text by text and in 32 bits where the alphabet allows, and read the counts of all three lengths off the runs. Profiles, languages and scores are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 720 -> 267 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 33 -> 10 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 5845 -> 1300 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 80 -> 18 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 0.6 GB of input CPU 343 -> 179 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -10,6 +10,7 @@ import unicodedata
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimloom.llm.frames import limit_batches, with_text_results
-from claimloom.llm.words import changes, slices
+from claimloom.llm.words import changes, owners_of, slices
 
 UNDETERMINED = "und"
 
@@ -83,25 +84,30 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
 
 def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        languages = batch["lang"].dictionary_encode()
         for part in slices(batch["text"]):
-            groups, grams, uses = _count_grams(batch["text"][part], languages.indices[part].to_numpy())
-            yield pa.record_batch({"lang": languages.dictionary.take(groups), "gram": grams, "uses": uses})
+            languages = batch["lang"][part].dictionary_encode()
+            by_language = [[] for _ in languages.dictionary]
+            for number, text in zip(languages.indices.to_numpy(), _with_letters(batch["text"][part])):
+                by_language[number].append(text)
+            alphabet, owners, codes, uses = _count_grams([" ".join(texts) for texts in by_language])
+            grams = _in_code_points(codes, alphabet)
+            yield pa.record_batch({"lang": languages.dictionary.take(owners), "gram": grams, "uses": uses})
 
 
 def _nearest_language(languages: list[str], profiles: Broadcast, size: int, texts: pa.Array) -> dict[str, np.ndarray]:
-    owners, grams, uses = _count_grams(texts, np.arange(len(texts)))
+    alphabet, owners, codes, uses = _count_grams(_with_letters(texts))
     by_frequency = np.argsort((owners << 32) - uses, kind="stable")
     ranks = np.arange(len(owners)) - np.searchsorted(owners, np.arange(len(texts)))[owners]
     in_profile = ranks < size
     owners, ranks = owners[in_profile], ranks[in_profile]
-    encoded = pa.array(grams[by_frequency[in_profile]]).dictionary_encode()
+    encoded = pa.array(codes[by_frequency[in_profile]]).dictionary_encode()
+    grams = _in_code_points(encoded.dictionary.to_numpy(), alphabet)
 
     # Number 0 stands for no language, which is farther away than any.
     farthest = size * np.bincount(owners, minlength=len(texts))
     nearest, least = np.zeros(len(texts), np.int64), farthest + 0.5
     for number, profile in enumerate(profiles.value, start=1):
-        places = pc.index_in(encoded.dictionary, pa.array(profile)).fill_null(2 * size).to_numpy()
+        places = pc.index_in(grams, pa.array(profile)).fill_null(2 * size).to_numpy()
         out_of_place = np.minimum(np.abs(places[encoded.indices.to_numpy()] - ranks), size)
         distance = np.bincount(owners, out_of_place, len(texts))
         nearest[(distance < least) & (farthest > 0)] = number
@@ -112,42 +118,75 @@ def _nearest_language(languages: list[str], profiles: Broadcast, size: int, text
     }
 
 
-def _count_grams(texts: pa.Array, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each distinct group and n-gram, in that order, with its count. ``groups`` numbers the texts' groups."""
-    alphabet, letters, owners = _letters(texts)
-    bits = len(alphabet).bit_length()
-    first, second, third = letters[:-2], letters[1:-1], letters[2:]
-    # Every n-gram that is counted has a letter in its first or second place, and belongs to that letter's text.
-    group = groups.astype(np.int64)[np.where(first == _SPACE, owners[1:-1], owners[:-2])]
-    singles = first << 2 * bits
-    pairs = singles | second << bits
-    wanted = (first != _SPACE, (first != _SPACE) | (second != _SPACE), second != _SPACE)
-    codes = np.concatenate([own[mask] for own, mask in zip((singles, pairs, pairs | third), wanted)])
-    group = np.concatenate([group[mask] for mask in wanted])
-
-    encoded = pa.array(codes).dictionary_encode()
-    distinct, places = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
-    keys = np.sort(group << 32 | places[encoded.indices.to_numpy()])
-    firsts = np.flatnonzero(changes(keys))
-    characters = (alphabet[(distinct >> place * bits) & ((1 << bits) - 1)] for place in (2, 1, 0))
-    grams = sum(character << shift for character, shift in zip(characters, _SHIFTS))
-    return keys[firsts] >> 32, grams[keys[firsts] & 0xFFFFFFFF], np.diff(firsts, append=len(keys))
-
-
-def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The batch's alphabet, its texts as places in it with spaces around them, and the text of each place."""
-    padded = [f" {text or ''} " for text in texts.to_pylist()]
-    padded[-1] += " "
-    points = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
-    owners = np.repeat(np.arange(len(padded)), [len(text) for text in padded])
+def _with_letters(texts: pa.Array) -> list[str]:
+    """The texts, with an empty one in place of each that is null or has no letter."""
+    return [text if any(map(str.isalpha, text or "")) else "" for text in texts.to_pylist()]
+
+
+def _count_grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The texts' alphabet, then each distinct text and n-gram in that alphabet, in that order, with its count.
+
+    Only the windows of three characters are sorted. Those that begin alike then lie side by side, so the count
+    of any n-gram is the length of the run of windows that begin with it.
+    """
+    alphabet, letters, bounds = _letters(texts)
+    bits = _bits_per_letter(alphabet)
+    windows, firsts = _sorted_windows(letters, bounds, bits)
+    runs = (_runs(windows, firsts, bits, length) for length in (1, 2, 3))
+    starts, codes, uses = map(np.concatenate, zip(*runs))
+    order = np.argsort(starts, kind="stable")
+    codes, uses = codes[order], uses[order]
+    return alphabet, owners_of(np.searchsorted(starts, bounds, sorter=order)), codes, uses
+
+
+def _sorted_windows(letters: np.ndarray, bounds: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sort each text's windows. Gives the distinct ones, where each begins, and last where they all end."""
+    windows = (letters[:-2] << bits | letters[1:-1]) << bits | letters[2:]
+    for start, end in pairwise(bounds.tolist()):
+        windows[start:end].sort()
+    firsts = np.flatnonzero(changes(windows))
+    return windows[firsts], np.append(firsts, len(windows))
+
+
+def _runs(windows: np.ndarray, firsts: np.ndarray, bits: int, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The start, n-gram and size of each run of sorted windows whose first ``length`` characters are the same.
+
+    An n-gram counts if it lies in one padded word. Each text's lowest window begins with two spaces, so no run
+    that counts goes on into the next text.
+    """
+    filling = (3 - length) * bits
+    prefixes = windows >> filling << filling
+    opening = np.flatnonzero(changes(prefixes))
+    starts, codes = firsts[opening], prefixes[opening]
+    first, second, _ = (places != _SPACE for places in _places(codes, bits))
+    wanted = np.flatnonzero({1: first, 2: first | second, 3: second}[length])
+    return starts[wanted], codes[wanted], np.diff(starts, append=firsts[-1])[wanted]
+
+
+def _letters(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The texts' alphabet, the texts as places in it with spaces around them, and the bounds of each."""
+    # Two more spaces complete the windows of the last text.
+    points = np.frombuffer(f" {'  '.join(texts)}   ".encode("utf-32-le"), np.uint32)
     present = np.flatnonzero(np.bincount(points))
-    characters = [chr(point) for point in present]
-    folded = [ord(c.lower()[0] if unicodedata.category(c)[0] in "LM" else " ") for c in characters]
+    folded = [ord(c.lower()[0] if unicodedata.category(c)[0] in "LM" else " ") for c in map(chr, present)]
     alphabet, places = np.unique([0, *folded], return_inverse=True)
-    place_of, is_letter = np.zeros(present[-1] + 1, np.int64), np.zeros(present[-1] + 1, bool)
-    place_of[present], is_letter[present] = places[1:], [character.isalpha() for character in characters]
-    has_letter = np.logical_or.reduceat(is_letter[points], np.flatnonzero(changes(owners)))
-    return alphabet, np.where(has_letter[owners], place_of[points], _SPACE), owners
+    place_of = np.zeros(present[-1] + 1, np.int32 if 3 * _bits_per_letter(alphabet) < 32 else np.int64)
+    place_of[present] = places[1:]
+    return alphabet, place_of.take(points), np.cumsum([0, *(len(text) + 2 for text in texts)])
+
+
+def _bits_per_letter(alphabet: np.ndarray) -> int:
+    return len(alphabet).bit_length()
+
+
+def _places(codes: np.ndarray, bits: int) -> list[np.ndarray]:
+    """Where the first, second and third character of each n-gram stand in its alphabet."""
+    return [(codes >> place * bits) & ((1 << bits) - 1) for place in (2, 1, 0)]
+
+
+def _in_code_points(codes: np.ndarray, alphabet: np.ndarray) -> np.ndarray:
+    """N-grams in the alphabet of one batch as numbers that are the same in every batch."""
+    return sum(alphabet[places] << shift for places, shift in zip(_places(codes, _bits_per_letter(alphabet)), _SHIFTS))
 
 
 def _spell(gram: int) -> str:

@@ -1,20 +1,26 @@
 """Profiles and distances equal a plain computation, and held-out documents are recognised."""
 
+import tracemalloc
 import unicodedata
 import zlib
 from collections import Counter
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from claimloom.llm.language import LanguageProfiles, identify_languages, learn_profiles
+from claimloom.llm.language import LanguageProfiles, _count_by_language, _spell, identify_languages, learn_profiles
 from claimloom.llm.queries import language_predictions
-from tests.llm.corpus import document, frame, odd_documents, prose
+from tests.llm.corpus import SCHEMA, document, frame, odd_documents, prose
 from tests.support.tables import rows_of
 
 SIZE = 50
+# Made-up texts of letters, a combining mark and separators.
+TEXTS = st.none() | st.text("aAbİ漢𐐀\u0301 1.\n\0😀", max_size=12)
 
 
-def plain_profile(*texts: str | None) -> list[str]:
+def plain_counts(*texts: str | None) -> Counter:
     words, counts = Counter(), Counter()
     for text in texts:
         if any(map(str.isalpha, text or "")):
@@ -23,7 +29,13 @@ def plain_profile(*texts: str | None) -> list[str]:
         padded = f" {word} "
         for gram in (padded[at : at + n] for n in (1, 2, 3) for at in range(len(padded) - n + 1)):
             counts[gram] += uses
-    return sorted(counts.keys() - {" "}, key=lambda gram: (-counts[gram], gram))[:SIZE]
+    del counts[" "]
+    return counts
+
+
+def plain_profile(*texts: str | None) -> list[str]:
+    counts = plain_counts(*texts)
+    return sorted(counts, key=lambda gram: (-counts[gram], gram))[:SIZE]
 
 
 def plain_prediction(text: str | None, profiles: dict[str, list[str]]) -> tuple[str, float]:
@@ -55,6 +67,44 @@ def test_profiles_and_predictions_equal_a_plain_computation(spark):
         assert (row["lang_pred"], row["score"]) == pytest.approx(plain_prediction(row["text"], expected))
 
 
+@settings(deadline=None, database=None)
+@given(rows=st.lists(st.tuples(st.sampled_from(["", "de", "en"]), TEXTS), max_size=8))
+def test_counts_equal_a_plain_computation(rows):
+    batch = pa.RecordBatch.from_pylist([document(None, text, lang) for lang, text in rows], SCHEMA)
+    counted = [row for part in _count_by_language([batch]) for row in part.to_pylist()]
+    assert sorted((row["lang"], _spell(row["gram"]), row["uses"]) for row in counted) == sorted(
+        (lang, gram, uses)
+        for lang in dict(rows)
+        for gram, uses in plain_counts(*(text for own, text in rows if own == lang)).items()
+    )
+
+
+@pytest.mark.parametrize("n_letters", [3, 1020, 1021, 20_000])
+def test_neighbours_in_a_batch_stay_apart_in_an_alphabet_of_any_size(spark, n_letters):
+    # Made-up texts: consecutive ideographs, and equal texts with and without blank ones between them.
+    ideographs = "".join(chr(0x4E00 + step) for step in range(n_letters))
+    texts = [None, "a", "a", "", "a", "\u0301", None, "aaa", "aaa", ideographs, ideographs[-3:] * 2, "12", "a"]
+    rows = [document(1, text, ("xx", "yy")[place % 2]) for place, text in enumerate(texts)]
+    docs = spark.createDataFrame(pa.Table.from_pylist(rows, SCHEMA)).coalesce(1)
+    expected = {"xx": plain_profile(*texts[::2]), "yy": plain_profile(*texts[1::2])}
+    profiles = learn_profiles(docs, SIZE)
+    assert profiles.grams == expected
+    predicted = identify_languages(docs, profiles).select("lang_pred", "score").collect()
+    assert predicted == [plain_prediction(text, expected) for text in texts]
+
+
+def test_counting_needs_few_bytes_per_character():
+    rows = [document(number, prose(number, 500)) for number in range(200)]
+    batch = pa.RecordBatch.from_pylist(rows, SCHEMA)
+    tracemalloc.start()
+    try:
+        list(_count_by_language([batch]))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 40 * sum(row["n_chars"] for row in rows)
+
+
 def test_ties_go_to_the_first_language(spark):
     profiles = LanguageProfiles(SIZE, {"zz": ["a"], "aa": ["a"]})
     assert identify_languages(frame(spark, [document(1, "a")]), profiles).first().lang_pred == "aa"
