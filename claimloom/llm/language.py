Rank and compare language profiles in narrow integers

Symptom: language_predictions still took 121 CPU seconds per GB, about two thirds of them in the predicting pass.
Evidence: A line profile put a quarter of that pass in a 64-bit comparison sort of the counts and in distances widened to 64 bits and summed as floats, once per language.
Fix: Rank by counts in the smallest type that holds them, which NumPy sorts by radix, and sum 32-bit distances over each text's run. Languages and scores are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 720 -> 267 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 33 -> 10 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 5845 -> 1300 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 80 -> 18 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 0.6 GB of input CPU 343 -> 179 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -96,21 +96,24 @@ def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 def _nearest_language(languages: list[str], profiles: Broadcast, size: int, texts: pa.Array) -> dict[str, np.ndarray]:
     alphabet, owners, codes, uses = _count_grams(_with_letters(texts))
-    by_frequency = np.argsort((owners << 32) - uses, kind="stable")
-    ranks = np.arange(len(owners)) - np.searchsorted(owners, np.arange(len(texts)))[owners]
+    by_frequency = np.lexsort([_narrow(uses.max(initial=0) - uses), _narrow(owners)])
+    bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
+    ranks = np.arange(len(owners)) - bounds[owners]
     in_profile = ranks < size
-    owners, ranks = owners[in_profile], ranks[in_profile]
     encoded = pa.array(codes[by_frequency[in_profile]]).dictionary_encode()
     grams = _in_code_points(encoded.dictionary.to_numpy(), alphabet)
+    gram_ids, ranks = encoded.indices.to_numpy().astype(np.intp), ranks[in_profile].astype(np.int32)
+    profile_starts = np.flatnonzero(ranks == 0)
 
     # Number 0 stands for no language, which is farther away than any.
-    farthest = size * np.bincount(owners, minlength=len(texts))
+    farthest = size * np.minimum(np.diff(bounds), size)
     nearest, least = np.zeros(len(texts), np.int64), farthest + 0.5
     for number, profile in enumerate(profiles.value, start=1):
         places = pc.index_in(grams, pa.array(profile)).fill_null(2 * size).to_numpy()
-        out_of_place = np.minimum(np.abs(places[encoded.indices.to_numpy()] - ranks), size)
-        distance = np.bincount(owners, out_of_place, len(texts))
-        nearest[(distance < least) & (farthest > 0)] = number
+        out_of_place = np.minimum(np.abs(places.take(gram_ids) - ranks), size)
+        distance = np.full(len(texts), np.inf)
+        distance[farthest > 0] = np.add.reduceat(out_of_place, profile_starts, dtype=np.int64)
+        nearest[distance < least] = number
         least = np.minimum(least, distance)
     return {
         "lang_pred": np.array([UNDETERMINED, *languages], object)[nearest],
@@ -118,6 +121,11 @@ def _nearest_language(languages: list[str], profiles: Broadcast, size: int, text
     }
 
 
+def _narrow(counts: np.ndarray) -> np.ndarray:
+    """The counts in the smallest type that holds them all. NumPy sorts types of up to 16 bits in linear time."""
+    return counts.astype(np.min_scalar_type(counts.max(initial=0)))
+
+
 def _with_letters(texts: pa.Array) -> list[str]:
     """The texts, with an empty one in place of each that is null or has no letter."""
     return [text if any(map(str.isalpha, text or "")) else "" for text in texts.to_pylist()]

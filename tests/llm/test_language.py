@@ -93,6 +93,14 @@ def test_neighbours_in_a_batch_stay_apart_in_an_alphabet_of_any_size(spark, n_le
     assert predicted == [plain_prediction(text, expected) for text in texts]
 
 
+@pytest.mark.parametrize("repeats", [2**8 + 1, 2**16 + 1])
+def test_very_frequent_grams_keep_their_rank(spark, repeats):
+    text = f"{'z' * repeats} {'b' * 40} a a"
+    profiles = LanguageProfiles(SIZE, {"aa": plain_profile("a"), "zz": plain_profile(text)})
+    predicted = identify_languages(frame(spark, [document(1, text)]), profiles)
+    assert predicted.select("lang_pred", "score").first() == ("zz", 1)
+
+
 def test_counting_needs_few_bytes_per_character():
     rows = [document(number, prose(number, 500)) for number in range(200)]
     batch = pa.RecordBatch.from_pylist(rows, SCHEMA)
