@@ -100,13 +100,16 @@ def assign_shards(docs: DataFrame, layout: Sequence[Shard], key: str = "doc_id",
         .append_column(task, pa.array(before * n_tasks // max(sizes.sum(), 1), pa.int32()))
     )
 
-    in_range = Window.partitionBy(task, "shard", slot_range).orderBy(order, "doc_id", F.xxhash64("text"))
+    # The first slot tells a shard's ranges apart and the shard gives region and rack, so these three are not shuffled.
+    location = _location(F.col("shard"), layout)
+    in_range = Window.partitionBy(task, "shard", first_slot).orderBy(order, "doc_id", F.xxhash64("text"))
     in_earlier_runs = f"slot % {passes} * ({total} DIV {passes}) + least(slot % {passes}, {total} % {passes})"
     return (
         placed.join(F.broadcast(spark.createDataFrame(ranges)), ["shard", slot_range])
         .repartitionById(n_tasks, task)
         .withColumn("slot", F.col(first_slot) + F.row_number().over(in_range) - 1)
         .withColumn("slot", F.expr(f"{in_earlier_runs} + slot DIV {passes}"))
+        .withColumns({"region": location["region"], "rack": location["rack"]})
         .drop(slot_range, first_slot, total, task)
     )
 
@@ -121,6 +124,13 @@ def write_shards(docs: DataFrame, layout: Sequence[Shard], folder: str, key: str
     return docs.sparkSession.read.schema(placed.schema).parquet(folder)
 
 
+def _location(number: Column, layout: Sequence[Shard]) -> Column:
+    """The ``region`` and ``rack`` of the shard with that number, as a struct."""
+    entries = [{"key": shard.number, "value": {"region": shard.region, "rack": shard.rack}} for shard in layout]
+    entry_type = "STRUCT<key INT, value STRUCT<region STRING, rack STRING>>"
+    return F.map_from_entries(constant_array(entries, entry_type))[number]
+
+
 def _draw(children: Column, key: Column) -> Column:
     """The ``place`` of the child with the highest draw."""
 

@@ -1,9 +1,11 @@
 """Placement follows the weights, changes stay in their subtree, and slots have no gaps."""
 
+import re
 import zlib
 from collections import Counter, defaultdict
 from itertools import pairwise
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -67,6 +69,32 @@ def test_odd_rows_each_get_a_slot_however_they_are_partitioned(spark, key):
     assert_same_rows(rows_of(assign_shards(docs.repartition(7), regular_layout(5), key)), placed)
 
 
+def test_odd_rows_get_their_placement_and_slots_in_hash_order_in_an_irregular_layout(spark):
+    layout = [Shard("b", "1", 70, 2), Shard("a", "2", -3), Shard("c", "1", 5, 0), Shard("a", "1", 9)]
+    docs = frame(spark, odd_documents() + [document(number, "text") for number in range(300)])
+    placed = assign_shards(docs, layout).withColumn("expected", placement(F.col("doc_id"), layout))
+    rows = rows_of(placed.orderBy(F.xxhash64(F.lit("slot"), "doc_id"), "doc_id", F.xxhash64("text"), "slot"))
+    assert len(rows) == docs.count()
+    assert all(row["expected"] == {name: row[name] for name in ("region", "rack", "shard")} for row in rows)
+    for number in (-3, 9, 70):
+        slots = [row["slot"] for row in rows if row["shard"] == number]
+        assert slots and slots == list(range(len(slots)))
+
+
+def test_rows_are_shuffled_once_without_their_region_rack_and_range(spark, sample, capsys):
+    assign_shards(spark.read.parquet(f"{sample}/documents.parquet"), regular_layout(16)).explain("formatted")
+    [shuffled] = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert set(re.findall(r"(\w+)#", shuffled)) & {"text", "region", "rack", "_range"} == {"text"}
+
+
+def test_each_file_holds_consecutive_slots_in_order(spark, tmp_path):
+    docs = odd_documents() + [document(number, "text") for number in range(300)]
+    write_shards(frame(spark, docs), regular_layout(3), str(tmp_path / "shards"))
+    files = [pq.ParquetFile(path).read(["slot"])["slot"].to_pylist() for path in tmp_path.rglob("*.parquet")]
+    assert sum(map(len, files)) == len(docs)
+    assert all(slots == list(range(slots[0], slots[-1] + 1)) for slots in files)
+
+
 @pytest.mark.parametrize("passes", [2, 3])
 def test_passes_keep_the_repeats_of_a_document_apart(spark, passes):
     docs = [document(number, "text") for number in range(200) for _ in range(1 + number % passes)]
